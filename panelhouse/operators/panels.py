@@ -133,7 +133,7 @@ def window_summaries(windows: DataFrame, daily: DataFrame, covered: DateSpan | N
                   transform(array({cut_days}), cut -> {_summary_of("cut")})[0])"""
     priced_month = "IF(part.high_close IS NOT NULL, month_no, NULL)"
     return (
-        lookup_join(asked, blocks, ["sym_cd", "month_no"], "req_id", "left")
+        lookup_join(asked, blocks, ["sym_cd", "month_no"], "req_id", "left", nested_rows=31)
         .selectExpr("req_id", "month_no", f"IF(days IS NOT NULL, {part}, NULL) AS part")
         .groupBy("req_id")
         .agg(

@@ -15,35 +15,44 @@ GROUP_ROWS = "spark.panelhouse.maxGroupRows"
 BROADCAST_ROWS = "spark.panelhouse.maxBroadcastRows"
 """Session setting: a table that grows with the data is broadcast only up to this many rows."""
 
-_DEFAULTS = {GROUP_ROWS: 100_000, BROADCAST_ROWS: 100_000}
+_DEFAULTS = {GROUP_ROWS: 100_000, BROADCAST_ROWS: 1_000_000}
 
 
-def row_limit(rows: DataFrame, setting: str) -> int:
-    """The value of one of this module's settings in the frame's session."""
-    return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
+def measured(rows: DataFrame, nested_rows: int = 1) -> tuple[DataFrame, int]:
+    """Materialize and count rows; the frame asks to be broadcast only if the count allows it.
+
+    ``nested_rows`` is the most rows that one row holds in its arrays.
+    """
+    rows = materialize(rows)
+    count = rows.count()
+    return (F.broadcast(rows) if _fits_broadcast(rows, count * nested_rows) else rows), count
 
 
 def split_crowded(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of groups too large for one task, if any."""
+    group = list(group)
     crowded = _crowded_groups(rows, group)
     if crowded is None:
         return rows, None
-    return rows.join(crowded, list(group), "left_anti"), rows.join(crowded, list(group), "left_semi")
+    return rows.join(crowded, group, "left_anti"), rows.join(crowded, group, "left_semi")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    nested_rows: int = 1,
 ) -> DataFrame:
-    """Inner or left join to a table with few rows per key, however skewed ``rows`` is.
+    """Inner or left join to a table with one row per key, however skewed ``rows`` is.
 
     The lookup is broadcast if a count shows it to be small. Otherwise each crowded key is
-    dealt into lanes by the hash of ``spread_by``, and its lookup rows are copied to every lane.
+    dealt into lanes by the hash of ``spread_by``, and its lookup row is copied to every lane.
     """
     keys = list(keys)
-    lookup = materialize(lookup)
-    if lookup.count() <= row_limit(rows, BROADCAST_ROWS):
-        return rows.join(F.broadcast(lookup), keys, how)
-    crowded = _crowded_groups(rows, keys)
+    lookup, count = measured(lookup, nested_rows)
+    crowded = None if _fits_broadcast(rows, count * nested_rows) else _crowded_groups(rows, keys)
     if crowded is None:
         return rows.join(lookup, keys, how)
 
@@ -56,11 +65,16 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def _row_limit(rows: DataFrame, setting: str) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
+
+
+def _fits_broadcast(rows: DataFrame, count: int) -> bool:
+    return count <= _row_limit(rows, BROADCAST_ROWS)
+
+
 def _crowded_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
     """The groups above the row limit, with the number of ``_lanes`` that each needs."""
-    lanes = F.expr(f"ceil(count(*) / {row_limit(rows, GROUP_ROWS)}) AS _lanes")
-    crowded = materialize(rows.groupBy(*group).agg(lanes).where("_lanes > 1"))
-    n_groups = crowded.count()
-    if n_groups == 0:
-        return None
-    return F.broadcast(crowded) if n_groups <= row_limit(rows, BROADCAST_ROWS) else crowded
+    lanes = F.expr(f"ceil(count(*) / {_row_limit(rows, GROUP_ROWS)}) AS _lanes")
+    crowded, count = measured(rows.groupBy(*group).agg(lanes).where("_lanes > 1"))
+    return crowded if count else None

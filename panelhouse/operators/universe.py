@@ -40,13 +40,9 @@ def universe_spans(snapshots: DataFrame) -> DataFrame:
 
 
 def split_known(symbols: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``symbols`` that occur in ``known`` and those that don't, from one shared join."""
-    seen = known.selectExpr("sym_cd", "true AS is_known").distinct()
-    marked = materialize(symbols.join(seen, "sym_cd", "left"))
-    return (
-        marked.where("is_known").drop("is_known"),
-        marked.where("is_known IS NULL").drop("is_known"),
-    )
+    """The ``symbols`` that occur in ``known``, and those that don't."""
+    seen = known.selectExpr("sym_cd").distinct()
+    return symbols.join(seen, "sym_cd", "left_semi"), symbols.join(seen, "sym_cd", "left_anti")
 
 
 def symbol_statuses(snapshots: DataFrame) -> DataFrame:

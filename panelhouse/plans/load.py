@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from panelhouse.operators.skew import measured
 from panelhouse.operators.universe import eligible_symbols
 from panelhouse.periods import DateRange
 from panelhouse.plans.derived import Derivations, DerivedTables, stored_factor_inputs
@@ -18,7 +19,7 @@ from panelhouse.plans.holidays import load_holidays
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore, stored_columns
 from panelhouse.plans.vendor import quarantine_deliveries
-from panelhouse.runtime import materialize, run_together
+from panelhouse.runtime import run_together
 from panelhouse.sources.feeds import PANEL_FEEDS, RETURNS, Feed
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ def load_store(
 
     def load_tables() -> None:
         snapshots = load_month_end(market, store, months, run_day, marks)
-        universe = materialize(eligible_symbols(snapshots))
+        universe, _ = measured(eligible_symbols(snapshots))
 
         def load_panel(feed: Feed) -> None:
             columns = stored_columns(feed)

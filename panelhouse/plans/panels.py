@@ -7,11 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from panelhouse.operators.panels import date_span
-from panelhouse.operators.universe import eligible_symbols
+from panelhouse.operators.skew import measured
+from panelhouse.operators.universe import eligible_symbols, split_known
 from panelhouse.periods import DateSpan
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore
-from panelhouse.runtime import materialize, union_all
+from panelhouse.runtime import union_all
 from panelhouse.sources.feeds import ARRIVAL_ORDER, PANEL_KEY, PROVISIONAL, RETURNS, Feed
 from panelhouse.sources.tables import Table
 
@@ -75,13 +76,13 @@ class PanelUpkeep:
         if not self.market.calendar.entries("D", window):
             return None
         universe = eligible_symbols(self.store["month_end"].read())
-        known = stored.selectExpr("sym_cd").distinct()
-        newcomers = materialize(universe.join(known, "sym_cd", "left_anti"))
+        _, unknown = split_known(universe, stored)
+        newcomers, n_newcomers = measured(unknown)
         added = [
             self._fetch(RETURNS, window, universe),
             self.market.index_returns(self.market.rules.stored_indices, self.as_of, window),
         ]
-        if not newcomers.isEmpty():
+        if n_newcomers:
             added.append(self._fetch(RETURNS, span, newcomers))
         table.append(union_all(added))
         return window

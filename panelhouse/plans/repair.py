@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from panelhouse.operators.panels import panel_changes
+from panelhouse.operators.skew import measured
 from panelhouse.operators.universe import eligible_symbols, split_known
 from panelhouse.periods import DateRange
 from panelhouse.plans.load import DEFAULT_LOOKBACKS, Lookbacks, panel_rows
@@ -31,6 +32,7 @@ def backfill_symbols(market: MarketData, store: ResearchStore, symbols: DataFram
     """
     store.require_loaded()
     upkeep = PanelUpkeep(market, store, as_of=None)
+    symbols, _ = measured(symbols)
 
     def fill(feed: Feed) -> DataFrame:
         return headline_rows(feed.table, upkeep.fill_history(feed, symbols))
@@ -52,7 +54,7 @@ def repair_drift(
     repeats an entry.
     """
     store.require_loaded()
-    universe = materialize(eligible_symbols(store["month_end"].read()))
+    universe, _ = measured(eligible_symbols(store["month_end"].read()))
 
     def repair(feed: Feed) -> DataFrame:
         table = store[feed.table]

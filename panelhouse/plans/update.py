@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from panelhouse.functions.sql import literal
 from panelhouse.operators.releases import due_periods
+from panelhouse.operators.skew import measured
 from panelhouse.operators.universe import split_known
 from panelhouse.periods import month_before, month_range, month_text, parse_month
 from panelhouse.plans.derived import Derivations, DerivedTables, stored_factor_inputs
@@ -111,11 +112,15 @@ class _MonthUpdate:
 
     def _panel_steps(self) -> Steps:
         eligible, month = self.store["month_end"].read(where="sym_obj"), literal(self.run.month)
-        retained, new = split_known(
+        groups = split_known(
             eligible.where(f"base_mt = {month}").selectExpr("sym_cd"),
             eligible.where(f"base_mt < {month}"),
         )
-        newcomers = None if new.isEmpty() else new
+        (retained, n_retained), (new, n_new) = run_together(
+            self.store.spark, [partial(measured, symbols) for symbols in groups]
+        )
+        log.info("month %s: %d retained and %d new symbols", self.run.month, n_retained, n_new)
+        newcomers = new if n_new else None
         recent_rows = {
             DAILY: partial(self.panels.add_period, DAILY, month_before(self.run.month)),
             QUARTERLY: partial(self.panels.add_period, QUARTERLY, self.due.confirmed),
