@@ -71,31 +71,55 @@ def rolling_measures(
     """For each returns row, volatility and mean traded value over the last ``n_days`` trading days.
 
     The window is counted on the calendar, not in rows, so missing days don't lengthen it.
+
+    Spark recomputes a sliding frame for every row. Instead the calendar is cut into blocks of
+    ``n_days`` and each day is paired with the same day of the block before. A window is then
+    its block's own days so far plus the paired days still ahead: two running aggregates, whose
+    moments combine without any subtraction of large sums.
     """
-    both = returns.selectExpr(*PANEL_KEY, "ret", "true AS asked").unionByName(
+    both = returns.selectExpr(*PANEL_KEY, "ret", "base_dt AS asked_dt").unionByName(
         daily.selectExpr(*PANEL_KEY, "trd_amt"), allowMissingColumns=True
     )
+    sides = {"own": "shift = 0", "old": "shift > 0"}
     days = (
-        both.repartition("sym_cd")
-        .groupBy(*PANEL_KEY)
-        .agg(*(F.expr(f"max({name}) AS {name}") for name in ("ret", "asked", "trd_amt")))
+        calendar.look_up(both.repartition("sym_cd"), "base_dt", day_no="trading_no")
+        .selectExpr("*", f"explode(array(0, {n_days})) AS shift")
+        .groupBy("sym_cd", F.expr("day_no + shift AS day_no"))
+        .agg(
+            F.expr("max(asked_dt) FILTER (WHERE shift = 0) AS base_dt"),
+            *(
+                F.expr(f"double(max({name}) FILTER (WHERE {test})) AS {side}_{name}")
+                for side, test in sides.items()
+                for name in ("ret", "trd_amt")
+            ),
+        )
     )
-    recent = f"OVER (PARTITION BY sym_cd ORDER BY day_no RANGE {n_days - 1} PRECEDING)"
+    block = f"PARTITION BY sym_cd, day_no div {n_days} ORDER BY day_no"
+    frames = {
+        "own": f"OVER ({block} ROWS UNBOUNDED PRECEDING)",
+        "old": f"OVER ({block} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+    }
+    moments = [
+        f"""struct(count({side}_ret) {over} AS n, avg({side}_ret) {over} AS mean,
+                   coalesce(var_pop({side}_ret) {over}, 0) AS variance,
+                   min({side}_ret) {over} AS low, max({side}_ret) {over} AS high,
+                   count({side}_trd_amt) {over} AS n_traded,
+                   coalesce(sum({side}_trd_amt) {over}, 0) AS traded) AS {side}"""
+        for side, over in frames.items()
+    ]
+    n = "(own.n + old.n)"
+    squares = f"""own.n * own.variance + old.n * old.variance
+                  + coalesce(pow(own.mean - old.mean, 2), 0) * try_divide(own.n * old.n, {n})"""
     return (
-        calendar.look_up(days, "base_dt", day_no="trading_no")
-        .selectExpr(
-            *PANEL_KEY,
-            "asked",
-            f"int(count(ret) {recent}) AS n_returns",
-            f"stddev_samp(ret) {recent} AS spread",
-            f"avg(trd_amt) {recent} AS avg_trd_amt",
-        )
-        .where("asked")
+        days.selectExpr(*PANEL_KEY, *moments)
+        .where("base_dt IS NOT NULL")
         .selectExpr(
             *PANEL_KEY,
-            "n_returns",
-            f"IF(n_returns >= {min_returns}, spread, NULL) AS volatility",
-            "avg_trd_amt",
+            f"int({n}) AS n_returns",
+            f"""CASE WHEN {n} < {min_returns} THEN NULL
+                     WHEN least(own.low, old.low) = greatest(own.high, old.high) THEN 0
+                     ELSE sqrt(try_divide({squares}, {n} - 1)) END AS volatility""",
+            "try_divide(own.traded + old.traded, own.n_traded + old.n_traded) AS avg_trd_amt",
         )
     )
 

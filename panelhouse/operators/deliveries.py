@@ -23,8 +23,6 @@ from panelhouse.operators.skew import split_crowded
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.sources.feeds import ARRIVAL_ORDER, PANEL_KEY, Feed
 
-QUARANTINED_VERDICTS = ("bad_code", "no_date", "off_calendar")
-
 _ARRIVAL = f"struct({name_list(ARRIVAL_ORDER)})"
 
 
@@ -70,43 +68,49 @@ def rejected_rows(landed: DataFrame, feed: Feed, calendar: TradingCalendar | Non
     )
 
 
-def judge_deliveries(landed: DataFrame, feed: Feed, calendar: TradingCalendar) -> DataFrame:
-    """Each distinct delivery with ``n_copies`` and the first ``verdict`` that applies to it.
+def unclean_winners(landed: DataFrame, feed: Feed, calendar: TradingCalendar) -> DataFrame:
+    """The latest deliveries that give no clean row, as landed, with their ``verdict``.
 
-    The winners are joined back on the delivery's own id, which is unique on both sides, so a
-    symbol and date that is re-sent endlessly makes no hot partition.
+    That is 'withdrawn' or else 'off_calendar'. Unless the feed has withdrawals, only the few
+    rows dated off the calendar are shuffled.
     """
-    winners = (
-        landed.where(is_usable(feed))
-        .groupBy("vendor_cd", "base_dt")
-        .agg(F.expr(f"max_by(delivery_id, {_ARRIVAL}) AS delivery_id"))
-        .selectExpr("delivery_id", "true AS is_latest")
-    )
-    verdict = f"""coalesce({_defect(feed)}, CASE
-        WHEN is_latest IS NULL THEN 'superseded'
-        WHEN {"withdrawn" if feed.withdrawable else "false"} THEN 'withdrawn'
-        WHEN NOT {calendar.contains("base_dt", feed.freq)} THEN 'off_calendar'
-        ELSE 'clean' END)"""
+    withdrawn = "withdrawn <=> true" if feed.withdrawable else "false"
+    key = ["vendor_cd", "base_dt"]
+    others = [name for name in landed.columns if name not in key]
     return (
-        landed.groupBy(*landed.columns)
-        .agg(F.expr("count(*) AS n_copies"))
-        .join(winners, "delivery_id", "left")
-        .selectExpr(*landed.columns, "n_copies", f"{verdict} AS verdict")
+        latest_rows(landed.where(is_usable(feed)), others, key)
+        .where(f"{withdrawn} OR NOT {calendar.contains('base_dt', feed.freq)}")
+        .selectExpr(*landed.columns, f"IF({withdrawn}, 'withdrawn', 'off_calendar') AS verdict")
     )
 
 
-def count_verdicts(judged: DataFrame) -> DataFrame:
-    """Landed rows per ``table_name``, month of arrival and verdict; extra copies are 'repeat'."""
+def unusable_rows(landed: DataFrame, feed: Feed) -> DataFrame:
+    """The distinct unusable deliveries, as landed, with the ``verdict`` 'bad_code' or 'no_date'."""
+    unusable = landed.where(f"NOT {is_usable(feed)}").distinct()
+    return unusable.selectExpr("*", f"{_defect(feed)} AS verdict")
+
+
+def count_verdicts(landed: DataFrame, feed: Feed, winners: DataFrame) -> DataFrame:
+    """Account for every landed row, by month of arrival and verdict.
+
+    ``winners`` holds ``recv_ts`` and ``verdict`` of each symbol and date's latest delivery. All
+    other usable deliveries are 'superseded', so they are counted by subtraction, not by a join.
+    Copies of a delivery beyond the first are 'repeat'.
+    """
+    month = "trunc(date(recv_ts), 'month') AS month_dt"
+    deliveries = (
+        landed.groupBy("delivery_id", F.expr(month), F.expr(f"{_defect(feed)} AS defect"))
+        .count()
+        .selectExpr("month_dt", "stack(2, coalesce(defect, 'superseded'), 1L, 'repeat', count - 1)")
+    )
+    promoted = winners.selectExpr(month, "stack(2, verdict, 1L, 'superseded', -1L)")
     return (
-        judged.selectExpr(
-            "table_name",
-            "trunc(date(recv_ts), 'month') AS month_dt",
-            "stack(2, verdict, 1L, 'repeat', n_copies - 1) AS (verdict, n_rows)",
-        )
+        deliveries.union(promoted)
+        .toDF("month_dt", "verdict", "change")
+        .groupBy("month_dt", "verdict")
+        .agg(F.expr("sum(change) AS n_rows"))
         .where("n_rows > 0")
-        .groupBy("table_name", "month_dt", "verdict")
-        .agg(F.expr("sum(n_rows) AS n_rows"))
-        .selectExpr("table_name", f"{month_key('month_dt')} AS recv_mt", "verdict", "n_rows")
+        .selectExpr(f"{month_key('month_dt')} AS recv_mt", "verdict", "n_rows")
     )
 
 

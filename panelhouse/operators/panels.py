@@ -12,7 +12,7 @@ from panelhouse.functions.sql import literal, name_list, quoted
 from panelhouse.operators.skew import lookup_join
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.periods import DateSpan
-from panelhouse.runtime import union_all
+from panelhouse.runtime import materialize, union_all
 from panelhouse.sources.feeds import PANEL_KEY
 from panelhouse.sources.tables import SchemaMismatch
 
@@ -116,7 +116,8 @@ def window_summaries(windows: DataFrame, daily: DataFrame, covered: DateSpan | N
     block's summary; only a month cut by the window looks at the block's days, 31 at most.
     """
     blocks = (
-        daily.groupBy("sym_cd", F.expr(f"{month_no('base_dt')} AS month_no"))
+        daily.repartition("sym_cd")
+        .groupBy("sym_cd", F.expr(f"{month_no('base_dt')} AS month_no"))
         .agg(F.expr("sort_array(collect_list(struct(base_dt, close_px, volume))) AS days"))
         .selectExpr("*", f"{_summary_of('days')} AS summary")
     )
@@ -125,9 +126,8 @@ def window_summaries(windows: DataFrame, daily: DataFrame, covered: DateSpan | N
         start = f"greatest(start_dt, {literal(covered.first)})"
         end = f"least(end_dt, {literal(covered.last)})"
         months = f"IF({start} <= {end}, sequence({month_no(start)}, {month_no(end)}), NULL)"
-    asked = windows.selectExpr(
-        "req_id", "sym_cd", "start_dt", "end_dt", f"explode_outer({months}) AS month_no"
-    )
+    windows = materialize(windows.selectExpr("req_id", "sym_cd", "start_dt", "end_dt"))
+    asked = windows.selectExpr("*", f"explode_outer({months}) AS month_no")
     cut_days = "filter(days, day -> day.base_dt BETWEEN start_dt AND end_dt)"
     part = f"""IF(start_dt <= days[0].base_dt AND element_at(days, -1).base_dt <= end_dt, summary,
                   transform(array({cut_days}), cut -> {_summary_of("cut")})[0])"""

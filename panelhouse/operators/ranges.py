@@ -18,21 +18,13 @@ from panelhouse.functions.dates import (
     period_end,
     period_start,
 )
-from panelhouse.functions.sql import literal, lookup, matches
+from panelhouse.functions.sql import is_in, literal, matches
 from panelhouse.operators.trading_calendar import TradingCalendar
-from panelhouse.periods import FISCAL_LOOKBACKS, FREQUENCIES
+from panelhouse.periods import FISCAL_LOOKBACKS, FREQUENCIES, SUPPORTED_FREQUENCIES
 
 LAGGED = "coalesce(lagged, true)"
 FREQ = "coalesce(freq, 'D')"
-FISCAL_YEARS = lookup("start_offset", FISCAL_LOOKBACKS)
-
-
-def _of_frequency(attribute: str) -> str:
-    return lookup(FREQ, {name: getattr(rule, attribute) for name, rule in FREQUENCIES.items()})
-
-
-# 'ME' means the snapshot before a month, so it exists only for lagged requests.
-_SERIES = f"IF({FREQ} = 'ME' AND NOT {LAGGED}, NULL, {_of_frequency('series')})"
+IS_FISCAL = f"({is_in('start_offset', FISCAL_LOOKBACKS)} <=> true)"
 
 
 def resolve_ranges(requests: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -41,26 +33,16 @@ def resolve_ranges(requests: DataFrame, calendar: TradingCalendar) -> DataFrame:
     A pair or a single month snaps inward, a single day or year snaps back to one trading day,
     and no bounds at all mean the open range. Invalid and empty ranges get nulls.
     """
-    is_open = "lo IS NULL AND hi IS NULL"
-    whole = calendar.open_range
-    bounded = requests.selectExpr(
-        "*",
-        f"IF({is_open}, {literal(whole.first)}, {period_start('lo')}) AS _from",
-        f"IF({is_open}, {literal(whole.last)}, {period_end('coalesce(hi, lo)')}) AS _to",
-    )
-    snapped = calendar.look_up(bounded, "_from", _inward="on_or_after")
-    snapped = calendar.look_up(snapped, "_to", _last="on_or_before")
-    first = f"IF(hi IS NULL AND NOT {names_month('lo')}, _last, _inward)"
-    return snapped.selectExpr("*", f"{first} AS _first").selectExpr(
-        *requests.columns,
-        "IF(_first <= _last, _first, NULL) AS first_dt",
-        "IF(_first <= _last, _last, NULL) AS last_dt",
-    )
+    return _snapped(requests, calendar).selectExpr(*requests.columns, "first_dt", "last_dt")
 
 
 def unsupported_requests(requests: DataFrame) -> DataFrame:
     """The requests whose frequency is unknown, or has no meaning without a lag."""
-    return requests.where(f"{_SERIES} IS NULL")
+    lagged, unlagged = (
+        is_in(FREQ, [freq for freq, its_lag in SUPPORTED_FREQUENCIES if its_lag == lag])
+        for lag in (True, False)
+    )
+    return requests.where(f"NOT IF({LAGGED}, {lagged}, {unlagged})")
 
 
 def expand_requests(requests: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -86,19 +68,13 @@ def request_windows(requests: DataFrame, calendar: TradingCalendar) -> DataFrame
     of one or two years earlier. A request without dates, with another offset, or whose start
     leaves the calendar gets nulls. The ranges are never expanded.
     """
-    ranged = _with_entry_range(requests, calendar)
-    ranged = calendar.look_up_entry(ranged, "_series", "_first_no", "_first_entry")
-    ranged = calendar.look_up(
-        ranged.selectExpr("*", f"make_date(year(_first_entry) - {FISCAL_YEARS}, 3, 31) AS _march"),
-        "_march",
-        _march_no="IF(quarter_end_dt IS NOT NULL, entry_counts['Q'], NULL)",
-    )
-    start_no = f"""CASE WHEN _first_no > _last_no OR {FREQ} = 'ME' THEN NULL
+    fiscal = " ".join(f"WHEN start_offset = '{y}' THEN _start_{y}" for y in FISCAL_LOOKBACKS)
+    start_no = f"""CASE WHEN _first_no > _last_no OR freq = 'ME' THEN NULL
                         WHEN start_offset IS NULL THEN _first_no
                         WHEN {matches("start_offset", "-?[0-9]{1,9}")}
                             THEN _first_no - try_cast(start_offset AS INT)
-                        WHEN freq = 'Q' THEN _march_no END"""
-    windows = ranged.selectExpr("*", f"{start_no} AS _start_no")
+                        {fiscal} END"""
+    windows = _with_entry_range(requests, calendar).selectExpr("*", f"{start_no} AS _start_no")
     windows = calendar.look_up_entry(windows, "_series", "_start_no", "start_dt")
     windows = calendar.look_up_entry(windows, "_series", "_last_no", "_end")
     return windows.selectExpr(
@@ -131,34 +107,38 @@ def touched_periods(requests: DataFrame, calendar: TradingCalendar) -> DataFrame
     ).where("n_days > 0")
 
 
-def _with_entry_range(requests: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """Add ``_series``, ``_first_no`` and ``_last_no``: the calendar entries a request covers."""
+def _snapped(requests: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """Add ``first_dt`` and ``last_dt``, and the same two days with their trading-day numbers."""
+    is_open = "lo IS NULL AND hi IS NULL"
+    whole = calendar.open_range
+    bounded = requests.selectExpr(
+        "*",
+        f"IF({is_open}, {literal(whole.first)}, {period_start('lo')}) AS _from",
+        f"IF({is_open}, {literal(whole.last)}, {period_end('coalesce(hi, lo)')}) AS _to",
+    )
+    onward = "struct(on_or_after AS day, trading_no + int(NOT is_trading) AS no)"
+    snapped = calendar.look_up(bounded, "_from", _inward=onward)
+    snapped = calendar.look_up(snapped, "_to", _last="struct(on_or_before AS day, trading_no AS no)")
+    first = f"IF(hi IS NULL AND NOT {names_month('lo')}, _last, _inward)"
+    return snapped.selectExpr("*", f"{first} AS _first").selectExpr(
+        "*",
+        "IF(_first.day <= _last.day, _first.day, NULL) AS first_dt",
+        "IF(_first.day <= _last.day, _last.day, NULL) AS last_dt",
+    )
 
-    def period(day: str) -> str:
-        lagged = f"({month_no(day)} - 1) div _months - {_of_frequency('lag')}"
-        return f"IF({LAGGED}, {lagged}, {month_no(day)} div _months)"
 
-    start = month_start(f"{period('first_dt')} * _months")
-    last_month = month_start(f"({period('last_dt')} + 1) * _months - 1")
-    spans = (
-        resolve_ranges(requests, calendar)
-        .selectExpr(
-            "*",
-            f"{_SERIES} AS _series",
-            f"{_of_frequency('months')} AS _months",
-            f"{FREQ} = 'D' AND NOT {LAGGED} AS _exact_days",
-        )
-        .selectExpr(
-            "*",
-            f"date_sub(IF(_exact_days, first_dt, {start}), 1) AS _eve",
-            f"IF(_exact_days, last_dt, last_day({last_month})) AS _until",
-        )
-    )
-    counted = calendar.look_up(spans, "_eve", _before="entry_counts")
-    counted = calendar.look_up(counted, "_until", _through="entry_counts")
-    return counted.selectExpr(
+def _with_entry_range(requests: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """Add ``_series``, ``_first_no`` and ``_last_no``: the calendar entries a request covers."""
+    fiscal_starts = {f"_start_{name}": f"int(start_{name})" for name in FISCAL_LOOKBACKS}
+    opening = {"_series": "series", "_from_no": "int(first_no)", **fiscal_starts}
+    ranged = _snapped(requests, calendar)
+    ranged = calendar.look_up_period(ranged, "first_dt", FREQ, LAGGED, **opening)
+    ranged = calendar.look_up_period(ranged, "last_dt", FREQ, LAGGED, _to_no="int(last_no)")
+    exact_days = f"_series = 'D' AND NOT {LAGGED}"
+    return ranged.selectExpr(
         *requests.columns,
+        *fiscal_starts,
         "_series",
-        "_before[_series] + 1 AS _first_no",
-        "_through[_series] AS _last_no",
+        f"IF({exact_days}, _first.no, _from_no) AS _first_no",
+        f"IF({exact_days}, _last.no, _to_no) AS _last_no",
     )

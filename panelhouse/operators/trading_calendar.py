@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +15,12 @@ from panelhouse.functions.sql import is_in, literal
 from panelhouse.periods import (
     FISCAL_LOOKBACKS,
     FREQUENCIES,
+    SUPPORTED_FREQUENCIES,
     DateRange,
     DateSpan,
     is_month,
     parse_period,
 )
-from panelhouse.runtime import materialize
 
 _DAY = timedelta(days=1)
 _PUBLIC_COLUMNS = (
@@ -98,7 +99,7 @@ class TradingCalendar:
         '2Y' to the first quarter of an earlier year; it stops at the calendar's start.
         ``operators.ranges`` does this for whole tables of ranges.
         """
-        if freq not in FREQUENCIES or (freq == "ME" and not lagged):
+        if (freq, lagged) not in SUPPORTED_FREQUENCIES:
             raise ValueError(f"frequency {freq!r} is not supported with lagged={lagged}")
         if lookback in FISCAL_LOOKBACKS and freq != "Q":
             raise ValueError(f"the look-back {lookback!r} applies to quarters only")
@@ -116,35 +117,48 @@ class TradingCalendar:
         if first == end:
             return None
         if lookback in FISCAL_LOOKBACKS:
-            first = bisect_left(days, date(days[first].year - FISCAL_LOOKBACKS[lookback], 1, 1))
+            first = bisect_left(days, self._fiscal_start(first, lookback))
         else:
             first = max(first - int(lookback), 0)
         return DateSpan(days[first], days[end - 1]) if first < end else None
 
     def table(self) -> DataFrame:
         """One row per calendar day, with its running number, nearest trading days and period ends."""
-        return self._build_dimension().where(self.span.covers("cal_dt")).selectExpr(*_PUBLIC_COLUMNS)
+        return self._dimension.where(self.span.covers("cal_dt")).selectExpr(*_PUBLIC_COLUMNS)
 
     def look_up(self, rows: DataFrame, day: str, **wanted: str) -> DataFrame:
         """Add calendar facts about a date expression, given as ``new_column="calendar column"``.
 
         This turns as-of lookups into a broadcast equi-join. Besides the columns of ``table``
-        there are ``prev_trading``, ``next_trading`` and ``entry_counts``, which maps each
-        series to its number of entries up to the day. A date beyond the span is treated as a
+        there are ``prev_trading`` and ``next_trading``. A date beyond the span is treated as a
         closed day just outside it, and a null date gives nulls.
         """
         before, after = literal(self.span.first - _DAY), literal(self.span.last + _DAY)
         clamped = f"IF({day} < {before}, {before}, IF({day} > {after}, {after}, {day}))"
-        facts = self._dimension.selectExpr(
-            "cal_dt AS _cal_dt", *(f"{source} AS {name}" for name, source in wanted.items())
-        )
-        return rows.join(F.broadcast(facts), F.expr(f"{clamped} = _cal_dt"), "left").drop("_cal_dt")
+        return _attach(rows, self._dimension, {"cal_dt": clamped}, wanted)
 
     def look_up_entry(self, rows: DataFrame, series: str, number: str, name: str) -> DataFrame:
         """Add the date of entry ``number`` (from 1) of ``series``; null beyond the calendar."""
-        entries = self._entry_table.selectExpr("_series_id", "_entry_no", f"cal_dt AS {name}")
-        same_entry = F.expr(f"{series} = _series_id AND {number} = _entry_no")
-        return rows.join(F.broadcast(entries), same_entry, "left").drop("_series_id", "_entry_no")
+        keys = {"series": series, "entry_no": number}
+        return _attach(rows, self._entry_table, keys, {name: "cal_dt"})
+
+    def look_up_period(
+        self, rows: DataFrame, day: str, freq: str, lagged: str, **wanted: str
+    ) -> DataFrame:
+        """Add facts about the period whose data belongs to a day's month, as in ``look_up``.
+
+        They are its ``series``, the numbers ``first_no`` and ``last_no`` of its entries, and
+        for quarters ``start_1Y`` and ``start_2Y``, the entries where those look-backs start.
+        An unsupported frequency gives nulls.
+        """
+        keys = {"month_dt": f"trunc({day}, 'month')", "freq": freq, "lagged": lagged}
+        return _attach(rows, self._period_table, keys, wanted)
+
+    def _fiscal_start(self, quarter: int, lookback: str) -> date:
+        """New Year's Day of the year where a look-back starts, from the quarter at an index."""
+        quarters = self._series["Q"]
+        year = quarters[min(quarter, len(quarters) - 1)].year
+        return date(year - FISCAL_LOOKBACKS[lookback], 1, 1)
 
     @cached_property
     def _series(self) -> dict[str, list[date]]:
@@ -159,50 +173,74 @@ class TradingCalendar:
         return series
 
     @cached_property
-    def _dimension(self) -> DataFrame:
-        return materialize(self._build_dimension())
+    def _entry_table(self) -> DataFrame:
+        entries = [
+            {"series": series, "entry_no": number, "cal_dt": day}
+            for series, days in self._series.items()
+            for number, day in enumerate(days, start=1)
+        ]
+        schema = "series string, entry_no int, cal_dt date"
+        return self.spark.createDataFrame(pa.Table.from_pylist(entries), schema)
 
     @cached_property
-    def _entry_table(self) -> DataFrame:
-        return self._dimension.selectExpr(
-            "cal_dt", "entry_flags", "explode(entry_counts) AS (_series_id, _entry_no)"
-        ).where("entry_flags[_series_id]")
+    def _period_table(self) -> DataFrame:
+        years = range(self.span.first.year, self.span.last.year + 1)
+        periods = [
+            self._period_facts(date(year, month, 1), freq, lagged)
+            for year in years
+            for month in range(1, 13)
+            for freq, lagged in SUPPORTED_FREQUENCIES
+        ]
+        return self.spark.createDataFrame(pa.Table.from_pylist(periods))
+
+    def _period_facts(self, month: date, freq: str, lagged: bool) -> dict[str, object]:
+        series, period = FREQUENCIES[freq].series, FREQUENCIES[freq].period_for(month, lagged)
+        days = self._series[series]
+        first = bisect_left(days, period.first)
+        facts = {"month_dt": month, "freq": freq, "lagged": lagged, "series": series}
+        facts |= {"first_no": first + 1, "last_no": bisect_right(days, period.last)}
+        for lookback in FISCAL_LOOKBACKS:
+            start = self._fiscal_start(first, lookback) if freq == "Q" else date.min
+            # There is no entry 0.
+            facts[f"start_{lookback}"] = bisect_left(days, start) + (start >= self.span.first)
+        return facts
 
-    def _build_dimension(self) -> DataFrame:
+    @cached_property
+    def _dimension(self) -> DataFrame:
         """The span's days plus one closed day at each end, in one small partition."""
         n_days = (self.span.last - self.span.first).days + 1
-        so_far = "OVER (ORDER BY cal_dt ROWS UNBOUNDED PRECEDING)"
-        from_here = "OVER (ORDER BY cal_dt DESC ROWS UNBOUNDED PRECEDING)"
         open_day = "IF(is_trading, cal_dt, NULL)"
-        is_entry = {
-            "D": "is_trading",
-            "M": "cal_dt <=> month_end_dt",
-            "Q": "cal_dt <=> quarter_end_dt",
-            "Y": "cal_dt <=> year_end_dt",
-        }
-        flags = ", ".join(f"'{series}', {test}" for series, test in is_entry.items())
-        counts = ", ".join(
-            f"'{series}', int(count_if({test}) {so_far})" for series, test in is_entry.items()
-        )
+
+        def up_to(direction: str, rows_back: int) -> str:
+            frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {rows_back} PRECEDING"
+            return f"OVER (ORDER BY cal_dt {direction} {frame})"
+
         return (
             self.spark.range(-1, n_days + 1, numPartitions=1)
             .selectExpr(f"date_add({literal(self.span.first)}, int(id)) AS cal_dt")
             .selectExpr("*", f"{self.contains('cal_dt')} AS is_trading")
             .selectExpr(
                 "*",
-                f"min({open_day}) {from_here} AS on_or_after",
+                f"int(count_if(is_trading) {up_to('ASC', 0)}) AS trading_no",
+                f"max({open_day}) {up_to('ASC', 0)} AS on_or_before",
+                f"max({open_day}) {up_to('ASC', 1)} AS prev_trading",
+                f"min({open_day}) {up_to('DESC', 0)} AS on_or_after",
+                f"min({open_day}) {up_to('DESC', 1)} AS next_trading",
                 *(
                     f"max({open_day}) OVER (PARTITION BY trunc(cal_dt, '{unit}')) AS {unit}_end_dt"
                     for unit in ("month", "quarter", "year")
                 ),
             )
-            .selectExpr(
-                "*",
-                f"int(count_if(is_trading) {so_far}) AS trading_no",
-                f"max({open_day}) {so_far} AS on_or_before",
-                f"lag({open_day}) IGNORE NULLS OVER (ORDER BY cal_dt) AS prev_trading",
-                "lead(on_or_after) OVER (ORDER BY cal_dt) AS next_trading",
-                f"map({flags}) AS entry_flags",
-                f"map({counts}) AS entry_counts",
-            )
         )
+
+
+def _attach(
+    rows: DataFrame, table: DataFrame, keys: Mapping[str, str], wanted: Mapping[str, str]
+) -> DataFrame:
+    """Left-join a calendar table where each of its ``keys`` equals an expression on ``rows``."""
+    facts = table.selectExpr(
+        *(f"{column} AS _key_{column}" for column in keys),
+        *(f"{source} AS {name}" for name, source in wanted.items()),
+    )
+    same = " AND ".join(f"({value}) = _key_{column}" for column, value in keys.items())
+    return rows.join(F.broadcast(facts), F.expr(same), "left").drop(*(f"_key_{c}" for c in keys))

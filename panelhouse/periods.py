@@ -58,6 +58,10 @@ FREQUENCIES = {
     "Q": Frequency(series="Q", months=3, lag=1),
     "Y": Frequency(series="Y", months=12, lag=1),
 }
+# Pairs of frequency and whether it is lagged. 'ME', the snapshot before a month, always is.
+SUPPORTED_FREQUENCIES = [
+    (freq, lagged) for freq in FREQUENCIES for lagged in (True, False) if lagged or freq != "ME"
+]
 
 
 def parse_period(bound: Bound) -> DateSpan:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from panelhouse.operators.panels import panel_changes
 from panelhouse.operators.skew import measured
-from panelhouse.operators.universe import eligible_symbols, split_known
+from panelhouse.operators.universe import eligible_symbols, split_known, symbol_statuses
 from panelhouse.periods import DateRange
 from panelhouse.plans.load import DEFAULT_LOOKBACKS, Lookbacks, panel_rows
 from panelhouse.plans.market import MarketData
@@ -25,6 +25,16 @@ def backfill_new_symbols(market: MarketData, store: ResearchStore, months: DateR
     return backfill_symbols(market, store, new)
 
 
+def refill_returning_symbols(market: MarketData, store: ResearchStore) -> DataFrame:
+    """Fill the holes of symbols that left the universe and came back.
+
+    Updates count them as retained and fetch only their latest periods, so the months away
+    stay empty and spoil every look-back across them.
+    """
+    returning = symbol_statuses(store["month_end"].read()).where("came_back")
+    return backfill_symbols(market, store, returning.selectExpr("sym_cd").distinct())
+
+
 def backfill_symbols(market: MarketData, store: ResearchStore, symbols: DataFrame) -> DataFrame:
     """Append to all five panels the rows that the symbols lack within the stored span.
 

@@ -7,19 +7,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from panelhouse.functions.sql import is_in, literal
 from panelhouse.operators.deliveries import (
-    QUARANTINED_VERDICTS,
     count_verdicts,
-    judge_deliveries,
     rejected_rows,
     revision_history,
-    usable_rows,
+    unclean_winners,
+    unusable_rows,
 )
+from panelhouse.operators.panels import stack_named
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore
 from panelhouse.runtime import materialize, run_together, union_all
-from panelhouse.sources.feeds import FEEDS, Feed
+from panelhouse.sources.feeds import ARRIVAL_ORDER, FEEDS, Feed
 
 
 def quarantine_deliveries(market: MarketData, store: ResearchStore, as_of: date) -> None:
@@ -40,16 +39,19 @@ def validate_deliveries(market: MarketData, store: ResearchStore) -> DataFrame:
 
     def validate(feed: Feed) -> DataFrame:
         market.landing.check_schema(feed.source)
-        judged = materialize(judge_deliveries(market.landing.read(feed.source), feed, calendar))
-        clean = usable_rows(judged.where("verdict = 'clean'"), feed).drop("withdrawn")
-        store.panel("clean", feed.source).overwrite(clean)
-        store.quarantine(feed.source).overwrite(judged.where(is_in("verdict", QUARANTINED_VERDICTS)))
-        return judged.selectExpr(
-            f"{literal(feed.source)} AS table_name", "recv_ts", "verdict", "n_copies"
+        landed = market.landing.read(feed.source)
+        unclean = materialize(unclean_winners(landed, feed, calendar))
+        store.quarantine(feed.source).overwrite(
+            unusable_rows(landed, feed).unionByName(unclean.where("verdict = 'off_calendar'"))
         )
+        clean = store.panel("clean", feed.source).overwrite(
+            market.clean(feed, [*feed.measures, *ARRIVAL_ORDER])
+        )
+        winners = clean.selectExpr("recv_ts", "'clean' AS verdict")
+        return count_verdicts(landed, feed, winners.union(unclean.selectExpr("recv_ts", "verdict")))
 
-    judged = run_together(market.spark, [partial(validate, feed) for feed in FEEDS])
-    return count_verdicts(union_all(judged))
+    counts = run_together(market.spark, [partial(validate, feed) for feed in FEEDS])
+    return stack_named({feed.source: rows for feed, rows in zip(FEEDS, counts)})
 
 
 def store_revision_history(market: MarketData, store: ResearchStore, feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelhouse.operators import ranges
 from panelhouse.operators.deliveries import place_on_calendar
 from panelhouse.operators.panels import date_span, window_summaries
-from panelhouse.operators.ranges import FISCAL_YEARS, FREQ, LAGGED
+from panelhouse.operators.ranges import FREQ, IS_FISCAL, LAGGED
 from panelhouse.operators.releases import release_table
 from panelhouse.operators.universe import universe_sizes
 from panelhouse.plans.holidays import load_holidays
@@ -78,13 +78,13 @@ def distinct_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's data window, its start moved back a number of calendar entries."""
-    windows = _windows(MarketData(spark, data_dir), f"{FISCAL_YEARS} IS NULL")
+    windows = _windows(MarketData(spark, data_dir), f"NOT {IS_FISCAL}")
     return windows.selectExpr("req_id", "start_dt", "end_dt")
 
 
 def fiscal_lookback_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows that start with the first quarter of one or two years earlier."""
-    windows = _windows(MarketData(spark, data_dir), f"{FISCAL_YEARS} IS NOT NULL")
+    windows = _windows(MarketData(spark, data_dir), IS_FISCAL)
     return windows.selectExpr("req_id", "start_dt", "end_dt", "n_entries AS n_quarters")
 
 

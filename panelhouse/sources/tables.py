@@ -238,6 +238,8 @@ class Table:
         if time is None:
             rows.hint("rebalance").write.parquet(self._folder.resolve(path))
             return [path]
+        if time not in rows.columns:
+            raise SchemaMismatch(f"{self.name}: missing {time}, which it is partitioned on")
         is_key = isinstance(rows.schema[time].dataType, StringType)
         year = f"try_cast(left({time}, 4) AS INT)" if is_key else f"year({time})"
         (
