@@ -1,12 +1,13 @@
 """Spark jobs that turn landed exchange and vendor data into an equity research store."""
 
+from panelhouse.plans.catch_up import catch_up
 from panelhouse.plans.columns import add_catalogued_columns
 from panelhouse.plans.derived import Derivations
 from panelhouse.plans.load import load_store
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.repair import backfill_new_symbols, repair_drift
 from panelhouse.plans.store import ResearchStore
-from panelhouse.plans.update import catch_up, update_store
+from panelhouse.plans.update import update_store
 from panelhouse.rules import MarketRules
 from panelhouse.runtime import build_session
 from panelhouse.sources.tables import Table

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from panelhouse.plans.catch_up import catch_up
 from panelhouse.plans.columns import add_catalogued_columns
 from panelhouse.plans.exchange import build_master, validate_responses
 from panelhouse.plans.load import load_store
@@ -14,7 +15,7 @@ from panelhouse.plans.market import MarketData
 from panelhouse.plans.repair import backfill_new_symbols, refill_returning_symbols, repair_drift
 from panelhouse.plans.research import build_portfolio
 from panelhouse.plans.store import MONTHLY_TABLES, ResearchStore
-from panelhouse.plans.update import catch_up, update_store
+from panelhouse.plans.update import update_store
 from panelhouse.plans.vendor import validate_deliveries
 from panelhouse.rules import MarketRules
 from panelhouse.runtime import build_session

@@ -23,6 +23,12 @@ def date_span(rows: DataFrame, day: str = "base_dt") -> DateSpan | None:
     return None if first is None else DateSpan(first, last)
 
 
+def of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The rows whose ``sym_cd`` is in a set, with their columns in unchanged order."""
+    wanted = symbols.selectExpr("sym_cd AS wanted_cd")
+    return rows.join(wanted, F.expr("sym_cd = wanted_cd"), "left_semi")
+
+
 def stack_named(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Several tables with the same columns as one, each row under its ``table_name``."""
     return union_all(

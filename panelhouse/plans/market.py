@@ -8,12 +8,11 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelhouse.functions.sql import is_in
 from panelhouse.operators import holidays, master
 from panelhouse.operators.deliveries import current_rows, usable_rows
-from panelhouse.operators.panels import widen
+from panelhouse.operators.panels import of_symbols, widen
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.operators.universe import eligible_symbols
 from panelhouse.periods import NO_DAYS, DateRange, DateSpan, year_span
@@ -125,7 +124,12 @@ class MarketData:
         rows = current_rows(self.dated(feed, as_of, span), _columns(feed, columns))
         # Joined after the re-sends are reduced, so a hot symbol cannot skew the join. Spark
         # moves the join ahead of that shuffle when the set is small enough to broadcast.
-        return rows if symbols is None else _of_symbols(rows, symbols)
+        return rows if symbols is None else of_symbols(rows, symbols)
+
+    @property
+    def histories(self) -> MarketData:
+        """Where an update finds the past of symbols that are new to its store."""
+        return self
 
     def index_returns(
         self, codes: Iterable[str], as_of: date | None = None, span: DateSpan | None = None
@@ -174,8 +178,3 @@ class MarketData:
 
 def _columns(feed: Feed, columns: Sequence[str] | None) -> list[str]:
     return list(feed.base if columns is None else columns)
-
-
-def _of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    wanted = symbols.selectExpr("sym_cd AS wanted_cd")
-    return rows.join(wanted, F.expr("sym_cd = wanted_cd"), "left_semi")

@@ -47,8 +47,10 @@ class PanelUpkeep:
             table.merge(fresh, PANEL_KEY, delete=outdated, span=onward)
 
     def add_history(self, feed: Feed, symbols: DataFrame) -> None:
-        """Give the symbols their rows over the panel's whole stored span."""
-        self.add_period(feed, date_span(self.store[feed.table].read()), symbols)
+        """Give new symbols their rows over the panel's whole stored span."""
+        table = self.store[feed.table]
+        if span := date_span(table.read()):
+            table.merge(self._fetch(feed, span, symbols, self.market.histories), PANEL_KEY)
 
     def fill_history(self, feed: Feed, symbols: DataFrame) -> DataFrame:
         """Like ``add_history``, but stored rows never change. Returns the rows it added."""
@@ -83,10 +85,12 @@ class PanelUpkeep:
             self.market.index_returns(self.market.rules.stored_indices, self.as_of, window),
         ]
         if n_newcomers:
-            added.append(self._fetch(RETURNS, span, newcomers))
+            added.append(self._fetch(RETURNS, span, newcomers, self.market.histories))
         table.append(union_all(added))
         return window
 
-    def _fetch(self, feed: Feed, span: DateSpan, symbols: DataFrame) -> DataFrame:
+    def _fetch(
+        self, feed: Feed, span: DateSpan, symbols: DataFrame, source: MarketData | None = None
+    ) -> DataFrame:
         columns = supplied_columns(self.store[feed.table], feed)
-        return self.market.clean(feed, columns, self.as_of, span, symbols)
+        return (source or self.market).clean(feed, columns, self.as_of, span, symbols)

@@ -18,9 +18,9 @@ from panelhouse.functions.sql import literal
 from panelhouse.operators.releases import due_periods
 from panelhouse.operators.skew import measured
 from panelhouse.operators.universe import split_known
-from panelhouse.periods import month_before, month_range, month_text, parse_month
+from panelhouse.periods import month_before, month_text
 from panelhouse.plans.derived import Derivations, DerivedTables, stored_factor_inputs
-from panelhouse.plans.exchange import Outcome, append_month, latest_month
+from panelhouse.plans.exchange import Outcome, append_month
 from panelhouse.plans.holidays import refresh_holidays
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.panels import PanelUpkeep
@@ -70,26 +70,6 @@ def update_store(
     return outcome
 
 
-def catch_up(
-    market: MarketData,
-    store: ResearchStore,
-    first_month: str,
-    last_month: str,
-    day_of_month: int = 2,
-    derivations: Derivations | None = None,
-) -> None:
-    """Run the updates of a range of months in order, each as of its own ``day_of_month``.
-
-    After a stop it continues with the latest stored month, which may be unfinished.
-    """
-    store.require_loaded()
-    latest = latest_month(store)
-    for month in month_range(first_month, last_month):
-        if latest is None or month >= latest:
-            run_day = parse_month(month).replace(day=day_of_month)
-            update_store(market, store, run_day, month, derivations)
-
-
 class _MonthUpdate:
     """The work that follows a newly stored snapshot."""
 

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from panelhouse.operators.releases import due_periods
 from panelhouse.operators.universe import symbol_statuses
 from panelhouse.plans import columns, holidays, repair
+from panelhouse.plans.catch_up import catch_up
 from panelhouse.plans.exchange import append_month
 from panelhouse.plans.load import load_store
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.panels import PanelUpkeep
 from panelhouse.plans.store import ResearchStore
-from panelhouse.plans.update import catch_up, update_store
+from panelhouse.plans.update import update_store
 from panelhouse.queries.workspace import workspace
 from panelhouse.runtime import materialize
 from panelhouse.sources.feeds import PROVISIONAL

@@ -49,9 +49,13 @@ class Landing:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def path(self, name: str) -> str:
+        """Where a source lands."""
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str, as_of: date | None = None) -> DataFrame:
         """A source under its declared schema; with ``as_of``, what arrived before that day."""
-        rows = self.spark.read.schema(_ddl(name)).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(_ddl(name)).parquet(self.path(name))
         if as_of is None:
             return rows
         arrival = "recv_ts" if "recv_ts" in SCHEMAS[name] else "fetched_at"
@@ -68,7 +72,7 @@ class Landing:
 
         Reading under a declared schema would turn an absent column into nulls unnoticed.
         """
-        landed = column_types(self.spark.read.parquet(f"{self.folder}/{name}.parquet").schema)
+        landed = column_types(self.spark.read.parquet(self.path(name)).schema)
         declared = SCHEMAS[name]
         require_columns(name, declared, {c: kind for c, kind in landed.items() if c in declared})
 

@@ -4,7 +4,7 @@ Spark's overwrite mode deletes the old files first, so a stop can lose the table
 cannot replace a table that it reads. Here every change writes new files, then publishes one
 small numbered version file listing the paths that make up the table::
 
-    <table>/data/<write id>/stored_year=2024/part-....parquet
+    <table>/data/write_id=<id>/stored_year=2024/part-....parquet
     <table>/versions/0000000007.json
 
 Nothing is changed or deleted in place. A table takes one writer at a time.
@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from panelhouse.functions.sql import quoted
 from panelhouse.periods import DateSpan
@@ -30,6 +30,7 @@ Marks = Mapping[str, str | int | None]
 Predicate = Column | str
 
 _YEAR = "stored_year"
+_FOLDER_COLUMNS = (StructField("write_id", StringType()), StructField(_YEAR, IntegerType()))
 _FILE_IN_TABLE = "concat('data/', substring_index(_metadata.file_path, '/data/', -1))"
 
 
@@ -119,7 +120,7 @@ class Table:
     ) -> DataFrame:
         """All, some or one column of the rows passing ``where``, which may use any column.
 
-        ``span`` bounds a time column of dates, and keeps other years from even being listed.
+        ``span`` bounds a time column of dates, and prunes the partitions of other years.
         The frame goes on showing this version of the table, whatever is written later.
         """
         version = self._current()
@@ -219,12 +220,18 @@ class Table:
     def _scan(
         self, schema: StructType, paths: Sequence[str], span: DateSpan | None = None
     ) -> DataFrame:
-        paths = _within(paths, span)
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(nulls)
-        rows = self.spark.read.schema(schema).parquet(*map(self._folder.resolve, paths))
-        return rows.where(span.covers(self.time_column)) if span else rows
+        rows = (
+            self.spark.read.schema(StructType([*schema, *_FOLDER_COLUMNS]))
+            .option("basePath", self._folder.resolve("data"))
+            .parquet(*map(self._folder.resolve, paths))
+        )
+        if span:
+            years = f"{_YEAR} BETWEEN {span.first.year} AND {span.last.year}"
+            rows = rows.where(f"{years} AND {span.covers(self.time_column)}")
+        return rows.drop(*(column.name for column in _FOLDER_COLUMNS))
 
     def _stage(self, rows: DataFrame) -> tuple[_Version, list[str]]:
         """Check ``rows`` against the table and write them where no reader looks yet."""
@@ -233,8 +240,8 @@ class Table:
         return version, self._write(rows)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        path = f"data/{uuid.uuid4().hex}"
-        time = self.time_column
+        """Write rows to a new folder, and return its path unless it stayed empty."""
+        path, time = f"data/write_id={uuid.uuid4().hex}", self.time_column
         if time is None:
             rows.hint("rebalance").write.parquet(self._folder.resolve(path))
             return [path]
@@ -242,6 +249,7 @@ class Table:
             raise SchemaMismatch(f"{self.name}: missing {time}, which it is partitioned on")
         is_key = isinstance(rows.schema[time].dataType, StringType)
         year = f"try_cast(left({time}, 4) AS INT)" if is_key else f"year({time})"
+        # Unlike ``repartition``, rebalancing splits a large date over as many tasks as it needs.
         (
             rows.hint("rebalance", time)
             .selectExpr("*", f"{year} AS {_YEAR}")
@@ -249,7 +257,7 @@ class Table:
             .write.partitionBy(_YEAR)
             .parquet(self._folder.resolve(path))
         )
-        return [f"{path}/{name}" for name in self._folder.names(f"{path}/{_YEAR}=*")]
+        return [path] if self._folder.last_name(f"{path}/{_YEAR}=*") else []
 
     def _without_rows(self, version: _Version, where: Predicate) -> list[str]:
         where = F.expr(where) if isinstance(where, str) else where
@@ -267,8 +275,8 @@ class Table:
         span: DateSpan | None = None,
     ) -> list[str]:
         """The table's paths once the files with ``going`` rows are rewritten without them."""
-        if not _within(version.paths, span):
-            return list(version.paths)
+        if not version.paths:
+            return []
         stored = self._scan(version.schema, version.paths, span)
         located = stored.selectExpr("*", f"{_FILE_IN_TABLE} AS _file")
         # One short row per file at most, less than Spark holds to plan the scan.
@@ -286,11 +294,11 @@ class Table:
     def _files(self, path: str) -> list[str]:
         if path.endswith(".parquet"):
             return [path]
-        return [f"{path}/{name}" for name in self._folder.names(f"{path}/*.parquet")]
-
-
-def _within(paths: Sequence[str], span: DateSpan | None) -> Sequence[str]:
-    if span is None:
-        return paths
-    years = {f"{_YEAR}={year}" for year in range(span.first.year, span.last.year + 1)}
-    return [path for path in paths if years.intersection(path.split("/"))]
+        folders = [path]
+        if self.time_column:
+            folders = [f"{path}/{name}" for name in self._folder.names(f"{path}/{_YEAR}=*")]
+        return [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in self._folder.names(f"{folder}/*.parquet")
+        ]

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,10 +31,11 @@ def test_reads_all_some_or_one_column_under_a_predicate_on_any(table):
     assert rows_of(table.read("volume", where=F.col("sym_cd") == "000010")) == [(0,), (5,)]
 
 
-def test_a_span_lists_only_its_years(table):
+def test_a_span_prunes_other_years(table, capsys):
     rows = table.read(span=year_span(2024))
     assert rows_of(rows) == ROWS[2:]
-    assert all("stored_year=2024" in file for file in rows.inputFiles())
+    rows.explain("formatted")
+    assert re.search(r"PartitionFilters: .*stored_year#\d+ >= 2024", capsys.readouterr().out)
 
 
 def test_reading_before_any_write_fails(spark, tmp_path):
@@ -57,10 +60,10 @@ def test_other_columns_are_refused_without_a_trace(table, tmp_path, column, mess
 
 
 def test_delete_spares_null_predicates_and_rewrites_only_the_files_it_hits(table):
-    last_year = table.read(span=year_span(2023)).inputFiles()
+    (last_year,) = [file for file in table.read().inputFiles() if "stored_year=2023" in file]
     table.delete("volume = 0")
     assert rows_of(table.read()) == [ROWS[0], ROWS[1], ROWS[3]]
-    assert table.read(span=year_span(2023)).inputFiles() == last_year
+    assert last_year in table.read().inputFiles()
     paths = table.live_paths()
     table.delete("volume = 0")
     assert table.live_paths() == paths
