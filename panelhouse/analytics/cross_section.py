@@ -7,6 +7,7 @@ that one fits a task: groups are reduced by partial aggregates or ordered in sli
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.analytics.factors import FACTORS, long_factors
 from panelhouse.analytics.returns import CAP_WEIGHTED, EQUAL_WEIGHTED, with_held_return
+from panelhouse.functions.sql import variance
 from panelhouse.operators.ordering import with_count_below, with_row_number
 from panelhouse.operators.skew import lookup_join
 from panelhouse.runtime import materialize
@@ -64,7 +66,8 @@ def quantile_returns(factors: DataFrame, monthly: DataFrame, n_groups: int = 5)
     return (
         with_row_number(values, _MONTH_FACTOR, ["ranked_value", "sym_cd"], "place")
         .join(F.broadcast(sizes), _MONTH_FACTOR)
-        .groupBy(*_MONTH_FACTOR, F.expr(f"int(1 + {n_groups} * (place - 1) div n_values) AS quintile"))
+        .selectExpr("*", f"int(1 + {n_groups} * (place - 1) div n_values) AS quintile")
+        .groupBy(*_MONTH_FACTOR, "quintile")
         .agg(F.expr("count(*) AS n_symbols"), F.expr(EQUAL_WEIGHTED), F.expr(CAP_WEIGHTED))
     )
 
@@ -107,8 +110,9 @@ def trimmed_bounds(factors: DataFrame, n_deviations: float = 3.0) -> DataFrame:
             .selectExpr(*values.columns, "n_values", "n_rounds + 1 AS n_rounds")
         )
     settled = spark.createDataFrame(pa.concat_tables(passes, promote_options="default"))
+    bounds = ["kept_min", "kept_max", "kept_mean", "kept_sd"]
     return settled.where("NOT drops_more").selectExpr(
-        *_MONTH_FACTOR, "n_values", "n_kept", "n_rounds", "kept_min", "kept_max", "kept_mean", "kept_sd"
+        *_MONTH_FACTOR, "n_values", "n_kept", "n_rounds", *bounds
     )
 
 
@@ -129,7 +133,8 @@ def factor_regressions(factors: DataFrame, monthly: DataFrame, min_symbols: int
         .agg(
             F.expr("count(x0) AS n_symbols"),
             *(F.expr(f"avg(x{i}) AS mean{i}") for i in indices),
-            *(F.expr(f"covar_pop(x{i}, x{j}) AS cov{i}_{j}") for i in indices for j in indices[i:]),
+            *(F.expr(f"{variance(f'x{i}')} AS cov{i}_{i}") for i in indices),
+            *(F.expr(f"covar_pop(x{i}, x{j}) AS cov{i}_{j}") for i, j in combinations(indices, 2)),
         )
     )
     slopes = [f"a{i}_{last}" for i in range(last)]
@@ -164,9 +169,8 @@ def _eliminate(moments: DataFrame, indices: Sequence[int]) -> DataFrame:
         cells = []
         for j in indices[p + 1 :]:
             ratio = f"try_divide(a{p}_{j}, a{p}_{p})"
-            cells += [
-                f"{ratio if i == p else f'a{i}_{j} - a{i}_{p} * {ratio}'} AS a{i}_{j}" for i in indices
-            ]
+            cells.append(f"{ratio} AS a{p}_{j}")
+            cells += [f"a{i}_{j} - a{i}_{p} * {ratio} AS a{i}_{j}" for i in indices if i != p]
         pivot_holds = f"independent AND a{p}_{p} > {_COLLINEAR} * cov{p}_{p} AS independent"
         solved = solved.selectExpr(*moments.columns, pivot_holds, *cells)
     return solved

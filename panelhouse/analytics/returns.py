@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelhouse.functions.dates import month_key
+from panelhouse.functions.sql import variance
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.runtime import materialize
 from panelhouse.sources.feeds import PANEL_KEY
@@ -77,23 +78,6 @@ def rolling_measures(
     its block's own days so far plus the paired days still ahead: two running aggregates, whose
     moments combine without any subtraction of large sums.
     """
-    both = returns.selectExpr(*PANEL_KEY, "ret", "base_dt AS asked_dt").unionByName(
-        daily.selectExpr(*PANEL_KEY, "trd_amt"), allowMissingColumns=True
-    )
-    sides = {"own": "shift = 0", "old": "shift > 0"}
-    days = (
-        calendar.look_up(both.repartition("sym_cd"), "base_dt", day_no="trading_no")
-        .selectExpr("*", f"explode(array(0, {n_days})) AS shift")
-        .groupBy("sym_cd", F.expr("day_no + shift AS day_no"))
-        .agg(
-            F.expr("max(asked_dt) FILTER (WHERE shift = 0) AS base_dt"),
-            *(
-                F.expr(f"double(max({name}) FILTER (WHERE {test})) AS {side}_{name}")
-                for side, test in sides.items()
-                for name in ("ret", "trd_amt")
-            ),
-        )
-    )
     block = f"PARTITION BY sym_cd, day_no div {n_days} ORDER BY day_no"
     frames = {
         "own": f"OVER ({block} ROWS UNBOUNDED PRECEDING)",
@@ -111,7 +95,8 @@ def rolling_measures(
     squares = f"""own.n * own.variance + old.n * old.variance
                   + coalesce(pow(own.mean - old.mean, 2), 0) * try_divide(own.n * old.n, {n})"""
     return (
-        days.selectExpr(*PANEL_KEY, *moments)
+        _paired_days(returns, daily, calendar, n_days)
+        .selectExpr(*PANEL_KEY, *moments)
         .where("base_dt IS NOT NULL")
         .selectExpr(
             *PANEL_KEY,
@@ -153,13 +138,14 @@ def market_models(
             F.expr("int(count(*)) AS n_days"),
             F.expr("avg(ret) AS stock_mean"),
             F.expr("avg(index_ret) AS index_mean"),
-            F.expr("var_pop(ret) AS stock_var"),
-            F.expr("var_pop(index_ret) AS index_var"),
-            F.expr("covar_pop(ret, index_ret) AS covariance"),
+            F.expr(f"{variance('ret')} AS stock_var"),
+            F.expr(f"{variance('index_ret')} AS index_var"),
+            F.expr("IF(min(ret) = max(ret), 0D, covar_pop(ret, index_ret)) AS covariance"),
         )
-        .selectExpr("*", f"IF(n_days >= {min_days}, try_divide(covariance, index_var), NULL) AS beta")
     )
-    return members.join(moments, ["base_mt", "sym_cd"], "left").selectExpr(
+    slope = f"IF(n_days >= {min_days}, try_divide(covariance, index_var), NULL)"
+    fitted = moments.selectExpr("*", f"{slope} AS beta")
+    return members.join(fitted, ["base_mt", "sym_cd"], "left").selectExpr(
         "base_mt",
         "sym_cd",
         "coalesce(n_days, 0) AS n_days",
@@ -169,6 +155,32 @@ def market_models(
     )
 
 
+def _paired_days(
+    returns: DataFrame, daily: DataFrame, calendar: TradingCalendar, n_days: int
+) -> DataFrame:
+    """Per symbol and trading day, its ``own_`` measures and the ``old_`` ones of ``n_days`` before.
+
+    ``base_dt`` is filled only on days that have a returns row of their own.
+    """
+    both = returns.selectExpr(*PANEL_KEY, "ret", "base_dt AS asked_dt").unionByName(
+        daily.selectExpr(*PANEL_KEY, "trd_amt"), allowMissingColumns=True
+    )
+    sides = {"own": "shift = 0", "old": "shift > 0"}
+    return (
+        calendar.look_up(both.repartition("sym_cd"), "base_dt", day_no="trading_no")
+        .selectExpr("*", f"explode(array(0, {n_days})) AS shift")
+        .groupBy("sym_cd", F.expr("day_no + shift AS day_no"))
+        .agg(
+            F.expr("max(asked_dt) FILTER (WHERE shift = 0) AS base_dt"),
+            *(
+                F.expr(f"double(max({name}) FILTER (WHERE {test})) AS {side}_{name}")
+                for side, test in sides.items()
+                for name in ("ret", "trd_amt")
+            ),
+        )
+    )
+
+
 def _compounded(name: str) -> Column:
     return (F.product(F.expr(f"1 + {name}")) - 1).alias(name)
 

@@ -48,7 +48,9 @@ def symbol_coverage(deliveries: DataFrame, log2_buckets: int = 15) -> DataFrame:
     )
     return (
         deliveries.groupBy("table_name", F.expr("trunc(base_dt, 'month') AS month_dt"))
-        .agg(F.expr("count(*) AS n_rows"), F.expr(f"hll_sketch_agg(sym_cd, {log2_buckets}) AS seen"))
+        .agg(
+            F.expr("count(*) AS n_rows"), F.expr(f"hll_sketch_agg(sym_cd, {log2_buckets}) AS seen")
+        )
         .selectExpr("*", f"stack(4, {periods}, 'ALL', 'ALL') AS (unit, period_mt)")
         .groupBy("table_name", "unit", "period_mt")
         .agg(

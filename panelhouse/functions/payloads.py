@@ -36,6 +36,6 @@ def decode_records(body: str, fields: Sequence[str] | None = None) -> str:
 def record_fields(record: str) -> str:
     """A map record's (key, value) entries; of a field written twice, the last one counts."""
     keys = f"map_keys({record})"
+    comes_again = f"array_contains(slice({keys}, i + 2, size({record})), entry.key)"
     return f"""IF(size(array_distinct({keys})) = size({record}), map_entries({record}),
-        filter(map_entries({record}),
-               (entry, i) -> NOT array_contains(slice({keys}, i + 2, size({record})), entry.key)))"""
+                  filter(map_entries({record}), (entry, i) -> NOT {comes_again}))"""

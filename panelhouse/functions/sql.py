@@ -58,6 +58,11 @@ def finite(expression: str) -> str:
     return f"IF(abs({expression}) < double('inf'), {expression}, NULL)"
 
 
+def variance(expression: str) -> str:
+    """Population variance that is exactly 0 for equal values, even when merged across tasks."""
+    return f"IF(min({expression}) = max({expression}), 0D, var_pop({expression}))"
+
+
 def exact_sum(expression: str) -> str:
     """Sum of whole amounts that may not fit a bigint."""
     return f"sum(CAST({expression} AS DECIMAL(38, 0)))"

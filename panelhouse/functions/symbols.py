@@ -42,11 +42,12 @@ def harmonised_sector(label: str, rules: MarketRules) -> str:
 
 def eligibility(rules: MarketRules, is_fund: str = "inv_com") -> str:
     """The first rule that keeps a master row out of the portfolio, or 'eligible'."""
-    return f"""CASE WHEN NOT endswith(sym_cd, {literal(rules.common_share_suffix)}) THEN 'not_common'
-                    WHEN startswith(sym_cd, {literal(rules.foreign_prefix)}) THEN 'foreign'
-                    WHEN {is_fund} THEN 'fund'
-                    WHEN contains(sym_nm, {literal(rules.spac_token)}) THEN 'spac'
-                    ELSE 'eligible' END"""
+    return f"""CASE
+        WHEN NOT endswith(sym_cd, {literal(rules.common_share_suffix)}) THEN 'not_common'
+        WHEN startswith(sym_cd, {literal(rules.foreign_prefix)}) THEN 'foreign'
+        WHEN {is_fund} THEN 'fund'
+        WHEN contains(sym_nm, {literal(rules.spac_token)}) THEN 'spac'
+        ELSE 'eligible' END"""
 
 
 def is_eligible(rules: MarketRules, is_fund: str = "inv_com") -> str:

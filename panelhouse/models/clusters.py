@@ -25,9 +25,7 @@ def cluster_series(series: DataFrame, n_clusters: int = 12, seed: int = 0) -> Da
     means = assigned.groupBy("cluster_no").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     )
+    squares = "zip_with(series, mean, (x, m) -> (x - m) * (x - m))"
     return assigned.join(F.broadcast(means), "cluster_no").selectExpr(
-        "sym_cd",
-        "cluster_no",
-        """aggregate(zip_with(series, mean, (x, m) -> (x - m) * (x - m)), 0D, (total, d) -> total + d)
-           AS sq_distance""",
+        "sym_cd", "cluster_no", f"aggregate({squares}, 0D, (total, d) -> total + d) AS sq_distance"
     )

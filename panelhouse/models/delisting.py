@@ -16,7 +16,7 @@ def _clipped(value: str, low: float, high: float) -> str:
     return f"greatest({low}D, least({high}D, coalesce({value}, 0)))"
 
 
-# Signs of distress, each known on the snapshot's day. Clipping keeps outliers from steering the fit.
+# Signs of distress, known on the snapshot's day. Clipping keeps outliers from steering the fit.
 FEATURES = {
     "size": "coalesce(log_cap, 0)",
     "earnings_yield": _clipped("earnings_yield", -0.3, 0.3),
@@ -53,7 +53,7 @@ def delisting_cases(
 
 
 def delisting_risk(cases: DataFrame, training: str, scoring: str) -> DataFrame:
-    """Fit a logistic model on the cases passing ``training``; give those passing ``scoring`` a ``risk``.
+    """The ``risk`` of the cases passing ``scoring``, by a logistic model fitted on ``training``.
 
     If the training cases all have the same outcome, the risk is their smoothed rate.
     """
@@ -84,9 +84,9 @@ def roc_summary(scored: DataFrame) -> DataFrame:
     points = scored.groupBy(F.expr("round(risk, 6) AS level")).agg(
         F.expr("count_if(left_listing) AS n_left"), F.expr("count_if(NOT left_listing) AS n_stayed")
     )
+    ordered_pairs = "sum(n_left * (stayed_up_to - n_stayed / 2))"
     return points.selectExpr("*", "sum(n_stayed) OVER (ORDER BY level) AS stayed_up_to").selectExpr(
         "coalesce(sum(n_left + n_stayed), 0) AS n_cases",
         "coalesce(sum(n_left), 0) AS n_left",
-        """try_divide(sum(n_left * (stayed_up_to - n_stayed / 2)), double(sum(n_left)) * sum(n_stayed))
-           AS area_under_roc""",
+        f"try_divide({ordered_pairs}, double(sum(n_left)) * sum(n_stayed)) AS area_under_roc",
     )

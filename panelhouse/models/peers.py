@@ -56,7 +56,7 @@ def nearest_peers(
             found = found.unionByName(peers.drop("peer_rank"))
         peers = materialize(_best(found, n_peers))
         shortfall = best_possible - _mean_correlation(peers.where(is_probe))
-        log.info("peer search pass %d: mean correlation %.4f short of exact", attempt + 1, shortfall)
+        log.info("peer search pass %d: %.4f short of the exact answer", attempt + 1, shortfall)
         if shortfall <= tolerance:
             return peers
 

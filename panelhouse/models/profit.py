@@ -16,7 +16,9 @@ from panelhouse.functions.sql import literal, lookup
 from panelhouse.runtime import materialize
 
 
-def forecast_profit(announcements: DataFrame, train_until: date, prior_cases: int = 10) -> DataFrame:
+def forecast_profit(
+    announcements: DataFrame, train_until: date, prior_cases: int = 10
+) -> DataFrame:
     """The cases dated after ``train_until``, with ``predicted_profit`` learned from earlier ones.
 
     A quarter's median is drawn towards the overall one as if that were ``prior_cases`` more
@@ -49,7 +51,8 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 def _revision_rates(training: DataFrame, prior_cases: int) -> dict[int, float]:
     rates = training.selectExpr(
-        "quarter(base_dt) AS season", "(double(op_profit) - first_op_profit) / first_revenue AS rate"
+        "quarter(base_dt) AS season",
+        "(double(op_profit) - first_op_profit) / first_revenue AS rate",
     )
     # Four quarters and their total.
     medians = rates.rollup("season").agg(F.expr("count(*)"), F.expr("percentile_approx(rate, 0.5)"))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 _SCHEMA = "component int, base_dt date, n_symbols bigint, score double, explained_share double"
 
 
-def principal_components(series: DataFrame, days: Sequence[date], n_components: int = 3) -> DataFrame:
+def principal_components(
+    series: DataFrame, days: Sequence[date], n_components: int = 3
+) -> DataFrame:
     """The day-by-day scores of the leading components, and the variance share of each.
 
     There are no rows unless the symbols outnumber the components. A component is signed so
@@ -55,8 +57,8 @@ def _day_products(series: DataFrame, n_days: int) -> tuple[np.ndarray, int]:
             total += block.T @ block
             count += batch.num_rows
         if count:
-            cells = np.arange(total.size)
-            yield pa.record_batch({"cell": cells, "value": total.ravel(), "n": np.full_like(cells, count)})
+            cells, counts = np.arange(total.size), np.full(total.size, count)
+            yield pa.record_batch({"cell": cells, "value": total.ravel(), "n": counts})
 
     sums = (
         series.select("series")

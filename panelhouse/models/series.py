@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.functions.sql import literal
+from panelhouse.functions.sql import literal, variance
 
 
 def unit_series(returns: DataFrame, days: Sequence[date], min_days: int = 120) -> DataFrame:
@@ -34,7 +34,7 @@ def unit_series(returns: DataFrame, days: Sequence[date], min_days: int = 120) -
             F.expr(f"sort_array(collect_list(struct({place_of_day} AS place, ret))) AS known"),
             F.expr("count(*) AS n"),
             F.expr("avg(ret) AS known_mean"),
-            F.expr("var_pop(ret) AS known_var"),
+            F.expr(f"{variance('ret')} AS known_var"),
         )
         .selectExpr(
             "*",

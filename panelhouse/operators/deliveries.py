@@ -36,7 +36,9 @@ def usable_rows(landed: DataFrame, feed: Feed) -> DataFrame:
     return landed.where(is_usable(feed)).selectExpr(*_normalised_columns(feed))
 
 
-def latest_rows(usable: DataFrame, columns: Sequence[str], key: Sequence[str] = PANEL_KEY) -> DataFrame:
+def latest_rows(
+    usable: DataFrame, columns: Sequence[str], key: Sequence[str] = PANEL_KEY
+) -> DataFrame:
     """The given columns of each key's latest delivery, nulls included."""
     latest = F.expr(f"max_by(struct({name_list(columns)}), {_ARRIVAL}) AS latest")
     return usable.groupBy(*key).agg(latest).selectExpr(*key, "latest.*")
@@ -169,7 +171,8 @@ def _versions(
 
 
 def _has_valid_code(feed: Feed) -> str:
-    return f"(vendor_cd IS NOT NULL AND {matches('vendor_cd', feed.code_prefix + feed.code_pattern)})"
+    well_formed = matches("vendor_cd", feed.code_prefix + feed.code_pattern)
+    return f"(vendor_cd IS NOT NULL AND {well_formed})"
 
 
 def _defect(feed: Feed) -> str:

@@ -1,4 +1,8 @@
-"""Company accounts as series: confirmed figures first, provisional ones until then."""
+"""Company accounts as series: confirmed figures first, provisional ones until then.
+
+The series take clean rows, a few per symbol and quarter, so one shuffle by symbol serves both
+the choice among sources and the windows over time.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from panelhouse.functions.dates import month_no, quarter_key, year_key
 from panelhouse.functions.sql import name_list
 from panelhouse.operators.deliveries import latest_rows
+from panelhouse.runtime import union_all
 from panelhouse.sources.feeds import PANEL_KEY, QUARTERLY
 
 
@@ -21,7 +26,10 @@ def quarterly_series(confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
     measures = ["revenue", "op_profit", "net_income", "equity"]
     last_four = "OVER (PARTITION BY sym_cd ORDER BY quarter_no RANGE 3 PRECEDING)"
     return (
-        _by_precedence([*measures, *extras], confirmed=confirmed, provisional=provisional)
+        _stack(confirmed=confirmed, provisional=provisional)
+        .repartition("sym_cd")
+        .groupBy(*PANEL_KEY)
+        .agg(F.expr(f"min_by(struct(basis, {name_list(measures + extras)}), precedence) AS chosen"))
         .selectExpr(*PANEL_KEY, "chosen.*", f"{month_no('base_dt')} div 3 AS quarter_no")
         .selectExpr(
             "sym_cd",
@@ -29,8 +37,8 @@ def quarterly_series(confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
             "basis",
             *measures,
             *(
-                f"IF(count({name}) {last_four} = 4, try_sum({name}) {last_four}, NULL) AS {name}_ttm"
-                for name in ("revenue", "net_income")
+                f"IF(count({x}) {last_four} = 4, try_sum({x}) {last_four}, NULL) AS {x}_ttm"
+                for x in ("revenue", "net_income")
             ),
             *extras,
         )
@@ -44,7 +52,8 @@ def annual_series(annual: DataFrame, confirmed: DataFrame, provisional: DataFram
     accounts are not out yet, and supply the fourth quarter's revenue.
     """
     reports = _stack(annual=annual, confirmed=confirmed, provisional=provisional)
-    last_year = "OVER (PARTITION BY sym_cd ORDER BY year_no RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    last_year = """OVER (PARTITION BY sym_cd ORDER BY year_no
+                         RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
     return (
         reports.repartition("sym_cd")
         .groupBy(*PANEL_KEY)
@@ -145,14 +154,8 @@ def first_announcements(confirmed: DataFrame, provisional: DataFrame) -> DataFra
 
 def _stack(**sources: DataFrame) -> DataFrame:
     """The sources' rows with their ``basis`` and its ``precedence``, 0 for the first source."""
-    stacked = None
-    for precedence, (basis, rows) in enumerate(sources.items()):
-        rows = rows.selectExpr("*", f"'{basis}' AS basis", f"{precedence} AS precedence")
-        stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
-    return stacked
-
-
-def _by_precedence(measures: list[str], **sources: DataFrame) -> DataFrame:
-    """Per symbol and date, the whole ``chosen`` row of the first source that has one."""
-    chosen = F.expr(f"min_by(struct(basis, {name_list(measures)}), precedence) AS chosen")
-    return _stack(**sources).repartition("sym_cd").groupBy(*PANEL_KEY).agg(chosen)
+    labelled = (
+        rows.selectExpr("*", f"'{basis}' AS basis", f"{precedence} AS precedence")
+        for precedence, (basis, rows) in enumerate(sources.items())
+    )
+    return union_all(labelled, fill_missing=True)

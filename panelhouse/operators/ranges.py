@@ -117,8 +117,9 @@ def _snapped(requests: DataFrame, calendar: TradingCalendar) -> DataFrame:
         f"IF({is_open}, {literal(whole.last)}, {period_end('coalesce(hi, lo)')}) AS _to",
     )
     onward = "struct(on_or_after AS day, trading_no + int(NOT is_trading) AS no)"
+    backward = "struct(on_or_before AS day, trading_no AS no)"
     snapped = calendar.look_up(bounded, "_from", _inward=onward)
-    snapped = calendar.look_up(snapped, "_to", _last="struct(on_or_before AS day, trading_no AS no)")
+    snapped = calendar.look_up(snapped, "_to", _last=backward)
     first = f"IF(hi IS NULL AND NOT {names_month('lo')}, _last, _inward)"
     return snapped.selectExpr("*", f"{first} AS _first").selectExpr(
         "*",

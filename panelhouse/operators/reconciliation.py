@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.dates import year_key
+from panelhouse.functions.sql import literal
+from panelhouse.operators.splits import with_split_ratio
+from panelhouse.operators.trading_calendar import TradingCalendar
+from panelhouse.runtime import materialize
 from panelhouse.sources.feeds import PANEL_KEY
 
 _FLOWS = ["revenue", "op_profit", "net_income"]
@@ -16,24 +20,22 @@ def reconcile_market_caps(snapshots: DataFrame, daily: DataFrame) -> DataFrame:
 
     Caps within one percent 'match'; ``status`` also shows the symbols only one side has.
     """
+    listed = materialize(snapshots.selectExpr(*PANEL_KEY, "mkt_cap"))
     # One row per month.
-    snapshot_dates = snapshots.selectExpr("base_dt").distinct()
+    snapshot_dates = listed.selectExpr("base_dt").distinct()
     vendor = daily.join(F.broadcast(snapshot_dates), "base_dt", "left_semi").selectExpr(
-        *PANEL_KEY, "CAST(CAST(close_px AS DECIMAL(19, 0)) * shares_out AS DECIMAL(38, 0)) AS vendor_cap"
+        *PANEL_KEY,
+        "CAST(CAST(close_px AS DECIMAL(19, 0)) * shares_out AS DECIMAL(38, 0)) AS vendor_cap",
     )
-    return (
-        snapshots.selectExpr(*PANEL_KEY, "mkt_cap")
-        .join(vendor, PANEL_KEY, "full")
-        .selectExpr(
-            "base_dt",
-            "sym_cd",
-            "mkt_cap",
-            "vendor_cap",
-            """CASE WHEN mkt_cap IS NULL THEN 'not_listed'
-                    WHEN vendor_cap IS NULL THEN 'no_vendor_cap'
-                    WHEN abs(vendor_cap - mkt_cap) <= mkt_cap div 100 THEN 'match'
-                    ELSE 'differs' END AS status""",
-        )
+    return listed.join(vendor, PANEL_KEY, "full").selectExpr(
+        "base_dt",
+        "sym_cd",
+        "mkt_cap",
+        "vendor_cap",
+        """CASE WHEN mkt_cap IS NULL THEN 'not_listed'
+                WHEN vendor_cap IS NULL THEN 'no_vendor_cap'
+                WHEN abs(vendor_cap - mkt_cap) <= mkt_cap div 100 THEN 'match'
+                ELSE 'differs' END AS status""",
     )
 
 
@@ -55,3 +57,26 @@ def reconcile_years(annual: DataFrame, quarterly: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "try_subtract(annual_value, quarter_sum) AS difference")
     )
+
+
+def reconcile_returns(
+    daily: DataFrame, returns: DataFrame, calendar: TradingCalendar, tolerance: float = 0.001
+) -> DataFrame:
+    """The days whose delivered return is not the split-adjusted change of the closing price.
+
+    ``finding`` is 'write_off' for a delisted stock's total loss, which no price shows, and
+    otherwise 'differs': usually a session price that was never replaced by the close.
+    """
+    in_order = "OVER (PARTITION BY sym_cd ORDER BY base_dt)"
+    change = f"try_divide(close_px * split_ratio, lag(close_px) {in_order}) - 1"
+    return (
+        calendar.look_up(with_split_ratio(daily), "base_dt", day_before="prev_trading")
+        .selectExpr(
+            *PANEL_KEY, f"IF(lag(base_dt) {in_order} = day_before, {change}, NULL) AS price_ret"
+        )
+        .join(returns, PANEL_KEY)
+        .where(f"abs(ret - price_ret) > {literal(float(tolerance))}")
+        .selectExpr(
+            *PANEL_KEY, "ret", "price_ret", "IF(ret = -1, 'write_off', 'differs') AS finding"
+        )
+    )

@@ -123,7 +123,7 @@ class TradingCalendar:
         return DateSpan(days[first], days[end - 1]) if first < end else None
 
     def table(self) -> DataFrame:
-        """One row per calendar day, with its running number, nearest trading days and period ends."""
+        """One row per day, with its running number, nearest trading days and period ends."""
         return self._dimension.where(self.span.covers("cal_dt")).selectExpr(*_PUBLIC_COLUMNS)
 
     def look_up(self, rows: DataFrame, day: str, **wanted: str) -> DataFrame:

@@ -87,9 +87,8 @@ def symbol_spells(snapshots: DataFrame) -> DataFrame:
         )
     )
     (latest,) = spells.selectExpr("max(to_mt)").first()
-    return spells.selectExpr(
-        "sym_cd", "from_mt", "to_mt", "n_months", *traits, f"to_mt = {literal(latest)} AS is_current"
-    )
+    is_current = f"to_mt = {literal(latest)} AS is_current"
+    return spells.selectExpr("sym_cd", "from_mt", "to_mt", "n_months", *traits, is_current)
 
 
 def membership_turnover(snapshots: DataFrame, flags: Sequence[str]) -> DataFrame:
@@ -210,8 +209,9 @@ def _run_sizes(members: DataFrame, n_snapshots: int) -> DataFrame:
         .groupBy("last_no", "previous_no", "streak_from")
         .agg(F.expr("count(*) AS n"))
     )
+    run_starts = "sequence(least(previous_no + 1, streak_from), last_no)"
     by_run = (
-        kinds.selectExpr("*", "explode(sequence(least(previous_no + 1, streak_from), last_no)) AS first_no")
+        kinds.selectExpr("*", f"explode({run_starts}) AS first_no")
         .groupBy("first_no", F.expr("last_no AS seen_no"))
         .agg(
             F.expr("sum(IF(first_no > previous_no, n, 0)) AS n_first_seen"),

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from panelhouse.functions.dates import quarter_key
 from panelhouse.functions.sql import is_in, literal
-from panelhouse.operators.panels import pending_columns, widen
+from panelhouse.operators.panels import pending_columns, stack_named, widen
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import DERIVED_TABLES, RAW_TABLES, ResearchStore
-from panelhouse.runtime import materialize, run_together, union_all
+from panelhouse.runtime import materialize, run_together
 from panelhouse.sources.feeds import MONTH_END, PANEL_KEY, QUARTERLY, STOCK_FEEDS, Feed
 
 _FEED_OF_TABLE = {feed.table: feed for feed in STOCK_FEEDS}
@@ -90,14 +90,12 @@ def column_fill(store: ResearchStore, added: Mapping[str, Sequence[str]]) -> Dat
             .groupBy("sym_cd")
             .agg(F.expr("count(*) AS n_rows"), F.expr(f"array({per_column}) AS fills"))
             .selectExpr("sym_cd", "n_rows", "inline(fills)")
-            .selectExpr(
-                f"'{name}' AS table_name", "column_name", "sym_cd", "n_rows", "n_filled", "max_value"
-            )
+            .selectExpr("column_name", "sym_cd", "n_rows", "n_filled", "max_value")
         )
 
     if not added:
         return store.spark.createDataFrame([], _FILL_SCHEMA)
-    return union_all(fill(name, columns) for name, columns in added.items())
+    return stack_named({name: fill(name, columns) for name, columns in added.items()})
 
 
 def _judge_items(catalogue: DataFrame, store: ResearchStore) -> DataFrame:

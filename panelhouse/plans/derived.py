@@ -48,7 +48,10 @@ class DerivedTables:
     """Writes a store's derived tables. Every change is atomic and carries ``marks``."""
 
     def __init__(
-        self, store: ResearchStore, derivations: Derivations | None = None, marks: Marks | None = None
+        self,
+        store: ResearchStore,
+        derivations: Derivations | None = None,
+        marks: Marks | None = None,
     ) -> None:
         self.store = store
         self.derive = derivations or Derivations()
@@ -59,8 +62,10 @@ class DerivedTables:
         rows = self.derive.quarterly(confirmed, provisional)
         return self.store["quarterly_prep"].overwrite(rows, self.marks)
 
-    def refresh_quarterly(self, confirmed: DataFrame, provisional: DataFrame, due: DuePeriods) -> None:
-        """Derive again from the month's look-back, and replace the quarters from its boundary on."""
+    def refresh_quarterly(
+        self, confirmed: DataFrame, provisional: DataFrame, due: DuePeriods
+    ) -> None:
+        """Derive again from the month's look-back; replace the quarters from its boundary on."""
         recent = f"base_dt >= {literal(due.lookback.first)}"
         rewritten = f"quarter >= {literal(due.rewrite_from)}"
         rows = self.derive.quarterly(confirmed.where(recent), provisional.where(recent))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from enum import Enum
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelhouse.functions.dates import application_month
@@ -88,10 +90,11 @@ def build_master(market: MarketData, store: ResearchStore) -> DataFrame:
         [lambda: materialize(market.pages()), partial(quarantine_responses, market, store)],
     )
     mentions = master.page_mentions(pages, market.rules, market.index_lists)
+    rejected = master.rejected_records(mentions)
     run_together(
         market.spark,
         [
-            partial(store.quarantine("listing_records").overwrite, master.rejected_records(mentions)),
+            partial(store.quarantine("listing_records").overwrite, rejected),
             partial(store.report("withheld_dates").overwrite, master.blocking_pages(pages)),
         ],
     )
@@ -144,6 +147,18 @@ def append_month(
     return outcome
 
 
+def append_months(market: MarketData, store: ResearchStore, months: Sequence[str]) -> list[Outcome]:
+    """Ask in turn to append each month; the outcomes also go to the report ``month_requests``."""
+    outcomes = [append_month(market, store, month) for month in months]
+    requests = {
+        "request_no": pa.array(range(1, len(months) + 1), pa.int32()),
+        "base_mt": pa.array(map(month_text, months), pa.string()),
+        "outcome": pa.array((outcome.value for outcome in outcomes), pa.string()),
+    }
+    store.report("month_requests").overwrite(market.spark.createDataFrame(pa.table(requests)))
+    return outcomes
+
+
 def _require_key(rows: DataFrame) -> None:
     repeated = rows.groupBy(*PANEL_KEY).count().where("count > 1").first()
     if repeated:

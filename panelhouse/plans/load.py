@@ -45,7 +45,10 @@ def load_store(
     finished, updates refuse the store.
     """
     marks = {"load": uuid.uuid4().hex, "month": None}
-    log.info("loading %d application months as of %s", len(market.snapshot_dates(months)), run_day)
+    snapshot_dates = market.snapshot_dates(months)
+    if not snapshot_dates:
+        raise ValueError(f"the calendar has no application month in {months!r}")
+    log.info("loading %d application months as of %s", len(snapshot_dates), run_day)
 
     def load_tables() -> None:
         snapshots = load_month_end(market, store, months, run_day, marks)

@@ -102,7 +102,9 @@ class MarketData:
         """A feed's usable deliveries, superseded and repeated ones included."""
         return usable_rows(self.landing.read(feed.source, as_of), feed)
 
-    def dated(self, feed: Feed, as_of: date | None = None, span: DateSpan | None = None) -> DataFrame:
+    def dated(
+        self, feed: Feed, as_of: date | None = None, span: DateSpan | None = None
+    ) -> DataFrame:
         """The usable deliveries that are dated on the feed's calendar."""
         return self.usable(feed, as_of).where(self.calendar.contains("base_dt", feed.freq, span))
 

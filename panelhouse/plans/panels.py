@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from panelhouse.operators.panels import date_span
+from panelhouse.operators.panels import date_span, of_symbols
 from panelhouse.operators.skew import measured
 from panelhouse.operators.universe import eligible_symbols, split_known
 from panelhouse.periods import DateSpan
@@ -50,7 +50,8 @@ class PanelUpkeep:
         """Give new symbols their rows over the panel's whole stored span."""
         table = self.store[feed.table]
         if span := date_span(table.read()):
-            table.merge(self._fetch(feed, span, symbols, self.market.histories), PANEL_KEY)
+            history = self._fetch(feed, span, symbols, self.market.histories)
+            table.merge(history, PANEL_KEY, among=symbols.selectExpr("sym_cd"))
 
     def fill_history(self, feed: Feed, symbols: DataFrame) -> DataFrame:
         """Like ``add_history``, but stored rows never change. Returns the rows it added."""
@@ -78,7 +79,10 @@ class PanelUpkeep:
         if not self.market.calendar.entries("D", window):
             return None
         universe = eligible_symbols(self.store["month_end"].read())
-        _, unknown = split_known(universe, stored)
+        # Most symbols show on the last stored day; only the others are sought in the whole table.
+        _, unseen = split_known(universe, table.read(span=DateSpan(span.last, span.last)))
+        unseen, _ = measured(unseen)
+        _, unknown = split_known(unseen, of_symbols(stored, unseen))
         newcomers, n_newcomers = measured(unknown)
         added = [
             self._fetch(RETURNS, window, universe),

@@ -45,7 +45,9 @@ def build_portfolio(
     return table.read()
 
 
-def forecast_confirmed_profit(market: MarketData, store: ResearchStore, train_until: date) -> DataFrame:
+def forecast_confirmed_profit(
+    market: MarketData, store: ResearchStore, train_until: date
+) -> DataFrame:
     """Predict later quarters' profit; the errors go to the report ``profit_forecast_errors``."""
     announcements = first_announcements(market.dated(QUARTERLY), market.dated(PROVISIONAL))
     forecast = forecast_profit(announcements, train_until)

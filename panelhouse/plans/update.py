@@ -51,7 +51,7 @@ def update_store(
     are needed before the rest fits the schedule. The next run finishes the month.
     """
     store.require_loaded()
-    tables = MONTHLY_TABLES[: MONTHLY_TABLES.index(stop_after) + 1] if stop_after else MONTHLY_TABLES
+    tables = MONTHLY_TABLES[: MONTHLY_TABLES.index(stop_after or MONTHLY_TABLES[-1]) + 1]
     run = MonthRun(month_text(month or f"{run_day:%Y-%m}"), run_day)
     refresh_holidays(market, store, run_day)
 
@@ -74,7 +74,11 @@ class _MonthUpdate:
     """The work that follows a newly stored snapshot."""
 
     def __init__(
-        self, market: MarketData, store: ResearchStore, run: MonthRun, derivations: Derivations | None
+        self,
+        market: MarketData,
+        store: ResearchStore,
+        run: MonthRun,
+        derivations: Derivations | None,
     ) -> None:
         self.store = store
         self.run = run

@@ -93,7 +93,8 @@ def requested_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     market = MarketData(spark, data_dir)
     windows = _windows(market, "sym_cd IS NOT NULL").where("start_dt IS NOT NULL")
     daily = market.clean(DAILY, ["close_px", "volume"])
-    return window_summaries(windows, daily, date_span(market.landing.read(DAILY.source)))
+    covered = date_span(market.landing.read(DAILY.source).where(market.calendar.span.covers()))
+    return window_summaries(windows, daily, covered)
 
 
 def requested_universe_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from panelhouse.periods import DateRange
 from panelhouse.plans import exchange
 from panelhouse.plans.market import MarketData
 from panelhouse.queries.workspace import workspace
+from panelhouse.rules import MarketRules
 
 
 def payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,12 @@ def security_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange.build_master(*workspace(spark, data_dir))
 
 
+def security_master_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master with lists matched by code alone, so that a spelling cannot cost a flag."""
+    market, store = workspace(spark, data_dir, MarketRules(match_names=False))
+    return exchange.build_master(market, store)
+
+
 def name_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows that lose a flag to a differently spelled name."""
     market = MarketData(spark, data_dir)

@@ -25,7 +25,8 @@ def provisional_extract(
     spark: SparkSession, data_dir: str, run_day: date = date(2024, 6, 2)
 ) -> DataFrame:
     """Provisional quarterly figures as they stood on the run day, from two fiscal years back."""
-    return MarketData(spark, data_dir).extract(PROVISIONAL, STUDY_MONTHS, lookback="2Y", as_of=run_day)
+    market = MarketData(spark, data_dir)
+    return market.extract(PROVISIONAL, STUDY_MONTHS, lookback="2Y", as_of=run_day)
 
 
 def annual_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,12 @@ from panelhouse.sources.feeds import PROVISIONAL, QUARTERLY, RETURNS
 
 
 def filter_factors_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored screening and factor table: the earlier months at once, then the latest appended."""
+    """The stored screening and factor table: earlier months at once, then the latest appended."""
     market, store = workspace(spark, data_dir)
     derived, snapshots = DerivedTables(store), materialize(market.snapshots())
     (latest,) = snapshots.selectExpr("max(base_mt)").first()
-    derived.build_factors(research.factor_inputs(market, snapshots.where(snapshots.base_mt < latest)))
+    earlier = snapshots.where(snapshots.base_mt < latest)
+    derived.build_factors(research.factor_inputs(market, earlier))
     if latest:
         derived.build_factors(research.factor_inputs(market, snapshots), latest)
     return store["filter_factors"].read()
@@ -36,7 +37,7 @@ def sector_neutral_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Robust monthly bounds of each factor, from dropping three-sigma outliers until none is left."""
+    """Robust monthly bounds of each factor, from repeatedly dropping three-sigma outliers."""
     factors, _ = _factors_and_returns(spark, data_dir)
     return cross_section.trimmed_bounds(factors)
 
@@ -59,11 +60,12 @@ def model_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_portfolio_back_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model portfolio's monthly turnover and returns after costs, beside the large-cap index."""
+    """The model portfolio's monthly turnover and net returns, beside the large-cap index."""
     market = MarketData(spark, data_dir)
     inputs = research.factor_inputs(market, market.snapshots())
     index = market.index_returns([market.rules.large_cap_index])
-    return back_test(select_holdings(screening_factors(inputs)), monthly_returns(inputs.returns), index)
+    holdings = select_holdings(screening_factors(inputs))
+    return back_test(holdings, monthly_returns(inputs.returns), index)
 
 
 def confirmed_profit_forecast(
@@ -76,7 +78,9 @@ def confirmed_profit_forecast(
 def delisting_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investable symbol's risk of leaving the listing, on months after the training ones."""
     market, store = workspace(spark, data_dir)
-    return research.score_delisting_risk(market, store, ("2023-01", "2023-08"), ("2023-11", "2024-03"))
+    return research.score_delisting_risk(
+        market, store, training_months=("2023-01", "2023-08"), scored_months=("2023-11", "2024-03")
+    )
 
 
 def _factors_and_returns(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -58,7 +58,7 @@ def refresh_annual_prep(
 def derived_add_columns(
     spark: SparkSession, data_dir: str, stored_on: date = date(2024, 5, 2)
 ) -> DataFrame:
-    """The quarterly series of an earlier day, widened with the confirmed reports' extra measures."""
+    """The quarterly series of an earlier day, widened with the extra confirmed measures."""
     market, store = workspace(spark, data_dir)
     DerivedTables(store).build_quarterly(*_quarters(market, stored_on))
     carry_into_quarterly_prep(market, store, list(QUARTERLY.extra))

@@ -54,3 +54,10 @@ def annual_quarter_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     """Annual accounts beside the sum of their four confirmed quarters."""
     market = MarketData(spark, data_dir)
     return reconciliation.reconcile_years(market.clean(ANNUAL), market.clean(QUARTERLY))
+
+
+def price_return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the delivered return disagrees with the split-adjusted price change."""
+    market = MarketData(spark, data_dir)
+    prices = market.clean(DAILY, ["close_px", "shares_out"])
+    return reconciliation.reconcile_returns(prices, market.clean(RETURNS), market.calendar)

@@ -12,6 +12,7 @@ from panelhouse.models.clusters import cluster_series
 from panelhouse.models.peers import nearest_peers
 from panelhouse.models.risk_factors import principal_components
 from panelhouse.models.series import unit_series
+from panelhouse.operators.splits import adjust_for_splits
 from panelhouse.periods import year_span
 from panelhouse.plans.market import MarketData
 from panelhouse.sources.feeds import DAILY, RETURNS
@@ -49,6 +50,12 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.market_models(snapshots, market.clean(RETURNS), index, market.calendar)
 
 
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily prices and volumes with the jumps at stock splits taken out."""
+    daily = MarketData(spark, data_dir).clean(DAILY, ["close_px", "volume", "shares_out"])
+    return adjust_for_splits(daily)
+
+
 def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's approximate 1st, 50th and 99th percentile of stock returns."""
     return return_tails(MarketData(spark, data_dir).clean(RETURNS))
@@ -66,7 +73,9 @@ def return_clusters(spark: SparkSession, data_dir: str, year: int = MODEL_YEAR)
     return cluster_series(series)
 
 
-def statistical_risk_factors(spark: SparkSession, data_dir: str, year: int = MODEL_YEAR) -> DataFrame:
+def statistical_risk_factors(
+    spark: SparkSession, data_dir: str, year: int = MODEL_YEAR
+) -> DataFrame:
     """The three principal components of a year of daily stock returns."""
     return principal_components(*_year_series(spark, data_dir, year))
 

@@ -24,7 +24,7 @@ def stated_queries() -> list[str]:
 
 
 def with_steps(select: str) -> str:
-    """A SELECT preceded by everything that it uses, directly or not, as common table expressions."""
+    """A SELECT preceded by all that it uses, directly or not, as common table expressions."""
     steps: dict[str, str] = {}
 
     def gather(text: str) -> None:

@@ -12,7 +12,9 @@ from panelhouse.plans.market import MarketData
 from panelhouse.queries.workspace import STUDY_MONTHS
 
 
-def universe_symbols(spark: SparkSession, data_dir: str, months: DateRange = STUDY_MONTHS) -> DataFrame:
+def universe_symbols(
+    spark: SparkSession, data_dir: str, months: DateRange = STUDY_MONTHS
+) -> DataFrame:
     """The symbols investable at any time in the application months, with their vendor codes."""
     return universe.universe_spans(MarketData(spark, data_dir).snapshots(months))
 
@@ -36,7 +38,8 @@ def symbol_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly entries to and exits from the tracked indices and the investable universe."""
     market = MarketData(spark, data_dir)
-    return universe.membership_turnover(market.snapshots(), [*market.rules.tracked_indices, "sym_obj"])
+    flags = [*market.rules.tracked_indices, "sym_obj"]
+    return universe.membership_turnover(market.snapshots(), flags)
 
 
 def sector_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from panelhouse.operators.releases import due_periods
 from panelhouse.operators.universe import symbol_statuses
 from panelhouse.plans import columns, holidays, repair
 from panelhouse.plans.catch_up import catch_up
-from panelhouse.plans.exchange import append_month
+from panelhouse.plans.exchange import append_months
 from panelhouse.plans.load import load_store
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.panels import PanelUpkeep
@@ -90,11 +90,10 @@ def refresh_holidays(
 
 
 def append_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A year of stored snapshots after requests for a new, a repeated, a later and a skipped month."""
+    """A year of snapshots after requests for a new, a repeated, a later and a skipped month."""
     market, store = workspace(spark, data_dir)
     store["month_end"].overwrite(market.snapshots(("2023-01", "2023-12")))
-    for month in ("2024-01", "2024-01", "2024-03", "2024-02"):
-        append_month(market, store, month)
+    append_months(market, store, ["2024-01", "2024-01", "2024-03", "2024-02"])
     return store["month_end"].read()
 
 

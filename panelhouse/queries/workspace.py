@@ -6,11 +6,14 @@ from pyspark.sql import SparkSession
 
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore
+from panelhouse.rules import MarketRules
 from panelhouse.runtime import new_folder
 
 STUDY_MONTHS = ("2023-07", "2024-06")
 
 
-def workspace(spark: SparkSession, data_dir: str) -> tuple[MarketData, ResearchStore]:
+def workspace(
+    spark: SparkSession, data_dir: str, rules: MarketRules | None = None
+) -> tuple[MarketData, ResearchStore]:
     """The landed data, and a new empty store in the cluster's shared folder."""
-    return MarketData(spark, data_dir), ResearchStore(spark, new_folder(spark, "store"))
+    return MarketData(spark, data_dir, rules), ResearchStore(spark, new_folder(spark, "store"))

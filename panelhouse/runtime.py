@@ -28,7 +28,9 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with the settings that suit these jobs. Any other session works too."""
     builder = SparkSession.builder.appName("panelhouse")
     if master:
@@ -63,9 +65,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack frames by column name, keeping duplicates; absent columns may be filled with nulls."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

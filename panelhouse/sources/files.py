@@ -20,6 +20,10 @@ class Folder:
         """The full location of a path."""
         return f"{self.location}/{path}"
 
+    def is_file(self, path: str) -> bool:
+        """Whether the path exists and is no folder."""
+        return self._fs.isFile(self._path(path))
+
     def names(self, pattern: str) -> list[str]:
         """Names of the files and folders that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._glob(pattern)]

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelhouse.sources.feeds import FEEDS
+from panelhouse.sources.files import Folder
 from panelhouse.sources.tables import column_types, require_columns
 
 SCHEMAS = {
@@ -63,9 +64,11 @@ class Landing:
 
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """A source as a stream of its files; ``options`` are those of Spark's file source."""
-        # The file source refuses the path of a single file but accepts a pattern matching it.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(_ddl(name)).options(**(options or {})).parquet(pattern)
+        path, file = self.path(name), f"{name}.parquet"
+        if Folder(self.spark, self.folder).is_file(file):
+            # The file source refuses the path of a single file, but takes a pattern matching it.
+            path = f"{self.folder}/{{{file}}}"
+        return self.spark.readStream.schema(_ddl(name)).options(**(options or {})).parquet(path)
 
     def check_schema(self, name: str) -> None:
         """Raise ``SchemaMismatch`` if a declared column is absent or landed with another type.

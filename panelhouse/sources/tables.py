@@ -162,25 +162,30 @@ class Table:
         *,
         delete: DataFrame | None = None,
         span: DateSpan | None = None,
+        among: DataFrame | None = None,
         marks: Marks | None = None,
     ) -> DataFrame:
         """Add rows in place of stored ones with the same ``keys``. Returns the added rows.
 
-        ``delete`` holds further keys to remove in the same change. ``span``, if given, must
-        cover all these keys; it narrows the search for the files that hold them.
+        ``delete`` holds further keys to remove in the same change. ``span`` and ``among``, the
+        values of some key columns, narrow the search for the stored rows; if given, they must
+        cover all these keys.
         """
         version, written = self._stage(rows)
-        added = self._scan(version.schema, written)
-        keys = list(keys)
+        added, keys = self._scan(version.schema, written), list(keys)
         outdated = added.selectExpr(*keys)
         if delete is not None:
             outdated = outdated.unionByName(delete.selectExpr(*keys))
-        kept = self._rewrite(
-            version,
-            going=lambda stored: stored.join(outdated, keys, "left_semi"),
-            staying=lambda stored: stored.join(outdated, keys, "left_anti"),
-            span=span,
-        )
+
+        def going(stored: DataFrame) -> DataFrame:
+            if among is not None:
+                stored = stored.join(among, among.columns, "left_semi")
+            return stored.join(outdated, keys, "left_semi")
+
+        def staying(stored: DataFrame) -> DataFrame:
+            return stored.join(outdated, keys, "left_anti")
+
+        kept = self._rewrite(version, going, staying, span)
         self._publish(version, version.schema, [*kept, *written], marks)
         return added
 

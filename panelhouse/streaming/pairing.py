@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.sql import name_list
 from panelhouse.operators.deliveries import usable_rows
+from panelhouse.runtime import union_all
 from panelhouse.sources.feeds import ARRIVAL_ORDER, PANEL_KEY, Feed
 from panelhouse.streaming.runner import StreamContext
 
@@ -25,7 +25,7 @@ def side_by_side(context: StreamContext, **sides: tuple[Feed, Sequence[str]]) ->
         )
         for side, (feed, columns) in sides.items()
     ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
+    return union_all(streams, fill_missing=True)
 
 
 def latest_of_each(rows: DataFrame, *sides: str) -> DataFrame:

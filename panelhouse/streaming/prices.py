@@ -103,8 +103,9 @@ def monitor_feed(context: StreamContext) -> StreamingQuery:
             "bigint(is_new AND NOT usable) AS n_unusable",
             "bigint(is_new AND usable AND late) AS n_late",
         )
+        new_ids = deliveries.where("is_new").selectExpr("delivery_id", "recv_dt")
         # The counts go first: until they are stored, a replay must still find these ids new.
         once(hours, batch_id, partial(fold_into, hours, counts, ["hour_start"], add_up))
-        append_once(ledger, deliveries.where("is_new").selectExpr("delivery_id", "recv_dt"), batch_id)
+        append_once(ledger, new_ids, batch_id)
 
     return context.start("feed_hours", context.read(DAILY.source), handle)

@@ -28,7 +28,9 @@ def track_best_figures(context: StreamContext) -> StreamingQuery:
         figures.merge(_best_figures(changed), PANEL_KEY, delete=changed)
 
     reports = side_by_side(
-        context, confirmed=(QUARTERLY, _FIGURES), provisional=(PROVISIONAL, [*_FIGURES, "withdrawn"])
+        context,
+        confirmed=(QUARTERLY, _FIGURES),
+        provisional=(PROVISIONAL, [*_FIGURES, "withdrawn"]),
     )
     on_quarter_ends = context.market.calendar.contains("base_dt", "Q")
     return context.start("quarterly_figures", reports.where(on_quarter_ends), handle)
@@ -39,5 +41,5 @@ def _best_figures(standing: DataFrame) -> DataFrame:
     return standing.where(f"{is_confirmed} OR NOT provisional.withdrawn").selectExpr(
         *PANEL_KEY,
         f"IF({is_confirmed}, 'confirmed', 'provisional') AS basis",
-        *(f"IF({is_confirmed}, confirmed.{name}, provisional.{name}) AS {name}" for name in _FIGURES),
+        *(f"IF({is_confirmed}, confirmed.{x}, provisional.{x}) AS {x}" for x in _FIGURES),
     )

@@ -35,7 +35,8 @@ def track_monthly_returns(context: StreamContext) -> StreamingQuery:
         elif span := date_span(changed):
             touched = materialize(changed.selectExpr("sym_cd", ret_mt).distinct())
             standing = days.read(span=_whole_months(span)).selectExpr("*", ret_mt)
-            months.merge(monthly_returns(standing.join(touched, key, "left_semi")), key, delete=touched)
+            compounded = monthly_returns(standing.join(touched, key, "left_semi"))
+            months.merge(compounded, key, delete=touched)
 
     deliveries = usable_rows(context.read(RETURNS.source), RETURNS)
     on_calendar = context.market.calendar.contains("base_dt")

@@ -83,7 +83,9 @@ def response(
     }
 
 
-def listed(code: str | None, name: str | None, sector: str | None = "화학", cap: str = "1,000") -> dict:
+def listed(
+    code: str | None, name: str | None, sector: str | None = "화학", cap: str = "1,000"
+) -> dict:
     """A record of the exchange's listing."""
     return {
         "ISU_SRT_CD": code,
@@ -109,7 +111,9 @@ def roughen(landing: str, folder: Path) -> str:
         rows = list({row[key]: row for row in sources[name]}.values())
         for row in chance.sample(rows, len(rows) // 12):
             column = chance.choice(columns)
-            row[column] = chance.choice(_ODD_VALUES.get(column) or _ODD_VALUES[SCHEMAS[name][column]])
+            row[column] = chance.choice(
+                _ODD_VALUES.get(column) or _ODD_VALUES[SCHEMAS[name][column]]
+            )
         sources[name] = rows
     for name, rows in sources.items():
         if name != "range_requests":

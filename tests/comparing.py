@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
 from pathlib import Path
 
 import duckdb
@@ -9,9 +12,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from panelhouse import queries
 from panelhouse.sources.landing import SCHEMAS
 
 
+def find_query(name: str):
+    """The ready-made query of that name."""
+    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        function = getattr(importlib.import_module(found.name), name, None)
+        if inspect.isfunction(function) and function.__module__ == found.name:
+            return function
+    raise LookupError(f"no query is named {name}")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a landing folder's tables."""
     with duckdb.connect() as connection:
@@ -31,7 +44,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         (field for field in actual.schema if not pa.types.is_list(field.type)),
         key=lambda field: pa.types.is_floating(field.type),
     )
-    actual, expected = (t.sort_by([(f.name, "ascending") for f in order]) for t in (actual, expected))
+    keys = [(field.name, "ascending") for field in order]
+    actual, expected = actual.sort_by(keys), expected.sort_by(keys)
     for name in actual.column_names:
         left, right = actual[name], expected[name]
         if pa.types.is_list(left.type):

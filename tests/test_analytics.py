@@ -9,6 +9,7 @@ import pytest
 from panelhouse import MarketData
 from panelhouse.analytics import cross_section, portfolio, returns, sketches
 from panelhouse.analytics.factors import FACTORS
+from panelhouse.operators.splits import adjust_for_splits
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.periods import year_span
 from panelhouse.queries.factors import model_portfolio
@@ -66,7 +67,8 @@ def test_premia_are_least_squares_or_null(spark):
     factors += [("fits", "gap", 1.0, None, 1.0, 1.0), ("no returns", "0", 1.0, 1.0, 1.0, 1.0)]
     earned = [(m, str(i), ret) for m, (_, ys) in months.items() for i, ret in enumerate(ys)]
     fitted = cross_section.factor_regressions(
-        frame(spark, FACTOR_DDL, factors), frame(spark, MONTHLY_DDL, [*earned, ("fits", "gap", 9.0)])
+        frame(spark, FACTOR_DDL, factors),
+        frame(spark, MONTHLY_DDL, [*earned, ("fits", "gap", 9.0)]),
     ).toPandas()
 
     slopes, (residual,), *_ = np.linalg.lstsq(np.c_[np.ones(80), x], y)
@@ -93,7 +95,9 @@ def test_capped_weights_equal_passing_the_excess_on(spark, any_group_size):
         weights, ceiling = values / values.sum(), 3 / len(values)
         while (weights > ceiling).any():
             full = weights >= ceiling
-            weights = np.where(full, ceiling, values * (1 - full.sum() * ceiling) / values[~full].sum())
+            weights = np.where(
+                full, ceiling, values * (1 - full.sum() * ceiling) / values[~full].sum()
+            )
         expected += list(weights)
     assert [row[-1] for row in rows_of(portfolio.capped_weights(holdings))] == approx(expected)
 
@@ -126,13 +130,16 @@ def test_portfolio_holds_the_best_scored_liquid_symbols(spark):
 
 def test_the_stored_portfolio_is_fully_invested_in_eligible_symbols(spark, rough_landing):
     held = model_portfolio(spark, rough_landing).toPandas()
-    eligible = rows_of(MarketData(spark, rough_landing).snapshots().where("sym_obj"), "base_mt", "sym_cd")
+    eligible = rows_of(
+        MarketData(spark, rough_landing).snapshots().where("sym_obj"), "base_mt", "sym_cd"
+    )
     assert set(zip(held.base_mt, held.sym_cd)) < set(eligible)
     assert dict(held.groupby("base_mt").weight.sum()) == approx({month: 1 for month, _ in eligible})
 
 
 def test_back_test_charges_for_trading_back_to_the_new_weights(spark):
-    holdings = [("2024-01", "A", 0.5), ("2024-01", "B", 0.5), ("2024-02", "A", 0.4), ("2024-02", "C", 0.6)]
+    holdings = [("2024-01", "A", 0.5), ("2024-01", "B", 0.5)]
+    holdings += [("2024-02", "A", 0.4), ("2024-02", "C", 0.6)]
     earned = [("2024-01", "A", 0.5), ("2024-02", "A", -1.0), ("2024-02", "B", 7.0)]
     result = portfolio.back_test(
         frame(spark, "base_mt string, sym_cd string, weight double", holdings),
@@ -162,6 +169,20 @@ def test_volatility_forgets_a_huge_return_exactly(spark, calendar):
     assert [row[4] for row in found] == [8.0] * 60 + [None] * 70
 
 
+def test_splits_are_taken_out_of_prices_but_share_issues_are_not(spark, calendar):
+    # A tenfold split across a day without a price, a doubling for cash, then a reverse split.
+    quotes = [(1000, 10), (None, 10), (102, 100), (100, 200), (500, 40)]
+    daily = frame(
+        spark,
+        "sym_cd string, base_dt date, volume bigint, close_px bigint, shares_out bigint",
+        [("A", d, 10, *quote) for d, quote in zip(calendar.entries(), quotes)],
+    )
+    _, _, ratios, closes, volumes = zip(*rows_of(adjust_for_splits(daily)))
+    assert ratios == (1, 1, 10, 1, 0.2)
+    assert closes == approx((500.0, None, 510.0, 500.0, 500.0))
+    assert volumes == approx((20.0, 20.0, 2.0, 2.0, 10.0))
+
+
 def test_market_model_of_constant_series(spark, calendar):
     days = calendar.entries()[:100]
     snapshots = frame(
@@ -202,5 +223,7 @@ def test_sketches_stay_within_their_error(spark):
     for _, unit, period, n_rows, estimate in coverage:
         covered = exact
         if unit != "ALL":
-            covered = exact[pd.to_datetime(exact.base_dt).dt.to_period(unit) == pd.Period(period, unit)]
-        assert (n_rows, estimate) == (len(covered), pytest.approx(covered.sym_cd.nunique(), rel=0.03))
+            periods = pd.to_datetime(exact.base_dt).dt.to_period(unit)
+            covered = exact[periods == pd.Period(period, unit)]
+        assert n_rows == len(covered)
+        assert estimate == pytest.approx(covered.sym_cd.nunique(), rel=0.03)

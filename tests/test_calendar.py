@@ -57,7 +57,8 @@ def requests_of(spark, cases):
 @pytest.mark.parametrize("case", WINDOWS)
 def test_window_of_a_job(calendar, case):
     lo, hi, lagged, freq, lookback, first, last, _ = case
-    assert calendar.window((lo, hi) if hi else lo, freq, lagged, lookback) == (day(first), day(last))
+    window = calendar.window((lo, hi) if hi else lo, freq, lagged, lookback)
+    assert window == (day(first), day(last))
 
 
 def test_windows_of_a_request_table(spark, calendar):
@@ -160,7 +161,8 @@ def test_updates_follow_the_release_table(calendar):
         periods = [due.confirmed, due.provisional, due.annual, due.lookback]
         dates = [row.confirmed_dt, row.provisional_dt, row.annual_dt, row.lookback_dt]
         assert list(map(end_of, periods)) == dates
-        assert (due.rewrite_from, str(due.rebuild_year)) == (row.rewrite_from, str(row.rebuild_year))
+        assert due.rewrite_from == row.rewrite_from
+        assert str(due.rebuild_year) == str(row.rebuild_year)
 
 
 def test_holidays_are_quarantined_and_refreshed(spark, tmp_path, store):

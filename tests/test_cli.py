@@ -18,7 +18,8 @@ def test_a_store_is_run_from_the_command_line(spark, tiny_landing, store):
     assert (len(store["returns"].live_paths()), store["returns"].read().count()) == (1, n_rows)
 
     run("portfolio", "--month", "2024-05")
-    assert set(rows_of(store.derived("model_portfolio", "base_mt").read("base_mt"))) == {("2024-05",)}
+    portfolio = store.derived("model_portfolio", "base_mt")
+    assert set(rows_of(portfolio.read("base_mt"))) == {("2024-05",)}
 
     run("extract", "2024-02", "2024-02", "annual", "--symbols", "07H3Q0", "--lookback", "1")
     extracted = store.panel("extracts", "annual").read()

@@ -71,7 +71,10 @@ def test_returns_come_with_or_without_the_stored_indices(market):
 
 def test_an_empty_panel_still_has_bounds(market):
     bounds = panel_bounds({"full": market.current(PROVISIONAL), "empty": market.current(ANNUAL)})
-    assert rows_of(bounds) == [("empty", None, None, 0, 0), ("full", day("2021-03-30"), day(Q1), 4, 4)]
+    assert rows_of(bounds) == [
+        ("empty", None, None, 0, 0),
+        ("full", day("2021-03-30"), day(Q1), 4, 4),
+    ]
 
 
 def test_a_stored_column_cannot_be_added_again(market):
@@ -80,7 +83,8 @@ def test_a_stored_column_cannot_be_added_again(market):
 
 
 def test_validation_accounts_for_every_row(market, store):
-    assert dict(rows_of(validate_deliveries(market, store).where("recv_mt = '2021-04'"), "verdict", "n_rows")) == {
+    april = validate_deliveries(market, store).where("recv_mt = '2021-04'")
+    assert dict(rows_of(april, "verdict", "n_rows")) == {
         "bad_code": 1,
         "clean": 3,
         "no_date": 1,

@@ -102,7 +102,8 @@ def test_period_keys(spark):
 
 def test_an_hour_that_the_session_zone_skips_is_kept(spark):
     expected = {moment("2023-03-12T02:30:10"): "2023-03-12 02:00:00"}
-    assert evaluate(spark, f"string({dates.hour_start('x')})", expected, "timestamp_ntz") == expected
+    hour = f"string({dates.hour_start('x')})"
+    assert evaluate(spark, hour, expected, "timestamp_ntz") == expected
 
 
 def test_amounts(spark):
@@ -117,9 +118,18 @@ def test_sectors_map_by_whole_label_before_commas_go(spark):
 
 
 def test_literals_survive_any_text(spark):
-    values = ["it's", "back\\slash\\", "'); --", "${spark.app.name}", 1e-7, -3, True, day("2024-02-29")]
+    values = [
+        "it's",
+        "back\\slash\\",
+        "'); --",
+        "${spark.app.name}",
+        1e-7,
+        -3,
+        True,
+        day("2024-02-29"),
+    ]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
-    assert tuple(spark.range(1).selectExpr(is_in("id", []), lookup("id", {})).first()) == (False, None)
+    assert spark.range(1).selectExpr(is_in("id", []), lookup("id", {})).first() == (False, None)
 
 
 def test_only_finite_numbers_count(spark):

@@ -52,7 +52,9 @@ def landing(tmp_path_factory) -> str:
             response("listing", "STK", '{"rows":[{', fetched_at="2021-02-28"),
             response("listing", "KSQ", second_market),
             response("listing", "KNX", "not tracked"),
-            response("index_members", "1/028", [listed("000010", "Alpha"), listed("000070", "Golf")]),
+            response(
+                "index_members", "1/028", [listed("000010", "Alpha"), listed("000070", "Golf")]
+            ),
             response("index_members", "1/999", [listed("000015", "Alpha Pref")]),
             response("index_members", "2/181", [listed("000060", "Fox, Inc")]),
             response("funds", "12014", [fund("000040", "Delta"), fund("000050", "Echo Fund")]),
@@ -107,7 +109,11 @@ def test_an_index_missing_from_the_directory_keeps_its_column(spark, landing):
 
 def test_pages_never_fetched_well_are_listed_for_another_try(spark, landing, store):
     exchange.validate_responses(MarketData(spark, landing), store)
-    assert rows_of(store.report("pages_to_refetch").read("list_id")) == [("1/028",), ("12016",), ("KNX",)]
+    assert rows_of(store.report("pages_to_refetch").read("list_id")) == [
+        ("1/028",),
+        ("12016",),
+        ("KNX",),
+    ]
 
 
 def test_month_end_enriches_eligible_rows_and_reports_missing_months(spark, landing, store):
@@ -120,7 +126,7 @@ def test_month_end_enriches_eligible_rows_and_reports_missing_months(spark, land
 def test_only_a_later_month_is_appended(spark, landing, store):
     market = MarketData(spark, landing)
     exchange.load_month_end(market, store, "2020-01")
-    months = ["2021-04", "2021-5", "2021-05", "2021-03"]
-    outcomes = [exchange.append_month(market, store, month) for month in months]
+    outcomes = exchange.append_months(market, store, ["2021-04", "2021-5", "2021-05", "2021-03"])
     assert outcomes == [Outcome.NO_SNAPSHOT, Outcome.APPENDED, Outcome.REFUSED, Outcome.REFUSED]
     assert rows_of(store["month_end"].read("base_mt")) == [("2021-05",)]
+    assert rows_of(store.report("month_requests").read())[-1] == (4, "2021-03", "refused")

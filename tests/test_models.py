@@ -64,11 +64,13 @@ def test_series_fill_gaps_and_leave_out_short_and_constant_ones(spark):
 
 @pytest.mark.parametrize(("block_size", "allowed_shortfall"), [(2048, 1e-9), (48, 0.04)])
 def test_peers_are_close_to_the_truly_best(series, matrix, block_size, allowed_shortfall):
-    peers = nearest_peers(series, block_size=block_size).toPandas().sort_values(["sym_cd", "peer_rank"])
+    peers = nearest_peers(series, block_size=block_size).toPandas()
+    peers = peers.sort_values(["sym_cd", "peer_rank"])
     true = (matrix.loc[peers.sym_cd].to_numpy() * matrix.loc[peers.peer_cd].to_numpy()).sum(axis=1)
     np.testing.assert_allclose(peers.correlation, true, atol=1e-9)
     assert list(peers.peer_rank) == [1, 2, 3, 4, 5] * len(matrix)
-    assert not peers.duplicated(["sym_cd", "peer_cd"]).any() and (peers.sym_cd != peers.peer_cd).all()
+    assert not peers.duplicated(["sym_cd", "peer_cd"]).any()
+    assert (peers.sym_cd != peers.peer_cd).all()
     assert (np.diff(true.reshape(-1, 5)) <= 1e-9).all()
     best = np.sort(matrix.to_numpy() @ matrix.to_numpy().T)[:, -6:-1]
     assert best.mean() - true.mean() <= allowed_shortfall
@@ -82,7 +84,9 @@ def test_a_mass_of_identical_series_still_gets_distinct_peers(spark):
 
 @pytest.mark.parametrize("n_symbols", [0, 1, 3])
 def test_models_on_a_handful_of_symbols(spark, n_symbols):
-    few = frame(spark, SERIES_DDL, [(str(i), list(row)) for i, row in enumerate(np.eye(3)[:n_symbols])])
+    few = frame(
+        spark, SERIES_DDL, [(str(i), list(row)) for i, row in enumerate(np.eye(3)[:n_symbols])]
+    )
     assert nearest_peers(few).count() == n_symbols * (n_symbols - 1)
     assert rows_of(cluster_series(few), "sq_distance") == [(0.0,)] * n_symbols
     assert principal_components(few, [day(f"2023-01-0{n}") for n in (2, 3, 4)]).isEmpty()
@@ -103,7 +107,9 @@ def test_clusters_are_converged_and_nearly_as_tight_as_the_best_of_ten(series, m
 
     def distances(labels: np.ndarray) -> pd.DataFrame:
         means = matrix.groupby(labels).mean()
-        return pd.DataFrame({label: ((points - mean.to_numpy()) ** 2).sum(1) for label, mean in means.iterrows()})
+        return pd.DataFrame(
+            {label: ((points - mean.to_numpy()) ** 2).sum(1) for label, mean in means.iterrows()}
+        )
 
     def converged_cost() -> float:
         labels = (points @ chance.choice(points, 12, replace=False).T).argmax(axis=1)
@@ -133,11 +139,15 @@ def test_profit_forecast_beats_the_announcement_on_later_quarters(market, store)
 
 
 def test_profit_forecast_uses_only_the_training_cases(spark):
-    ddl = "sym_cd string, base_dt date, first_revenue bigint, first_op_profit bigint, op_profit bigint"
+    ddl = """sym_cd string, base_dt date,
+             first_revenue bigint, first_op_profit bigint, op_profit bigint"""
     unusable = [("C", day("2022-06-30"), 0, 1, 99), ("C", day("2023-06-30"), 100, None, 1)]
 
     def predicted(confirmed_later: int, train_until: str) -> list[float]:
-        cases = [("A", day("2022-03-31"), 100, 20, 10), ("B", day("2023-09-29"), 200, 50, confirmed_later)]
+        cases = [
+            ("A", day("2022-03-31"), 100, 20, 10),
+            ("B", day("2023-09-29"), 200, 50, confirmed_later),
+        ]
         forecast = forecast_profit(frame(spark, ddl, cases + unusable), day(train_until))
         return [value for _, value in rows_of(forecast, "sym_cd", "predicted_profit")]
 
@@ -146,7 +156,9 @@ def test_profit_forecast_uses_only_the_training_cases(spark):
 
 
 def test_delisting_risk_ranks_later_months_well(market, store):
-    scored = research.score_delisting_risk(market, store, ("2023-01", "2023-08"), ("2023-11", "2024-03"))
+    scored = research.score_delisting_risk(
+        market, store, ("2023-01", "2023-08"), ("2023-11", "2024-03")
+    )
     cases = scored.toPandas()
     left, stayed = (cases.risk[cases.left_listing == label].to_numpy() for label in (True, False))
     area = (np.sign(left[:, None] - stayed).mean() + 1) / 2
@@ -157,7 +169,11 @@ def test_delisting_risk_ranks_later_months_well(market, store):
 
 def test_delisting_cases_see_no_later_notice_and_get_a_risk_without_inputs(spark):
     january, april = day("2023-01-31"), day("2023-04-28")
-    listed = [("stays", january, "2023-02"), ("stays", april, "2023-05"), ("goes", january, "2023-02")]
+    listed = [
+        ("stays", january, "2023-02"),
+        ("stays", april, "2023-05"),
+        ("goes", january, "2023-02"),
+    ]
     snapshots = frame(spark, "sym_cd string, base_dt date, base_mt string", listed)
     unknown = ("log_cap", "earnings_yield", "book_to_price", "ret_1m", "avg_trd_amt")
     factors = snapshots.where("base_mt = '2023-02'").selectExpr(
@@ -166,8 +182,17 @@ def test_delisting_cases_see_no_later_notice_and_get_a_risk_without_inputs(spark
     notices = frame(
         spark,
         "sym_cd string, base_dt date, recv_ts timestamp_ntz, delivery_id bigint, on_watch boolean",
-        [("goes", january, moment("2023-01-31T23:59"), 1, True), ("stays", january, moment("2023-02-01"), 2, True)],
+        [
+            ("goes", january, moment("2023-01-31T23:59"), 1, True),
+            ("stays", january, moment("2023-02-01"), 2, True),
+        ],
     )
     cases = delisting_cases(snapshots, factors, notices)
-    assert rows_of(cases, "sym_cd", "on_watch", "left_listing") == [("goes", True, True), ("stays", None, False)]
-    assert rows_of(delisting_risk(cases, training="false", scoring="true"), "risk") == [(0.5,), (0.5,)]
+    assert rows_of(cases, "sym_cd", "on_watch", "left_listing") == [
+        ("goes", True, True),
+        ("stays", None, False),
+    ]
+    assert rows_of(delisting_risk(cases, training="false", scoring="true"), "risk") == [
+        (0.5,),
+        (0.5,),
+    ]

@@ -31,13 +31,15 @@ def test_the_master_scans_and_decodes_the_responses_once(spark, small_landing):
     assert not re.search("SortMergeJoin|NestedLoop|Cartesian|Python", plan)
 
 
-def test_requests_are_resolved_without_a_shuffle(spark, small_landing):
-    for query in (calendars.lookback_window, calendars.prior_month_days, calendars.distinct_periods):
-        rows = query(spark, small_landing)
-        assert not re.search(r"\bExchange|NestedLoop|Cartesian|Python", explained(rows))
-        # The JVM never compiles a longer method, which makes it many times slower.
-        sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen"))
-        assert max(map(int, sizes)) < 8000
+@pytest.mark.parametrize(
+    "query", [calendars.lookback_window, calendars.prior_month_days, calendars.distinct_periods]
+)
+def test_requests_are_resolved_without_a_shuffle(spark, small_landing, query):
+    rows = query(spark, small_landing)
+    assert not re.search(r"\bExchange|NestedLoop|Cartesian|Python", explained(rows))
+    # The JVM never compiles a longer method, which makes it many times slower.
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen"))
+    assert max(map(int, sizes)) < 8000
 
 
 def test_an_extract_prunes_filters_and_combines_before_its_one_shuffle(spark, small_landing):

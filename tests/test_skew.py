@@ -10,8 +10,7 @@ from panelhouse.operators.ordering import OrderedScan, slice_rows, with_count_be
 from panelhouse.operators.skew import lookup_join
 from panelhouse.queries.statements import statement
 from tests.building import frame
-from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.test_statements import find_query
+from tests.comparing import assert_same_rows, find_query, rows_of, run_sql
 
 chance = random.Random(5)
 ROWS = [
@@ -30,12 +29,16 @@ def rows(spark):
 
 def test_scans_carry_over_between_slices(rows, any_group_size):
     sometimes_null = "nullif(x, 0)"
-    scan = OrderedScan(["g"], ["i"], {"total": "x"}, {"before": sometimes_null}, {"after": sometimes_null})
+    scan = OrderedScan(
+        ["g"], ["i"], {"total": "x"}, {"before": sometimes_null}, {"after": sometimes_null}
+    )
     expected = []
     for g, i, x in sorted(ROWS):
         earlier = [other for group, j, other in ROWS if group == g and j < i]
         later = [other for group, j, other in ROWS if group == g and j > i]
-        expected.append((g, i, x, sum(earlier) + x, [0, *earlier][-1] or None, [*later, 0][0] or None))
+        expected.append(
+            (g, i, x, sum(earlier) + x, [0, *earlier][-1] or None, [*later, 0][0] or None)
+        )
     assert rows_of(scan.apply(rows)) == expected
 
 
@@ -74,5 +77,9 @@ def test_slicing_nothing(rows):
         "sector_neutral_scores",
     ],
 )
-def test_queries_give_the_same_rows_when_groups_are_split(spark, rough_landing, any_group_size, name):
-    assert_same_rows(find_query(name)(spark, rough_landing), run_sql(statement(name), rough_landing))
+def test_queries_give_the_same_rows_when_groups_are_split(
+    spark, rough_landing, any_group_size, name
+):
+    assert_same_rows(
+        find_query(name)(spark, rough_landing), run_sql(statement(name), rough_landing)
+    )

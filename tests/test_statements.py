@@ -2,23 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 
-from panelhouse import queries
 from panelhouse.queries.statements import stated_queries, statement
-from tests.comparing import assert_same_rows, run_sql
-
-
-def find_query(name: str):
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        function = getattr(importlib.import_module(found.name), name, None)
-        if inspect.isfunction(function) and function.__module__ == found.name:
-            return function
-    raise LookupError(f"no query is named {name}")
+from tests.comparing import assert_same_rows, find_query, run_sql
 
 
 @pytest.mark.parametrize("name", stated_queries())

@@ -107,8 +107,9 @@ def test_monthly_returns(context, run_in_parts, assert_as_stated):
 
 def test_price_return_pairs(context, run_in_parts, assert_as_stated):
     run_in_parts(match_prices_and_returns, "price_return_pairs")
-    pairs = context.table("price_return_pairs").read().selectExpr("*", "price.close_px", "earned.ret")
-    assert_as_stated(pairs, "stream_price_return_match")
+    pairs = context.table("price_return_pairs").read()
+    flat = pairs.selectExpr("*", "price.close_px", "earned.ret")
+    assert_as_stated(flat, "stream_price_return_match")
 
 
 def test_quarterly_figures(context, run_in_parts, assert_as_stated):
@@ -124,7 +125,9 @@ def test_security_master(context, run_in_parts, assert_as_stated):
 
 def test_a_date_is_withheld_until_its_page_is_mended(next_batch):
     def codes_after(*responses) -> list[tuple]:
-        return rows_of(next_batch(maintain_master, "security_master", exchange_responses=responses), "sym_cd")
+        return rows_of(
+            next_batch(maintain_master, "security_master", exchange_responses=responses), "sym_cd"
+        )
 
     assert codes_after(response("listing", "STK", [listed("000010", "Alpha")])) == [("000010",)]
     assert codes_after(response("funds", "12014", "")) == []
@@ -134,7 +137,9 @@ def test_a_date_is_withheld_until_its_page_is_mended(next_batch):
 
 def test_a_correction_to_null_removes_the_month(next_batch):
     def returns_after(*deliveries) -> list[tuple]:
-        return rows_of(next_batch(track_monthly_returns, "monthly_returns", vendor_returns=deliveries), "ret")
+        return rows_of(
+            next_batch(track_monthly_returns, "monthly_returns", vendor_returns=deliveries), "ret"
+        )
 
     assert returns_after() == []
     assert returns_after(delivery("A000010", "2021-03-02", "2021-03-03", ret_stk=-1.0)) == [(-1.0,)]
@@ -145,7 +150,10 @@ def test_a_correction_to_null_removes_the_month(next_batch):
 def test_an_older_announcement_does_not_undo_a_withdrawal(next_batch):
     def revenue_after(recv_ts: str, **figures) -> list[tuple]:
         announced = [delivery("A000010", "2021-03-31", recv_ts, **figures)]
-        return rows_of(next_batch(track_best_figures, "quarterly_figures", vendor_provisional=announced), "revenue")
+        return rows_of(
+            next_batch(track_best_figures, "quarterly_figures", vendor_provisional=announced),
+            "revenue",
+        )
 
     assert revenue_after("2021-04-10", revenue=1) == [(1,)]
     assert revenue_after("2021-04-20", withdrawn=True) == []

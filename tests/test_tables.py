@@ -50,7 +50,10 @@ def test_append_matches_columns_by_name_and_keeps_duplicates(table):
 
 @pytest.mark.parametrize(
     ("column", "message"),
-    [("volume AS shares", "missing volume; unexpected shares"), ("double(volume) AS volume", "double")],
+    [
+        ("volume AS shares", "missing volume; unexpected shares"),
+        ("double(volume) AS volume", "volume is double, not bigint"),
+    ],
 )
 def test_other_columns_are_refused_without_a_trace(table, tmp_path, column, message):
     files = set(tmp_path.rglob("*"))

@@ -54,7 +54,9 @@ class PlainStore:
             select = f"-- uses: {name}\nSELECT {columns} FROM {name}"
             return run_sql(with_steps(select), landing).to_pylist()
 
-        self.deliveries = step("panel_deliveries", "* REPLACE (least(replaced_ts, '9999-01-01') AS replaced_ts)")
+        self.deliveries = step(
+            "panel_deliveries", "* REPLACE (least(replaced_ts, '9999-01-01') AS replaced_ts)"
+        )
         self.snapshots = step("snapshots")
         self.trading_days = [row["cal_dt"] for row in step("trading_days")]
         self.tables = {name: {} for name in ("month_end", "returns", *DUE)}
@@ -239,7 +241,7 @@ def test_derived_tables_change_only_from_their_boundaries(first_load, updated, s
 
 def test_own_derivations_replace_the_defaults(spark, tiny_landing, tmp_path):
     own = Derivations(
-        quarterly=lambda rows, _: rows.selectExpr("sym_cd", "date_format(base_dt, 'yyyyMM') quarter"),
+        quarterly=lambda *reports: quarterly_series(*reports).select("sym_cd", "quarter", "basis"),
         annual=lambda rows, *_: rows.selectExpr("sym_cd", "string(year(base_dt)) year", "assets"),
         factors=lambda inputs, _: inputs.snapshots.selectExpr("sym_cd", "base_mt"),
     )
@@ -281,7 +283,8 @@ def test_backfill_stores_no_key_twice(market, loaded, rough_landing):
     months, n_stored = ("2024-05", "2024-06"), loaded.stacked().count()
     with stop_at("daily"):
         backfill_new_symbols(market, loaded, months)
-    assert rows_of(backfill_new_symbols(market, loaded, months).select("table_name").distinct()) == [("daily",)]
+    left_over = backfill_new_symbols(market, loaded, months)
+    assert set(rows_of(left_over, "table_name")) == {("daily",)}
     n_added = run_sql(statement("backfill_new_symbols"), rough_landing).num_rows
     assert loaded.stacked().count() == n_stored + n_added
     update_store(market, loaded, NEXT_MONTH_DAY)
@@ -296,4 +299,6 @@ def test_repair_logs_each_change_once_and_then_finds_nothing(market, loaded, rou
     sql = f"FROM ({statement('store_drift_repair')}) WHERE table_name = 'quarterly_prv'"
     assert_same_rows(left_over, run_sql(sql, rough_landing))
     assert repair_drift(market, loaded, LOADED_MONTHS).isEmpty()
-    assert_same_rows(loaded.report("panel_changes/quarterly_prv").read().drop("repair_no"), left_over)
+    assert_same_rows(
+        loaded.report("panel_changes/quarterly_prv").read().drop("repair_no"), left_over
+    )
