@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.analytics.factors import FACTORS, long_factors
 from panelhouse.analytics.returns import CAP_WEIGHTED, EQUAL_WEIGHTED, with_held_return
-from panelhouse.functions.sql import variance
+from panelhouse.functions.sql import literal, variance
 from panelhouse.operators.ordering import with_count_below, with_row_number
 from panelhouse.operators.skew import lookup_join
 from panelhouse.runtime import materialize
@@ -76,44 +76,28 @@ def trimmed_bounds(factors: DataFrame, n_deviations: float = 3.0) -> DataFrame:
     """Per month and factor, what is left after repeatedly dropping values far from the mean.
 
     The kept values always form an interval, so a pass is one aggregate over the values and
-    only a summary row per month and factor goes from one pass to the next. A group leaves the
-    loop once both its extremes are within reach of its mean.
+    only a summary row per month and factor goes from one pass to the next. A group is settled
+    once both its extremes are within reach of its mean; whenever most of the values being
+    scanned are settled or dropped, the rest are set aside for the passes to come.
     """
     spark = factors.sparkSession
+    reach = f"{literal(float(n_deviations))} * kept_sd"
     values = materialize(long_factors(factors).drop("sym_cd"))
-    reach = f"{n_deviations}D * kept_sd"
-    summary = [
-        F.expr("count(*) AS n_kept"),
-        F.expr("min(value) AS kept_min"),
-        F.expr("max(value) AS kept_max"),
-        F.expr("avg(value) AS kept_mean"),
-        F.expr("stddev_samp(value) AS kept_sd"),
-    ]
-    drops_more = f"""kept_min < kept_max AND
-        greatest(kept_max - kept_mean, kept_mean - kept_min) > {reach} AS drops_more"""
     kept = values.selectExpr("*", "bigint(NULL) AS n_values", "0 AS n_rounds")
-    passes = []
-    while True:
-        summaries = (
-            kept.groupBy(*_MONTH_FACTOR, "n_values", "n_rounds")
-            .agg(*summary)
-            .selectExpr("* EXCEPT (n_values)", "coalesce(n_values, n_kept) AS n_values", drops_more)
-            .toArrow()
-        )
-        passes.append(summaries)
-        unsettled = summaries.filter(summaries["drops_more"])
-        if unsettled.num_rows == 0:
-            break
+    passes = [_summarize(kept, reach)]
+    n_scanned = sum(passes[0]["n_kept"].to_pylist())
+    while unsettled := passes[-1].filter(passes[-1]["drops_more"]):
+        bounds = F.broadcast(spark.createDataFrame(unsettled))
+        if (n_open := sum(unsettled["n_kept"].to_pylist())) < n_scanned / 3:
+            values, n_scanned = materialize(values.join(bounds, _MONTH_FACTOR, "left_semi")), n_open
         kept = (
-            values.join(F.broadcast(spark.createDataFrame(unsettled)), _MONTH_FACTOR)
+            values.join(bounds, _MONTH_FACTOR)
             .where(f"value BETWEEN kept_min AND kept_max AND abs(value - kept_mean) <= {reach}")
             .selectExpr(*values.columns, "n_values", "n_rounds + 1 AS n_rounds")
         )
-    settled = spark.createDataFrame(pa.concat_tables(passes, promote_options="default"))
-    bounds = ["kept_min", "kept_max", "kept_mean", "kept_sd"]
-    return settled.where("NOT drops_more").selectExpr(
-        *_MONTH_FACTOR, "n_values", "n_kept", "n_rounds", *bounds
-    )
+        passes.append(_summarize(kept, reach))
+    summaries = spark.createDataFrame(pa.concat_tables(passes, promote_options="default"))
+    return summaries.where("NOT drops_more").drop("drops_more")
 
 
 def factor_regressions(factors: DataFrame, monthly: DataFrame, min_symbols: int = 30) -> DataFrame:
@@ -154,6 +138,28 @@ def factor_regressions(factors: DataFrame, monthly: DataFrame, min_symbols: int
     )
 
 
+def _summarize(kept: DataFrame, reach: str) -> pa.Table:
+    """One row per month and factor; ``drops_more`` says whether a value lies beyond ``reach``."""
+    statistics = {"kept_min": "min", "kept_max": "max", "kept_mean": "avg", "kept_sd": "stddev"}
+    return (
+        kept.groupBy(*_MONTH_FACTOR, "n_values", "n_rounds")
+        .agg(
+            F.expr("count(*) AS n_kept"),
+            *(F.expr(f"{function}(value) AS {name}") for name, function in statistics.items()),
+        )
+        .selectExpr(
+            *_MONTH_FACTOR,
+            "coalesce(n_values, n_kept) AS n_values",
+            "n_kept",
+            "n_rounds",
+            *statistics,
+            f"""kept_min < kept_max
+                AND greatest(kept_max - kept_mean, kept_mean - kept_min) > {reach} AS drops_more""",
+        )
+        .toArrow()
+    )
+
+
 def _eliminate(moments: DataFrame, indices: Sequence[int]) -> DataFrame:
     """Gauss-Jordan elimination of all variables but the last from the covariance matrix.
 

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.runtime import materialize
+from panelhouse.runtime import materialize, run_together
+
 
+def cluster_series(series: DataFrame, n_clusters: int = 12, n_starts: int = 3) -> DataFrame:
+    """Each symbol's k-means ``cluster_no`` and its squared distance to that cluster's mean.
 
-def cluster_series(series: DataFrame, n_clusters: int = 12, seed: int = 0) -> DataFrame:
-    """Each symbol's k-means ``cluster_no`` and its squared distance to that cluster's mean."""
-    points = materialize(series.withColumn("features", array_to_vector("series")))
-    few = points.select("sym_cd").limit(n_clusters + 1).count() <= n_clusters
-    if few:
-        return points.selectExpr(
+    One run can settle far from the best split, so the tightest of ``n_starts`` is kept. With no
+    more symbols than clusters, each symbol is a cluster of its own.
+    """
+    series = materialize(series)
+    if series.select("sym_cd").limit(n_clusters + 1).count() <= n_clusters:
+        return series.selectExpr(
             "sym_cd", "row_number() OVER (ORDER BY sym_cd) - 1 AS cluster_no", "0D AS sq_distance"
         )
-    kmeans = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_no")
-    assigned = kmeans.fit(points).transform(points)
+    points = series.withColumn("features", array_to_vector("series"))
+
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_no")
+        return kmeans.fit(points)
+
+    models = run_together(series.sparkSession, [partial(fit, seed) for seed in range(n_starts)])
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     # The model's centres are one step behind its assignments. One row per cluster.
     means = assigned.groupBy("cluster_no").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")

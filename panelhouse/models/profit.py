@@ -50,12 +50,12 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 
 def _revision_rates(training: DataFrame, prior_cases: int) -> dict[int, float]:
-    rates = training.selectExpr(
-        "quarter(base_dt) AS season",
-        "(double(op_profit) - first_op_profit) / first_revenue AS rate",
-    )
+    # On this grid an exact median is a histogram of at most 20,001 values. Unlike a sketch it
+    # does not depend on how the rows are partitioned, so predictions are reproducible.
+    rate = "round(greatest(-1, least(1, (double(op_profit) - first_op_profit) / first_revenue)), 4)"
+    rates = training.selectExpr("quarter(base_dt) AS season", f"{rate} AS rate")
     # Four quarters and their total.
-    medians = rates.rollup("season").agg(F.expr("count(*)"), F.expr("percentile_approx(rate, 0.5)"))
+    medians = rates.rollup("season").agg(F.expr("count(*)"), F.expr("median(rate)"))
     learned = {season: (count, median) for season, count, median in medians.collect()}
     _, overall = learned.pop(None, (0, 0.0))
     shrunk = {

@@ -81,8 +81,8 @@ class PanelUpkeep:
         universe = eligible_symbols(self.store["month_end"].read())
         # Most symbols show on the last stored day; only the others are sought in the whole table.
         _, unseen = split_known(universe, table.read(span=DateSpan(span.last, span.last)))
-        unseen, _ = measured(unseen)
-        _, unknown = split_known(unseen, of_symbols(stored, unseen))
+        sought, _ = measured(unseen)
+        _, unknown = split_known(unseen, of_symbols(stored, sought))
         newcomers, n_newcomers = measured(unknown)
         added = [
             self._fetch(RETURNS, window, universe),
