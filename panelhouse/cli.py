@@ -111,7 +111,7 @@ def _extract(market: MarketData, store: ResearchStore, args: Arguments) -> None:
     """Write the clean rows that a range needs from one panel to the store's extracts."""
     feed, asked = PANELS[args.panel], ((args.first, args.last), args.symbols, args.lookback)
     if feed is RETURNS:
-        rows = market.extract_returns(*asked, as_of=args.run_day)
+        rows = market.extract_returns(*asked, as_of=args.run_day, ordered=False)
     else:
         rows = market.extract(feed, *asked, lagged=not args.unlagged, as_of=args.run_day)
     table = store.panel("extracts", args.panel)

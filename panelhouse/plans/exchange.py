@@ -38,10 +38,11 @@ class Outcome(Enum):
     NO_SNAPSHOT = "no snapshot"
 
 
-def quarantine_responses(market: MarketData, store: ResearchStore) -> None:
-    """Set the malformed exchange responses aside, bodies included."""
-    responses = market.landing.read("exchange_responses")
-    store.quarantine("exchange_responses").overwrite(malformed_responses(responses))
+def quarantine_responses(
+    market: MarketData, store: ResearchStore, source: str = "exchange_responses"
+) -> None:
+    """Set a source's malformed responses aside, bodies included."""
+    store.quarantine(source).overwrite(malformed_responses(market.landing.read(source)))
 
 
 def validate_responses(market: MarketData, store: ResearchStore) -> DataFrame:
@@ -85,9 +86,13 @@ def build_master(market: MarketData, store: ResearchStore) -> DataFrame:
     Malformed responses and rejected records are quarantined, and each withheld date is
     reported with the pages that hold it back.
     """
-    pages, _ = run_together(
+    pages, *_ = run_together(
         market.spark,
-        [lambda: materialize(market.pages()), partial(quarantine_responses, market, store)],
+        [
+            lambda: materialize(market.pages()),
+            partial(quarantine_responses, market, store),
+            partial(quarantine_responses, market, store, "lookup_responses"),
+        ],
     )
     mentions = master.page_mentions(pages, market.rules, market.index_lists)
     rejected = master.rejected_records(mentions)

@@ -15,7 +15,7 @@ from panelhouse.operators.holidays import (
     readable_days,
     unreadable_days,
 )
-from panelhouse.operators.responses import malformed_responses
+from panelhouse.plans.exchange import quarantine_responses
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore
 from panelhouse.runtime import materialize, run_together
@@ -26,13 +26,12 @@ log = logging.getLogger(__name__)
 def load_holidays(market: MarketData, store: ResearchStore, as_of: date | None = None) -> DataFrame:
     """Replace the stored holidays, quarantining what cannot be read. Returns the stored table."""
     listed = market.listed_holidays(as_of)
-    malformed = malformed_responses(market.landing.read("lookup_responses", as_of))
     stored, *_ = run_together(
         market.spark,
         [
             partial(store["holidays"].overwrite, readable_days(listed)),
             partial(store.quarantine("unreadable_holidays").overwrite, unreadable_days(listed)),
-            partial(store.quarantine("lookup_responses").overwrite, malformed),
+            partial(quarantine_responses, market, store, "lookup_responses"),
         ],
     )
     return stored

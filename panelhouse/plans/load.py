@@ -85,7 +85,7 @@ def panel_rows(
     """What a load of the months holds in a feed's table: lagged data, but unlagged returns."""
     lookback = lookbacks.get(feed.table, 0)
     if feed is RETURNS:
-        return market.extract_returns(months, universe, lookback, as_of=as_of)
+        return market.extract_returns(months, universe, lookback, as_of=as_of, ordered=False)
     return market.extract(feed, months, universe, lookback, as_of=as_of, columns=columns)
 
 

@@ -169,13 +169,17 @@ class MarketData:
         lookback: int = 0,
         indices: bool = True,
         as_of: date | None = None,
+        ordered: bool = True,
     ) -> DataFrame:
-        """Daily stock and index returns of the range itself, not lagged, in one panel."""
-        stocks = self.extract(RETURNS, date_range, symbols, lookback, lagged=False, as_of=as_of)
-        if not indices:
-            return stocks
-        span = self.calendar.window(date_range, "D", lagged=False, lookback=lookback) or NO_DAYS
-        return stocks.unionByName(self.index_returns(self.rules.stored_indices, as_of, span))
+        """Daily stock and index returns of the range itself, not lagged, in one panel.
+
+        It is sorted by date and symbol; ``ordered=False`` saves that shuffle.
+        """
+        panel = self.extract(RETURNS, date_range, symbols, lookback, lagged=False, as_of=as_of)
+        if indices:
+            span = self.calendar.window(date_range, lagged=False, lookback=lookback) or NO_DAYS
+            panel = panel.unionByName(self.index_returns(self.rules.stored_indices, as_of, span))
+        return panel.orderBy("base_dt", "sym_cd") if ordered else panel
 
 
 def _columns(feed: Feed, columns: Sequence[str] | None) -> list[str]:

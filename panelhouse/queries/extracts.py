@@ -36,4 +36,4 @@ def annual_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns of the universe and the market indices, sorted by date and symbol."""
-    return MarketData(spark, data_dir).extract_returns(STUDY_MONTHS).orderBy("base_dt", "sym_cd")
+    return MarketData(spark, data_dir).extract_returns(STUDY_MONTHS)

@@ -6,15 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelhouse import MarketData
 from panelhouse.analytics import cross_section, portfolio, returns, sketches
 from panelhouse.analytics.factors import FACTORS
 from panelhouse.operators.splits import adjust_for_splits
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.periods import year_span
-from panelhouse.queries.factors import model_portfolio
+from panelhouse.queries.statements import with_steps
 from tests.building import frame
-from tests.comparing import rows_of
+from tests.comparing import find_query, rows_of, run_sql
 
 FACTOR_DDL = "base_mt string, sym_cd string, " + ", ".join(f"{name} double" for name in FACTORS)
 MONTHLY_DDL = "ret_mt string, sym_cd string, ret double"
@@ -32,6 +31,34 @@ def assert_rank_error(values: np.ndarray, estimate: float, share: float, error:
     assert (values <= estimate).sum() >= (share - error) * len(values) - 1
 
 
+def trimmed(values: np.ndarray) -> tuple:
+    kept, passes = values, 0
+    while np.ptp(kept) and (far := abs(kept - kept.mean()) > 3 * kept.std(ddof=1)).any():
+        kept, passes = kept[~far], passes + 1
+    spread = kept.std(ddof=1) if len(kept) > 1 else None
+    return len(values), len(kept), passes, kept.min(), kept.max(), kept.mean(), spread
+
+
+def passed_on(caps: np.ndarray) -> list[float]:
+    caps = caps[caps > 0].astype(float)
+    weights, ceiling = caps / caps.sum(), 3 / max(len(caps), 1)
+    while (weights > ceiling).any():
+        full = weights >= ceiling
+        weights = np.where(full, ceiling, caps * (1 - full.sum() * ceiling) / caps[~full].sum())
+    return list(weights)
+
+
+@pytest.fixture(scope="module")
+def landed(rough_landing):
+    """What DuckDB makes of the landed data, by the name of a statement or step."""
+
+    def result(name: str, where: str = "true") -> pd.DataFrame:
+        select = with_steps(f"-- uses: {name}\nFROM {name} WHERE {where}")
+        return run_sql(select, rough_landing).to_pandas()
+
+    return result
+
+
 def test_trimming_repeats_until_nothing_drops(spark):
     chance = np.random.default_rng(1)
     samples = {
@@ -43,12 +70,7 @@ def test_trimming_repeats_until_nothing_drops(spark):
     rows = [(m, str(i), x, None, None, None) for m, xs in samples.items() for i, x in enumerate(xs)]
     found = rows_of(cross_section.trimmed_bounds(frame(spark, FACTOR_DDL, rows)))
     for row, (month, values) in zip(found, samples.items(), strict=True):
-        kept, passes = values, 0
-        while np.ptp(kept) and (far := abs(kept - kept.mean()) > 3 * kept.std(ddof=1)).any():
-            kept, passes = kept[~far], passes + 1
-        spread = kept.std(ddof=1) if len(kept) > 1 else None
-        summary = (len(values), len(kept), passes, kept.min(), kept.max(), kept.mean(), spread)
-        assert row == approx((month, "log_cap", *summary))
+        assert row == approx((month, "log_cap", *trimmed(values)))
     assert cross_section.trimmed_bounds(frame(spark, FACTOR_DDL, [])).isEmpty()
 
 
@@ -90,18 +112,34 @@ def test_capped_weights_equal_passing_the_excess_on(spark, any_group_size):
     }
     rows = [(m, f"{i:03d}", cap) for m, values in caps.items() for i, cap in enumerate(values)]
     holdings = frame(spark, "base_mt string, sym_cd string, mkt_cap bigint", rows)
-    expected = []
-    for values in (values[values > 0].astype(float) for values in caps.values() if values.any()):
-        weights, ceiling = values / values.sum(), 3 / len(values)
-        while (weights > ceiling).any():
-            full = weights >= ceiling
-            weights = np.where(
-                full, ceiling, values * (1 - full.sum() * ceiling) / values[~full].sum()
-            )
-        expected += list(weights)
+    expected = [weight for values in caps.values() for weight in passed_on(values)]
     assert [row[-1] for row in rows_of(portfolio.capped_weights(holdings))] == approx(expected)
 
 
+def test_capped_weights_of_the_landed_universe(spark, rough_landing, landed):
+    months = landed("snapshots", "sym_obj").sort_values("sym_cd").groupby("base_mt").mkt_cap
+    found = rows_of(find_query("capped_index_weights")(spark, rough_landing))
+    expected = [weight for _, caps in months for weight in passed_on(caps.to_numpy())]
+    assert [row[-1] for row in found] == approx(expected)
+
+
+def test_trimming_of_the_landed_factors(spark, rough_landing, landed):
+    groups = landed("factor_values").groupby(["base_mt", "factor"]).amount
+    assert rows_of(find_query("factor_outlier_trimming")(spark, rough_landing)) == [
+        approx((*key, *trimmed(values.to_numpy()))) for key, values in groups
+    ]
+
+
+def test_premia_of_the_landed_factors(spark, rough_landing, landed):
+    earned = landed("monthly_excess_returns").rename(columns={"ret_mt": "base_mt"})
+    cases = landed("filter_factors_table").merge(earned).dropna(subset=list(FACTORS))
+    found = find_query("factor_premia")(spark, rough_landing).toPandas()
+    premia = found.pivot(index="base_mt", columns="term", values="premium")
+    for month, rows in cases.groupby("base_mt"):
+        slopes, *_ = np.linalg.lstsq(np.c_[np.ones(len(rows)), rows[list(FACTORS)]], rows.ret)
+        assert list(premia.loc[month, ["intercept", *FACTORS]]) == approx(list(slopes))
+
+
 def test_portfolio_holds_the_best_scored_liquid_symbols(spark):
     chance = np.random.default_rng(4)
     table = pd.DataFrame(chance.standard_t(2, (150, 4)), columns=FACTORS).mask(
@@ -128,13 +166,18 @@ def test_portfolio_holds_the_best_scored_liquid_symbols(spark):
     assert held.weight.sum() == approx(1) and held.weight.max() <= 3 / len(held)
 
 
-def test_the_stored_portfolio_is_fully_invested_in_eligible_symbols(spark, rough_landing):
-    held = model_portfolio(spark, rough_landing).toPandas()
-    eligible = rows_of(
-        MarketData(spark, rough_landing).snapshots().where("sym_obj"), "base_mt", "sym_cd"
-    )
-    assert set(zip(held.base_mt, held.sym_cd)) < set(eligible)
-    assert dict(held.groupby("base_mt").weight.sum()) == approx({month: 1 for month, _ in eligible})
+def test_the_landed_portfolio_is_fully_invested_and_earns_its_back_test(
+    spark, rough_landing, landed
+):
+    held = find_query("model_portfolio")(spark, rough_landing).toPandas()
+    eligible = landed("snapshots", "sym_obj")
+    assert len(held.merge(eligible, on=["base_mt", "sym_cd"])) == len(held)
+    assert dict(held.groupby("base_mt").weight.sum()) == approx(dict.fromkeys(eligible.base_mt, 1))
+    earned = landed("monthly_excess_returns").rename(columns={"ret_mt": "base_mt"})
+    held = held.merge(earned, how="left")
+    tested = find_query("model_portfolio_back_test")(spark, rough_landing)
+    expected = (held.weight * held.ret).groupby(held.base_mt).sum()
+    assert dict(rows_of(tested, "base_mt", "gross_ret")) == approx(dict(expected))
 
 
 def test_back_test_charges_for_trading_back_to_the_new_weights(spark):
@@ -227,3 +270,27 @@ def test_sketches_stay_within_their_error(spark):
             covered = exact[periods == pd.Period(period, unit)]
         assert n_rows == len(covered)
         assert estimate == pytest.approx(covered.sym_cd.nunique(), rel=0.03)
+
+
+def test_sketches_of_the_landed_data(spark, rough_landing, landed):
+    def results(name: str) -> list:
+        return find_query(name)(spark, rough_landing).collect()
+
+    caps = landed("snapshots", "sym_obj").groupby("base_mt").mkt_cap
+    deciles = results("approx_size_breakpoints")
+    assert len(deciles) == 9 * len(caps)
+    for row in deciles:
+        assert_rank_error(caps.get_group(row.base_mt), row.breakpoint, row.decile / 10, 0.001)
+
+    days = landed("clean_returns", "NOT is_index AND ret IS NOT NULL").groupby("base_dt").ret
+    tails = results("approx_return_tails")
+    assert {row.base_dt: row.n_returns for row in tails} == dict(days.size())
+    for row in tails:
+        assert_rank_error(days.get_group(row.base_dt), row.p50, 0.5, 0.001)
+
+    feeds = landed("usable", "source <> 'index_returns'").groupby("source")
+    totals = {row[0]: row[3:] for row in results("approx_symbol_coverage") if row.unit == "ALL"}
+    assert totals == {
+        name: (rows.n_copies.sum(), pytest.approx(rows.sym_cd.nunique(), abs=2))
+        for name, rows in feeds
+    }
