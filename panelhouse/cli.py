@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from panelhouse.periods import month_text
 from panelhouse.plans.catch_up import catch_up
 from panelhouse.plans.columns import add_catalogued_columns
 from panelhouse.plans.exchange import build_master, validate_responses
@@ -14,12 +15,13 @@ from panelhouse.plans.load import load_store
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.repair import backfill_new_symbols, refill_returning_symbols, repair_drift
 from panelhouse.plans.research import build_portfolio
-from panelhouse.plans.store import MONTHLY_TABLES, ResearchStore
+from panelhouse.plans.store import MONTHLY_TABLES, IncompleteStore, ResearchStore
 from panelhouse.plans.update import update_store
 from panelhouse.plans.vendor import validate_deliveries
 from panelhouse.rules import MarketRules
 from panelhouse.runtime import build_session
 from panelhouse.sources.feeds import PANEL_FEEDS, RETURNS
+from panelhouse.sources.tables import MissingTable, SchemaMismatch
 from panelhouse.streaming.master import maintain_master
 from panelhouse.streaming.prices import monitor_feed, register_symbols, upsert_daily_panel
 from panelhouse.streaming.reports import track_best_figures
@@ -51,7 +53,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     rules = MarketRules(last_year=args.run_day.year, match_names=not args.match_by_code)
     store = ResearchStore(spark, args.store, args.derived_store)
-    args.run(MarketData(spark, args.landing, rules), store, args)
+    try:
+        args.run(MarketData(spark, args.landing, rules), store, args)
+    except (IncompleteStore, MissingTable, SchemaMismatch) as refusal:
+        raise SystemExit(f"panelhouse: {refusal}") from refusal
+    log.info("done")
 
 
 def _load(market: MarketData, store: ResearchStore, args: Arguments) -> None:
@@ -86,7 +92,7 @@ def _refill(market: MarketData, store: ResearchStore, _: Arguments) -> None:
 
 
 def _repair(market: MarketData, store: ResearchStore, args: Arguments) -> None:
-    """Merge late, corrected and withdrawn rows into the panels; give the store's whole range."""
+    """Merge late, corrected and withdrawn rows into the panels of a range of months."""
     log.info("%d rows changed", repair_drift(market, store, (args.first, args.last)).count())
 
 
@@ -142,13 +148,13 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[shared], help=run.__doc__)
         added.set_defaults(run=run)
         if months:
-            added.add_argument("first", help="first application month, yyyy-MM")
-            added.add_argument("last", help="last application month, yyyy-MM")
+            added.add_argument("first", type=month_text, help="first application month, yyyy-MM")
+            added.add_argument("last", type=month_text, help="last application month, yyyy-MM")
         return added
 
     command("load", _load, months=True)
     update = command("update", _update)
-    update.add_argument("--month", help="application month; default: the run day's")
+    update.add_argument("--month", type=month_text, help="default: the run day's")
     update.add_argument("--stop-after", choices=MONTHLY_TABLES, help="leave later tables open")
     command("catch-up", _catch_up, months=True)
     command("add-columns", _add_columns)
@@ -156,7 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     command("refill", _refill)
     command("repair", _repair, months=True)
     command("validate", _validate)
-    command("portfolio", _portfolio).add_argument("--month", help="default: all stored months")
+    portfolio = command("portfolio", _portfolio)
+    portfolio.add_argument("--month", type=month_text, help="default: all stored months")
     command("compact", _compact).add_argument("table", choices=MONTHLY_TABLES)
     extract = command("extract", _extract, months=True)
     extract.add_argument("panel", choices=PANELS)

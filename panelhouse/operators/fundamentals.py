@@ -99,10 +99,16 @@ def known_fundamentals(asked: DataFrame, confirmed: DataFrame, provisional: Data
         ["basis", "revenue", "net_income", "equity", "taken_back"],
         key=["sym_cd", "report_dt", "precedence", "known_from"],
     )
-    next_version = "OVER (PARTITION BY sym_cd, report_dt, precedence ORDER BY known_from)"
+    revised = "lead(known_from) OVER (PARTITION BY sym_cd, standing ORDER BY known_from)"
+    # Confirmed reports are never withdrawn, so one that outranks a version does so for good.
+    # Ending versions there leaves each asked day with one or two, however long the history.
+    outranked = """min(IF(basis = 'confirmed', known_from, NULL)) OVER (
+        PARTITION BY sym_cd ORDER BY standing DESC
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     versions = (
         daily_versions.repartition("sym_cd")
-        .selectExpr("*", f"lead(known_from) {next_version} AS known_until")
+        .selectExpr("*", "2L * unix_date(report_dt) - precedence AS standing")
+        .selectExpr("*", f"least({revised}, {outranked}) AS known_until")
         .where("NOT taken_back")
         .withColumnRenamed("sym_cd", "reporter")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from panelhouse.operators.skew import measured
 from panelhouse.operators.universe import eligible_symbols
-from panelhouse.periods import DateRange
+from panelhouse.periods import NO_DAYS, DateRange, DateSpan
 from panelhouse.plans.derived import Derivations, DerivedTables, stored_factor_inputs
 from panelhouse.plans.exchange import load_month_end, quarantine_responses
 from panelhouse.plans.holidays import load_holidays
@@ -55,8 +55,8 @@ def load_store(
         universe, _ = measured(eligible_symbols(snapshots))
 
         def load_panel(feed: Feed) -> None:
-            columns = stored_columns(feed)
-            rows = panel_rows(market, feed, months, universe, lookbacks, columns, run_day)
+            window = load_window(market, feed, months, lookbacks)
+            rows = panel_rows(market, feed, stored_columns(feed), run_day, window, universe)
             store[feed.table].overwrite(rows, marks)
 
         run_together(market.spark, [partial(load_panel, feed) for feed in PANEL_FEEDS])
@@ -73,20 +73,27 @@ def load_store(
     )
 
 
+def load_window(
+    market: MarketData, feed: Feed, months: DateRange, lookbacks: Lookbacks
+) -> DateSpan:
+    """The dates that a load of the months holds in a feed's table: lagged, except for returns."""
+    lagged, lookback = feed is not RETURNS, lookbacks.get(feed.table, 0)
+    return market.calendar.window(months, feed.freq, lagged, lookback) or NO_DAYS
+
+
 def panel_rows(
     market: MarketData,
     feed: Feed,
-    months: DateRange,
-    universe: DataFrame,
-    lookbacks: Lookbacks,
     columns: list[str],
     as_of: date | None,
+    window: DateSpan,
+    universe: DataFrame,
 ) -> DataFrame:
-    """What a load of the months holds in a feed's table: lagged data, but unlagged returns."""
-    lookback = lookbacks.get(feed.table, 0)
+    """The universe's clean rows in a window; the returns panel also takes the indices'."""
+    rows = market.clean(feed, columns, as_of, window, universe)
     if feed is RETURNS:
-        return market.extract_returns(months, universe, lookback, as_of=as_of, ordered=False)
-    return market.extract(feed, months, universe, lookback, as_of=as_of, columns=columns)
+        return rows.unionByName(market.index_returns(market.rules.stored_indices, as_of, window))
+    return rows
 
 
 def _derive_all(store: ResearchStore, derived: DerivedTables) -> None:

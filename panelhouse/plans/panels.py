@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from panelhouse.runtime import union_all
 from panelhouse.sources.feeds import ARRIVAL_ORDER, PANEL_KEY, PROVISIONAL, RETURNS, Feed
 from panelhouse.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 def supplied_columns(table: Table, feed: Feed) -> list[str]:
     """The stored columns that the feed can fill, including those added since the first load."""
@@ -63,21 +66,21 @@ class PanelUpkeep:
         present = stored.join(symbols, "sym_cd", "left_semi")
         return table.append(self._fetch(feed, span, symbols).join(present, PANEL_KEY, "left_anti"))
 
-    def catch_up_returns(self, run_day: date) -> DateSpan | None:
+    def catch_up_returns(self, run_day: date) -> None:
         """Append returns from after the last stored day to the trading day before ``run_day``.
 
-        Ever-eligible symbols that have no returns yet also get the stored span. Returns the
-        days caught up; without any, nothing at all is added.
+        Ever-eligible symbols that have no returns yet also get the stored span. If there is no
+        trading day to catch up, nothing at all is added.
         """
         table = self.store[RETURNS.table]
         stored = table.read()
         span = date_span(stored)
         if span is None:
-            return None
+            return
         day = timedelta(days=1)
         window = DateSpan(span.last + day, run_day - day)
         if not self.market.calendar.entries("D", window):
-            return None
+            return
         universe = eligible_symbols(self.store["month_end"].read())
         # Most symbols show on the last stored day; only the others are sought in the whole table.
         _, unseen = split_known(universe, table.read(span=DateSpan(span.last, span.last)))
@@ -91,7 +94,7 @@ class PanelUpkeep:
         if n_newcomers:
             added.append(self._fetch(RETURNS, span, newcomers, self.market.histories))
         table.append(union_all(added))
-        return window
+        log.info("returns caught up from %s to %s; %d symbols had none", *window, n_newcomers)
 
     def _fetch(
         self, feed: Feed, span: DateSpan, symbols: DataFrame, source: MarketData | None = None

@@ -10,7 +10,7 @@ from panelhouse.operators.panels import panel_changes
 from panelhouse.operators.skew import measured
 from panelhouse.operators.universe import eligible_symbols, split_known, symbol_statuses
 from panelhouse.periods import DateRange
-from panelhouse.plans.load import DEFAULT_LOOKBACKS, Lookbacks, panel_rows
+from panelhouse.plans.load import DEFAULT_LOOKBACKS, Lookbacks, load_window, panel_rows
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.panels import PanelUpkeep, supplied_columns
 from panelhouse.plans.store import HEADLINE_MEASURES, ResearchStore, headline_rows
@@ -58,19 +58,18 @@ def repair_drift(
 ) -> DataFrame:
     """Make the five panels equal a load of ``months`` from all deliveries. Returns the changes.
 
-    ``months`` must be the store's whole range, since rows outside it count as deletions. Only
-    files holding a changed key are rewritten. A panel's changes go to the report
-    ``panel_changes`` first, under the number of its repair, so a restart neither loses nor
-    repeats an entry.
+    Rows outside the dates of such a load are left alone, and only files holding a changed key
+    are rewritten. A panel's changes go to the report ``panel_changes`` first, under the number
+    of its repair, so a restart neither loses nor repeats an entry.
     """
     store.require_loaded()
     universe, _ = measured(eligible_symbols(store["month_end"].read()))
 
     def repair(feed: Feed) -> DataFrame:
         table = store[feed.table]
-        columns = supplied_columns(table, feed)
-        target = panel_rows(market, feed, months, universe, lookbacks, columns, as_of=None)
-        changes = materialize(panel_changes(table.read(), target, list(feed.base)))
+        window = load_window(market, feed, months, lookbacks)
+        target = panel_rows(market, feed, supplied_columns(table, feed), None, window, universe)
+        changes = materialize(panel_changes(table.read(span=window), target, list(feed.base)))
         amount, number = HEADLINE_MEASURES[feed.table], table.marks.get("repairs", 0) + 1
         entries = changes.selectExpr(
             f"'{feed.table}' AS table_name",
@@ -85,7 +84,7 @@ def repair_drift(
             )
             fresh = changes.where("new IS NOT NULL").selectExpr(*PANEL_KEY, "new.*")
             gone = changes.where("new IS NULL")
-            table.merge(fresh, PANEL_KEY, delete=gone, marks={"repairs": number})
+            table.merge(fresh, PANEL_KEY, delete=gone, span=window, marks={"repairs": number})
         return entries
 
     return union_all(run_together(market.spark, [partial(repair, feed) for feed in PANEL_FEEDS]))

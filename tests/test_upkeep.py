@@ -292,6 +292,13 @@ def test_backfill_stores_no_key_twice(market, loaded, rough_landing):
     assert keys.count() == keys.distinct().count()
 
 
+def test_repairing_one_month_leaves_the_other_dates_alone(market, loaded):
+    others = loaded["daily"].read(where="base_dt < '2024-03-01'")
+    changed = repair_drift(market, loaded, "2024-04").where("table_name = 'daily'")
+    assert set(rows_of(changed, "trunc(base_dt, 'month')")) == {(day("2024-03-01"),)}
+    assert_same_rows(loaded["daily"].read(where="base_dt < '2024-03-01'"), others)
+
+
 def test_repair_logs_each_change_once_and_then_finds_nothing(market, loaded, rough_landing):
     with stop_at("raw/quarterly_prv"):
         repair_drift(market, loaded, LOADED_MONTHS)
