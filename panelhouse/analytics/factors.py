@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.analytics.returns import monthly_returns
-from panelhouse.functions.dates import application_month, month_key
 from panelhouse.operators.fundamentals import known_fundamentals
 from panelhouse.periods import month_before
 
 FACTORS = ("log_cap", "earnings_yield", "book_to_price", "ret_1m")
 
+_MONTH = "trunc(base_dt, 'month') AS month_dt"
+
 
 @dataclass(frozen=True)
 class FactorInputs:
@@ -39,8 +40,8 @@ def factor_values(
     )
     return (
         known_fundamentals(members, confirmed, provisional)
-        .selectExpr("*", f"{month_key('base_dt')} AS ret_mt")
-        .join(monthly, ["sym_cd", "ret_mt"], "left")
+        .selectExpr("*", _MONTH)
+        .join(monthly, ["sym_cd", "month_dt"], "left")
         .selectExpr(
             "base_mt",
             "sym_cd",
@@ -50,6 +51,7 @@ def factor_values(
             "try_divide(net_income, mkt_cap) AS earnings_yield",
             "try_divide(equity, mkt_cap) AS book_to_price",
             "ret AS ret_1m",
+            "month_dt",
         )
     )
 
@@ -62,15 +64,16 @@ def screening_factors(inputs: FactorInputs, month: str | None = None) -> DataFra
     needed = month_before(month).covers() if month else "true"
     liquidity = (
         inputs.daily.where(needed)
-        .groupBy("sym_cd", F.expr("trunc(base_dt, 'month') AS month_dt"))
+        .groupBy("sym_cd", F.expr(_MONTH))
         .agg(F.expr("avg(trd_amt) AS avg_trd_amt"))
-        .selectExpr(f"{application_month('month_dt')} AS base_mt", "sym_cd", "avg_trd_amt")
     )
     monthly = monthly_returns(inputs.returns.where(needed))
     factors = factor_values(
         inputs.snapshots.where(needed), monthly, inputs.confirmed, inputs.provisional
     )
-    return factors.join(liquidity, ["base_mt", "sym_cd"], "left")
+    return factors.join(liquidity, ["sym_cd", "month_dt"], "left").selectExpr(
+        "base_mt", "sym_cd", "sec_krx", "mkt_cap", *FACTORS, "avg_trd_amt"
+    )
 
 
 def long_factors(factors: DataFrame, *kept: str) -> DataFrame:

@@ -21,7 +21,11 @@ CAP_WEIGHTED = "try_divide(sum(coalesce(held_ret, 0) * mkt_cap), sum(double(mkt_
 
 
 def monthly_returns(returns: DataFrame) -> DataFrame:
-    """Each symbol's daily returns compounded by calendar month ``ret_mt``, skipping nulls."""
+    """Each symbol's daily returns compounded by calendar month, skipping nulls.
+
+    The month is given as ``ret_mt`` and by its first day ``month_dt``. The result is already
+    partitioned for a join on ``sym_cd`` and ``month_dt``.
+    """
     return _by_month(returns, F.expr("max(base_dt) AS last_dt"), _compounded("ret"))
 
 
@@ -29,7 +33,7 @@ def excess_returns(returns: DataFrame, index: DataFrame) -> DataFrame:
     """Monthly returns beside the index's over exactly the same days."""
     paired = returns.join(_index_by_day(index), "base_dt", "left").fillna({"index_ret": 0.0})
     return _by_month(paired, _compounded("ret"), _compounded("index_ret")).selectExpr(
-        "*", "ret - index_ret AS excess_ret"
+        "* EXCEPT (month_dt)", "ret - index_ret AS excess_ret"
     )
 
 
@@ -190,7 +194,7 @@ def _by_month(returns: DataFrame, *measures: Column) -> DataFrame:
         returns.where("ret IS NOT NULL")
         .groupBy("sym_cd", F.expr("trunc(base_dt, 'month') AS month_dt"))
         .agg(F.expr("int(count(*)) AS n_days"), *measures)
-        .selectExpr("sym_cd", f"{month_key('month_dt')} AS ret_mt", "* EXCEPT (sym_cd, month_dt)")
+        .selectExpr("sym_cd", f"{month_key('month_dt')} AS ret_mt", "* EXCEPT (sym_cd)")
     )
 
 

@@ -12,7 +12,8 @@ from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.runtime import materialize
 from panelhouse.sources.feeds import PANEL_KEY
 
-_FLOWS = ["revenue", "op_profit", "net_income"]
+# The measures that add up over a year, unlike those of the balance sheet.
+FLOWS = ["revenue", "op_profit", "net_income"]
 
 
 def reconcile_market_caps(snapshots: DataFrame, daily: DataFrame) -> DataFrame:
@@ -43,17 +44,17 @@ def reconcile_years(annual: DataFrame, quarterly: DataFrame) -> DataFrame:
     """Each annual flow figure against the sum of its four confirmed quarters."""
     year = f"{year_key('base_dt')} AS year"
     sums = quarterly.groupBy("sym_cd", F.expr(year)).agg(
-        *(F.expr(f"int(count({name})) AS n_{name}") for name in _FLOWS),
-        *(F.expr(f"IF(count({name}) = 4, try_sum({name}), NULL) AS sum_{name}") for name in _FLOWS),
+        *(F.expr(f"int(count({name})) AS n_{name}") for name in FLOWS),
+        *(F.expr(f"IF(count({name}) = 4, try_sum({name}), NULL) AS sum_{name}") for name in FLOWS),
     )
-    per_flow = ", ".join(f"'{name}', {name}, coalesce(n_{name}, 0), sum_{name}" for name in _FLOWS)
+    per_flow = ", ".join(f"'{name}', {name}, coalesce(n_{name}, 0), sum_{name}" for name in FLOWS)
     return (
-        annual.selectExpr("sym_cd", year, *_FLOWS)
+        annual.selectExpr("sym_cd", year, *FLOWS)
         .join(sums, ["sym_cd", "year"], "left")
         .selectExpr(
             "sym_cd",
             "year",
-            f"stack({len(_FLOWS)}, {per_flow}) AS (measure, annual_value, n_quarters, quarter_sum)",
+            f"stack({len(FLOWS)}, {per_flow}) AS (measure, annual_value, n_quarters, quarter_sum)",
         )
         .selectExpr("*", "try_subtract(annual_value, quarter_sum) AS difference")
     )

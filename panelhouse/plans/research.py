@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,13 @@ from panelhouse.runtime import materialize
 from panelhouse.sources.feeds import DAILY, MONTH_END, PROVISIONAL, QUARTERLY, RETURNS
 
 
-def factor_inputs(market: MarketData, snapshots: DataFrame) -> FactorInputs:
+def factor_inputs(
+    market: MarketData, snapshots: DataFrame, daily_columns: Sequence[str] = ("trd_amt",)
+) -> FactorInputs:
     """Factor inputs straight from the landed deliveries, with every version of each report."""
     return FactorInputs(
         snapshots=snapshots,
-        daily=market.clean(DAILY),
+        daily=market.clean(DAILY, daily_columns),
         returns=market.clean(RETURNS),
         confirmed=market.dated(QUARTERLY),
         provisional=market.dated(PROVISIONAL),

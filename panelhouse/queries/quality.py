@@ -53,7 +53,8 @@ def market_cap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_quarter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual accounts beside the sum of their four confirmed quarters."""
     market = MarketData(spark, data_dir)
-    return reconciliation.reconcile_years(market.clean(ANNUAL), market.clean(QUARTERLY))
+    annual, quarterly = (market.clean(feed, reconciliation.FLOWS) for feed in (ANNUAL, QUARTERLY))
+    return reconciliation.reconcile_years(annual, quarterly)
 
 
 def price_return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

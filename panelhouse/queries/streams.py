@@ -44,7 +44,7 @@ def stream_provisional_restatement(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's compounded return per month, through late rows and corrections."""
-    return _run(spark, data_dir, track_monthly_returns, "monthly_returns")
+    return _run(spark, data_dir, track_monthly_returns, "monthly_returns").drop("month_dt")
 
 
 def stream_price_return_match(spark: SparkSession, data_dir: str) -> DataFrame:

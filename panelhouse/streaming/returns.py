@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelhouse.analytics.returns import monthly_returns
-from panelhouse.functions.dates import month_key
 from panelhouse.operators.deliveries import latest_rows, usable_rows
 from panelhouse.operators.panels import date_span
 from panelhouse.periods import FREQUENCIES, DateSpan
@@ -24,19 +23,20 @@ def track_monthly_returns(context: StreamContext) -> StreamingQuery:
     A corrected day cannot be divided out of a product that may be zero, so the standing daily
     returns are kept and every month that a batch touches is compounded again.
     """
-    days, months = context.state("daily_returns"), context.table("monthly_returns", "ret_mt")
+    days, months = context.state("daily_returns"), context.table("monthly_returns", "month_dt")
     latest = partial(latest_rows, columns=[*ARRIVAL_ORDER, "ret"])
-    key, ret_mt = ["sym_cd", "ret_mt"], f"{month_key('base_dt')} AS ret_mt"
+    key, month_dt = ["sym_cd", "month_dt"], "trunc(base_dt, 'month') AS month_dt"
 
     def handle(batch: DataFrame, _: int) -> None:
         changed = fold_into(days, batch, PANEL_KEY, latest)
         if not months.exists:
             months.append(monthly_returns(days.read()))
-        elif span := date_span(changed):
-            touched = materialize(changed.selectExpr("sym_cd", ret_mt).distinct())
-            standing = days.read(span=_whole_months(span)).selectExpr("*", ret_mt)
+        elif changed_days := date_span(changed):
+            span = _whole_months(changed_days)
+            touched = materialize(changed.selectExpr("sym_cd", month_dt).distinct())
+            standing = days.read(span=span).selectExpr("*", month_dt)
             compounded = monthly_returns(standing.join(touched, key, "left_semi"))
-            months.merge(compounded, key, delete=touched)
+            months.merge(compounded, key, delete=touched, span=span)
 
     deliveries = usable_rows(context.read(RETURNS.source), RETURNS)
     on_calendar = context.market.calendar.contains("base_dt")
