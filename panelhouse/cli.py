@@ -10,6 +10,7 @@ from datetime import date
 from panelhouse.periods import month_text
 from panelhouse.plans.catch_up import catch_up
 from panelhouse.plans.columns import add_catalogued_columns
+from panelhouse.plans.derived import DerivedTables
 from panelhouse.plans.exchange import build_master, validate_responses
 from panelhouse.plans.load import load_store
 from panelhouse.plans.market import MarketData
@@ -96,6 +97,12 @@ def _repair(market: MarketData, store: ResearchStore, args: Arguments) -> None:
     log.info("%d rows changed", repair_drift(market, store, (args.first, args.last)).count())
 
 
+def _derive(_market: MarketData, store: ResearchStore, _args: Arguments) -> None:
+    """Rebuild the derived tables from the stored raw ones, as after a repair."""
+    store.require_loaded()
+    DerivedTables(store).build_all()
+
+
 def _validate(market: MarketData, store: ResearchStore, _: Arguments) -> None:
     """Check all landed data, writing clean rows, quarantine tables and reports."""
     store.report("response_statuses").overwrite(validate_responses(market, store))
@@ -161,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, months=True)
     command("refill", _refill)
     command("repair", _repair, months=True)
+    command("derive", _derive)
     command("validate", _validate)
     portfolio = command("portfolio", _portfolio)
     portfolio.add_argument("--month", type=month_text, help="default: all stored months")

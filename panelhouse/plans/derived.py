@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from panelhouse.operators.fundamentals import annual_series, quarterly_series
 from panelhouse.operators.releases import DuePeriods
 from panelhouse.periods import month_text, year_span
 from panelhouse.plans.store import ResearchStore
+from panelhouse.runtime import run_together
 from panelhouse.sources.tables import Marks
 
 _YEAR_END = "quarter(base_dt) = 4"
@@ -57,6 +59,19 @@ class DerivedTables:
         self.derive = derivations or Derivations()
         self.marks = marks
 
+    def build_all(self) -> None:
+        """Replace all three tables with what the stored raw tables give now."""
+        inputs = stored_factor_inputs(self.store)
+        quarters = (inputs.confirmed, inputs.provisional)
+        run_together(
+            self.store.spark,
+            [
+                partial(self.build_factors, inputs),
+                partial(self.build_quarterly, *quarters),
+                partial(self.build_annual, self.store["annual"].read(), *quarters),
+            ],
+        )
+
     def build_quarterly(self, confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
         """Replace ``quarterly_prep`` and return it."""
         rows = self.derive.quarterly(confirmed, provisional)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from panelhouse.operators.skew import measured
 from panelhouse.operators.universe import eligible_symbols
 from panelhouse.periods import NO_DAYS, DateRange, DateSpan
-from panelhouse.plans.derived import Derivations, DerivedTables, stored_factor_inputs
+from panelhouse.plans.derived import Derivations, DerivedTables
 from panelhouse.plans.exchange import load_month_end, quarantine_responses
 from panelhouse.plans.holidays import load_holidays
 from panelhouse.plans.market import MarketData
@@ -60,7 +60,7 @@ def load_store(
             store[feed.table].overwrite(rows, marks)
 
         run_together(market.spark, [partial(load_panel, feed) for feed in PANEL_FEEDS])
-        _derive_all(store, DerivedTables(store, derivations, marks))
+        DerivedTables(store, derivations, marks).build_all()
 
     run_together(
         market.spark,
@@ -94,16 +94,3 @@ def panel_rows(
     if feed is RETURNS:
         return rows.unionByName(market.index_returns(market.rules.stored_indices, as_of, window))
     return rows
-
-
-def _derive_all(store: ResearchStore, derived: DerivedTables) -> None:
-    inputs = stored_factor_inputs(store)
-    quarters = (inputs.confirmed, inputs.provisional)
-    run_together(
-        store.spark,
-        [
-            partial(derived.build_factors, inputs),
-            partial(derived.build_quarterly, *quarters),
-            partial(derived.build_annual, store["annual"].read(), *quarters),
-        ],
-    )

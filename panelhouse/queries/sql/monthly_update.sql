@@ -23,7 +23,8 @@ WITH fresh AS (
     WHERE table_name = 'returns' AND (is_index OR sym_cd IN (FROM loaded_universe UNION FROM eligible))
       AND base_dt >= first_dt AND base_dt < '2024-05-02'
       AND (base_dt > last_dt
-           OR NOT is_index AND sym_cd NOT IN (SELECT sym_cd FROM initial_load WHERE table_name = 'returns'))
+           OR NOT is_index
+              AND sym_cd NOT IN (SELECT sym_cd FROM initial_load WHERE table_name = 'returns'))
       AND EXISTS (FROM trading_days WHERE cal_dt > last_dt AND cal_dt < '2024-05-02')
 )
 SELECT table_name, sym_cd, base_dt, amount

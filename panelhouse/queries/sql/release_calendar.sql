@@ -1,21 +1,24 @@
 -- uses: calendar_entries
 WITH due AS (
-    SELECT strftime(range, '%Y-%m') AS base_mt, year(range) AS y, month(range) AS m,
-           y * 100 + CASE m WHEN 1 THEN -91 WHEN 5 THEN -88 WHEN 7 THEN 3 WHEN 10 THEN 6 END AS confirmed,
-           y * 100 + CASE WHEN m IN (2, 3, 4) THEN -88 WHEN m IN (5, 6) THEN 3
-                          WHEN m IN (8, 9) THEN 6 WHEN m IN (11, 12) THEN 9 END AS provisional,
-           y * 100 + CASE WHEN m <= 4 THEN -91 WHEN m <= 6 THEN -88 WHEN m <= 9 THEN 3 ELSE 6 END AS latest
+    SELECT strftime(range, '%Y-%m') AS base_mt, month(range) AS m,
+           year(range)::VARCHAR AS this_year, (year(range) - 1)::VARCHAR AS last_year,
+           CASE m WHEN 1 THEN last_year || '09' WHEN 5 THEN last_year || '12'
+                  WHEN 7 THEN this_year || '03' WHEN 10 THEN this_year || '06' END AS confirmed,
+           CASE WHEN m IN (2, 3, 4) THEN last_year || '12' WHEN m IN (5, 6) THEN this_year || '03'
+                WHEN m IN (8, 9) THEN this_year || '06' WHEN m IN (11, 12) THEN this_year || '09'
+           END AS provisional,
+           CASE WHEN m <= 4 THEN last_year || '09' WHEN m <= 6 THEN last_year || '12'
+                WHEN m <= 9 THEN this_year || '03' ELSE this_year || '06' END AS latest
     FROM range(DATE '2000-02-01', DATE '2025-01-01', INTERVAL 1 MONTH)
-), ends AS (
-    SELECT series, strftime(cal_dt, '%Y%m')::INT AS period, cal_dt FROM calendar_entries
+), quarter_ends AS (
+    SELECT strftime(cal_dt, '%Y%m') AS period, cal_dt FROM calendar_entries WHERE series = 'Q'
 )
 SELECT base_mt,
-       (SELECT cal_dt FROM ends WHERE series = 'Q' AND period = confirmed) AS confirmed_dt,
-       (SELECT cal_dt FROM ends WHERE series = 'Q' AND period = provisional) AS provisional_dt,
-       (SELECT cal_dt FROM ends WHERE series = 'Y' AND year(cal_dt) = y - 1 AND m = 5) AS annual_dt,
-       (SELECT cal_dt FROM ends WHERE series = 'Q' AND period = latest) AS latest_confirmed_dt,
-       (SELECT cal_dt FROM ends WHERE series = 'Q' AND period = (latest // 100 - 1) * 100 + 3)
-           AS lookback_dt,
-       coalesce(confirmed, provisional)::VARCHAR AS rewrite_from,
-       if(m BETWEEN 2 AND 5, (y - 1)::VARCHAR, NULL) AS rebuild_year
+       (SELECT cal_dt FROM quarter_ends WHERE period = confirmed) AS confirmed_dt,
+       (SELECT cal_dt FROM quarter_ends WHERE period = provisional) AS provisional_dt,
+       (SELECT cal_dt FROM quarter_ends WHERE period = last_year || '12' AND m = 5) AS annual_dt,
+       (SELECT cal_dt FROM quarter_ends WHERE period = latest) AS latest_confirmed_dt,
+       (SELECT cal_dt FROM quarter_ends WHERE period = (latest[:4]::INT - 1) || '03') AS lookback_dt,
+       coalesce(confirmed, provisional) AS rewrite_from,
+       if(m BETWEEN 2 AND 5, last_year, NULL) AS rebuild_year
 FROM due

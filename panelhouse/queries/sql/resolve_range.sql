@@ -22,7 +22,9 @@ WITH bounds AS (
 SELECT req_id, if(snaps_back, latest, earliest) AS first_dt, latest AS last_dt
 FROM (
     SELECT *,
-           (SELECT min(cal_dt) FROM trading_days WHERE cal_dt >= from_ts AND cal_dt < before_ts) AS earliest,
-           (SELECT max(cal_dt) FROM trading_days WHERE cal_dt >= from_ts AND cal_dt < before_ts) AS latest
+           (SELECT min(cal_dt) FROM trading_days
+            WHERE cal_dt >= from_ts AND cal_dt < before_ts) AS earliest,
+           (SELECT max(cal_dt) FROM trading_days
+            WHERE cal_dt >= from_ts AND cal_dt < before_ts) AS latest
     FROM spans
 )

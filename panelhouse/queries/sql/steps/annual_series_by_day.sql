@@ -6,8 +6,10 @@ WITH years AS (
            a.revenue, a.net_income, if(a.source IS NOT NULL, a.equity, c.equity) AS equity,
            if(c.source IS NOT NULL, c.revenue, p.revenue) AS q4_revenue
     FROM (FROM accounts_by_day WHERE source = 'vendor_annual') AS a
-    FULL JOIN (FROM accounts_by_day WHERE source = 'vendor_quarterly') AS c USING (as_of, sym_cd, base_dt)
-    FULL JOIN (FROM accounts_by_day WHERE source = 'vendor_provisional') AS p USING (as_of, sym_cd, base_dt)
+    FULL JOIN (FROM accounts_by_day WHERE source = 'vendor_quarterly') AS c
+         USING (as_of, sym_cd, base_dt)
+    FULL JOIN (FROM accounts_by_day WHERE source = 'vendor_provisional') AS p
+         USING (as_of, sym_cd, base_dt)
     WHERE month(base_dt) = 12
 )
 SELECT now.as_of, now.sym_cd, now.year_no::VARCHAR AS year, now.basis, now.revenue, now.net_income,

@@ -7,8 +7,8 @@ FROM (
     FROM (
         SELECT *, lag([base_mt, sym_nm, mkt_cd, sec_krx, sym_obj::VARCHAR])
                       OVER (PARTITION BY sym_cd ORDER BY base_mt)
-                  IS DISTINCT FROM [strftime(base_dt, '%Y-%m'), sym_nm, mkt_cd, sec_krx, sym_obj::VARCHAR]
-                  AS starts
+                  IS DISTINCT FROM
+                  [strftime(base_dt, '%Y-%m'), sym_nm, mkt_cd, sec_krx, sym_obj::VARCHAR] AS starts
         FROM snapshots
     )
 )

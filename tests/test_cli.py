@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 from panelhouse.cli import main
 from panelhouse.plans.exchange import latest_month
 from tests.comparing import rows_of
@@ -9,6 +11,8 @@ def test_a_store_is_run_from_the_command_line(spark, tiny_landing, store):
     def run(*arguments: str, run_day: str = "2024-05-02") -> None:
         main([*arguments, "--landing", tiny_landing, "--store", store.folder, "--run-day", run_day])
 
+    with pytest.raises(SystemExit, match="run the first load"):
+        run("update")
     run("load", "2024-01", "2024-04", run_day="2024-04-02")
     run("update")
     assert latest_month(store) == "2024-05"
@@ -17,6 +21,7 @@ def test_a_store_is_run_from_the_command_line(spark, tiny_landing, store):
     run("compact", "returns")
     assert (len(store["returns"].live_paths()), store["returns"].read().count()) == (1, n_rows)
 
+    run("derive")
     run("portfolio", "--month", "2024-05")
     portfolio = store.derived("model_portfolio", "base_mt")
     assert set(rows_of(portfolio.read("base_mt"))) == {("2024-05",)}
