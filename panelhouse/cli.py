@@ -116,7 +116,7 @@ def _portfolio(_: MarketData, store: ResearchStore, args: Arguments) -> None:
 
 
 def _compact(_: MarketData, store: ResearchStore, args: Arguments) -> None:
-    """Rewrite a table into evenly sized files."""
+    """Merge a table's small files."""
     store[args.table].compact()
 
 

@@ -73,7 +73,7 @@ class Table:
     ``time_column`` is a date, a timestamp or a period key that starts with its year. Large
     tables get files that each hold one value of it, so Parquet statistics skip whole files
     and a change to recent rows rewrites only recent files. ``sort_by`` orders the rows of
-    one time within a file.
+    one time within a file. A table without a time column keeps everything under year 0.
 
     Every change can set ``marks``, notes such as "done up to May" that are published together
     with the rows. A restarted job reads them to tell finished steps from unfinished ones.
@@ -194,9 +194,15 @@ class Table:
         version = self._current()
         self._publish(version, version.schema, version.paths, marks)
 
-    def compact(self) -> None:
-        """Rewrite the table into evenly sized files after many small changes."""
-        self.overwrite(self.read())
+    def compact(self, small_bytes: int = 16 * 2**20) -> None:
+        """Merge the small files that many small changes leave. Larger files are not touched."""
+        version = self._current()
+        paths = self._rewrite(
+            version,
+            going=lambda stored: stored.where(f"_metadata.file_size < {small_bytes}"),
+            staying=lambda stored: stored,
+        )
+        self._publish(version, version.schema, paths, None)
 
     def _latest(self) -> _Version | None:
         name = self._folder.last_name("versions/*.json")
@@ -247,21 +253,20 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder, and return its path unless it stayed empty."""
         path, time = f"data/write_id={uuid.uuid4().hex}", self.time_column
+        # Unlike ``repartition``, rebalancing splits a large date over as many tasks as it needs.
         if time is None:
-            rows.hint("rebalance").write.parquet(self._folder.resolve(path))
-            return [path]
-        if time not in rows.columns:
+            arranged = rows.hint("rebalance").selectExpr("*", f"0 AS {_YEAR}")
+        elif time in rows.columns:
+            is_key = isinstance(rows.schema[time].dataType, StringType)
+            year = f"try_cast(left({time}, 4) AS INT)" if is_key else f"year({time})"
+            arranged = (
+                rows.hint("rebalance", time)
+                .selectExpr("*", f"{year} AS {_YEAR}")
+                .sortWithinPartitions(_YEAR, time, *self.sort_by)
+            )
+        else:
             raise SchemaMismatch(f"{self.name}: missing {time}, which it is partitioned on")
-        is_key = isinstance(rows.schema[time].dataType, StringType)
-        year = f"try_cast(left({time}, 4) AS INT)" if is_key else f"year({time})"
-        # Unlike ``repartition``, rebalancing splits a large date over as many tasks as it needs.
-        (
-            rows.hint("rebalance", time)
-            .selectExpr("*", f"{year} AS {_YEAR}")
-            .sortWithinPartitions(_YEAR, time, *self.sort_by)
-            .write.partitionBy(_YEAR)
-            .parquet(self._folder.resolve(path))
-        )
+        arranged.write.partitionBy(_YEAR).parquet(self._folder.resolve(path))
         return [path] if self._folder.last_name(f"{path}/{_YEAR}=*") else []
 
     def _without_rows(self, version: _Version, where: Predicate) -> list[str]:
@@ -299,11 +304,8 @@ class Table:
     def _files(self, path: str) -> list[str]:
         if path.endswith(".parquet"):
             return [path]
-        folders = [path]
-        if self.time_column:
-            folders = [f"{path}/{name}" for name in self._folder.names(f"{path}/{_YEAR}=*")]
         return [
-            f"{folder}/{name}"
-            for folder in folders
-            for name in self._folder.names(f"{folder}/*.parquet")
+            f"{path}/{year}/{name}"
+            for year in self._folder.names(f"{path}/{_YEAR}=*")
+            for name in self._folder.names(f"{path}/{year}/*.parquet")
         ]

@@ -47,4 +47,6 @@ def maintain_master(context: StreamContext) -> StreamingQuery:
             ],
         )
 
-    return context.start("security_master", context.read("exchange_responses"), handle)
+    return context.start(
+        "security_master", context.read("exchange_responses"), handle, [pages, master, quarantine]
+    )

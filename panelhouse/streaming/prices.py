@@ -32,7 +32,7 @@ def upsert_daily_panel(context: StreamContext) -> StreamingQuery:
             ],
         )
 
-    return context.start("daily", context.read(DAILY.source), handle)
+    return context.start("daily", context.read(DAILY.source), handle, [panel, quarantine])
 
 
 def register_symbols(context: StreamContext) -> StreamingQuery:
@@ -62,7 +62,7 @@ def register_symbols(context: StreamContext) -> StreamingQuery:
         append_once(announced, new, batch_id)
         register.merge(updated, ["sym_cd"])
 
-    return context.start("symbols", seen, handle, mode="update")
+    return context.start("symbols", seen, handle, [register, announced], mode="update")
 
 
 def monitor_feed(context: StreamContext) -> StreamingQuery:
@@ -108,4 +108,4 @@ def monitor_feed(context: StreamContext) -> StreamingQuery:
         once(hours, batch_id, partial(fold_into, hours, counts, ["hour_start"], add_up))
         append_once(ledger, new_ids, batch_id)
 
-    return context.start("feed_hours", context.read(DAILY.source), handle)
+    return context.start("feed_hours", context.read(DAILY.source), handle, [hours, ledger])

@@ -33,7 +33,9 @@ def track_best_figures(context: StreamContext) -> StreamingQuery:
         provisional=(PROVISIONAL, [*_FIGURES, "withdrawn"]),
     )
     on_quarter_ends = context.market.calendar.contains("base_dt", "Q")
-    return context.start("quarterly_figures", reports.where(on_quarter_ends), handle)
+    return context.start(
+        "quarterly_figures", reports.where(on_quarter_ends), handle, [standing, figures]
+    )
 
 
 def _best_figures(standing: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def track_monthly_returns(context: StreamContext) -> StreamingQuery:
 
     deliveries = usable_rows(context.read(RETURNS.source), RETURNS)
     on_calendar = context.market.calendar.contains("base_dt")
-    return context.start("monthly_returns", deliveries.where(on_calendar), handle)
+    return context.start("monthly_returns", deliveries.where(on_calendar), handle, [days, months])
 
 
 def match_prices_and_returns(context: StreamContext) -> StreamingQuery:
@@ -63,7 +63,7 @@ def match_prices_and_returns(context: StreamContext) -> StreamingQuery:
     def handle(batch: DataFrame, _: int) -> None:
         fold_into(pairs, batch, PANEL_KEY, pair)
 
-    return context.start("price_return_pairs", both, handle)
+    return context.start("price_return_pairs", both, handle, [pairs])
 
 
 def _whole_months(span: DateSpan) -> DateSpan:

@@ -23,12 +23,14 @@ class StreamContext:
 
     Without an ``interval`` such as '1 minute', a stream works off what has landed and ends.
     Its progress is kept in the store beside its tables, so starting it again resumes it.
+    After ``compact_every`` batches it merges the small files that they have left.
     """
 
     market: MarketData
     store: ResearchStore
     files_per_batch: int = 1000
     interval: str | None = None
+    compact_every: int = 50
 
     def read(self, source: str) -> DataFrame:
         """A landed source as a stream, under its declared schema."""
@@ -43,12 +45,24 @@ class StreamContext:
         return self.table(f"state/{name}", time_column)
 
     def start(
-        self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append"
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: BatchHandler,
+        tables: Sequence[Table],
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Start or resume the stream ``name``, passing each batch and its number to ``handle``."""
+        """Start or resume the stream ``name``, whose ``handle`` writes each batch to ``tables``."""
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            handle(batch, batch_id)
+            if (batch_id + 1) % self.compact_every == 0:
+                for table in tables:
+                    table.compact()
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(handle)
+            rows.writeStream.foreachBatch(run_batch)
             .outputMode(mode)
             .option("checkpointLocation", f"{self.store.folder}/live/progress/{name}")
             .trigger(**trigger)

@@ -38,7 +38,8 @@ def land(folder: Path, source: str, part: int, of: int = 1) -> None:
 
 @pytest.fixture
 def context(spark, store, tmp_path) -> StreamContext:
-    return StreamContext(MarketData(spark, str(tmp_path / "landing")), store, files_per_batch=1)
+    market = MarketData(spark, str(tmp_path / "landing"))
+    return StreamContext(market, store, files_per_batch=1, compact_every=3)
 
 
 @pytest.fixture

@@ -74,7 +74,7 @@ def test_delete_spares_null_predicates_and_rewrites_only_the_files_it_hits(table
 
 def test_delete_keeps_the_other_files_of_a_year(spark, table):
     spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
-    table.compact()
+    table.overwrite(table.read())
     spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     before = set(table.read().inputFiles())
     table.delete("volume = 0")
@@ -83,6 +83,15 @@ def test_delete_keeps_the_other_files_of_a_year(spark, table):
     assert set(table.read().inputFiles()) < before
 
 
+def test_compacting_merges_small_files_only(spark, table):
+    table.append(frame(spark, DDL, ROWS), {"batch": 7})
+    rows, paths = rows_of(table.read()), table.live_paths()
+    table.compact(small_bytes=1)
+    assert table.live_paths() == paths
+    table.compact()
+    assert (len(table.live_paths()), rows_of(table.read()), table.marks) == (1, rows, {"batch": 7})
+
+
 def test_an_emptied_table_keeps_its_schema(spark, table):
     table.append(frame(spark, DDL, [(None, "000030", 1)]))
     for empty in (lambda: table.delete("true"), lambda: table.overwrite(frame(spark, DDL, []))):
