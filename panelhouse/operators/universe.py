@@ -5,6 +5,7 @@ A symbol has one row per month at most, so windows over one symbol stay small.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -174,14 +175,13 @@ def universe_sizes(resolved: DataFrame, snapshots: DataFrame) -> DataFrame:
         snapshots.selectExpr("sym_cd", "sym_obj", f"{_APPLICATION_MONTH_NO} AS month_no")
     )
     (months,) = rows.selectExpr("sort_array(collect_set(month_no))").first()
-    listed = f"CAST(array({', '.join(map(str, months))}) AS ARRAY<INT>)"
     members = rows.where("sym_obj").selectExpr(
-        "sym_cd", f"int(array_position({listed}, month_no)) AS last_no"
+        "sym_cd", f"{_count_through(months, 'month_no')} AS last_no"
     )
     runs = resolved.where("first_dt IS NOT NULL").selectExpr(
         "req_id",
-        f"size(filter({listed}, m -> m < {month_no('first_dt')})) + 1 AS first_no",
-        f"size(filter({listed}, m -> m <= {month_no('last_dt')})) AS last_no",
+        f"{_count_through(months, month_no('first_dt') + ' - 1')} + 1 AS first_no",
+        f"{_count_through(months, month_no('last_dt'))} AS last_no",
     )
     sizes = F.broadcast(_run_sizes(members, len(months)))
     return runs.join(sizes, ["first_no", "last_no"], "left").selectExpr(
@@ -192,6 +192,13 @@ def universe_sizes(resolved: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _count_through(months: Sequence[int], month: str) -> str:
+    """SQL for how many of the ascending ``months`` are at most ``month``: one array lookup."""
+    span = range(months[0] - 1, months[-1] + 1) if months else range(1)
+    counts = ", ".join(str(bisect_right(months, number)) for number in span)
+    return f"array({counts})[greatest({span[0]}, least({span[-1]}, {month})) - {span[0]}]"
+
+
 def _run_sizes(members: DataFrame, n_snapshots: int) -> DataFrame:
     """Distinct and ever-present members of each run of snapshots ``first_no`` to ``last_no``.
 
