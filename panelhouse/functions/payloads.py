@@ -27,6 +27,7 @@ def decode_records(body: str, fields: Sequence[str] | None = None) -> str:
     fixed_key = f'$1 null, "{_RECORDS_KEY}":'
     renamed = f"regexp_replace({body}, {literal(_FIRST_KEY_WITH_ARRAY)}, {literal(fixed_key)})"
     parsed = f"from_json(concat('[', {renamed}, ', {{}}]'), {literal(schema)}, {_STRICT})"
+    # The one-element array gives the parsed body a name, so that it is parsed only once.
     return f"""transform(
         array({parsed}.{quoted(_RECORDS_KEY)}),
         found -> IF(size(found) = 2 AND forall(get(found, 0), item -> item IS NOT NULL),

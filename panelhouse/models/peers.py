@@ -108,6 +108,7 @@ def _cut_blocks(series: DataFrame, n_symbols: int, n_blocks: int, seed: int) ->
     )
     placed, _ = with_position(materialize(keyed), ["line_up", "cell", "lot", "sym_cd"])
     blocks = placed.selectExpr("sym_cd", f"pos * {n_blocks} div {n_symbols} AS block")
+    # Spark underestimates the size of arrays and might otherwise broadcast all the series.
     return blocks.join(series.hint("merge"), "sym_cd")
 
 

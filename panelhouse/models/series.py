@@ -16,7 +16,7 @@ def unit_series(returns: DataFrame, days: Sequence[date], min_days: int = 120) -
 
     The dot product of two series is thus their correlation. ``returns`` holds clean rows of
     these days only. Missing days count as 0; symbols with fewer than ``min_days`` returns, or
-    a constant series, are left out.
+    a constant series, are left out. A symbol's array is as long as ``days``, never longer.
     """
     first = days[0] if days else date.min
     places = [0] * ((days[-1] - first).days + 1 if days else 1)

@@ -135,6 +135,7 @@ def window_summaries(windows: DataFrame, daily: DataFrame, covered: DateSpan | N
     windows = materialize(windows.selectExpr("req_id", "sym_cd", "start_dt", "end_dt"))
     asked = windows.selectExpr("*", f"explode_outer({months}) AS month_no")
     cut_days = "filter(days, day -> day.base_dt BETWEEN start_dt AND end_dt)"
+    # The one-element array gives the cut days a name, so that they are filtered only once.
     part = f"""IF(start_dt <= days[0].base_dt AND element_at(days, -1).base_dt <= end_dt, summary,
                   transform(array({cut_days}), cut -> {_summary_of("cut")})[0])"""
     priced_month = "IF(part.high_close IS NOT NULL, month_no, NULL)"

@@ -1,7 +1,7 @@
 """What the queries return, stated independently as plain DuckDB SQL over the landed tables.
 
 The tests compare each query with its statement. A file in ``sql`` is one SELECT; a first line
-``-- uses: a, b`` names other files whose results it reads as tables.
+``-- uses: a, b`` names other files, there or in ``sql/steps``, whose results it reads as tables.
 """
 
 from __future__ import annotations
