@@ -106,18 +106,19 @@ def build_master(market: MarketData, store: ResearchStore) -> DataFrame:
     return master.security_master(pages, market.rules, market.index_lists)
 
 
-def load_month_end(
+def load_month_end(market: MarketData, store: ResearchStore, months: DateRange) -> DataFrame:
+    """Replace ``month_end`` with the snapshots of one application month or a range of them."""
+    return store_month_end(market, store, months, materialize(market.month_end(months)))
+
+
+def store_month_end(
     market: MarketData,
     store: ResearchStore,
     months: DateRange,
-    as_of: date | None = None,
+    rows: DataFrame,
     marks: Marks | None = None,
 ) -> DataFrame:
-    """Replace ``month_end`` with the snapshots of one application month or a range of them.
-
-    Months without a snapshot are reported. Returns the stored table.
-    """
-    rows = materialize(market.month_end(months, as_of))
+    """Check the key of materialized snapshots, report the months they lack, and store them."""
     run_together(
         market.spark,
         [partial(_require_key, rows), partial(_report_missing, market, store, months, rows)],

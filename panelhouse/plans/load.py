@@ -14,12 +14,12 @@ from panelhouse.operators.skew import measured
 from panelhouse.operators.universe import eligible_symbols
 from panelhouse.periods import NO_DAYS, DateRange, DateSpan
 from panelhouse.plans.derived import Derivations, DerivedTables
-from panelhouse.plans.exchange import load_month_end, quarantine_responses
+from panelhouse.plans.exchange import quarantine_responses, store_month_end
 from panelhouse.plans.holidays import load_holidays
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore, stored_columns
 from panelhouse.plans.vendor import quarantine_deliveries
-from panelhouse.runtime import run_together
+from panelhouse.runtime import materialize, run_together
 from panelhouse.sources.feeds import PANEL_FEEDS, RETURNS, Feed
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def load_store(
     log.info("loading %d application months as of %s", len(snapshot_dates), run_day)
 
     def load_tables() -> None:
-        snapshots = load_month_end(market, store, months, run_day, marks)
+        snapshots = materialize(market.month_end(months, run_day))
         universe, _ = measured(eligible_symbols(snapshots))
 
         def load_panel(feed: Feed) -> None:
@@ -59,7 +59,9 @@ def load_store(
             rows = panel_rows(market, feed, stored_columns(feed), run_day, window, universe)
             store[feed.table].overwrite(rows, marks)
 
-        run_together(market.spark, [partial(load_panel, feed) for feed in PANEL_FEEDS])
+        jobs = [partial(load_panel, feed) for feed in PANEL_FEEDS]
+        jobs.append(partial(store_month_end, market, store, months, snapshots, marks))
+        run_together(market.spark, jobs)
         DerivedTables(store, derivations, marks).build_all()
 
     run_together(

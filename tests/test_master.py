@@ -5,7 +5,7 @@ import pytest
 from panelhouse import MarketData, MarketRules
 from panelhouse.plans import exchange
 from panelhouse.plans.exchange import Outcome
-from tests.building import day, delivery, listed, response, write_landing
+from tests.building import day, delivery, frame, listed, response, write_landing
 from tests.comparing import rows_of
 
 FLAGS = ("sym_cd", "ksp_200", "ksq_bc", "inv_com", "sym_obj")
@@ -123,6 +123,13 @@ def test_month_end_enriches_eligible_rows_and_reports_missing_months(spark, land
     assert rows_of(store.report("missing_months").read("base_mt")) == [("2021-04",), ("2021-06",)]
 
 
+def test_snapshots_with_a_repeated_key_are_not_stored(spark, landing, store):
+    twice = frame(spark, "base_dt date, sym_cd string", [(day("2021-02-26"), "000010")] * 2)
+    with pytest.raises(ValueError, match="000010 has several snapshot rows"):
+        exchange.store_month_end(MarketData(spark, landing), store, "2021-03", twice)
+    assert not store["month_end"].exists
+
+
 def test_only_a_later_month_is_appended(spark, landing, store):
     market = MarketData(spark, landing)
     exchange.load_month_end(market, store, "2020-01")
