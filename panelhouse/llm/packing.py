@@ -26,7 +26,7 @@ from panelhouse.llm.batches import Batches, list_array, per_partition, slices, t
 from panelhouse.llm.tokenizer_files import load_tokenizer, read_definition
 
 _CACHE_BYTES = 40 << 20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
 _TOKEN = np.dtype("<u4")
 
 

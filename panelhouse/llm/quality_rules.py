@@ -194,21 +194,24 @@ def _count_characters(pattern: str) -> Column:
 
 
 def _count_repeat_words(words: Column, size: int) -> Column:
-    """Sorting a text's windows makes equal ones neighbours, so this costs n log n."""
+    """Windows are spelled out as "a b c start" and sorted, which makes equal ones neighbours."""
     count = F.size(words) - size + 1
-    shifted = (F.slice(words, place + 1, count) for place in range(size))
-    windows = F.arrays_zip(
-        F.arrays_zip(*shifted).alias("words"), F.sequence(F.lit(1), count).alias("start")
+    windows = F.transform(
+        F.sequence(F.lit(0), count - 1),
+        lambda start: F.concat_ws(" ", *(words[start + place] for place in range(size)), start),
     )
 
     def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+        def equals_next(place: Column) -> Column:
+            this, following = (F.substring_index(ordered[p], " ", size) for p in (place, place + 1))
+            return this == following
 
-        starts = F.filter(ordered, has_twin)["start"]
-        places = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + size - 1)))
-        return F.size(F.array_distinct(places))
+        def words_of_both(place: Column) -> Column:
+            starts = (F.substring_index(ordered[p], " ", -1).cast("int") for p in (place, place + 1))
+            return F.concat(*(F.sequence(start, start + size - 1) for start in starts))
+
+        twins = F.filter(F.sequence(F.lit(0), count - 2), equals_next)
+        return F.size(F.array_distinct(F.flatten(F.transform(twins, words_of_both))))
 
     # A one-element array names the sorted windows, so that the lambdas do not sort them again.
     return F.when(count > 1, F.transform(F.array(F.sort_array(windows)), covered)[0]).otherwise(0)

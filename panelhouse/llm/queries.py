@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelhouse.llm.batches import text_of
+from panelhouse.llm.decontamination import find_contamination
+from panelhouse.llm.language_model import score_texts, train_language_model
 from panelhouse.llm.licenses import scan_licenses
+from panelhouse.llm.near_duplicates import find_near_duplicates
 from panelhouse.llm.packing import pack_documents
+from panelhouse.llm.quality_classifier import QualityClassifier, score_quality, train_classifier
 from panelhouse.llm.quality_rules import judge_documents
+from panelhouse.llm.repeats import find_repeats
 from panelhouse.llm.token_counts import count_tokens
 from panelhouse.llm.tokenizer_files import tokenizer_path
 from panelhouse.llm.warc import index_pages, read_archives, write_archives
@@ -17,6 +23,7 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 1024
+MIN_QUALITY = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +31,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(n_folds: int) -> Column:
+    """Whether a document is in the one of ``n_folds`` that models do not learn from.
+
+    A document without an id is in no fold: the condition is null, and nothing learns from it.
+    """
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds == 0).alias("held_out")
+
+
+def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """The classifier learned from ``docs`` and four fifths of a folder's labels."""
+    return train_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out(5)))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     path = tokenizer_path(PACKING_TOKENIZER)
@@ -53,12 +73,48 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes, and a digest of the rest."""
+    return find_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(text_of("text")).cast("long").alias("n_bytes"),
+        F.expr("aggregate(repeated_spans, 0L, (n, s) -> n + s.stop - s.start) AS n_removed"),
+        F.size("repeated_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, and the verdict at a threshold of 0.3."""
+    docs = _texts(spark, data_dir)
+    scored = score_quality(docs, quality_classifier(spark, docs, data_dir))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(5), "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models learned from nine tenths of them."""
+    docs = _texts(spark, data_dir)
+    model = train_language_model(docs.where(~held_out(10)))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out(10), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 1,024 tokens."""
     counted = count_tokens(_texts(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
     return counted.drop("text").withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its least id."""
+    classes = find_near_duplicates(_texts(spark, data_dir))
+    is_duplicate = "NOT doc_id <=> class_id AS is_duplicate"
+    return classes.selectExpr("doc_id", "class_id", "class_size", is_duplicate)
+
+
 def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document declares, and how fully its best notice is quoted."""
     return scan_licenses(_texts(spark, data_dir)).selectExpr(
@@ -69,5 +125,18 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes benchmark items, how many, and which one most closely."""
+    found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    closest = "array_max(transform(benchmark_matches, m -> struct(m.similarity, m.item_id)))"
+    return found.selectExpr(
+        "doc_id",
+        "size(benchmark_matches) > 0 AS contaminated",
+        "CAST(size(benchmark_matches) AS long) AS n_items",
+        f"{closest}.item_id AS item_id",
+        f"coalesce({closest}.similarity, 0) AS similarity",
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
