@@ -16,14 +16,12 @@ from panelhouse.runtime import materialize, run_together
 def cluster_series(series: DataFrame, n_clusters: int = 12, n_starts: int = 3) -> DataFrame:
     """Each symbol's k-means ``cluster_no`` and its squared distance to that cluster's mean.
 
-    One run can settle far from the best split, so the tightest of ``n_starts`` is kept. With no
-    more symbols than clusters, each symbol is a cluster of its own.
+    One run can settle far from the best split, so the tightest of ``n_starts`` is kept. Equal
+    series always share a cluster, so few distinct ones give fewer than ``n_clusters``.
     """
     series = materialize(series)
-    if series.select("sym_cd").limit(n_clusters + 1).count() <= n_clusters:
-        return series.selectExpr(
-            "sym_cd", "row_number() OVER (ORDER BY sym_cd) - 1 AS cluster_no", "0D AS sq_distance"
-        )
+    if series.isEmpty():
+        return series.selectExpr("sym_cd", "0 AS cluster_no", "0D AS sq_distance")
     points = series.withColumn("features", array_to_vector("series"))
 
     def fit(seed: int) -> KMeansModel:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.functions.dates import month_no
 from panelhouse.functions.sql import literal
+from panelhouse.operators.ordering import OrderedScan
 from panelhouse.runtime import materialize
 
 
@@ -77,15 +78,13 @@ def delisting_risk(cases: DataFrame, training: str, scoring: str) -> DataFrame:
 
 
 def roc_summary(scored: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve, ties counting half; null with only one outcome.
-
-    Risks are compared to six decimals, which bounds the curve at a million points.
-    """
-    points = scored.groupBy(F.expr("round(risk, 6) AS level")).agg(
+    """One row with the area under the ROC curve, ties counting half; null with one outcome only."""
+    points = scored.groupBy(F.expr("'roc' AS curve"), "risk").agg(
         F.expr("count_if(left_listing) AS n_left"), F.expr("count_if(NOT left_listing) AS n_stayed")
     )
+    curve = OrderedScan(["curve"], ["risk"], sums={"stayed_up_to": "n_stayed"}).sliced(points)
     ordered_pairs = "sum(n_left * (stayed_up_to - n_stayed / 2))"
-    return points.selectExpr("*", "sum(n_stayed) OVER (ORDER BY level) AS stayed_up_to").selectExpr(
+    return curve.selectExpr(
         "coalesce(sum(n_left + n_stayed), 0) AS n_cases",
         "coalesce(sum(n_left), 0) AS n_left",
         f"try_divide({ordered_pairs}, double(sum(n_left)) * sum(n_stayed)) AS area_under_roc",

@@ -26,32 +26,39 @@ log = logging.getLogger(__name__)
 
 _PAIRS = "sym_cd string, peer_cd string, correlation double"
 _LINE_UPS_PER_PASS = 3
-_MAX_PIVOTS = 256
-_N_PROBES = 256
+_MIN_BLOCKS = 4
 
 
 def nearest_peers(
-    series: DataFrame, n_peers: int = 5, tolerance: float = 0.025, block_size: int = 2048
+    series: DataFrame,
+    n_peers: int = 5,
+    tolerance: float = 0.025,
+    block_size: int = 2048,
+    n_probes: int = 256,
+    max_pivots: int = 256,
 ) -> DataFrame:
     """``n_peers`` rows per symbol with ``peer_rank``, ``peer_cd`` and their true ``correlation``.
 
-    The mean correlation is, by a sample's estimate, within ``tolerance`` of the exact answer's.
-    If all symbols fit one block, the answer is exact.
+    The search ends when, for a sample of ``n_probes`` symbols, the mean correlation is within
+    ``tolerance`` of the exact answer's; more probes make that estimate surer. A line-up uses one
+    pivot per block, up to ``max_pivots``; more pivots cost more per pass and need fewer passes.
     """
     if block_size < 2 * (n_peers + 1):
         raise ValueError("half a block must hold a symbol and its peers")
     series = materialize(series)
     n_symbols = series.count()
-    if n_symbols <= block_size:
-        return _best(_search_blocks(series.selectExpr("*", "0 AS block"), n_peers), n_peers)
+    if n_symbols < 2:
+        return _best(series.sparkSession.createDataFrame([], _PAIRS), n_peers)
 
-    probes = _sample(series, _N_PROBES, seed=-1)
+    probes = _sample(series, n_probes, seed=-1)
     best_possible = _mean_correlation(_best(_search_all(series, probes, n_peers), n_peers))
     is_probe = is_in("sym_cd", probes["sym_cd"].to_pylist())
-    n_blocks = math.ceil(n_symbols / block_size)
+    n_blocks = max(math.ceil(n_symbols / block_size), min(_MIN_BLOCKS, n_symbols // (n_peers + 1)))
+    n_pivots = min(max(n_blocks, _MIN_BLOCKS), max_pivots)
     peers = None
     for attempt in itertools.count():
-        found = _search_blocks(_cut_blocks(series, n_symbols, n_blocks, attempt), n_peers)
+        blocks = _cut_blocks(series, n_symbols, n_blocks, n_pivots, attempt)
+        found = _search_blocks(blocks, n_peers)
         if peers is not None:
             found = found.unionByName(peers.drop("peer_rank"))
         peers = materialize(_best(found, n_peers))
@@ -85,10 +92,12 @@ def _best(pairs: DataFrame, n_peers: int) -> DataFrame:
     )
 
 
-def _cut_blocks(series: DataFrame, n_symbols: int, n_blocks: int, seed: int) -> DataFrame:
+def _cut_blocks(
+    series: DataFrame, n_symbols: int, n_blocks: int, n_pivots: int, seed: int
+) -> DataFrame:
     """Every series once per line-up, with the number of its ``block``."""
-    n_pivots = min(max(n_blocks, 4), _MAX_PIVOTS, n_symbols // _LINE_UPS_PER_PASS)
-    pivots = _matrix(_sample(series, n_pivots * _LINE_UPS_PER_PASS, seed))
+    drawn = _matrix(_sample(series, n_pivots * _LINE_UPS_PER_PASS, seed))
+    pivots = np.resize(drawn, (n_pivots * _LINE_UPS_PER_PASS, drawn.shape[1]))
 
     def sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,11 +10,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelhouse.functions.sql import literal, lookup
+from panelhouse.operators.ordering import exact_medians
 from panelhouse.runtime import materialize
 
+_ALL_SEASONS = 0
+
 
 def forecast_profit(
     announcements: DataFrame, train_until: date, prior_cases: int = 10
@@ -50,14 +52,14 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 
 def _revision_rates(training: DataFrame, prior_cases: int) -> dict[int, float]:
-    # On this grid an exact median is a histogram of at most 20,001 values. Unlike a sketch it
-    # does not depend on how the rows are partitioned, so predictions are reproducible.
-    rate = "round(greatest(-1, least(1, (double(op_profit) - first_op_profit) / first_revenue)), 4)"
-    rates = training.selectExpr("quarter(base_dt) AS season", f"{rate} AS rate")
+    rates = training.selectExpr(
+        f"explode(array(quarter(base_dt), {_ALL_SEASONS})) AS season",
+        "(double(op_profit) - first_op_profit) / first_revenue AS rate",
+    )
     # Four quarters and their total.
-    medians = rates.rollup("season").agg(F.expr("count(*)"), F.expr("median(rate)"))
-    learned = {season: (count, median) for season, count, median in medians.collect()}
-    _, overall = learned.pop(None, (0, 0.0))
+    medians = exact_medians(rates, "season", "rate").collect()
+    learned = {season: (count, median) for season, count, median in medians}
+    _, overall = learned.pop(_ALL_SEASONS, (0, 0.0))
     shrunk = {
         season: (count * median + prior_cases * overall) / (count + prior_cases)
         for season, (count, median) in learned.items()

@@ -163,3 +163,15 @@ def with_count_below(
     counted = OrderedScan(group, [value], sums={"_through": "_tied"}).sliced(ties)
     below = counted.selectExpr(*group, value, f"_through - _tied AS {name}")
     return ranked.unionByName(lookup_join(crowded, below, [*group, value], spread_by))
+
+
+def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Each group's ``n_values`` and their ``median``, however many distinct values it has."""
+    ties = materialize(
+        rows.where(f"{value} IS NOT NULL").groupBy(group, value).agg(F.expr("count(*) AS _tied"))
+    )
+    counted = OrderedScan([group], [value], sums={"_through": "_tied"}).sliced(ties)
+    totals = ties.groupBy(group).agg(F.expr("sum(_tied) AS n_values"))
+    # The one or two values whose ranks reach the middle from both sides.
+    middle = counted.join(totals, group).where("n_values / 2 BETWEEN _through - _tied AND _through")
+    return middle.groupBy(group, "n_values").agg(F.expr(f"avg({value}) AS median"))

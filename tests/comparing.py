@@ -6,13 +6,15 @@ import importlib
 import inspect
 import pkgutil
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelhouse import queries
+from panelhouse import ResearchStore, queries
+from panelhouse.queries import workspace
 from panelhouse.sources.landing import SCHEMAS
 
 
@@ -25,6 +27,12 @@ def find_query(name: str):
     raise LookupError(f"no query is named {name}")
 
 
+def run_with_store(query, spark, data_dir: str, folder: Path) -> tuple[DataFrame, ResearchStore]:
+    """A ready-made query's rows, and the store that it leaves."""
+    with mock.patch.object(workspace, "new_folder", return_value=str(folder)):
+        return query(spark, data_dir), ResearchStore(spark, str(folder))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a landing folder's tables."""
     with duckdb.connect() as connection:

@@ -8,19 +8,20 @@ import pytest
 
 from panelhouse import MarketData
 from panelhouse.models.clusters import cluster_series
-from panelhouse.models.delisting import delisting_cases, delisting_risk
+from panelhouse.models.delisting import delisting_cases, delisting_risk, roc_summary
 from panelhouse.models.peers import nearest_peers
 from panelhouse.models.profit import forecast_profit
 from panelhouse.models.risk_factors import principal_components
 from panelhouse.models.series import unit_series
-from panelhouse.periods import year_span
-from panelhouse.plans import research
+from panelhouse.periods import month_range, year_span
+from panelhouse.queries import factors, returns
 from panelhouse.runtime import materialize
 from panelhouse.sources.feeds import RETURNS
 from tests.building import day, frame, moment
-from tests.comparing import rows_of
+from tests.comparing import rows_of, run_with_store
 
 SERIES_DDL = "sym_cd string, series array<double>"
+CASES_DDL = "sym_cd string, base_dt date, first_revenue long, first_op_profit long, op_profit long"
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +29,11 @@ def market(spark, large_landing) -> MarketData:
     return MarketData(spark, large_landing)
 
 
+@pytest.fixture
+def run(spark, large_landing, tmp_path):
+    return lambda query: run_with_store(query, spark, large_landing, tmp_path)
+
+
 @pytest.fixture(scope="module")
 def days(market):
     return market.calendar.entries("D", year_span(2023))
@@ -54,18 +60,21 @@ def test_series_fill_gaps_and_leave_out_short_and_constant_ones(spark):
         "short": [0.1, 0.2, None, None, None],
     }
     rows = [(code, d, ret) for code, rets in values.items() for d, ret in zip(week, rets)]
-    returns = frame(spark, "sym_cd string, base_dt date, ret double", rows)
-    found = dict(rows_of(unit_series(returns, week, min_days=3)))
+    daily = frame(spark, "sym_cd string, base_dt date, ret double", rows)
+    found = dict(rows_of(unit_series(daily, week, min_days=3)))
     assert set(found) == {"gappy", "steady with gaps"}
     for code, vector in found.items():
         centred = (dense := np.array([ret or 0.0 for ret in values[code]])) - dense.mean()
         np.testing.assert_allclose(vector, centred / np.linalg.norm(centred))
 
 
-@pytest.mark.parametrize(("block_size", "allowed_shortfall"), [(2048, 1e-9), (48, 0.04)])
-def test_peers_are_close_to_the_truly_best(series, matrix, block_size, allowed_shortfall):
-    peers = nearest_peers(series, block_size=block_size).toPandas()
-    peers = peers.sort_values(["sym_cd", "peer_rank"])
+@pytest.mark.parametrize(
+    ("settings", "allowed_shortfall"),
+    [(None, 0.04), ({"block_size": 48}, 0.04), ({"tolerance": 0.002, "n_probes": 1000}, 0.002)],
+)
+def test_peers_are_close_to_the_truly_best(run, series, matrix, settings, allowed_shortfall):
+    peers = nearest_peers(series, **settings) if settings else run(returns.approx_return_peers)[0]
+    peers = peers.toPandas().sort_values(["sym_cd", "peer_rank"])
     true = (matrix.loc[peers.sym_cd].to_numpy() * matrix.loc[peers.peer_cd].to_numpy()).sum(axis=1)
     np.testing.assert_allclose(peers.correlation, true, atol=1e-9)
     assert list(peers.peer_rank) == [1, 2, 3, 4, 5] * len(matrix)
@@ -92,8 +101,14 @@ def test_models_on_a_handful_of_symbols(spark, n_symbols):
     assert principal_components(few, [day(f"2023-01-0{n}") for n in (2, 3, 4)]).isEmpty()
 
 
-def test_components_equal_the_singular_vectors(series, matrix, days):
-    found = principal_components(series, days).toPandas()
+def test_equal_series_share_a_cluster_however_few_there_are(spark):
+    few = frame(spark, SERIES_DDL, [("a", [1.0, 0.0]), ("b", [1.0, 0.0]), ("c", [0.0, 1.0])])
+    clusters = dict(rows_of(cluster_series(few), "sym_cd", "cluster_no"))
+    assert clusters["a"] == clusters["b"] != clusters["c"]
+
+
+def test_components_equal_the_singular_vectors(run, matrix):
+    found = run(returns.statistical_risk_factors)[0].toPandas()
     _, singular_values, vectors = np.linalg.svd(matrix, full_matrices=False)
     scores = found.pivot(index="component", columns="base_dt", values="score").to_numpy()
     np.testing.assert_allclose(abs(scores @ vectors[:3].T), np.eye(3), atol=1e-9)
@@ -102,7 +117,7 @@ def test_components_equal_the_singular_vectors(series, matrix, days):
     assert set(found.n_symbols) == {len(matrix)}
 
 
-def test_clusters_are_converged_and_nearly_as_tight_as_the_best_of_ten(series, matrix):
+def test_clusters_are_converged_and_nearly_as_tight_as_the_best_of_ten(run, matrix):
     points, chance = matrix.to_numpy(), np.random.default_rng(0)
 
     def distances(labels: np.ndarray) -> pd.DataFrame:
@@ -117,7 +132,7 @@ def test_clusters_are_converged_and_nearly_as_tight_as_the_best_of_ten(series, m
             labels = nearest
         return distances(labels).min(axis=1).sum()
 
-    found = cluster_series(series).toPandas().set_index("sym_cd").loc[matrix.index]
+    found = run(returns.return_clusters)[0].toPandas().set_index("sym_cd").loc[matrix.index]
     to_means = distances(found.cluster_no.to_numpy())
     own = [to_means.at[row, label] for row, label in enumerate(found.cluster_no)]
     np.testing.assert_allclose(found.sq_distance, own, atol=1e-9)
@@ -127,8 +142,10 @@ def test_clusters_are_converged_and_nearly_as_tight_as_the_best_of_ten(series, m
     assert total - sum(own) >= 0.8 * (total - min(converged_cost() for _ in range(10)))
 
 
-def test_profit_forecast_beats_the_announcement_on_later_quarters(market, store):
-    cases = research.forecast_confirmed_profit(market, store, day("2022-12-31")).toPandas()
+def test_profit_forecast_beats_the_announcement_on_later_quarters(run):
+    forecast, store = run(factors.confirmed_profit_forecast)
+    cases = forecast.toPandas()
+    assert cases.base_dt.min() == day("2023-03-31")
     model, announced = (
         ((cases[estimate] - cases.op_profit).abs() / cases.first_revenue).median()
         for estimate in ("predicted_profit", "first_op_profit")
@@ -138,9 +155,15 @@ def test_profit_forecast_beats_the_announcement_on_later_quarters(market, store)
     assert reported == pytest.approx((len(cases), model, announced), rel=0.01)
 
 
+@pytest.mark.parametrize("revisions", [[3 * 10**7, 5 * 10**7], [1, 2, 2, 3, 9], [1, 1, 2, 4]])
+def test_profit_forecast_learns_the_median_of_unaltered_rates(spark, revisions):
+    cases = [(str(i), day("2022-03-31"), 10**7, 0, value) for i, value in enumerate(revisions)]
+    cases = frame(spark, CASES_DDL, [*cases, ("later", day("2023-03-31"), 10**7, 0, 0)])
+    predicted = forecast_profit(cases, day("2022-12-31")).first().predicted_profit
+    assert predicted == pytest.approx(np.median(revisions))
+
+
 def test_profit_forecast_uses_only_the_training_cases(spark):
-    ddl = """sym_cd string, base_dt date,
-             first_revenue bigint, first_op_profit bigint, op_profit bigint"""
     unusable = [("C", day("2022-06-30"), 0, 1, 99), ("C", day("2023-06-30"), 100, None, 1)]
 
     def predicted(confirmed_later: int, train_until: str) -> list[float]:
@@ -148,23 +171,28 @@ def test_profit_forecast_uses_only_the_training_cases(spark):
             ("A", day("2022-03-31"), 100, 20, 10),
             ("B", day("2023-09-29"), 200, 50, confirmed_later),
         ]
-        forecast = forecast_profit(frame(spark, ddl, cases + unusable), day(train_until))
+        forecast = forecast_profit(frame(spark, CASES_DDL, cases + unusable), day(train_until))
         return [value for _, value in rows_of(forecast, "sym_cd", "predicted_profit")]
 
     assert predicted(0, "2022-12-31") == predicted(999, "2022-12-31") == pytest.approx([30])
     assert predicted(0, "2020-12-31") == [20, 50]
 
 
-def test_delisting_risk_ranks_later_months_well(market, store):
-    scored = research.score_delisting_risk(
-        market, store, ("2023-01", "2023-08"), ("2023-11", "2024-03")
-    )
+def test_the_roc_area_is_exact_for_tiny_risks_and_ties(spark):
+    cases = [(True, 4e-7), (False, 1e-8), (False, 4e-7), (True, 4.1e-7)]
+    summary = roc_summary(frame(spark, "left_listing boolean, risk double", cases))
+    assert rows_of(summary) == [(4, 2, 3.5 / 4)]
+
+
+def test_delisting_risk_ranks_later_months_well(run):
+    scored, store = run(factors.delisting_risk_model)
     cases = scored.toPandas()
+    assert sorted(set(cases.base_mt)) == month_range("2023-11", "2024-03")
     left, stayed = (cases.risk[cases.left_listing == label].to_numpy() for label in (True, False))
     area = (np.sign(left[:, None] - stayed).mean() + 1) / 2
     assert cases.risk.between(0, 1).all() and area >= 0.9
     (reported,) = rows_of(store.report("delisting_roc").read())
-    assert reported == pytest.approx((len(cases), len(left), area), abs=1e-4)
+    assert reported == pytest.approx((len(cases), len(left), area), abs=1e-12)
 
 
 def test_delisting_cases_see_no_later_notice_and_get_a_risk_without_inputs(spark):
@@ -176,7 +204,7 @@ def test_delisting_cases_see_no_later_notice_and_get_a_risk_without_inputs(spark
     ]
     snapshots = frame(spark, "sym_cd string, base_dt date, base_mt string", listed)
     unknown = ("log_cap", "earnings_yield", "book_to_price", "ret_1m", "avg_trd_amt")
-    factors = snapshots.where("base_mt = '2023-02'").selectExpr(
+    inputs = snapshots.where("base_mt = '2023-02'").selectExpr(
         "base_mt", "sym_cd", *(f"double(NULL) AS {name}" for name in unknown)
     )
     notices = frame(
@@ -187,7 +215,7 @@ def test_delisting_cases_see_no_later_notice_and_get_a_risk_without_inputs(spark
             ("stays", january, moment("2023-02-01"), 2, True),
         ],
     )
-    cases = delisting_cases(snapshots, factors, notices)
+    cases = delisting_cases(snapshots, inputs, notices)
     assert rows_of(cases, "sym_cd", "on_watch", "left_listing") == [
         ("goes", True, True),
         ("stays", None, False),
