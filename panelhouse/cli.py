@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from panelhouse.operators.trading_calendar import OutsideCalendar
 from panelhouse.periods import month_text
 from panelhouse.plans.catch_up import catch_up
 from panelhouse.plans.columns import add_catalogued_columns
@@ -52,11 +53,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelhouse").setLevel(logging.INFO)
     spark = build_session()
-    rules = MarketRules(last_year=args.run_day.year, match_names=not args.match_by_code)
+    rules = MarketRules(match_names=not args.match_by_code)
     store = ResearchStore(spark, args.store, args.derived_store)
     try:
         args.run(MarketData(spark, args.landing, rules), store, args)
-    except (IncompleteStore, MissingTable, SchemaMismatch) as refusal:
+    except (IncompleteStore, MissingTable, OutsideCalendar, SchemaMismatch) as refusal:
         raise SystemExit(f"panelhouse: {refusal}") from refusal
     log.info("done")
 

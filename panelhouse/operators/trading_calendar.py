@@ -35,6 +35,10 @@ _PUBLIC_COLUMNS = (
 )
 
 
+class OutsideCalendar(ValueError):
+    """A job needs dates that the calendar does not cover."""
+
+
 class TradingCalendar:
     """Mondays to Fridays of a span of whole years, less the holidays.
 
@@ -74,6 +78,12 @@ class TradingCalendar:
         bounds = DateSpan(days[0], days[-1]).covers(day)
         return f"({bounds} AND weekday({day}) < 5 AND NOT {is_in(day, closed)})"
 
+    def require_through(self, date_range: DateRange) -> None:
+        """Refuse a job's range that ends after the calendar, whose later rows it would lose."""
+        last = date_range[1] if isinstance(date_range, (tuple, list)) else date_range
+        if last is not None and parse_period(last).last > self.span.last:
+            raise OutsideCalendar(f"{last} is later than the calendar's end, {self.span.last}")
+
     def resolve(self, date_range: DateRange) -> DateSpan | None:
         """First and last trading day of a job's range, or ``None`` if it holds none.
 
@@ -96,8 +106,8 @@ class TradingCalendar:
         """The dates of the data that a job's range needs, or ``None`` if there are none.
 
         ``lookback`` moves the start back by that many entries of ``freq``, or with '1Y' or
-        '2Y' to the first quarter of an earlier year; it stops at the calendar's start.
-        ``operators.ranges`` does this for whole tables of ranges.
+        '2Y' to the first quarter of an earlier year; one that passes the calendar's start is
+        refused. ``operators.ranges`` does this for whole tables of ranges.
         """
         if (freq, lagged) not in SUPPORTED_FREQUENCIES:
             raise ValueError(f"frequency {freq!r} is not supported with lagged={lagged}")
@@ -117,9 +127,12 @@ class TradingCalendar:
         if first == end:
             return None
         if lookback in FISCAL_LOOKBACKS:
-            first = bisect_left(days, self._fiscal_start(first, lookback))
+            start = self._fiscal_start(first, lookback)
+            first = bisect_left(days, start) if start >= self.span.first else -1
         else:
-            first = max(first - int(lookback), 0)
+            first -= int(lookback)
+        if first < 0:
+            raise OutsideCalendar(f"the look-back {lookback!r} starts before {self.span.first}")
         return DateSpan(days[first], days[end - 1]) if first < end else None
 
     def table(self) -> DataFrame:

@@ -15,7 +15,7 @@ from panelhouse.operators.deliveries import current_rows, usable_rows
 from panelhouse.operators.panels import of_symbols, widen
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.operators.universe import eligible_symbols
-from panelhouse.periods import NO_DAYS, DateRange, DateSpan, year_span
+from panelhouse.periods import NO_DAYS, DateRange, DateSpan
 from panelhouse.rules import MarketRules
 from panelhouse.runtime import run_together
 from panelhouse.sources.feeds import INDEX_RETURNS, MONTH_END, PANEL_KEY, RETURNS, Feed
@@ -40,9 +40,8 @@ class MarketData:
     def holiday_responses(self, as_of: date | None = None) -> DataFrame:
         """The landed holiday lists of the years in which the exchange's are reliable."""
         lookups = self.landing.read("lookup_responses", as_of)
-        return holidays.holiday_responses(
-            lookups, self.rules.first_published_year, self.rules.last_year
-        )
+        last_year = self.rules.calendar_span().last.year
+        return holidays.holiday_responses(lookups, self.rules.first_published_year, last_year)
 
     def listed_holidays(self, as_of: date | None = None) -> DataFrame:
         """Every day in the exchange's and the hand-kept holiday lists, readable or not."""
@@ -52,8 +51,7 @@ class MarketData:
     @cached_property
     def calendar(self) -> TradingCalendar:
         """The trading calendar."""
-        span = year_span(self.rules.first_year, self.rules.last_year)
-        return TradingCalendar.from_holidays(self.listed_holidays(), span)
+        return TradingCalendar.from_holidays(self.listed_holidays(), self.rules.calendar_span())
 
     @cached_property
     def index_lists(self) -> master.IndexLists:
@@ -75,6 +73,7 @@ class MarketData:
         """The month-ends before the given application months, or all month-ends."""
         if months is None:
             return self.calendar.entries("M")
+        self.calendar.require_through(months)
         return self.calendar.entries("M", self.calendar.window(months, "ME") or NO_DAYS)
 
     def snapshots(self, months: DateRange = None) -> DataFrame:
@@ -154,6 +153,7 @@ class MarketData:
         See ``TradingCalendar.window`` for ``lookback`` and ``lagged``. No ``symbols`` means
         those eligible at any time in the range; an empty set gives no rows.
         """
+        self.calendar.require_through(date_range)
         if symbols is None:
             symbols = eligible_symbols(self.snapshots(date_range))
         elif not isinstance(symbols, DataFrame):

@@ -51,6 +51,7 @@ def update_store(
     are needed before the rest fits the schedule. The next run finishes the month.
     """
     store.require_loaded()
+    market.calendar.require_through(run_day)
     tables = MONTHLY_TABLES[: MONTHLY_TABLES.index(stop_after or MONTHLY_TABLES[-1]) + 1]
     run = MonthRun(month_text(month or f"{run_day:%Y-%m}"), run_day)
     refresh_holidays(market, store, run_day)

@@ -12,7 +12,7 @@ from panelhouse.operators.releases import release_table
 from panelhouse.operators.universe import universe_sizes
 from panelhouse.plans.holidays import load_holidays
 from panelhouse.plans.market import MarketData
-from panelhouse.queries.workspace import workspace
+from panelhouse.queries.workspace import study_market, workspace
 from panelhouse.sources.feeds import DAILY
 
 
@@ -23,24 +23,24 @@ def holiday_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day with its running number, nearest trading days and period ends."""
-    return MarketData(spark, data_dir).calendar.table()
+    return study_market(spark, data_dir).calendar.table()
 
 
 def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports due in each application month, and where derived tables are rebuilt from."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return release_table(market.calendar, market.rules)
 
 
 def asof_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily delivery's as-of trading day, its neighbours and its delay."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return place_on_calendar(market.landing.read(DAILY.source), market.calendar)
 
 
 def resolve_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's first and last trading day."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     resolved = ranges.resolve_ranges(_requests(market), market.calendar)
     return resolved.selectExpr("req_id", "first_dt", "last_dt")
 
@@ -72,25 +72,25 @@ def range_period_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months, quarters and years that each request's trading days touch."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return ranges.touched_periods(_requests(market), market.calendar)
 
 
 def lookback_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's data window, its start moved back a number of calendar entries."""
-    windows = _windows(MarketData(spark, data_dir), f"NOT {IS_FISCAL}")
+    windows = _windows(study_market(spark, data_dir), f"NOT {IS_FISCAL}")
     return windows.selectExpr("req_id", "start_dt", "end_dt")
 
 
 def fiscal_lookback_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows that start with the first quarter of one or two years earlier."""
-    windows = _windows(MarketData(spark, data_dir), IS_FISCAL)
+    windows = _windows(study_market(spark, data_dir), IS_FISCAL)
     return windows.selectExpr("req_id", "start_dt", "end_dt", "n_entries AS n_quarters")
 
 
 def requested_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices and volume of each request's symbol over its look-back window."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     windows = _windows(market, "sym_cd IS NOT NULL").where("start_dt IS NOT NULL")
     daily = market.clean(DAILY, ["close_px", "volume"])
     covered = date_span(market.landing.read(DAILY.source).where(market.calendar.span.covers()))
@@ -99,7 +99,7 @@ def requested_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requested_universe_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many symbols are investable at any time, and throughout, in each requested range."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     snapshots = market.snapshots()
     return universe_sizes(ranges.resolve_ranges(_requests(market), market.calendar), snapshots)
 
@@ -109,7 +109,7 @@ def _requests(market: MarketData, where: str = "true") -> DataFrame:
 
 
 def _expanded(spark: SparkSession, data_dir: str, where: str) -> DataFrame:
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return ranges.expand_requests(_requests(market, where), market.calendar)
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelhouse.operators import master
 from panelhouse.periods import DateRange
 from panelhouse.plans import exchange
-from panelhouse.plans.market import MarketData
-from panelhouse.queries.workspace import workspace
-from panelhouse.rules import MarketRules
+from panelhouse.queries.workspace import STUDY_RULES, study_market, workspace
 
 
 def payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +31,13 @@ def sector_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recode_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed sector label and what it is harmonised to, showing labels the map lacks."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return master.sector_labels(market.mentions("listing"), market.rules)
 
 
 def index_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the tracked indices on every landed date."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return master.list_members(market.mentions("index_members"), list(market.rules.tracked_indices))
 
 
@@ -53,13 +53,13 @@ def security_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_master_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master with lists matched by code alone, so that a spelling cannot cost a flag."""
-    market, store = workspace(spark, data_dir, MarketRules(match_names=False))
+    market, store = workspace(spark, data_dir, replace(STUDY_RULES, match_names=False))
     return exchange.build_master(market, store)
 
 
 def name_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows that lose a flag to a differently spelled name."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return master.name_mismatches(market.pages(), market.rules, market.index_lists)
 
 

@@ -6,34 +6,33 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelhouse.plans.market import MarketData
-from panelhouse.queries.workspace import STUDY_MONTHS
+from panelhouse.queries.workspace import STUDY_MONTHS, study_market
 from panelhouse.sources.feeds import ANNUAL, DAILY, PROVISIONAL, QUARTERLY
 
 
 def daily_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily measures over the lagged window, with 20 trading days of look-back."""
-    return MarketData(spark, data_dir).extract(DAILY, STUDY_MONTHS, lookback=20)
+    return study_market(spark, data_dir).extract(DAILY, STUDY_MONTHS, lookback=20)
 
 
 def quarterly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed quarterly accounts over the lagged window, with four quarters of look-back."""
-    return MarketData(spark, data_dir).extract(QUARTERLY, STUDY_MONTHS, lookback=4)
+    return study_market(spark, data_dir).extract(QUARTERLY, STUDY_MONTHS, lookback=4)
 
 
 def provisional_extract(
     spark: SparkSession, data_dir: str, run_day: date = date(2024, 6, 2)
 ) -> DataFrame:
     """Provisional quarterly figures as they stood on the run day, from two fiscal years back."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return market.extract(PROVISIONAL, STUDY_MONTHS, lookback="2Y", as_of=run_day)
 
 
 def annual_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual accounts over the lagged window, with two years of look-back."""
-    return MarketData(spark, data_dir).extract(ANNUAL, STUDY_MONTHS, lookback=2)
+    return study_market(spark, data_dir).extract(ANNUAL, STUDY_MONTHS, lookback=2)
 
 
 def returns_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns of the universe and the market indices, sorted by date and symbol."""
-    return MarketData(spark, data_dir).extract_returns(STUDY_MONTHS)
+    return study_market(spark, data_dir).extract_returns(STUDY_MONTHS)

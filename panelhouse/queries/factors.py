@@ -12,8 +12,7 @@ from panelhouse.analytics.portfolio import back_test, select_holdings
 from panelhouse.analytics.returns import monthly_returns
 from panelhouse.plans import research
 from panelhouse.plans.derived import DerivedTables
-from panelhouse.plans.market import MarketData
-from panelhouse.queries.workspace import workspace
+from panelhouse.queries.workspace import study_market, workspace
 from panelhouse.runtime import materialize
 from panelhouse.sources.feeds import PROVISIONAL, QUARTERLY, RETURNS
 
@@ -61,7 +60,7 @@ def model_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_portfolio_back_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model portfolio's monthly turnover and net returns, beside the large-cap index."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     inputs = research.factor_inputs(market, market.snapshots())
     index = market.index_returns([market.rules.large_cap_index])
     holdings = select_holdings(screening_factors(inputs))
@@ -84,7 +83,7 @@ def delisting_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _factors_and_returns(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     snapshots, monthly = market.snapshots(), monthly_returns(market.clean(RETURNS))
     reports = market.dated(QUARTERLY), market.dated(PROVISIONAL)
     return factor_values(snapshots, monthly, *reports), monthly

@@ -11,7 +11,7 @@ from panelhouse.operators.releases import due_periods
 from panelhouse.plans.columns import carry_into_quarterly_prep
 from panelhouse.plans.derived import DerivedTables
 from panelhouse.plans.market import MarketData
-from panelhouse.queries.workspace import workspace
+from panelhouse.queries.workspace import study_market, workspace
 from panelhouse.sources.feeds import ANNUAL, PROVISIONAL, QUARTERLY
 
 
@@ -67,7 +67,7 @@ def derived_add_columns(
 
 def point_in_time_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest quarterly figures known at each snapshot, for every investable symbol."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     members = market.snapshots().where("sym_obj").selectExpr("base_mt", "sym_cd", "base_dt")
     known = known_fundamentals(members, market.dated(QUARTERLY), market.dated(PROVISIONAL))
     return known.drop("base_dt")
@@ -75,7 +75,7 @@ def point_in_time_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provisional_vs_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early each quarter's first announcement came, and how far it was off."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return first_announcements(market.dated(QUARTERLY), market.dated(PROVISIONAL))
 
 

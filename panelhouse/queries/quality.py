@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelhouse.analytics.sketches import symbol_coverage
 from panelhouse.operators import reconciliation
 from panelhouse.operators.panels import missing_runs, stack_named
-from panelhouse.plans.market import MarketData
 from panelhouse.plans.vendor import store_revision_history, validate_deliveries
-from panelhouse.queries.workspace import workspace
+from panelhouse.queries.workspace import study_market, workspace
 from panelhouse.sources.feeds import ANNUAL, DAILY, PANEL_KEY, QUARTERLY, RETURNS, STOCK_FEEDS
 
 
@@ -25,7 +24,7 @@ def daily_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of trading days missing from each symbol's prices and returns."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return stack_named(
         {
             feed.source: missing_runs(market.clean(feed, columns=[]), market.calendar)
@@ -36,14 +35,14 @@ def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many symbols each feed covers per month, quarter, year and overall."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     feeds = {feed.source: market.usable(feed).selectExpr(*PANEL_KEY) for feed in STOCK_FEEDS}
     return symbol_coverage(stack_named(feeds))
 
 
 def market_cap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange's month-end market caps beside the vendor's price times shares."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     snapshots = market.snapshots()
     daily = market.current(DAILY, ["close_px", "shares_out"])
     month_ends = daily.where(market.calendar.contains("base_dt", "M"))
@@ -52,13 +51,13 @@ def market_cap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_quarter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual accounts beside the sum of their four confirmed quarters."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     annual, quarterly = (market.clean(feed, reconciliation.FLOWS) for feed in (ANNUAL, QUARTERLY))
     return reconciliation.reconcile_years(annual, quarterly)
 
 
 def price_return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the delivered return disagrees with the split-adjusted price change."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     prices = market.clean(DAILY, ["close_px", "shares_out"])
     return reconciliation.reconcile_returns(prices, market.clean(RETURNS), market.calendar)

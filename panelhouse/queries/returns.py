@@ -14,7 +14,7 @@ from panelhouse.models.risk_factors import principal_components
 from panelhouse.models.series import unit_series
 from panelhouse.operators.splits import adjust_for_splits
 from panelhouse.periods import year_span
-from panelhouse.plans.market import MarketData
+from panelhouse.queries.workspace import study_market
 from panelhouse.sources.feeds import DAILY, RETURNS
 
 MODEL_YEAR = 2023
@@ -22,14 +22,14 @@ MODEL_YEAR = 2023
 
 def monthly_excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's monthly return beside the market's over the same days."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     index = market.index_returns([market.rules.market_index])
     return returns.excess_returns(market.clean(RETURNS), index)
 
 
 def universe_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly equal- and cap-weighted returns of the universe, beside the large-cap index."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     snapshots = market.snapshots()
     index = market.index_returns([market.rules.large_cap_index])
     return returns.universe_returns(snapshots, market.clean(RETURNS), index)
@@ -37,14 +37,14 @@ def universe_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_liquidity_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volatility and mean traded value over the last 60 trading days."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     traded = market.clean(DAILY, ["trd_amt"])
     return returns.rolling_measures(market.clean(RETURNS), traded, market.calendar)
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investable stock's market model on the 250 trading days up to every snapshot."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     snapshots = market.snapshots()
     index = market.index_returns([market.rules.market_index])
     return returns.market_models(snapshots, market.clean(RETURNS), index, market.calendar)
@@ -52,13 +52,13 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily prices and volumes with the jumps at stock splits taken out."""
-    daily = MarketData(spark, data_dir).clean(DAILY, ["close_px", "volume", "shares_out"])
+    daily = study_market(spark, data_dir).clean(DAILY, ["close_px", "volume", "shares_out"])
     return adjust_for_splits(daily)
 
 
 def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's approximate 1st, 50th and 99th percentile of stock returns."""
-    return return_tails(MarketData(spark, data_dir).clean(RETURNS))
+    return return_tails(study_market(spark, data_dir).clean(RETURNS))
 
 
 def approx_return_peers(spark: SparkSession, data_dir: str, year: int = MODEL_YEAR) -> DataFrame:
@@ -81,6 +81,6 @@ def statistical_risk_factors(
 
 
 def _year_series(spark: SparkSession, data_dir: str, year: int) -> tuple[DataFrame, list[date]]:
-    market, span = MarketData(spark, data_dir), year_span(year)
+    market, span = study_market(spark, data_dir), year_span(year)
     days = market.calendar.entries("D", span)
     return unit_series(market.clean(RETURNS, span=span), days), days

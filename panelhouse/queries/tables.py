@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelhouse.operators import panels
 from panelhouse.operators.ordering import slice_rows
 from panelhouse.plans.columns import add_panel_columns
-from panelhouse.plans.market import MarketData
-from panelhouse.queries.workspace import workspace
+from panelhouse.queries.workspace import study_market, workspace
 from panelhouse.sources.feeds import DAILY, FEEDS, RETURNS
 from panelhouse.sources.tables import Table
 
@@ -33,19 +32,19 @@ def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The losses in the returns panel by position, leaving out its first and last 100 rows."""
-    returns = MarketData(spark, data_dir).current(RETURNS)
+    returns = study_market(spark, data_dir).current(RETURNS)
     return slice_rows(returns, ["base_dt", "sym_cd"], start=100, stop=-100, where="ret < 0")
 
 
 def table_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's first and last date and its numbers of current rows and symbols."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return panels.panel_bounds({feed.source: market.current(feed, columns=[]) for feed in FEEDS})
 
 
 def pending_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's columns flagged for addition, by table."""
-    return panels.pending_columns(MarketData(spark, data_dir).landing.read("column_catalogue"))
+    return panels.pending_columns(study_market(spark, data_dir).landing.read("column_catalogue"))
 
 
 def panel_add_columns(

@@ -8,51 +8,50 @@ from panelhouse.analytics.portfolio import capped_weights
 from panelhouse.analytics.sketches import size_breakpoints
 from panelhouse.operators import universe
 from panelhouse.periods import DateRange
-from panelhouse.plans.market import MarketData
-from panelhouse.queries.workspace import STUDY_MONTHS
+from panelhouse.queries.workspace import STUDY_MONTHS, study_market
 
 
 def universe_symbols(
     spark: SparkSession, data_dir: str, months: DateRange = STUDY_MONTHS
 ) -> DataFrame:
     """The symbols investable at any time in the application months, with their vendor codes."""
-    return universe.universe_spans(MarketData(spark, data_dir).snapshots(months))
+    return universe.universe_spans(study_market(spark, data_dir).snapshots(months))
 
 
 def retained_and_new_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's investable symbols, split into retained and new ones."""
-    return universe.symbol_statuses(MarketData(spark, data_dir).snapshots())
+    return universe.symbol_statuses(study_market(spark, data_dir).snapshots())
 
 
 def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many symbols, and how much market cap, each eligibility rule removes per month."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     return universe.exclusion_counts(market.snapshots(), market.rules)
 
 
 def symbol_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's spells of unchanged name, market, sector and eligibility."""
-    return universe.symbol_spells(MarketData(spark, data_dir).snapshots())
+    return universe.symbol_spells(study_market(spark, data_dir).snapshots())
 
 
 def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly entries to and exits from the tracked indices and the investable universe."""
-    market = MarketData(spark, data_dir)
+    market = study_market(spark, data_dir)
     flags = [*market.rules.tracked_indices, "sym_obj"]
     return universe.membership_turnover(market.snapshots(), flags)
 
 
 def sector_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's investable market cap by market and sector, with subtotals."""
-    return universe.cap_breakdown(MarketData(spark, data_dir).snapshots())
+    return universe.cap_breakdown(study_market(spark, data_dir).snapshots())
 
 
 def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-cap weights of each month's universe, none above three times the equal weight."""
-    members = MarketData(spark, data_dir).snapshots().where("sym_obj")
+    members = study_market(spark, data_dir).snapshots().where("sym_obj")
     return capped_weights(members.selectExpr("base_mt", "sym_cd", "mkt_cap")).drop("mkt_cap")
 
 
 def approx_size_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate monthly market-cap deciles of the investable universe."""
-    return size_breakpoints(MarketData(spark, data_dir).snapshots())
+    return size_breakpoints(study_market(spark, data_dir).snapshots())

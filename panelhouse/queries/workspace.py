@@ -10,10 +10,16 @@ from panelhouse.rules import MarketRules
 from panelhouse.runtime import new_folder
 
 STUDY_MONTHS = ("2023-07", "2024-06")
+STUDY_RULES = MarketRules(last_year=2024)
+
+
+def study_market(spark: SparkSession, data_dir: str) -> MarketData:
+    """The landed data, on a calendar that ends with the study's last year."""
+    return MarketData(spark, data_dir, STUDY_RULES)
 
 
 def workspace(
-    spark: SparkSession, data_dir: str, rules: MarketRules | None = None
+    spark: SparkSession, data_dir: str, rules: MarketRules = STUDY_RULES
 ) -> tuple[MarketData, ResearchStore]:
     """The landed data, and a new empty store in the cluster's shared folder."""
     return MarketData(spark, data_dir, rules), ResearchStore(spark, new_folder(spark, "store"))

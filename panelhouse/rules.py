@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+
+from panelhouse.periods import DateSpan, year_span
 
 # Harmonised sector -> the exchange labels folded into it. The dot is U+00B7.
 SECTOR_LABELS = {
@@ -89,7 +92,8 @@ class MarketRules:
     """Calendar span, exchange lists, eligibility tokens and reporting schedule of a market."""
 
     first_year: int = 2000
-    last_year: int = 2024
+    # Fix this only for a study of a closed period: later dates then lie off the calendar.
+    last_year: int | None = None
     # The exchange's holiday lists are wrong before this year; those years are kept by hand.
     first_published_year: int = 2009
 
@@ -111,3 +115,7 @@ class MarketRules:
     large_cap_index: str = "I.101"
 
     releases: Mapping[int, Release] = field(default_factory=RELEASES.copy)
+
+    def calendar_span(self) -> DateSpan:
+        """The calendar's years; unless ``last_year`` is fixed, they run through next year."""
+        return year_span(self.first_year, self.last_year or date.today().year + 1)

@@ -8,11 +8,12 @@ import pytest
 from panelhouse import MarketData, MarketRules
 from panelhouse.operators import ranges
 from panelhouse.operators.releases import due_periods, release_table
-from panelhouse.operators.trading_calendar import TradingCalendar
+from panelhouse.operators.trading_calendar import OutsideCalendar, TradingCalendar
 from panelhouse.periods import SUPPORTED_FREQUENCIES, DateSpan, year_span
 from panelhouse.plans.holidays import load_holidays, refresh_holidays
-from tests.building import day, frame, response, write_landing
-from tests.comparing import rows_of
+from panelhouse.queries.calendars import range_period_ends
+from tests.building import day, delivery, frame, response, write_landing
+from tests.comparing import rows_of, run_with_store
 
 HOLIDAYS = """2018-12-31 2019-12-31 2020-09-30 2020-10-01 2020-10-02 2020-12-31
               2021-01-01 2021-02-11 2021-02-12 2021-03-01 2021-05-05 2021-12-31""".split()
@@ -104,7 +105,33 @@ def test_a_job_refuses_what_it_cannot_mean(calendar):
         with pytest.raises(ValueError):
             calendar.window(*arguments)
     assert calendar.window(("20210227", "20210301")) is None
-    assert calendar.window("2018-03", "M", False, 9).first == day("2018-01-31")
+
+
+def test_a_look_back_is_never_shortened(calendar):
+    assert calendar.window("2018-03", "M", False, 2).first == day("2018-01-31")
+    for arguments in [("2018-03", "M", False, 3), ("2018-06", "Q", False, "1Y")]:
+        with pytest.raises(OutsideCalendar, match="look-back"):
+            calendar.window(*arguments)
+
+
+def test_rows_of_a_new_year_are_kept_unless_a_fixed_calendar_refuses_the_job(spark, tmp_path):
+    days, asked = ["2024-12-30", "2025-01-02"], (("2024-12", "2025-01"), ["000010"])
+    landing = write_landing(tmp_path, vendor_returns=[delivery("A000010", d, d) for d in days])
+    extracted = MarketData(spark, landing).extract_returns(*asked)
+    assert [str(row.base_dt) for row in extracted.collect()] == days
+    with pytest.raises(OutsideCalendar, match="2025-01 is later"):
+        MarketData(spark, landing, MarketRules(last_year=2024)).extract_returns(*asked)
+
+
+def test_requests_with_an_unsupported_frequency_are_reported(spark, tmp_path):
+    requests = [
+        {"req_id": number, "lo": "2021-03", "lagged": False, "freq": freq}
+        for number, freq in enumerate(["M", "ME", "W"])
+    ]
+    landing = write_landing(tmp_path / "landing", range_requests=requests)
+    ends, store = run_with_store(range_period_ends, spark, landing, tmp_path)
+    assert rows_of(ends, "req_id") == [(0,)]
+    assert rows_of(store.report("unsupported_requests").read("req_id")) == [(1,), (2,)]
 
 
 def test_jobs_and_request_tables_agree_and_never_look_ahead(spark, calendar):
