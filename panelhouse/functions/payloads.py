@@ -6,32 +6,40 @@ from collections.abc import Sequence
 
 from panelhouse.functions.sql import literal, quoted
 
-_FIRST_KEY_WITH_ARRAY = r'\A(\s*\{\s*"(?:[^"\\]++|\\.)*+"\s*:)(?=\s*\[)'
-_RECORDS_KEY = "records under the first key"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_FIRST_KEY_WITH_ARRAY = rf"\A\s*\{{\s*{_STRING}\s*:\s*\["
+# An object that is a field's value and holds no further one.
+_INNER_OBJECT = rf':\s*\{{(?:[^"{{}}]++|{_STRING})*+\}}'
+# Everything up to the next field whose value is a number, and that number.
+_NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|{_INNER_OBJECT}|:(?!\s*[-0-9]))*+:\s*)({_NUMBER})'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def decode_records(body: str, fields: Sequence[str] | None = None) -> str:
     """The array of objects under a JSON object's first key; null for any other body.
 
-    Records are structs of the given text ``fields``, or maps of all their fields.
+    Records are structs of the given text ``fields``, or maps of all their fields. A number keeps
+    its spelling: it is put in quotes first, since the parser would make a double of it.
 
-    The first key's name varies, so the array is moved under a fixed key in the text and one
-    typed parse reads it. Spark stops parsing after the first value; an empty object is put
-    behind the body so that anything trailing it shows as an error.
+    Spark stops parsing after the first value. So the body goes into an array before an object
+    keyed by the body's own hash, which the parser reaches only if nothing trails the body.
     """
     record = "map<string, string>"
     if fields is not None:
         record = f"struct<{', '.join(f'{quoted(name)}: string' for name in fields)}>"
-    schema = f"array<struct<{quoted(_RECORDS_KEY)}: array<{record}>>>"
-    fixed_key = f'$1 null, "{_RECORDS_KEY}":'
-    renamed = f"regexp_replace({body}, {literal(_FIRST_KEY_WITH_ARRAY)}, {literal(fixed_key)})"
-    parsed = f"from_json(concat('[', {renamed}, ', {{}}]'), {literal(schema)}, {_STRICT})"
-    # The one-element array gives the parsed body a name, so that it is parsed only once.
+    in_quotes = literal('$1"$2"')
+    seal = f"string(xxhash64({body}))"
+    sealed = f"""concat('[', regexp_replace({body}, {literal(_NEXT_NUMBER)}, {in_quotes}),
+                        ', {{"', {seal}, '": null}}]')"""
+    is_whole = f"""{body} RLIKE {literal(_FIRST_KEY_WITH_ARRAY)}
+                   AND map_contains_key(get(objects, 1), {seal})"""
+    first_value = f"IF({is_whole}, get(map_values(get(objects, 0)), 0), NULL)"
+    # The one-element arrays give each parse a name, so that it runs only once.
     return f"""transform(
-        array({parsed}.{quoted(_RECORDS_KEY)}),
-        found -> IF(size(found) = 2 AND forall(get(found, 0), item -> item IS NOT NULL),
-                    get(found, 0), NULL))[0]"""
+        transform(array(from_json({sealed}, 'array<map<string, string>>', {_STRICT})),
+                  objects -> from_json({first_value}, {literal(f"array<{record}>")}, {_STRICT})),
+        found -> IF(forall(found, item -> item IS NOT NULL), found, NULL))[0]"""
 
 
 def record_fields(record: str) -> str:

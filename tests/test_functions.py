@@ -25,10 +25,20 @@ def test_records_are_the_array_under_the_first_key(spark):
         ' {\n"out.\\"block" :\t[ {"a":"\\uc2a4","b":null} , {} ] } ': [{"a": "스", "b": None}, {}],
         '{"":[{"a":7,"b":true}]}': [{"a": "7", "b": "true"}],
         '{"rows":[]}': [],
+        '{"r":[{"a":"1"}],"records under the first key":[{"a":"2"}],"r":[]}': [{"a": "1"}],
     }
     assert evaluate(spark, decode_records("x"), expected) == expected
 
 
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["1.50", "1e3", "-0", "-0.10E+02", "0.12345678901234567890123", "9" * 40]
+    records = ", ".join(f'{{"a": {n}, "b:1":"x\\":2.0", "c":{{"d":3}},"e":[4]}}' for n in numbers)
+    body = f'{{"rows":[{records}],"ms":7}}'
+    assert evaluate(spark, decode_records("x"), [body])[body] == [
+        {"a": number, "b:1": 'x":2.0', "c": '{"d":3}', "e": "[4]"} for number in numbers
+    ]
+
+
 def test_any_other_body_is_malformed(spark):
     # Bodies corrupted on purpose for this test.
     bodies = [
@@ -47,6 +57,9 @@ def test_any_other_body_is_malformed(spark):
         '{"rows":[]} trailing',
         '{"rows":[]},{"rows":[]}',
         '{"rows":[]}]',
+        '{"r":[{"a":"1"}]},{}]',
+        '{"rows":[{"a":01}]}',
+        '{"rows":[{"a":1.}]}',
         "{\"rows\":[{'a':'1'}]}",
         '{"rows":[{"a":NaN}]}',
     ]
