@@ -5,7 +5,7 @@ from panelhouse.plans.columns import add_catalogued_columns
 from panelhouse.plans.derived import Derivations
 from panelhouse.plans.load import load_store
 from panelhouse.plans.market import MarketData
-from panelhouse.plans.repair import backfill_new_symbols, repair_drift
+from panelhouse.plans.repair import backfill_new_symbols, refill_gaps, repair_drift
 from panelhouse.plans.store import ResearchStore
 from panelhouse.plans.update import update_store
 from panelhouse.rules import MarketRules
@@ -23,6 +23,7 @@ __all__ = [
     "build_session",
     "catch_up",
     "load_store",
+    "refill_gaps",
     "repair_drift",
     "update_store",
 ]

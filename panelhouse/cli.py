@@ -8,14 +8,14 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from panelhouse.operators.trading_calendar import OutsideCalendar
-from panelhouse.periods import month_text
+from panelhouse.periods import month_before, month_range, month_text
 from panelhouse.plans.catch_up import catch_up
 from panelhouse.plans.columns import add_catalogued_columns
 from panelhouse.plans.derived import DerivedTables
 from panelhouse.plans.exchange import build_master, validate_responses
 from panelhouse.plans.load import load_store
 from panelhouse.plans.market import MarketData
-from panelhouse.plans.repair import backfill_new_symbols, refill_returning_symbols, repair_drift
+from panelhouse.plans.repair import backfill_new_symbols, refill_gaps, repair_drift
 from panelhouse.plans.research import build_portfolio
 from panelhouse.plans.store import MONTHLY_TABLES, IncompleteStore, ResearchStore
 from panelhouse.plans.update import update_store
@@ -88,9 +88,9 @@ def _backfill(market: MarketData, store: ResearchStore, args: Arguments) -> None
     log.info("%d rows appended", added.count())
 
 
-def _refill(market: MarketData, store: ResearchStore, _: Arguments) -> None:
-    """Fill the holes left by symbols that dropped out of the universe and came back."""
-    log.info("%d rows appended", refill_returning_symbols(market, store).count())
+def _refill(market: MarketData, store: ResearchStore, args: Arguments) -> None:
+    """Fill the holes that late rows and months outside the universe leave in the panels."""
+    log.info("%d rows appended", refill_gaps(market, store, args.run_day).count())
 
 
 def _repair(market: MarketData, store: ResearchStore, args: Arguments) -> None:
@@ -117,13 +117,17 @@ def _portfolio(_: MarketData, store: ResearchStore, args: Arguments) -> None:
 
 
 def _compact(_: MarketData, store: ResearchStore, args: Arguments) -> None:
-    """Merge a table's small files."""
+    """Rewrite the partitions of a table that appends have left in several folders."""
     store[args.table].compact()
 
 
 def _extract(market: MarketData, store: ResearchStore, args: Arguments) -> None:
     """Write the clean rows that a range needs from one panel to the store's extracts."""
-    feed, asked = PANELS[args.panel], ((args.first, args.last), args.symbols, args.lookback)
+    months, symbols, snapshots = (args.first, args.last), args.symbols, store["month_end"]
+    needed = {month_before(month).first for month in month_range(*months)}
+    if symbols is None and snapshots.exists and needed <= set(snapshots.months()):
+        symbols = store.universe(months)
+    feed, asked = PANELS[args.panel], (months, symbols, args.lookback)
     if feed is RETURNS:
         rows = market.extract_returns(*asked, as_of=args.run_day, ordered=False)
     else:

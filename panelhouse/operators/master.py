@@ -71,9 +71,9 @@ def master_responses(responses: DataFrame, rules: MarketRules, indices: IndexLis
     )
 
 
-def exchange_pages(responses: DataFrame) -> DataFrame:
-    """The standing page for exchange responses."""
-    return standing_pages(with_records(responses, RECORD_FIELDS), EXCHANGE_PAGE)
+def exchange_pages(decoded: DataFrame, rules: MarketRules, indices: IndexLists) -> DataFrame:
+    """The standing pages of the master's lists among responses decoded into ``RECORD_FIELDS``."""
+    return standing_pages(master_responses(decoded, rules, indices), EXCHANGE_PAGE)
 
 
 def page_mentions(pages: DataFrame, rules: MarketRules, indices: IndexLists) -> DataFrame:

@@ -20,6 +20,12 @@ def with_records(responses: DataFrame, fields: Sequence[str] | None = None) -> D
     return responses.selectExpr("*", f"{decode_records('body', fields)} AS records")
 
 
+def decode_once(responses: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """``with_records``, computed once for all of a job's uses. Only malformed bodies are kept."""
+    decoded = with_records(responses, fields)
+    return materialize(decoded.withColumn("body", F.expr("IF(records IS NULL, body, NULL)")))
+
+
 def standing_pages(decoded: DataFrame, page: Sequence[str]) -> DataFrame:
     """One row per page, with ``resp_id``, ``fetched_at`` and ``records`` of its best response.
 
@@ -31,26 +37,19 @@ def standing_pages(decoded: DataFrame, page: Sequence[str]) -> DataFrame:
     return decoded.groupBy(*page).agg(F.expr(best)).selectExpr(*page, "best.*")
 
 
-def payload_fields(responses: DataFrame) -> DataFrame:
+def payload_fields(decoded: DataFrame) -> DataFrame:
     """One row per field of every record of every well-formed response, of whatever feed."""
-    return (
-        with_records(responses.selectExpr("resp_id", "feed", "body").distinct())
-        .selectExpr("resp_id", "feed", "posexplode_outer(records) AS (pos, record)")
-        .selectExpr(
-            "resp_id",
-            "feed",
-            "pos",
-            f"inline({record_fields('record')}) AS (field_name, field_value)",
-        )
-    )
+    records = decoded.selectExpr("resp_id", "feed", "posexplode_outer(records) AS (pos, record)")
+    fields = f"inline({record_fields('record')}) AS (field_name, field_value)"
+    return records.selectExpr("resp_id", "feed", "pos", fields)
 
 
-def malformed_responses(responses: DataFrame) -> DataFrame:
-    """The responses whose body cannot be decoded, each once and as it landed."""
-    return responses.where(f"{decode_records('body', [])} IS NULL").distinct()
+def malformed_responses(decoded: DataFrame) -> DataFrame:
+    """The responses whose body could not be decoded, each once and as it landed."""
+    return decoded.where("records IS NULL").drop("records").distinct()
 
 
-def response_statuses(responses: DataFrame) -> DataFrame:
+def response_statuses(decoded: DataFrame) -> DataFrame:
     """One row per exchange response: its page, ``n_records``, ``n_copies`` and ``status``.
 
     Well-formed responses are 'current' or 'superseded'. Malformed ones are 'recovered' if
@@ -58,7 +57,7 @@ def response_statuses(responses: DataFrame) -> DataFrame:
     """
     described = [*EXCHANGE_PAGE, "resp_id", "fetched_at"]
     fetches = materialize(
-        responses.selectExpr(*described, f"array_size({decode_records('body', [])}) AS n_records")
+        decoded.selectExpr(*described, "array_size(records) AS n_records")
         .groupBy(*described, "n_records")
         .agg(F.expr("count(*) AS n_copies"))
     )

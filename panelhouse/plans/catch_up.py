@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from panelhouse.functions.sql import is_in
+from panelhouse.functions.sql import is_in, literal
 from panelhouse.functions.symbols import vendor_code
-from panelhouse.operators.skew import measured
+from panelhouse.operators.skew import lookup_join
 from panelhouse.operators.universe import eligible_symbols, split_known
-from panelhouse.periods import DateRange, month_range, parse_month
+from panelhouse.periods import DateRange, month_before, month_range, parse_month
 from panelhouse.plans.derived import Derivations
 from panelhouse.plans.exchange import latest_month
 from panelhouse.plans.market import MarketData
@@ -56,7 +56,7 @@ class _Prefetched(MarketData):
         self._histories.calendar = market.calendar
 
         lacking = _symbols_lacking_history(store, self._snapshots)
-        codes, _ = measured(lacking.selectExpr(f"{vendor_code('sym_cd')} AS vendor_cd"))
+        codes = materialize(lacking.selectExpr(f"{vendor_code('sym_cd')} AS vendor_cd"))
         run_together(self.spark, [partial(self._set_aside, feed, codes) for feed in PANEL_FEEDS])
 
     def snapshots(self, months: DateRange = None) -> DataFrame:
@@ -67,14 +67,16 @@ class _Prefetched(MarketData):
         return self._histories
 
     def _set_aside(self, feed: Feed, codes: DataFrame) -> None:
-        deliveries = self.landing.read(feed.source).join(codes, "vendor_cd", "left_semi")
+        deliveries = lookup_join(self.landing.read(feed.source), codes, ["vendor_cd"], "delivery_id")
         deliveries.hint("rebalance").write.parquet(self._histories.landing.path(feed.source))
 
 
 def _symbols_lacking_history(store: ResearchStore, coming: DataFrame) -> DataFrame:
     """Stored and coming eligible symbols, less those of finished months that have returns."""
-    stored, unfinished = store["month_end"].read(coming.columns), store.unfinished_run()
-    finished = stored.where(f"base_mt < '{unfinished.month}'") if unfinished else stored
-    settled, _ = split_known(eligible_symbols(finished), store["returns"].read())
-    _, lacking = split_known(eligible_symbols(stored.unionByName(coming)), settled)
+    stored = finished = store.symbols("month_end")
+    if unfinished := store.unfinished_run():
+        finished = stored.where(f"first_dt < {literal(month_before(unfinished.month).first)}")
+    settled, _ = split_known(finished, store.symbols("returns"))
+    everyone = stored.selectExpr("sym_cd").union(eligible_symbols(coming)).distinct()
+    _, lacking = split_known(everyone, settled)
     return lacking

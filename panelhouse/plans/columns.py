@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.functions.dates import quarter_key
 from panelhouse.functions.sql import is_in, literal
 from panelhouse.operators.panels import pending_columns, stack_named, widen
+from panelhouse.periods import NO_DAYS, DateSpan, parse_period
+from panelhouse.plans.derived import Derivations, DerivedTables
 from panelhouse.plans.market import MarketData
+from panelhouse.plans.panels import supplied_columns
 from panelhouse.plans.store import DERIVED_TABLES, RAW_TABLES, ResearchStore
 from panelhouse.runtime import materialize, run_together
 from panelhouse.sources.feeds import MONTH_END, PANEL_KEY, QUARTERLY, STOCK_FEEDS, Feed
@@ -23,12 +26,18 @@ _FILL_SCHEMA = (
 )
 
 
-def add_catalogued_columns(market: MarketData, store: ResearchStore) -> dict[str, list[str]]:
+def add_catalogued_columns(
+    market: MarketData,
+    store: ResearchStore,
+    derivations: Derivations | None = None,
+    as_of: date | None = None,
+) -> dict[str, list[str]]:
     """Add the columns that the catalogue flags, and return them by table.
 
-    Items that cannot be added go to the report ``rejected_columns`` with the reason. New
-    quarterly columns are carried into ``quarterly_prep``. A second run changes nothing, and a
-    run after a stop does what is left.
+    Items that cannot be added go to the report ``rejected_columns`` with the reason.
+    ``quarterly_prep`` gains whatever its derivation makes of new quarterly columns, so pass the
+    store's own ``derivations``; other ones are refused before anything changes. A second run
+    changes nothing, and a run after a stop does what is left.
     """
     store.require_loaded()
     items = materialize(_judge_items(market.landing.read("column_catalogue"), store))
@@ -36,12 +45,17 @@ def add_catalogued_columns(market: MarketData, store: ResearchStore) -> dict[str
     accepted = items.where("reason IS NULL").groupBy("table_name")
     wanted = dict(accepted.agg(F.expr("sort_array(collect_list(column_name))")).collect())
 
+    derived = DerivedTables(store, derivations)
+    measures = [*supplied_columns(store["quarterly"], QUARTERLY), *wanted.get("quarterly", ())]
+    span, symbols = store.span("quarterly") or NO_DAYS, store.symbols("quarterly")
+    reports = market.clean(QUARTERLY, measures, as_of, span, symbols), store["quarterly_prv"].read()
+    carried = derived.new_quarterly_columns(*reports)
+
     def add(feed: Feed) -> None:
         if feed.table in wanted:
-            add_panel_columns(market, store, feed, wanted[feed.table])
-        if feed is QUARTERLY:
-            lacking = set(store["quarterly"].columns) - set(store["quarterly_prep"].columns)
-            carry_into_quarterly_prep(market, store, sorted(lacking & set(QUARTERLY.extra)))
+            add_panel_columns(market, store, feed, wanted[feed.table], as_of)
+        if feed is QUARTERLY and carried:
+            derived.widen_quarterly(*reports)
 
     report = partial(store.report("rejected_columns").overwrite, items.where("reason IS NOT NULL"))
     run_together(market.spark, [report, *(partial(add, feed) for feed in STOCK_FEEDS)])
@@ -49,28 +63,22 @@ def add_catalogued_columns(market: MarketData, store: ResearchStore) -> dict[str
 
 
 def add_panel_columns(
-    market: MarketData, store: ResearchStore, feed: Feed, columns: Sequence[str]
+    market: MarketData,
+    store: ResearchStore,
+    feed: Feed,
+    columns: Sequence[str],
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Widen a feed's stored table with the vendor's current values, and return it.
+    """Widen a feed's stored table with the vendor's current values of its months, and return it.
 
     Rows and old values stay as stored. Among snapshots, only eligible rows take values.
     """
     table = store[feed.table]
+    months = table.months()
+    span = DateSpan(months[0], parse_period(f"{months[-1]:%Y-%m}").last) if months else NO_DAYS
+    values = market.current(feed, columns, as_of).where(span.covers())
     takers = "sym_obj" if feed is MONTH_END else "true"
-    return table.overwrite(widen(table.read(), market.current(feed, columns), PANEL_KEY, takers))
-
-
-def carry_into_quarterly_prep(
-    market: MarketData, store: ResearchStore, columns: Sequence[str]
-) -> None:
-    """Widen ``quarterly_prep`` with columns of the confirmed reports."""
-    if not columns:
-        return
-    confirmed = market.clean(QUARTERLY, columns).selectExpr(
-        "sym_cd", f"{quarter_key('base_dt')} AS quarter", *columns
-    )
-    table = store["quarterly_prep"]
-    table.overwrite(widen(table.read(), confirmed, ["sym_cd", "quarter"]))
+    return table.overwrite(widen(table.read(), values, PANEL_KEY, takers))
 
 
 def column_fill(store: ResearchStore, added: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from panelhouse.analytics.factors import FactorInputs, screening_factors
 from panelhouse.functions.sql import literal
 from panelhouse.operators.fundamentals import annual_series, quarterly_series
+from panelhouse.operators.panels import widen
 from panelhouse.operators.releases import DuePeriods
-from panelhouse.periods import month_text, year_span
+from panelhouse.periods import month_before, month_text, year_span
 from panelhouse.plans.store import ResearchStore
 from panelhouse.runtime import run_together
-from panelhouse.sources.tables import Marks
+from panelhouse.sources.feeds import PROVISIONAL, QUARTERLY, REPORT_FEEDS
+from panelhouse.sources.tables import Marks, column_types, require_columns
 
 _YEAR_END = "quarter(base_dt) = 4"
 
@@ -35,14 +37,14 @@ class Derivations:
     factors: Callable[[FactorInputs, str | None], DataFrame] = screening_factors
 
 
-def stored_factor_inputs(store: ResearchStore) -> FactorInputs:
-    """The stored raw tables, as input to a factor derivation."""
+def stored_factor_inputs(store: ResearchStore, span: DateSpan | None = None) -> FactorInputs:
+    """The stored snapshots and daily panels, optionally of one span, and all report versions."""
     return FactorInputs(
-        snapshots=store["month_end"].read(),
-        daily=store["daily"].read(),
-        returns=store["returns"].read(),
-        confirmed=store["quarterly"].read(),
-        provisional=store["quarterly_prv"].read(),
+        snapshots=store["month_end"].read(span=span),
+        daily=store["daily"].read(span=span),
+        returns=store["returns"].read(span=span),
+        confirmed=store.versions(QUARTERLY).read(),
+        provisional=store.versions(PROVISIONAL).read(),
     )
 
 
@@ -61,12 +63,11 @@ class DerivedTables:
 
     def build_all(self) -> None:
         """Replace all three tables with what the stored raw tables give now."""
-        inputs = stored_factor_inputs(self.store)
-        quarters = (inputs.confirmed, inputs.provisional)
+        quarters = [self.store[feed.table].read() for feed in REPORT_FEEDS]
         run_together(
             self.store.spark,
             [
-                partial(self.build_factors, inputs),
+                partial(self.build_factors, stored_factor_inputs(self.store)),
                 partial(self.build_quarterly, *quarters),
                 partial(self.build_annual, self.store["annual"].read(), *quarters),
             ],
@@ -86,6 +87,26 @@ class DerivedTables:
         rows = self.derive.quarterly(confirmed.where(recent), provisional.where(recent))
         self.store["quarterly_prep"].replace(rewritten, rows.where(rewritten), self.marks)
 
+    def new_quarterly_columns(self, confirmed: DataFrame, provisional: DataFrame) -> list[str]:
+        """The columns that ``quarterly_prep`` lacks of what reports with extra measures give.
+
+        Raises ``SchemaMismatch`` if the table was built by another derivation.
+        """
+        table = self.store["quarterly_prep"]
+        stored = column_types(table.read().schema)
+        basic = self.derive.quarterly(confirmed.drop(*QUARTERLY.extra), provisional).columns
+        derived = column_types(self.derive.quarterly(confirmed, provisional).schema)
+        new = [name for name in derived if name not in stored and name not in basic]
+        require_columns(table.name, stored, {c: kind for c, kind in derived.items() if c not in new})
+        return new
+
+    def widen_quarterly(self, confirmed: DataFrame, provisional: DataFrame) -> None:
+        """Give the stored rows of ``quarterly_prep`` the ``new_quarterly_columns``, if any."""
+        if new := self.new_quarterly_columns(confirmed, provisional):
+            table, key = self.store["quarterly_prep"], ["sym_cd", "quarter"]
+            derived = self.derive.quarterly(confirmed, provisional).select(*key, *new)
+            table.overwrite(widen(table.read(), derived, key), self.marks)
+
     def build_annual(
         self, annual: DataFrame, confirmed: DataFrame, provisional: DataFrame
     ) -> DataFrame:
@@ -113,15 +134,19 @@ class DerivedTables:
         )
         table.replace(f"year >= '{year}'", rows.where(f"year = '{year}'"), self.marks)
 
-    def build_factors(self, inputs: FactorInputs, month: str | None = None) -> None:
-        """Store one application month of ``filter_factors``, or replace it with all months.
+    def refresh_factors(self, month: str) -> None:
+        """Store one month of ``filter_factors`` from the stored tables.
 
-        A month that is stored already is replaced, so no row is ever repeated.
+        The default formula needs one month of them; any other is offered their whole history.
         """
-        table = self.store["filter_factors"]
-        if month is None:
-            table.overwrite(self.derive.factors(inputs, None), self.marks)
-            return
-        month = month_text(month)
-        this_month = f"base_mt = {literal(month)}"
-        table.replace(this_month, self.derive.factors(inputs, month).where(this_month), self.marks)
+        span = month_before(month) if self.derive.factors is screening_factors else None
+        self.store_factors(self.derive.factors(stored_factor_inputs(self.store, span), month), month)
+
+    def build_factors(self, inputs: FactorInputs) -> None:
+        """Replace ``filter_factors`` with all months."""
+        self.store["filter_factors"].overwrite(self.derive.factors(inputs, None), self.marks)
+
+    def store_factors(self, factors: DataFrame, month: str) -> None:
+        """Store one application month of ``factors`` in place of that month's stored rows."""
+        this_month = f"base_mt = {literal(month_text(month))}"
+        self.store["filter_factors"].replace(this_month, factors.where(this_month), self.marks)

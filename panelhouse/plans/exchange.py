@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from enum import Enum
 from functools import partial
 
@@ -15,10 +15,12 @@ from panelhouse.functions.dates import application_month
 from panelhouse.functions.sql import literal
 from panelhouse.operators import master
 from panelhouse.operators.responses import (
+    decode_once,
     malformed_responses,
     pages_to_refetch,
     payload_fields,
     response_statuses,
+    with_records,
 )
 from panelhouse.periods import DateRange, month_text
 from panelhouse.plans.market import MarketData
@@ -39,44 +41,51 @@ class Outcome(Enum):
 
 
 def quarantine_responses(
-    market: MarketData, store: ResearchStore, source: str = "exchange_responses"
+    store: ResearchStore, decoded: DataFrame, source: str = "exchange_responses"
 ) -> None:
-    """Set a source's malformed responses aside, bodies included."""
-    store.quarantine(source).overwrite(malformed_responses(market.landing.read(source)))
+    """Set the malformed ones of a source's decoded responses aside, bodies included."""
+    store.quarantine(source).overwrite(malformed_responses(decoded))
+
+
+def quarantine_lookups(market: MarketData, store: ResearchStore) -> None:
+    """Set the malformed holiday lists and index directories aside; a few land each year."""
+    decoded = with_records(market.landing.read("lookup_responses"), fields=[])
+    quarantine_responses(store, decoded, "lookup_responses")
 
 
 def validate_responses(market: MarketData, store: ResearchStore) -> DataFrame:
     """Quarantine malformed responses and list the pages to fetch again. Returns all statuses."""
-    responses = market.landing.read("exchange_responses")
+    decoded = decode_once(market.landing.read("exchange_responses"), fields=[])
 
     def judge() -> DataFrame:
-        statuses = response_statuses(responses)
+        statuses = response_statuses(decoded)
         store.report("pages_to_refetch").overwrite(pages_to_refetch(statuses))
         return statuses
 
-    statuses, _ = run_together(market.spark, [judge, partial(quarantine_responses, market, store)])
+    statuses, _ = run_together(market.spark, [judge, partial(quarantine_responses, store, decoded)])
     return statuses
 
 
 def decode_payloads(market: MarketData, store: ResearchStore) -> DataFrame:
     """Every field of every well-formed response; the malformed ones are quarantined."""
-    quarantine_responses(market, store)
-    return payload_fields(market.landing.read("exchange_responses"))
+    decoded = decode_once(market.landing.read("exchange_responses").distinct())
+    quarantine_responses(store, decoded)
+    return payload_fields(decoded)
 
 
 def build_listing(market: MarketData, store: ResearchStore) -> DataFrame:
     """Both markets' listing on every landed date; rejected records are quarantined."""
-    pages = materialize(market.pages("feed = 'listing'"))
-    mentions = master.page_mentions(pages, market.rules, market.index_lists)
+    pages = materialize(market.pages("listing"))
+    mentions = master.page_mentions(pages, market.rules, indices={})
     store.quarantine("listing_records").overwrite(master.rejected_records(mentions))
     return master.sector_listing(mentions, market.rules)
 
 
 def build_fund_list(market: MarketData, store: ResearchStore) -> DataFrame:
     """The listed funds on every landed date; pages never fetched well are reported."""
-    pages = materialize(market.pages("feed = 'funds'"))
+    pages = materialize(market.pages("funds"))
     store.report("lost_fund_pages").overwrite(master.blocking_pages(pages))
-    mentions = master.page_mentions(pages, market.rules, market.index_lists)
+    mentions = master.page_mentions(pages, market.rules, indices={})
     return master.list_members(mentions, ["inv_com"])
 
 
@@ -86,24 +95,26 @@ def build_master(market: MarketData, store: ResearchStore) -> DataFrame:
     Malformed responses and rejected records are quarantined, and each withheld date is
     reported with the pages that hold it back.
     """
-    pages, *_ = run_together(
+    decoded, indices, _ = run_together(
         market.spark,
         [
-            lambda: materialize(market.pages()),
-            partial(quarantine_responses, market, store),
-            partial(quarantine_responses, market, store, "lookup_responses"),
+            partial(decode_once, market.landing.read("exchange_responses"), master.RECORD_FIELDS),
+            lambda: market.index_lists,
+            partial(quarantine_lookups, market, store),
         ],
     )
-    mentions = master.page_mentions(pages, market.rules, market.index_lists)
+    pages = materialize(master.exchange_pages(decoded, market.rules, indices))
+    mentions = master.page_mentions(pages, market.rules, indices)
     rejected = master.rejected_records(mentions)
     run_together(
         market.spark,
         [
+            partial(quarantine_responses, store, decoded),
             partial(store.quarantine("listing_records").overwrite, rejected),
             partial(store.report("withheld_dates").overwrite, master.blocking_pages(pages)),
         ],
     )
-    return master.security_master(pages, market.rules, market.index_lists)
+    return master.security_master(pages, market.rules, indices)
 
 
 def load_month_end(market: MarketData, store: ResearchStore, months: DateRange) -> DataFrame:
@@ -128,7 +139,8 @@ def store_month_end(
 
 def latest_month(store: ResearchStore) -> str | None:
     """The greatest stored application month."""
-    return store["month_end"].read().selectExpr("max(base_mt)").first()[0]
+    months = store["month_end"].months()
+    return f"{months[-1] + timedelta(days=31):%Y-%m}" if months else None
 
 
 def append_month(

@@ -15,7 +15,7 @@ from panelhouse.operators.holidays import (
     readable_days,
     unreadable_days,
 )
-from panelhouse.plans.exchange import quarantine_responses
+from panelhouse.plans.exchange import quarantine_lookups
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore
 from panelhouse.runtime import materialize, run_together
@@ -31,7 +31,7 @@ def load_holidays(market: MarketData, store: ResearchStore, as_of: date | None =
         [
             partial(store["holidays"].overwrite, readable_days(listed)),
             partial(store.quarantine("unreadable_holidays").overwrite, unreadable_days(listed)),
-            partial(quarantine_responses, market, store, "lookup_responses"),
+            partial(quarantine_lookups, market, store),
         ],
     )
     return stored

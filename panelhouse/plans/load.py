@@ -10,6 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from panelhouse.operators.master import RECORD_FIELDS
+from panelhouse.operators.responses import decode_once
 from panelhouse.operators.skew import measured
 from panelhouse.operators.universe import eligible_symbols
 from panelhouse.periods import NO_DAYS, DateRange, DateSpan
@@ -17,10 +19,11 @@ from panelhouse.plans.derived import Derivations, DerivedTables
 from panelhouse.plans.exchange import quarantine_responses, store_month_end
 from panelhouse.plans.holidays import load_holidays
 from panelhouse.plans.market import MarketData
-from panelhouse.plans.store import ResearchStore, stored_columns
+from panelhouse.plans.panels import PanelUpkeep
+from panelhouse.plans.store import ResearchStore
 from panelhouse.plans.vendor import quarantine_deliveries
 from panelhouse.runtime import materialize, run_together
-from panelhouse.sources.feeds import PANEL_FEEDS, RETURNS, Feed
+from panelhouse.sources.feeds import PANEL_FEEDS, REPORT_FEEDS, RETURNS, Feed
 
 log = logging.getLogger(__name__)
 
@@ -45,41 +48,48 @@ def load_store(
     finished, updates refuse the store.
     """
     marks = {"load": uuid.uuid4().hex, "month": None}
-    snapshot_dates = market.snapshot_dates(months)
+    snapshot_dates, _ = run_together(
+        market.spark, [partial(market.snapshot_dates, months), lambda: market.index_lists]
+    )
     if not snapshot_dates:
         raise ValueError(f"the calendar has no application month in {months!r}")
+    windows = {feed.table: load_window(market, feed, months, lookbacks) for feed in PANEL_FEEDS}
+    windows["month_end"] = DateSpan(snapshot_dates[0].replace(day=1), snapshot_dates[-1])
     log.info("loading %d application months as of %s", len(snapshot_dates), run_day)
 
-    def load_tables() -> None:
-        snapshots = materialize(market.month_end(months, run_day))
+    def load_raw_tables() -> None:
+        decoded = decode_once(market.responses(months), RECORD_FIELDS)
+        snapshots = materialize(market.month_end(months, run_day, decoded=decoded))
         universe, _ = measured(eligible_symbols(snapshots))
 
         def load_panel(feed: Feed) -> None:
-            window = load_window(market, feed, months, lookbacks)
-            rows = panel_rows(market, feed, stored_columns(feed), run_day, window, universe)
+            rows = panel_rows(market, feed, list(feed.base), run_day, windows[feed.table], universe)
             store[feed.table].overwrite(rows, marks)
 
         jobs = [partial(load_panel, feed) for feed in PANEL_FEEDS]
         jobs.append(partial(store_month_end, market, store, months, snapshots, marks))
-        run_together(market.spark, jobs)
-        DerivedTables(store, derivations, marks).build_all()
+        run_together(market.spark, [*jobs, partial(quarantine_responses, store, decoded)])
 
+    upkeep = PanelUpkeep(market, store, run_day)
     run_together(
         market.spark,
         [
-            load_tables,
-            partial(load_holidays, market, store),
-            partial(quarantine_responses, market, store),
-            partial(quarantine_deliveries, market, store, run_day),
+            load_raw_tables,
+            *(partial(upkeep.keep_versions, feed, afresh=True) for feed in REPORT_FEEDS),
+            partial(load_holidays, market, store, run_day),
+            partial(quarantine_deliveries, market, store, run_day, windows),
         ],
     )
+    registers = [partial(store.symbols, name) for name in windows]
+    run_together(market.spark, [DerivedTables(store, derivations, marks).build_all, *registers])
 
 
 def load_window(
     market: MarketData, feed: Feed, months: DateRange, lookbacks: Lookbacks
 ) -> DateSpan:
     """The dates that a load of the months holds in a feed's table: lagged, except for returns."""
-    lagged, lookback = feed is not RETURNS, lookbacks.get(feed.table, 0)
+    # The open range starts with the calendar, so there is nothing to look back on.
+    lagged, lookback = feed is not RETURNS, 0 if months is None else lookbacks.get(feed.table, 0)
     return market.calendar.window(months, feed.freq, lagged, lookback) or NO_DAYS
 
 

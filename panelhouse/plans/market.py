@@ -13,6 +13,7 @@ from panelhouse.functions.sql import is_in
 from panelhouse.operators import holidays, master
 from panelhouse.operators.deliveries import current_rows, usable_rows
 from panelhouse.operators.panels import of_symbols, widen
+from panelhouse.operators.responses import with_records
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.operators.universe import eligible_symbols
 from panelhouse.periods import NO_DAYS, DateRange, DateSpan
@@ -58,16 +59,21 @@ class MarketData:
         """The member list of each tracked index."""
         return master.find_index_lists(self.landing.read("lookup_responses"), self.rules)
 
-    def pages(self, where: str = "true") -> DataFrame:
-        """The standing listing, index and fund pages among the responses passing ``where``."""
-        responses = self.landing.read("exchange_responses").where(where)
-        return master.exchange_pages(
-            master.master_responses(responses, self.rules, self.index_lists)
-        )
+    def responses(self, months: DateRange = None) -> DataFrame:
+        """The exchange's responses for the snapshots of the given application months, or of all."""
+        dates = self.snapshot_dates(months)
+        return self.landing.read("exchange_responses").where(is_in("trade_dt", dates))
+
+    def pages(self, feed: str | None = None) -> DataFrame:
+        """The standing pages of one feed, 'listing', 'index_members' or 'funds', or of all three."""
+        responses = self.landing.read("exchange_responses")
+        responses = responses.where(is_in("feed", [feed])) if feed else responses
+        decoded = with_records(responses, master.RECORD_FIELDS)
+        return master.exchange_pages(decoded, self.rules, self._indices_for(feed))
 
     def mentions(self, feed: str) -> DataFrame:
-        """The records of one feed: 'listing', 'index_members' or 'funds'."""
-        return master.page_mentions(self.pages(is_in("feed", [feed])), self.rules, self.index_lists)
+        """The records of one feed."""
+        return master.page_mentions(self.pages(feed), self.rules, self._indices_for(feed))
 
     def snapshot_dates(self, months: DateRange = None) -> list[date]:
         """The month-ends before the given application months, or all month-ends."""
@@ -78,19 +84,28 @@ class MarketData:
 
     def snapshots(self, months: DateRange = None) -> DataFrame:
         """The security master on the month-ends of the given application months, or of all."""
-        dates, indices = run_together(
-            self.spark, [lambda: self.snapshot_dates(months), lambda: self.index_lists]
+        responses, _ = run_together(
+            self.spark, [lambda: self.responses(months), lambda: self.index_lists]
         )
-        return master.security_master(self.pages(is_in("trade_dt", dates)), self.rules, indices)
+        return self.master_of(with_records(responses, master.RECORD_FIELDS))
+
+    def master_of(self, decoded: DataFrame) -> DataFrame:
+        """The security master that some decoded responses give."""
+        pages = master.exchange_pages(decoded, self.rules, self.index_lists)
+        return master.security_master(pages, self.rules, self.index_lists)
 
     def month_end(
         self,
         months: DateRange = None,
         as_of: date | None = None,
         columns: Sequence[str] = tuple(MONTH_END.base),
+        decoded: DataFrame | None = None,
     ) -> DataFrame:
-        """The snapshots with the vendor's month-end ``columns`` attached to eligible rows."""
-        snapshots = self.snapshots(months)
+        """The snapshots with the vendor's month-end ``columns`` attached to eligible rows.
+
+        A job that has ``decoded`` the months' responses already passes them in.
+        """
+        snapshots = self.snapshots(months) if decoded is None else self.master_of(decoded)
         if not columns:
             return snapshots
         vendor = self.current(MONTH_END, columns, as_of)
@@ -181,6 +196,10 @@ class MarketData:
             panel = panel.unionByName(self.index_returns(self.rules.stored_indices, as_of, span))
         return panel.orderBy("base_dt", "sym_cd") if ordered else panel
 
+    def _indices_for(self, feed: str | None) -> master.IndexLists:
+        """Only index pages need the index directory to have landed."""
+        return self.index_lists if feed in (None, "index_members") else {}
+
 
 def _columns(feed: Feed, columns: Sequence[str] | None) -> list[str]:
     return list(feed.base if columns is None else columns)

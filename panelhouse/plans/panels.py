@@ -6,15 +6,17 @@ import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelhouse.operators.panels import date_span, of_symbols
+from panelhouse.functions.sql import literal
+from panelhouse.operators.deliveries import latest_rows
+from panelhouse.operators.panels import of_symbols
 from panelhouse.operators.skew import measured
-from panelhouse.operators.universe import eligible_symbols, split_known
 from panelhouse.periods import DateSpan
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore
 from panelhouse.runtime import union_all
-from panelhouse.sources.feeds import ARRIVAL_ORDER, PANEL_KEY, PROVISIONAL, RETURNS, Feed
+from panelhouse.sources.feeds import PANEL_KEY, PROVISIONAL, RETURNS, Feed
 from panelhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -22,7 +24,7 @@ log = logging.getLogger(__name__)
 
 def supplied_columns(table: Table, feed: Feed) -> list[str]:
     """The stored columns that the feed can fill, including those added since the first load."""
-    return [name for name in table.columns if name in feed.measures or name in ARRIVAL_ORDER]
+    return [name for name in table.columns if name in feed.measures]
 
 
 class PanelUpkeep:
@@ -50,21 +52,50 @@ class PanelUpkeep:
             table.merge(fresh, PANEL_KEY, delete=outdated, span=onward)
 
     def add_history(self, feed: Feed, symbols: DataFrame) -> None:
-        """Give new symbols their rows over the panel's whole stored span."""
+        """Give new symbols their rows over the panel's whole stored span, in place of stored ones.
+
+        Unless they were backfilled earlier they have none, and no stored row is read.
+        """
         table = self.store[feed.table]
-        if span := date_span(table.read()):
+        if span := self.store.span(feed.table):
             history = self._fetch(feed, span, symbols, self.market.histories)
-            table.merge(history, PANEL_KEY, among=symbols.selectExpr("sym_cd"))
+            if of_symbols(self.store.symbols(feed.table), symbols).isEmpty():
+                table.append(history)
+            else:
+                table.merge(history, PANEL_KEY)
+
+    def fill_history(self, feed: Feed, symbols: DataFrame, own_span: str = "false") -> DataFrame:
+        """Append the rows that symbols lack within the panel's span, and return those rows.
 
-    def fill_history(self, feed: Feed, symbols: DataFrame) -> DataFrame:
-        """Like ``add_history``, but stored rows never change. Returns the rows it added."""
+        Symbols for which ``own_span`` holds gain rows only between their own first and last one.
+        """
         table = self.store[feed.table]
-        stored = table.read()
-        span = date_span(stored)
+        span = self.store.span(feed.table)
         if span is None:
-            return stored
-        present = stored.join(symbols, "sym_cd", "left_semi")
-        return table.append(self._fetch(feed, span, symbols).join(present, PANEL_KEY, "left_anti"))
+            return table.read().limit(0)
+        present = table.read(PANEL_KEY).join(symbols, "sym_cd", "left_semi")
+        ends = present.groupBy("sym_cd").agg(
+            F.expr("min(base_dt) AS first_dt"), F.expr("max(base_dt) AS last_dt")
+        )
+        lacking = self._fetch(feed, span, symbols).join(present, PANEL_KEY, "left_anti")
+        wanted = lacking.join(symbols.join(ends, "sym_cd", "left"), "sym_cd").where(
+            f"NOT ({own_span}) OR base_dt BETWEEN first_dt AND last_dt"
+        )
+        return table.append(wanted.selectExpr(*lacking.columns))
+
+    def keep_versions(self, feed: Feed, afresh: bool = False) -> None:
+        """Add each day's last version of the reports that arrived since the last call, or of all."""
+        table = self.store.versions(feed)
+        since, marks = None if afresh else table.marks.get("as_of"), {"as_of": str(self.as_of)}
+        if since and since >= marks["as_of"]:
+            return
+        arrived = self.market.dated(feed, self.as_of)
+        if since:
+            arrived = arrived.where(f"recv_ts >= TIMESTAMP_NTZ{literal(since)}")
+        columns = [name for name in arrived.columns if name not in PANEL_KEY]
+        by_day = arrived.selectExpr("*", "date(recv_ts) AS recv_dt")
+        versions = latest_rows(by_day, columns, [*PANEL_KEY, "recv_dt"]).drop("recv_dt")
+        (table.append if since else table.overwrite)(versions, marks)
 
     def catch_up_returns(self, run_day: date) -> None:
         """Append returns from after the last stored day to the trading day before ``run_day``.
@@ -73,19 +104,15 @@ class PanelUpkeep:
         trading day to catch up, nothing at all is added.
         """
         table = self.store[RETURNS.table]
-        stored = table.read()
-        span = date_span(stored)
+        span = self.store.span(RETURNS.table)
         if span is None:
             return
         day = timedelta(days=1)
         window = DateSpan(span.last + day, run_day - day)
         if not self.market.calendar.entries("D", window):
             return
-        universe = eligible_symbols(self.store["month_end"].read())
-        # Most symbols show on the last stored day; only the others are sought in the whole table.
-        _, unseen = split_known(universe, table.read(span=DateSpan(span.last, span.last)))
-        sought, _ = measured(unseen)
-        _, unknown = split_known(unseen, of_symbols(stored, sought))
+        universe = self.store.universe()
+        unknown = universe.join(self.store.symbols(RETURNS.table), "sym_cd", "left_anti")
         newcomers, n_newcomers = measured(unknown)
         added = [
             self._fetch(RETURNS, window, universe),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelhouse.operators.panels import panel_changes
 from panelhouse.operators.skew import measured
@@ -15,39 +17,38 @@ from panelhouse.plans.market import MarketData
 from panelhouse.plans.panels import PanelUpkeep, supplied_columns
 from panelhouse.plans.store import HEADLINE_MEASURES, ResearchStore, headline_rows
 from panelhouse.runtime import materialize, run_together, union_all
-from panelhouse.sources.feeds import PANEL_FEEDS, PANEL_KEY, Feed
+from panelhouse.sources.feeds import PANEL_FEEDS, PANEL_KEY, REPORT_FEEDS, Feed
 
 
 def backfill_new_symbols(market: MarketData, store: ResearchStore, months: DateRange) -> DataFrame:
     """Load the history of symbols that are eligible in ``months`` but in no stored snapshot."""
-    stored = store["month_end"].read(where="sym_obj")
-    _, new = split_known(eligible_symbols(market.snapshots(months)), stored)
-    return backfill_symbols(market, store, new)
+    store.require_loaded()
+    _, new = split_known(eligible_symbols(market.snapshots(months)), store.universe())
+    return _fill_panels(PanelUpkeep(market, store, as_of=None), measured(new)[0])
 
 
-def refill_returning_symbols(market: MarketData, store: ResearchStore) -> DataFrame:
-    """Fill the holes of symbols that left the universe and came back.
+def refill_gaps(market: MarketData, store: ResearchStore, run_day: date | None = None) -> DataFrame:
+    """Fill the holes of all ever-eligible symbols. Returns the appended rows, with ``came_back``.
 
-    Updates count them as retained and fetch only their latest periods, so the months away
-    stay empty and spoil every look-back across them.
+    Updates fetch only a retained symbol's latest periods, so months spent outside the universe,
+    and rows that came late, stay missing and spoil every look-back across them. A symbol that
+    left and came back is filled over each panel's whole span, any other between its own rows.
     """
-    returning = symbol_statuses(store["month_end"].read()).where("came_back")
-    return backfill_symbols(market, store, returning.selectExpr("sym_cd").distinct())
-
+    store.require_loaded()
+    statuses = symbol_statuses(store["month_end"].read())
+    symbols, _ = measured(statuses.groupBy("sym_cd").agg(F.expr("max(came_back) AS came_back")))
+    added = _fill_panels(PanelUpkeep(market, store, run_day), symbols, own_span="NOT came_back")
+    return added.join(symbols, "sym_cd").selectExpr(*added.columns, "came_back")
 
-def backfill_symbols(market: MarketData, store: ResearchStore, symbols: DataFrame) -> DataFrame:
-    """Append to all five panels the rows that the symbols lack within the stored span.
 
-    Stored rows never change and no key is stored twice. Returns the appended rows, stacked.
-    """
-    store.require_loaded()
-    upkeep = PanelUpkeep(market, store, as_of=None)
-    symbols, _ = measured(symbols)
+def _fill_panels(upkeep: PanelUpkeep, symbols: DataFrame, own_span: str = "false") -> DataFrame:
+    """The rows appended to all five panels, stacked. No stored row changes, no key comes twice."""
 
     def fill(feed: Feed) -> DataFrame:
-        return headline_rows(feed.table, upkeep.fill_history(feed, symbols))
+        return headline_rows(feed.table, upkeep.fill_history(feed, symbols, own_span))
 
-    return union_all(run_together(market.spark, [partial(fill, feed) for feed in PANEL_FEEDS]))
+    jobs = [partial(fill, feed) for feed in PANEL_FEEDS]
+    return union_all(run_together(symbols.sparkSession, jobs))
 
 
 def repair_drift(
@@ -58,12 +59,12 @@ def repair_drift(
 ) -> DataFrame:
     """Make the five panels equal a load of ``months`` from all deliveries. Returns the changes.
 
-    Rows outside the dates of such a load are left alone, and only files holding a changed key
+    Rows outside the dates of such a load are left alone, and only months holding a changed key
     are rewritten. A panel's changes go to the report ``panel_changes`` first, under the number
     of its repair, so a restart neither loses nor repeats an entry.
     """
     store.require_loaded()
-    universe, _ = measured(eligible_symbols(store["month_end"].read()))
+    universe, _ = measured(store.universe())
 
     def repair(feed: Feed) -> DataFrame:
         table = store[feed.table]
@@ -85,6 +86,9 @@ def repair_drift(
             fresh = changes.where("new IS NOT NULL").selectExpr(*PANEL_KEY, "new.*")
             gone = changes.where("new IS NULL")
             table.merge(fresh, PANEL_KEY, delete=gone, span=window, marks={"repairs": number})
+        if feed in REPORT_FEEDS:
+            kept_until = date.fromisoformat(store.versions(feed).marks["as_of"])
+            PanelUpkeep(market, store, kept_until).keep_versions(feed, afresh=True)
         return entries
 
     return union_all(run_together(market.spark, [partial(repair, feed) for feed in PANEL_FEEDS]))

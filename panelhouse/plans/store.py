@@ -8,11 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelhouse.functions.sql import literal
+from panelhouse.operators.panels import date_span
+from panelhouse.operators.trading_calendar import TradingCalendar
+from panelhouse.operators.universe import eligible_symbols
+from panelhouse.periods import NO_DAYS, DateRange, DateSpan
+from panelhouse.rules import MarketRules
 from panelhouse.runtime import union_all
-from panelhouse.sources.feeds import ARRIVAL_ORDER, PANEL_KEY, Feed
+from panelhouse.sources.feeds import PANEL_KEY, Feed
 from panelhouse.sources.tables import Marks, Table
 
-# Table -> the column that it is partitioned and clustered on.
+# Table -> the column that it is partitioned on.
 RAW_TABLES = {
     "holidays": None,
     "month_end": "base_dt",
@@ -53,15 +59,6 @@ class MonthRun:
         return {"month": self.month, "run_day": self.run_day.isoformat()}
 
 
-def stored_columns(feed: Feed) -> list[str]:
-    """What a first load keeps of a feed besides the key.
-
-    Quarterly reports keep their arrival, so that factors built from the stored tables can
-    leave out figures that came after a snapshot.
-    """
-    return [*feed.base, *(ARRIVAL_ORDER if feed.freq == "Q" else ())]
-
-
 def headline_rows(table: str, rows: DataFrame) -> DataFrame:
     """Rows of a stored table, cut down to the table's name, their key and one ``amount``."""
     amount = f"double({HEADLINE_MEASURES[table]}) AS amount"
@@ -90,6 +87,10 @@ class ResearchStore:
         """A table of the derived store."""
         return Table(self.spark, f"{self.derived_folder}/{name}", time_column, ["sym_cd"])
 
+    def versions(self, feed: Feed) -> Table:
+        """Every version of a feed's quarterly reports, from which factors see what was known."""
+        return self.panel("versions", feed.table)
+
     def quarantine(self, name: str) -> Table:
         """A table of input that a job could not use."""
         return Table(self.spark, f"{self.folder}/quarantine/{name}")
@@ -98,6 +99,44 @@ class ResearchStore:
         """A table of findings for the people who run the store."""
         return Table(self.spark, f"{self.folder}/reports/{name}", time_column)
 
+    def calendar(self, span: DateSpan | None = None) -> TradingCalendar:
+        """The trading calendar of the stored holidays, by default over the usual years."""
+        holidays = self["holidays"].read()
+        return TradingCalendar.from_holidays(holidays, span or MarketRules().calendar_span())
+
+    def universe(self, months: DateRange = None) -> DataFrame:
+        """The symbols eligible in the stored snapshots of some application months, or of any."""
+        if months is None:
+            return self.symbols("month_end").selectExpr("sym_cd")
+        dates = self.calendar().window(months, "ME") or NO_DAYS
+        return eligible_symbols(self["month_end"].read(span=dates))
+
+    def symbols(self, name: str) -> DataFrame:
+        """Each ``sym_cd`` with rows in a panel, or eligible ones in ``month_end``, and its first.
+
+        The answer is kept in a register. Bringing that up to date reads only what was written
+        to the table since, so it is right whoever changed the table and wherever a job stopped.
+        """
+        table, register = self[name], Table(self.spark, f"{self.folder}/registers/{name}")
+        version = table.version
+        if change := table.read_since(register.marks.get("version", 0)):
+            rows, rewritten_from = change
+            rows = rows.where("sym_obj") if name == "month_end" else rows
+            seen = rows.selectExpr("sym_cd", "base_dt AS first_dt")
+            if register.exists:
+                seen = seen.union(register.read(where=f"first_dt < {literal(rewritten_from)}"))
+            firsts = seen.groupBy("sym_cd").agg(F.expr("min(first_dt) AS first_dt"))
+            return register.overwrite(firsts, {"version": version})
+        return register.read()
+
+    def span(self, name: str) -> DateSpan | None:
+        """A panel's first and last date, from its register and its latest month."""
+        table = self[name]
+        if not (months := table.months()):
+            return None
+        latest = table.read("base_dt", span=DateSpan(months[-1], date.max))
+        return date_span(latest.union(self.symbols(name).selectExpr("first_dt")))
+
     def require_loaded(self) -> None:
         """Raise ``IncompleteStore`` unless all tables stem from one finished first load."""
         loads = {self[name].marks.get("load") for name in MONTHLY_TABLES}

@@ -19,14 +19,14 @@ from panelhouse.operators.releases import due_periods
 from panelhouse.operators.skew import measured
 from panelhouse.operators.universe import split_known
 from panelhouse.periods import month_before, month_text
-from panelhouse.plans.derived import Derivations, DerivedTables, stored_factor_inputs
+from panelhouse.plans.derived import Derivations, DerivedTables
 from panelhouse.plans.exchange import Outcome, append_month
 from panelhouse.plans.holidays import refresh_holidays
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.panels import PanelUpkeep
 from panelhouse.plans.store import MONTHLY_TABLES, MonthRun, ResearchStore
 from panelhouse.runtime import run_together
-from panelhouse.sources.feeds import ANNUAL, DAILY, PROVISIONAL, QUARTERLY, Feed
+from panelhouse.sources.feeds import ANNUAL, DAILY, PROVISIONAL, QUARTERLY, REPORT_FEEDS, Feed
 
 log = logging.getLogger(__name__)
 
@@ -96,10 +96,10 @@ class _MonthUpdate:
             run_together(self.store.spark, steps)
 
     def _panel_steps(self) -> Steps:
-        eligible, month = self.store["month_end"].read(where="sym_obj"), literal(self.run.month)
+        snapshot = month_before(self.run.month)
         groups = split_known(
-            eligible.where(f"base_mt = {month}").selectExpr("sym_cd"),
-            eligible.where(f"base_mt < {month}"),
+            self.store["month_end"].read("sym_cd", where="sym_obj", span=snapshot),
+            self.store.symbols("month_end").where(f"first_dt < {literal(snapshot.first)}"),
         )
         (retained, n_retained), (new, n_new) = run_together(
             self.store.spark, [partial(measured, symbols) for symbols in groups]
@@ -107,7 +107,7 @@ class _MonthUpdate:
         log.info("month %s: %d retained and %d new symbols", self.run.month, n_retained, n_new)
         newcomers = new if n_new else None
         recent_rows = {
-            DAILY: partial(self.panels.add_period, DAILY, month_before(self.run.month)),
+            DAILY: partial(self.panels.add_period, DAILY, snapshot),
             QUARTERLY: partial(self.panels.add_period, QUARTERLY, self.due.confirmed),
             PROVISIONAL: partial(self.panels.restate_provisional, self.due.provisional),
             ANNUAL: partial(self.panels.add_period, ANNUAL, self.due.annual),
@@ -125,6 +125,8 @@ class _MonthUpdate:
         add_recent_rows()
         if newcomers is not None:
             self.panels.add_history(feed, newcomers)
+        if feed in REPORT_FEEDS:
+            self.panels.keep_versions(feed)
         self.store[feed.table].mark(self.run.marks)
 
     def _update_returns(self) -> None:
@@ -132,10 +134,9 @@ class _MonthUpdate:
         self.store["returns"].mark(self.run.marks)
 
     def _derived_steps(self) -> Steps:
-        inputs = stored_factor_inputs(self.store)
-        quarters, annual = (inputs.confirmed, inputs.provisional), self.store["annual"].read()
+        annual, *quarters = (self.store[feed.table].read() for feed in (ANNUAL, *REPORT_FEEDS))
         return {
-            "filter_factors": partial(self.derived.build_factors, inputs, self.run.month),
+            "filter_factors": partial(self.derived.refresh_factors, self.run.month),
             "quarterly_prep": partial(self.derived.refresh_quarterly, *quarters, self.due),
             "annual_prep": partial(self.derived.refresh_annual, annual, *quarters, self.due),
         }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -15,19 +16,28 @@ from panelhouse.operators.deliveries import (
     unusable_rows,
 )
 from panelhouse.operators.panels import stack_named
+from panelhouse.periods import DateSpan
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore
 from panelhouse.runtime import materialize, run_together, union_all
 from panelhouse.sources.feeds import ARRIVAL_ORDER, FEEDS, Feed
 
 
-def quarantine_deliveries(market: MarketData, store: ResearchStore, as_of: date) -> None:
-    """Set aside every feed's deliveries that are unusable or dated off its calendar."""
-    rejected = union_all(
-        rejected_rows(market.landing.read(feed.source, as_of), feed, market.calendar)
-        for feed in FEEDS
-    )
-    store.quarantine("vendor_rows").overwrite(rejected)
+def quarantine_deliveries(
+    market: MarketData, store: ResearchStore, as_of: date, windows: Mapping[str, DateSpan]
+) -> None:
+    """List the undated deliveries, and the unusable or off-calendar ones in each table's window.
+
+    Only their identifying columns are read; the measures stay where they landed.
+    """
+
+    def rejects(feed: Feed) -> DataFrame:
+        landed = market.landing.read(feed.source, as_of)
+        asked = landed.where(f"base_dt IS NULL OR {windows[feed.table].covers()}")
+        identities = asked.selectExpr("vendor_cd", "base_dt", *ARRIVAL_ORDER)
+        return rejected_rows(identities, feed, market.calendar)
+
+    store.quarantine("vendor_rows").overwrite(union_all(map(rejects, FEEDS)))
 
 
 def validate_deliveries(market: MarketData, store: ResearchStore) -> DataFrame:

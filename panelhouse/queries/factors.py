@@ -20,12 +20,11 @@ from panelhouse.sources.feeds import PROVISIONAL, QUARTERLY, RETURNS
 def filter_factors_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored screening and factor table: earlier months at once, then the latest appended."""
     market, store = workspace(spark, data_dir)
-    derived, snapshots = DerivedTables(store), materialize(market.snapshots())
-    (latest,) = snapshots.selectExpr("max(base_mt)").first()
-    earlier = snapshots.where(snapshots.base_mt < latest)
-    derived.build_factors(research.factor_inputs(market, earlier))
+    factors = materialize(screening_factors(research.factor_inputs(market, market.snapshots())))
+    (latest,) = factors.selectExpr("max(base_mt)").first()
+    store["filter_factors"].overwrite(factors.where(factors.base_mt < latest))
     if latest:
-        derived.build_factors(research.factor_inputs(market, snapshots), latest)
+        DerivedTables(store).store_factors(factors, latest)
     return store["filter_factors"].read()
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelhouse.operators.fundamentals import first_announcements, known_fundamentals
 from panelhouse.operators.releases import due_periods
-from panelhouse.plans.columns import carry_into_quarterly_prep
-from panelhouse.plans.derived import DerivedTables
+from panelhouse.plans.derived import Derivations, DerivedTables
 from panelhouse.plans.market import MarketData
 from panelhouse.queries.workspace import study_market, workspace
 from panelhouse.sources.feeds import ANNUAL, PROVISIONAL, QUARTERLY
@@ -56,12 +55,16 @@ def refresh_annual_prep(
 
 
 def derived_add_columns(
-    spark: SparkSession, data_dir: str, stored_on: date = date(2024, 5, 2)
+    spark: SparkSession,
+    data_dir: str,
+    stored_on: date = date(2024, 5, 2),
+    derivations: Derivations | None = None,
 ) -> DataFrame:
     """The quarterly series of an earlier day, widened with the extra confirmed measures."""
     market, store = workspace(spark, data_dir)
-    DerivedTables(store).build_quarterly(*_quarters(market, stored_on))
-    carry_into_quarterly_prep(market, store, list(QUARTERLY.extra))
+    derived = DerivedTables(store, derivations)
+    derived.build_quarterly(*_quarters(market, stored_on))
+    derived.widen_quarterly(market.clean(QUARTERLY, QUARTERLY.measures), market.clean(PROVISIONAL))
     return store["quarterly_prep"].read()
 
 

@@ -106,4 +106,5 @@ MONTH_END = Feed(
 
 FEEDS = (DAILY, RETURNS, INDEX_RETURNS, QUARTERLY, PROVISIONAL, ANNUAL, MONTH_END)
 PANEL_FEEDS = (DAILY, QUARTERLY, PROVISIONAL, ANNUAL, RETURNS)
+REPORT_FEEDS = (QUARTERLY, PROVISIONAL)
 STOCK_FEEDS = (*PANEL_FEEDS, MONTH_END)

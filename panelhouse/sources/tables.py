@@ -1,10 +1,10 @@
 """Stored Parquet tables whose changes appear whole or not at all.
 
 Spark's overwrite mode deletes the old files first, so a stop can lose the table, and a plan
-cannot replace a table that it reads. Here every change writes new files, then publishes one
-small numbered version file listing the paths that make up the table::
+cannot replace a table that it reads. Here a change writes partitions to a new folder and then
+publishes one small numbered pointer, which names the folders of each partition::
 
-    <table>/data/write_id=<id>/stored_year=2024/part-....parquet
+    <table>/data/write_id=<id>/stored_month=2024-01-01/
     <table>/versions/0000000007.json
 
 Nothing is changed or deleted in place. A table takes one writer at a time.
@@ -15,23 +15,27 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
-from panelhouse.functions.sql import quoted
+from panelhouse.functions.sql import is_in, literal, quoted
 from panelhouse.periods import DateSpan
 from panelhouse.sources.files import Folder
 
 Marks = Mapping[str, str | int | None]
 Predicate = Column | str
+Time = date | str | int | None
 
-_YEAR = "stored_year"
-_FOLDER_COLUMNS = (StructField("write_id", StringType()), StructField(_YEAR, IntegerType()))
-_FILE_IN_TABLE = "concat('data/', substring_index(_metadata.file_path, '/data/', -1))"
+_Partitions = Mapping[str, Sequence[str]]
+_MONTH = "stored_month"
+# Spark's name for the partition of nulls.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaMismatch(ValueError):
@@ -63,17 +67,26 @@ def require_columns(table: str, expected: Mapping[str, str], found: Mapping[str,
 class _Version:
     number: int
     schema: StructType
-    paths: Sequence[str] = ()
+    partitions: _Partitions = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
 
+    def holding(self, times: Iterable[Time]) -> _Partitions:
+        keys = set(map(_partition_of, times))
+        return {key: folders for key, folders in self.partitions.items() if key in keys}
+
+    def within(self, span: DateSpan | None) -> _Partitions:
+        if span is None:
+            return self.partitions
+        first, last = map(_partition_of, span)
+        return {key: folders for key, folders in self.partitions.items() if first <= key <= last}
+
 
 class Table:
-    """A Parquet table, partitioned by the year of ``time_column`` and clustered on it.
+    """A Parquet table partitioned by ``time_column``: by the month of a date, or by a period key.
 
-    ``time_column`` is a date, a timestamp or a period key that starts with its year. Large
-    tables get files that each hold one value of it, so Parquet statistics skip whole files
-    and a change to recent rows rewrites only recent files. ``sort_by`` orders the rows of
-    one time within a file. A table without a time column keeps everything under year 0.
+    Files are sorted by time and then ``sort_by``. Appending adds a folder to a partition, and
+    any other change replaces whole partitions. ``resolve`` is applied to the rows of partitions
+    that have several folders, when they are read or compacted.
 
     Every change can set ``marks``, notes such as "done up to May" that are published together
     with the rows. A restarted job reads them to tell finished steps from unfinished ones.
@@ -85,17 +98,24 @@ class Table:
         folder: str,
         time_column: str | None = None,
         sort_by: Sequence[str] = (),
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.time_column = time_column
         self.sort_by = sort_by
+        self._resolve = resolve
         self._folder = Folder(spark, folder)
         self.name = posixpath.basename(self._folder.location)
 
+    @property
+    def version(self) -> int:
+        """The number of changes so far."""
+        return int((self._folder.last_name("versions/*.json") or "0").removesuffix(".json"))
+
     @property
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been written."""
-        return self._latest() is not None
+        return self.version > 0
 
     @property
     def columns(self) -> list[str]:
@@ -105,12 +125,15 @@ class Table:
     @property
     def marks(self) -> Marks:
         """The latest value of every mark."""
-        version = self._latest()
-        return version.marks if version else {}
+        return self._current(StructType()).marks
+
+    def months(self) -> list[date]:
+        """The first days of the months in which a table dated by day has rows, in order."""
+        return sorted(map(date.fromisoformat, self._current().partitions.keys() - {_UNDATED}))
 
     def live_paths(self) -> list[str]:
-        """The files and folders in use. Everything else under ``data`` is history."""
-        return [self._folder.resolve(path) for path in self._current().paths]
+        """The folders in use. Everything else under ``data`` is history."""
+        return self._paths(self._current().partitions)
 
     def read(
         self,
@@ -120,40 +143,64 @@ class Table:
     ) -> DataFrame:
         """All, some or one column of the rows passing ``where``, which may use any column.
 
-        ``span`` bounds a time column of dates, and prunes the partitions of other years.
-        The frame goes on showing this version of the table, whatever is written later.
+        What ``where`` says about the time column prunes partitions. A ``span`` of dates does so
+        before they are even listed. The frame goes on showing this version of the table.
         """
         version = self._current()
-        rows = self._scan(version.schema, version.paths, span)
-        if where is not None:
-            rows = rows.where(where)
+        rows = self._matching(version.schema, version.within(span), where)
+        if span:
+            rows = rows.where(span.covers(self.time_column))
         if columns is None:
             return rows
         return rows.selectExpr(*map(quoted, [columns] if isinstance(columns, str) else columns))
 
+    def read_at(self, times: Sequence[Time]) -> DataFrame:
+        """The rows of the given times, from their partitions alone."""
+        version = self._current()
+        rows = self._matching(version.schema, version.holding(times))
+        return rows.where(is_in(quoted(self.time_column), times))
+
+    def read_since(self, number: int) -> tuple[DataFrame, date] | None:
+        """What became of a table dated by day after version ``number``, or ``None`` if nothing.
+
+        That is the first month that was rewritten, ``date.max`` for none, and the rows of that
+        month and later ones together with the rows appended to earlier months.
+        """
+        now, then = self._current(), self._load(number).partitions if number else {}
+        if number and now.partitions == then:
+            return None
+        rewritten = [key for key, old in then.items() if old[0] not in now.partitions.get(key, ())]
+        cut = min([*rewritten, date.max.isoformat()])
+        fresh = {
+            key: folders[0 if key >= cut else len(then.get(key, ())) :]
+            for key, folders in now.partitions.items()
+        }
+        return self._matching(now.schema, fresh), date.fromisoformat(cut)
+
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Create the table or replace its rows and columns. Returns the rows as stored."""
-        version = self._latest() or _Version(0, rows.schema)
+        old = self._current(rows.schema)
         written = self._write(rows)
-        self._publish(version, rows.schema, written, marks)
-        return self._scan(rows.schema, written)
+        self._publish(_Version(old.number, rows.schema, {}, old.marks), {}, [written], marks)
+        return self._matching(rows.schema, written)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows, duplicates included, matching columns by name. Returns the added rows."""
         version, written = self._stage(rows)
-        self._publish(version, version.schema, [*version.paths, *written], marks)
-        return self._scan(version.schema, written)
+        self._publish(version, {}, [written], marks)
+        return self._matching(version.schema, written)
 
     def delete(self, where: Predicate) -> None:
         """Delete the rows for which ``where`` is true; those for which it is null stay."""
         version = self._current()
-        self._publish(version, version.schema, self._without_rows(version, where), None)
+        hit, spared = self._without_rows(version, where)
+        self._publish(version, hit, [spared], None)
 
     def replace(self, where: Predicate, rows: DataFrame, marks: Marks | None = None) -> None:
         """Delete the rows for which ``where`` is true and add ``rows``, as one change."""
         version, written = self._stage(rows)
-        kept = self._without_rows(version, where)
-        self._publish(version, version.schema, [*kept, *written], marks)
+        hit, spared = self._without_rows(version, where)
+        self._publish(version, hit, [spared, written], marks)
 
     def merge(
         self,
@@ -162,150 +209,137 @@ class Table:
         *,
         delete: DataFrame | None = None,
         span: DateSpan | None = None,
-        among: DataFrame | None = None,
         marks: Marks | None = None,
-    ) -> DataFrame:
-        """Add rows in place of stored ones with the same ``keys``. Returns the added rows.
+    ) -> None:
+        """Add rows in place of stored ones with the same ``keys``.
 
-        ``delete`` holds further keys to remove in the same change. ``span`` and ``among``, the
-        values of some key columns, narrow the search for the stored rows; if given, they must
-        cover all these keys.
+        ``delete`` holds further keys to remove in the same change. ``span`` narrows the search
+        for the stored rows, and must cover all these keys.
         """
         version, written = self._stage(rows)
-        added, keys = self._scan(version.schema, written), list(keys)
-        outdated = added.selectExpr(*keys)
+        outdated = self._matching(version.schema, written).selectExpr(*keys)
         if delete is not None:
             outdated = outdated.unionByName(delete.selectExpr(*keys))
-
-        def going(stored: DataFrame) -> DataFrame:
-            if among is not None:
-                stored = stored.join(among, among.columns, "left_semi")
-            return stored.join(outdated, keys, "left_semi")
-
-        def staying(stored: DataFrame) -> DataFrame:
-            return stored.join(outdated, keys, "left_anti")
-
-        kept = self._rewrite(version, going, staying, span)
-        self._publish(version, version.schema, [*kept, *written], marks)
-        return added
+        hit = spared = {}
+        if searched := version.within(span):
+            stored = self._matching(version.schema, searched)
+            hit = self._partitions_of(version, stored.join(outdated, list(keys), "left_semi"))
+        if hit:
+            stored = self._matching(version.schema, hit)
+            spared = self._write(stored.join(outdated, list(keys), "left_anti"))
+        self._publish(version, hit, [spared, written], marks)
 
     def mark(self, marks: Marks) -> None:
         """Set marks without changing any row."""
-        version = self._current()
-        self._publish(version, version.schema, version.paths, marks)
+        self._publish(self._current(), {}, [], marks)
 
-    def compact(self, small_bytes: int = 16 * 2**20) -> None:
-        """Merge the small files that many small changes leave. Larger files are not touched."""
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite as one folder each partition that appends have left in ``min_folders`` or more."""
         version = self._current()
-        paths = self._rewrite(
-            version,
-            going=lambda stored: stored.where(f"_metadata.file_size < {small_bytes}"),
-            staying=lambda stored: stored,
-        )
-        self._publish(version, version.schema, paths, None)
+        if due := {key: old for key, old in version.partitions.items() if len(old) >= min_folders}:
+            self._publish(version, due, [self._write(self._matching(version.schema, due))], None)
 
-    def _latest(self) -> _Version | None:
-        name = self._folder.last_name("versions/*.json")
-        if name is None:
-            return None
-        saved = json.loads(self._folder.read_text(f"versions/{name}"))
+    def _load(self, number: int) -> _Version:
+        saved = json.loads(self._folder.read_text(f"versions/{number:010d}.json"))
         schema = StructType.fromJson(saved["schema"])
-        return _Version(int(name.removesuffix(".json")), schema, saved["paths"], saved["marks"])
+        return _Version(number, schema, saved["partitions"], saved["marks"])
 
-    def _current(self) -> _Version:
-        version = self._latest()
-        if version is None:
+    def _current(self, schema_if_new: StructType | None = None) -> _Version:
+        if number := self.version:
+            return self._load(number)
+        if schema_if_new is None:
             raise MissingTable(f"nothing is stored at {self._folder.location}")
-        return version
+        return _Version(0, schema_if_new)
 
     def _publish(
-        self, previous: _Version, schema: StructType, paths: Sequence[str], marks: Marks | None
+        self, old: _Version, dropped: _Partitions, added: list[_Partitions], marks: Marks | None
     ) -> None:
+        partitions = {key: kept for key, kept in old.partitions.items() if key not in dropped}
+        for written in added:
+            partitions |= {key: [*partitions.get(key, ()), *new] for key, new in written.items()}
         saved = {
-            "schema": schema.jsonValue(),
-            "paths": list(paths),
-            "marks": {**previous.marks, **(marks or {})},
+            "schema": old.schema.jsonValue(),
+            "partitions": partitions,
+            "marks": {**old.marks, **(marks or {})},
         }
-        self._folder.create_text(f"versions/{previous.number + 1:010d}.json", json.dumps(saved))
+        self._folder.create_text(f"versions/{old.number + 1:010d}.json", json.dumps(saved))
+
+    def _paths(self, partitions: _Partitions) -> list[str]:
+        return [self._folder.resolve(path) for folders in partitions.values() for path in folders]
+
+    def _is_dated(self, schema: StructType) -> bool:
+        return bool(self.time_column) and schema[self.time_column].dataType == DateType()
+
+    def _matching(
+        self, schema: StructType, partitions: _Partitions, where: Predicate | None = None
+    ) -> DataFrame:
+        """The rows of some partitions, resolved where need be, that pass ``where``."""
+        layered = {key: many for key, many in partitions.items() if self._resolve and many[1:]}
+        plain = {key: folders for key, folders in partitions.items() if key not in layered}
+        rows = self._scan(schema, plain, where)
+        if layered:
+            rows = rows.unionByName(self._resolve(self._scan(schema, layered, where)))
+        return rows if where is None else rows.where(where)
 
     def _scan(
-        self, schema: StructType, paths: Sequence[str], span: DateSpan | None = None
+        self, schema: StructType, partitions: _Partitions, where: Predicate | None
     ) -> DataFrame:
-        if not paths:
+        if not (paths := self._paths(partitions)):
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(nulls)
-        rows = (
-            self.spark.read.schema(StructType([*schema, *_FOLDER_COLUMNS]))
-            .option("basePath", self._folder.resolve("data"))
-            .parquet(*map(self._folder.resolve, paths))
-        )
-        if span:
-            years = f"{_YEAR} BETWEEN {span.first.year} AND {span.last.year}"
-            rows = rows.where(f"{years} AND {span.covers(self.time_column)}")
-        return rows.drop(*(column.name for column in _FOLDER_COLUMNS))
+        with_folders = StructType(list(schema)).add("write_id", "string").add(_MONTH, "date")
+        reader = self.spark.read.schema(with_folders)
+        rows = reader.option("basePath", self._folder.resolve("data")).parquet(*paths)
+        if self._is_dated(schema) and self.time_column in str(where) and _UNDATED not in partitions:
+            # Every row passes this join. Spark applies the predicate to the days as well, and
+            # prunes the months of which none is left.
+            first, last = map(date.fromisoformat, (min(partitions), max(partitions)))
+            day = f"date_add({literal(first)}, int(id))"
+            days = self.spark.range(0, (last - first).days + 31, 1, 1).selectExpr(
+                f"{day} AS {quoted(self.time_column)}", f"trunc({day}, 'month') AS {_MONTH}"
+            )
+            rows = rows.join(F.broadcast(days), [self.time_column, _MONTH], "left_semi")
+        return rows.selectExpr(*map(quoted, schema.names))
 
-    def _stage(self, rows: DataFrame) -> tuple[_Version, list[str]]:
+    def _stage(self, rows: DataFrame) -> tuple[_Version, _Partitions]:
         """Check ``rows`` against the table and write them where no reader looks yet."""
-        version = self._latest() or _Version(0, rows.schema)
+        version = self._current(rows.schema)
         require_columns(self.name, column_types(version.schema), column_types(rows.schema))
         return version, self._write(rows)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write rows to a new folder, and return its path unless it stayed empty."""
-        path, time = f"data/write_id={uuid.uuid4().hex}", self.time_column
-        # Unlike ``repartition``, rebalancing splits a large date over as many tasks as it needs.
+    def _write(self, rows: DataFrame) -> _Partitions:
+        """Write rows to a new folder, and return the partitions that it holds."""
+        path, time, column = f"data/write_id={uuid.uuid4().hex}", self.time_column, _MONTH
+        # Unlike ``repartition``, rebalancing splits a large month over as many tasks as it needs.
         if time is None:
-            arranged = rows.hint("rebalance").selectExpr("*", f"0 AS {_YEAR}")
-        elif time in rows.columns:
-            is_key = isinstance(rows.schema[time].dataType, StringType)
-            year = f"try_cast(left({time}, 4) AS INT)" if is_key else f"year({time})"
-            arranged = (
-                rows.hint("rebalance", time)
-                .selectExpr("*", f"{year} AS {_YEAR}")
-                .sortWithinPartitions(_YEAR, time, *self.sort_by)
-            )
-        else:
+            rows = rows.hint("rebalance").selectExpr("*", f"date(NULL) AS {column}")
+        elif time not in rows.columns:
             raise SchemaMismatch(f"{self.name}: missing {time}, which it is partitioned on")
-        arranged.write.partitionBy(_YEAR).parquet(self._folder.resolve(path))
-        return [path] if self._folder.last_name(f"{path}/{_YEAR}=*") else []
-
-    def _without_rows(self, version: _Version, where: Predicate) -> list[str]:
-        where = F.expr(where) if isinstance(where, str) else where
-        return self._rewrite(
-            version,
-            going=lambda stored: stored.where(where),
-            staying=lambda stored: stored.where(~where.eqNullSafe(True)),
+        else:
+            if self._is_dated(rows.schema):
+                rows = rows.selectExpr("*", f"trunc({quoted(time)}, 'month') AS {column}")
+            else:
+                column = time
+            rows = rows.hint("rebalance", column).sortWithinPartitions(column, time, *self.sort_by)
+        rows.write.partitionBy(column).parquet(self._folder.resolve(path))
+        names = self._folder.names(f"{path}/{column}=*")
+        return {unquote(name.partition("=")[2]): [f"{path}/{name}"] for name in names}
+
+    def _partitions_of(self, version: _Version, rows: DataFrame) -> _Partitions:
+        """The partitions that some stored rows lie in. Their distinct times are collected."""
+        time = quoted(self.time_column) if self.time_column else "NULL"
+        return version.holding(row[0] for row in rows.selectExpr(time).distinct().collect())
+
+    def _without_rows(self, version: _Version, where: Predicate) -> tuple[_Partitions, _Partitions]:
+        """The partitions with rows passing ``where``, and those partitions written without them."""
+        hit = version.partitions and self._partitions_of(
+            version, self._matching(version.schema, version.partitions, where)
         )
+        stays = ~(F.expr(where) if isinstance(where, str) else where).eqNullSafe(True)
+        return hit, hit and self._write(self._matching(version.schema, hit).where(stays))
 
-    def _rewrite(
-        self,
-        version: _Version,
-        going: Callable[[DataFrame], DataFrame],
-        staying: Callable[[DataFrame], DataFrame],
-        span: DateSpan | None = None,
-    ) -> list[str]:
-        """The table's paths once the files with ``going`` rows are rewritten without them."""
-        if not version.paths:
-            return []
-        stored = self._scan(version.schema, version.paths, span)
-        located = stored.selectExpr("*", f"{_FILE_IN_TABLE} AS _file")
-        # One short row per file at most, less than Spark holds to plan the scan.
-        hit = {row[0] for row in going(located).selectExpr("_file").distinct().collect()}
-        if not hit:
-            return list(version.paths)
-        untouched, rewritten = [], []
-        for path in version.paths:
-            files = self._files(path)
-            changing = hit.intersection(files)
-            rewritten += sorted(changing)
-            untouched += [file for file in files if file not in changing] if changing else [path]
-        return [*untouched, *self._write(staying(self._scan(version.schema, rewritten)))]
-
-    def _files(self, path: str) -> list[str]:
-        if path.endswith(".parquet"):
-            return [path]
-        return [
-            f"{path}/{year}/{name}"
-            for year in self._folder.names(f"{path}/{_YEAR}=*")
-            for name in self._folder.names(f"{path}/{year}/*.parquet")
-        ]
+
+def _partition_of(time: Time) -> str:
+    if time is None:
+        return _UNDATED
+    return str(time.replace(day=1) if isinstance(time, date) else time)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files land.
 
 Vendor rows come days to months late and none may be dropped, so no watermark can bound the
-state. State that grows with the rows therefore lives in stored tables, where a batch reads only
-the files it touches, rather than in executor memory.
+state. State that grows with the rows therefore lives in stored tables rather than in executor
+memory. A batch reads only its own dates there and appends only the rows that it changes.
 """

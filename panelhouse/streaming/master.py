@@ -7,43 +7,42 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelhouse.functions.sql import is_in
 from panelhouse.operators.master import RECORD_FIELDS, master_responses, security_master
 from panelhouse.operators.responses import (
     EXCHANGE_PAGE,
+    decode_once,
     malformed_responses,
     standing_pages,
-    with_records,
 )
 from panelhouse.runtime import run_together
-from panelhouse.streaming.runner import StreamContext, append_once, fold_into
+from panelhouse.streaming.live import append_once
+from panelhouse.streaming.runner import StreamContext
 
 
 def maintain_master(context: StreamContext) -> StreamingQuery:
     """Keep the table ``security_master`` current while responses land page by page.
 
-    Each page's best response is kept decoded, and only the dates that a batch touches are
-    built again. A date can thus lose symbols, be withheld, and reappear once it is mended.
+    Each page's best response is kept decoded, and only dates on which one changes are built
+    again. A date can thus lose symbols, be withheld, and reappear once it is mended.
     """
     rules, indices = context.market.rules, context.market.index_lists
-    pages, master = context.state("pages", "trade_dt"), context.table("security_master")
-    quarantine = context.store.quarantine("live_responses")
+    pages, master = context.table("state/pages"), context.table("security_master")
+    quarantine = context.log("quarantine/responses")
     best_of_page = partial(standing_pages, page=EXCHANGE_PAGE)
 
-    def rebuild_dates(batch: DataFrame) -> None:
-        decoded = with_records(master_responses(batch, rules, indices), RECORD_FIELDS)
-        changed = fold_into(pages, decoded, EXCHANGE_PAGE, best_of_page)
-        # One value per landed day at most.
-        (dates,) = changed.selectExpr("collect_set(trade_dt)").first()
-        rebuilt = security_master(pages.read(where=is_in("trade_dt", dates)), rules, indices)
-        master.replace(is_in("base_dt", dates), rebuilt)
+    def rebuild_dates(decoded: DataFrame, batch_id: int) -> None:
+        changed = pages.fold(master_responses(decoded, rules, indices), best_of_page, batch_id)
+        dates = changed.selectExpr("trade_dt").distinct()
+        rebuilt = security_master(pages.read_like(dates), rules, indices)
+        master.replace(dates.toDF("base_dt"), rebuilt, batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_once(batch, RECORD_FIELDS)
         run_together(
             batch.sparkSession,
             [
-                partial(rebuild_dates, batch),
-                partial(append_once, quarantine, malformed_responses(batch), batch_id),
+                partial(rebuild_dates, decoded, batch_id),
+                partial(append_once, quarantine, malformed_responses(decoded), batch_id),
             ],
         )
 

@@ -10,24 +10,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelhouse.functions.dates import hour_start
 from panelhouse.operators.deliveries import is_usable, latest_rows, rejected_rows, usable_rows
-from panelhouse.operators.panels import date_span
 from panelhouse.runtime import materialize, run_together
-from panelhouse.sources.feeds import ARRIVAL_ORDER, DAILY, PANEL_KEY
-from panelhouse.streaming.runner import StreamContext, append_once, fold_into, once
+from panelhouse.sources.feeds import ARRIVAL_ORDER, DAILY
+from panelhouse.streaming.live import append_once
+from panelhouse.streaming.runner import StreamContext
 
+_SYMBOL_SHARDS = 16
 _HOURLY_COUNTS = ("n_deliveries", "n_repeats", "n_unusable", "n_late")
 
 
 def upsert_daily_panel(context: StreamContext) -> StreamingQuery:
     """Keep the table ``daily`` at the feed's current rows, and quarantine unusable ones."""
-    panel, quarantine = context.table("daily"), context.store.quarantine("live_daily")
+    panel, quarantine = context.table("daily"), context.log("quarantine/daily_rows")
     latest = partial(latest_rows, columns=[*ARRIVAL_ORDER, *DAILY.base])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_together(
             batch.sparkSession,
             [
-                partial(fold_into, panel, usable_rows(batch, DAILY), PANEL_KEY, latest),
+                partial(panel.fold, usable_rows(batch, DAILY), latest, batch_id),
                 partial(append_once, quarantine, rejected_rows(batch, DAILY, None), batch_id),
             ],
         )
@@ -41,7 +42,7 @@ def register_symbols(context: StreamContext) -> StreamingQuery:
     A symbol is announced once, in ``new_symbols``, by the batch that first sees it. The state
     is one small row per symbol, so it is left to Spark's own streaming aggregation.
     """
-    register, announced = context.table("symbols", None), context.table("new_symbols", None)
+    register, announced = context.table("symbols"), context.log("new_symbols")
     seen = (
         usable_rows(context.read(DAILY.source), DAILY)
         .groupBy("sym_cd")
@@ -55,12 +56,12 @@ def register_symbols(context: StreamContext) -> StreamingQuery:
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updated = materialize(batch)
+        updated = materialize(batch.selectExpr("*", f"crc32(sym_cd) % {_SYMBOL_SHARDS} AS shard"))
         new = updated.selectExpr("sym_cd", "first_seen", f"{batch_id}L AS batch_id")
-        if register.exists:
-            new = new.join(register.read("sym_cd"), "sym_cd", "left_anti")
+        if register.stored.exists:
+            new = new.join(register.read_like(updated), "sym_cd", "left_anti")
         append_once(announced, new, batch_id)
-        register.merge(updated, ["sym_cd"])
+        register.replace(updated, updated, batch_id)
 
     return context.start("symbols", seen, handle, [register, announced], mode="update")
 
@@ -69,9 +70,9 @@ def monitor_feed(context: StreamContext) -> StreamingQuery:
     """Count deliveries, repeats, unusable and late rows by hour in the table ``feed_hours``.
 
     A ledger of the ids seen tells a repeat from a first copy. Copies share their arrival time,
-    so a batch consults only the ledger's files for the days that it covers.
+    so a batch consults the ledger only for the days that it covers.
     """
-    hours, ledger = context.table("feed_hours", "recv_dt"), context.state("deliveries", "recv_dt")
+    hours, ledger = context.table("feed_hours"), context.log("state/deliveries", "recv_dt")
 
     def add_up(counts: DataFrame) -> DataFrame:
         sums = (F.expr(f"sum({name}) AS {name}") for name in _HOURLY_COUNTS)
@@ -89,7 +90,8 @@ def monitor_feed(context: StreamContext) -> StreamingQuery:
             .selectExpr("*", "date(recv_ts) AS recv_dt", "true AS is_new")
         )
         if ledger.exists:
-            known = ledger.read("delivery_id", span=date_span(deliveries, "recv_dt"))
+            (days,) = deliveries.selectExpr("collect_set(recv_dt)").first()
+            known = ledger.read_at(days).selectExpr("delivery_id")
             deliveries = materialize(
                 deliveries.drop("is_new")
                 .join(known.selectExpr("*", "false AS is_new"), "delivery_id", "left")
@@ -105,7 +107,7 @@ def monitor_feed(context: StreamContext) -> StreamingQuery:
         )
         new_ids = deliveries.where("is_new").selectExpr("delivery_id", "recv_dt")
         # The counts go first: until they are stored, a replay must still find these ids new.
-        once(hours, batch_id, partial(fold_into, hours, counts, ["hour_start"], add_up))
+        hours.fold(counts, add_up, batch_id)
         append_once(ledger, new_ids, batch_id)
 
     return context.start("feed_hours", context.read(DAILY.source), handle, [hours, ledger])

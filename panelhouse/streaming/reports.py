@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelhouse.sources.feeds import PANEL_KEY, PROVISIONAL, QUARTERLY
 from panelhouse.streaming.pairing import latest_of_each, side_by_side
-from panelhouse.streaming.runner import StreamContext, fold_into
+from panelhouse.streaming.runner import StreamContext
 
 _FIGURES = list(PROVISIONAL.base)
 
@@ -18,24 +18,22 @@ def track_best_figures(context: StreamContext) -> StreamingQuery:
     Confirmed figures beat provisional ones whenever they came. Withdrawals are remembered in
     the state table, so an older announcement that is read later does not come back.
     """
-    standing, figures = context.state("quarterly_reports"), context.table("quarterly_figures")
+    standing, figures = context.table("state/quarterly_reports"), context.table("quarterly_figures")
 
     def combine(rows: DataFrame) -> DataFrame:
         return latest_of_each(rows, "confirmed", "provisional")
 
-    def handle(batch: DataFrame, _: int) -> None:
-        changed = fold_into(standing, batch, PANEL_KEY, combine)
-        figures.merge(_best_figures(changed), PANEL_KEY, delete=changed)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = standing.fold(batch, combine, batch_id)
+        on_quarter_ends = changed.where(context.calendar().contains("base_dt", "Q"))
+        figures.replace(changed, _best_figures(on_quarter_ends), batch_id)
 
     reports = side_by_side(
         context,
         confirmed=(QUARTERLY, _FIGURES),
         provisional=(PROVISIONAL, [*_FIGURES, "withdrawn"]),
     )
-    on_quarter_ends = context.market.calendar.contains("base_dt", "Q")
-    return context.start(
-        "quarterly_figures", reports.where(on_quarter_ends), handle, [standing, figures]
-    )
+    return context.start("quarterly_figures", reports, handle, [standing, figures])
 
 
 def _best_figures(standing: DataFrame) -> DataFrame:

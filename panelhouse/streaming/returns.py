@@ -9,38 +9,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelhouse.analytics.returns import monthly_returns
 from panelhouse.operators.deliveries import latest_rows, usable_rows
-from panelhouse.operators.panels import date_span
-from panelhouse.periods import FREQUENCIES, DateSpan
-from panelhouse.runtime import materialize
-from panelhouse.sources.feeds import ARRIVAL_ORDER, DAILY, PANEL_KEY, RETURNS
+from panelhouse.sources.feeds import ARRIVAL_ORDER, DAILY, RETURNS
 from panelhouse.streaming.pairing import latest_of_each, side_by_side
-from panelhouse.streaming.runner import StreamContext, fold_into
+from panelhouse.streaming.runner import StreamContext
 
 
 def track_monthly_returns(context: StreamContext) -> StreamingQuery:
     """Keep each stock's compounded return per month in the table ``monthly_returns``.
 
     A corrected day cannot be divided out of a product that may be zero, so the standing daily
-    returns are kept and every month that a batch touches is compounded again.
+    returns are kept, closed days included, and a symbol's month is compounded again when one of
+    them changes.
     """
-    days, months = context.state("daily_returns"), context.table("monthly_returns", "month_dt")
-    latest = partial(latest_rows, columns=[*ARRIVAL_ORDER, "ret"])
-    key, month_dt = ["sym_cd", "month_dt"], "trunc(base_dt, 'month') AS month_dt"
-
-    def handle(batch: DataFrame, _: int) -> None:
-        changed = fold_into(days, batch, PANEL_KEY, latest)
-        if not months.exists:
-            months.append(monthly_returns(days.read()))
-        elif changed_days := date_span(changed):
-            span = _whole_months(changed_days)
-            touched = materialize(changed.selectExpr("sym_cd", month_dt).distinct())
-            standing = days.read(span=span).selectExpr("*", month_dt)
-            compounded = monthly_returns(standing.join(touched, key, "left_semi"))
-            months.merge(compounded, key, delete=touched, span=span)
+    days, months = context.table("state/daily_returns"), context.table("monthly_returns")
+    latest = partial(latest_rows, columns=[*ARRIVAL_ORDER, "ret"], key=days.key)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = days.fold(batch, latest, batch_id).selectExpr(*months.key).distinct()
+        standing = days.read_like(touched).where(context.calendar().contains("base_dt"))
+        months.replace(touched, monthly_returns(standing.drop("month_dt")), batch_id)
 
     deliveries = usable_rows(context.read(RETURNS.source), RETURNS)
-    on_calendar = context.market.calendar.contains("base_dt")
-    return context.start("monthly_returns", deliveries.where(on_calendar), handle, [days, months])
+    by_month = deliveries.selectExpr("*", "trunc(base_dt, 'month') AS month_dt")
+    return context.start("monthly_returns", by_month, handle, [days, months])
 
 
 def match_prices_and_returns(context: StreamContext) -> StreamingQuery:
@@ -60,12 +51,7 @@ def match_prices_and_returns(context: StreamContext) -> StreamingQuery:
 
     both = side_by_side(context, price=(DAILY, ["close_px"]), earned=(RETURNS, ["ret"]))
 
-    def handle(batch: DataFrame, _: int) -> None:
-        fold_into(pairs, batch, PANEL_KEY, pair)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pairs.fold(batch, pair, batch_id)
 
     return context.start("price_return_pairs", both, handle, [pairs])
-
-
-def _whole_months(span: DateSpan) -> DateSpan:
-    first, last = (FREQUENCIES["M"].period_for(day, lagged=False) for day in span)
-    return DateSpan(first.first, last.last)

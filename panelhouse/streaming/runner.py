@@ -1,21 +1,37 @@
-"""Starting streams, and writing their batches so that a replayed batch does no harm."""
+"""Starting streams, and the tables that they keep."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelhouse.operators.panels import date_span
+from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore
-from panelhouse.runtime import materialize
-from panelhouse.sources.tables import Marks, Table
+from panelhouse.sources.tables import Table
+from panelhouse.streaming.live import LiveTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Live table -> its key. Those under "state" are what a stream remembers for later batches.
+LIVE_KEYS = {
+    "daily": ("base_dt", "sym_cd"),
+    "feed_hours": ("recv_dt", "hour_start"),
+    "monthly_returns": ("month_dt", "sym_cd"),
+    "price_return_pairs": ("base_dt", "sym_cd"),
+    "quarterly_figures": ("base_dt", "sym_cd"),
+    "security_master": ("base_dt", "sym_cd"),
+    "symbols": ("shard", "sym_cd"),
+    "state/daily_returns": ("month_dt", "base_dt", "sym_cd"),
+    "state/pages": ("trade_dt", "feed", "list_id", "page_no"),
+    "state/quarterly_reports": ("base_dt", "sym_cd"),
+}
+
 
 @dataclass(frozen=True)
 class StreamContext:
@@ -23,7 +39,7 @@ class StreamContext:
 
     Without an ``interval`` such as '1 minute', a stream works off what has landed and ends.
     Its progress is kept in the store beside its tables, so starting it again resumes it.
-    After ``compact_every`` batches it merges the small files that they have left.
+    A partition is compacted once ``compact_every`` batches have added to it.
     """
 
     market: MarketData
@@ -36,29 +52,32 @@ class StreamContext:
         """A landed source as a stream, under its declared schema."""
         return self.market.landing.stream(source, {"maxFilesPerTrigger": str(self.files_per_batch)})
 
-    def table(self, name: str, time_column: str | None = "base_dt") -> Table:
-        """A table that a stream keeps for its readers."""
+    def table(self, name: str) -> LiveTable:
+        """One of the tables in ``LIVE_KEYS``."""
+        return LiveTable(self.store.spark, f"{self.store.folder}/live/{name}", LIVE_KEYS[name])
+
+    def log(self, name: str, time_column: str = "noted_on") -> Table:
+        """A table that a stream only appends to."""
         return Table(self.store.spark, f"{self.store.folder}/live/{name}", time_column)
 
-    def state(self, name: str, time_column: str | None = "base_dt") -> Table:
-        """A table in which a stream remembers what it needs for later batches."""
-        return self.table(f"state/{name}", time_column)
+    def calendar(self) -> TradingCalendar:
+        """The calendar, read anew each day so that a running stream sees new years and holidays."""
+        return _calendar_on(self.market, date.today())
 
     def start(
         self,
         name: str,
         rows: DataFrame,
         handle: BatchHandler,
-        tables: Sequence[Table],
+        tables: Sequence[Table | LiveTable],
         mode: str = "append",
     ) -> StreamingQuery:
         """Start or resume the stream ``name``, whose ``handle`` writes each batch to ``tables``."""
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             handle(batch, batch_id)
-            if (batch_id + 1) % self.compact_every == 0:
-                for table in tables:
-                    table.compact()
+            for table in tables:
+                table.compact(max(self.compact_every, 2))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
@@ -70,32 +89,6 @@ class StreamContext:
         )
 
 
-def once(table: Table, batch_id: int, change: Callable[[Marks], object]) -> None:
-    """Make a change that must not be repeated, unless the table shows that this batch made it."""
-    if table.marks.get("batch", -1) < batch_id:
-        change({"batch": batch_id})
-
-
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows exactly once."""
-    once(table, batch_id, lambda marks: table.append(rows, marks))
-
-
-def fold_into(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    marks: Marks | None = None,
-) -> DataFrame:
-    """Combine new rows with the stored ones of the same keys. Returns those keys' new rows.
-
-    ``combine`` reduces rows to one per key and accepts its own output. If it picks the latest
-    or greatest, the result is the same for any order, batching or replay of the input.
-    """
-    if not table.exists:
-        return table.append(combine(rows), marks)
-    incoming = materialize(combine(rows))
-    span = date_span(incoming, table.time_column)
-    stored = table.read(span=span).join(incoming, list(keys), "left_semi")
-    return table.merge(combine(incoming.unionByName(stored)), keys, span=span, marks=marks)
+@lru_cache(maxsize=8)
+def _calendar_on(market: MarketData, _day: date) -> TradingCalendar:
+    return MarketData(market.spark, market.landing.folder, market.rules).calendar

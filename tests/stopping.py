@@ -1,15 +1,17 @@
-"""Stopping a job at the worst moment: after it has written rows, before it publishes them."""
+"""Stopping a job just before it publishes its rows, or when it reads what it should not."""
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from panelhouse.sources.files import Folder
+from panelhouse.sources.tables import Table
 
 
 @contextmanager
@@ -25,3 +27,12 @@ def stop_at(table: str, change: int = 1) -> Iterator[None]:
     with mock.patch.object(Folder, "create_text", failing):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def spoil(table: Table, before: str, since: str = "") -> int:
+    """Corrupt the files of some months on purpose, so that any scan of them fails. Counts them."""
+    folders = [Path(path) for path in table.live_paths() if since <= path[-10:] < before]
+    files = [file for folder in folders for file in folder.glob("*.parquet")]
+    for file in files:
+        file.write_bytes(b"made unreadable by the test")
+    return len(files)

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
+from panelhouse import MarketData
 from panelhouse.cli import main
 from panelhouse.plans.exchange import latest_month
 from tests.comparing import rows_of
@@ -19,7 +22,8 @@ def test_a_store_is_run_from_the_command_line(spark, tiny_landing, store):
 
     n_rows = store["returns"].read().count()
     run("compact", "returns")
-    assert (len(store["returns"].live_paths()), store["returns"].read().count()) == (1, n_rows)
+    assert len(store["returns"].live_paths()) == len(store["returns"].months())
+    assert store["returns"].read().count() == n_rows
 
     run("derive")
     run("portfolio", "--month", "2024-05")
@@ -29,3 +33,8 @@ def test_a_store_is_run_from_the_command_line(spark, tiny_landing, store):
     run("extract", "2024-02", "2024-02", "annual", "--symbols", "07H3Q0", "--lookback", "1")
     extracted = store.panel("extracts", "annual").read()
     assert rows_of(extracted, "sym_cd", "year(base_dt)") == [("07H3Q0", 2022), ("07H3Q0", 2023)]
+
+    with mock.patch.object(MarketData, "snapshots", side_effect=AssertionError("decoded again")):
+        run("extract", "2024-02", "2024-03", "daily")
+    symbols = set(rows_of(store.panel("extracts", "daily").read("sym_cd")))
+    assert symbols and symbols <= set(rows_of(store.universe(("2024-02", "2024-03"))))

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from panelhouse import MarketData, MarketRules
 from panelhouse.plans import exchange
 from panelhouse.plans.exchange import Outcome
+from panelhouse.queries import exchange as queries
 from tests.building import day, delivery, frame, listed, response, write_landing
-from tests.comparing import rows_of
+from tests.comparing import rows_of, run_with_store
 
 FLAGS = ("sym_cd", "ksp_200", "ksq_bc", "inv_com", "sym_obj")
 
@@ -137,3 +140,13 @@ def test_only_a_later_month_is_appended(spark, landing, store):
     assert outcomes == [Outcome.NO_SNAPSHOT, Outcome.APPENDED, Outcome.REFUSED, Outcome.REFUSED]
     assert rows_of(store["month_end"].read("base_mt")) == [("2021-05",)]
     assert rows_of(store.report("month_requests").read())[-1] == (4, "2021-03", "refused")
+
+
+def test_listing_and_funds_need_only_the_exchange_responses(spark, landing, tmp_path):
+    shutil.copy(f"{landing}/exchange_responses.parquet", tmp_path)
+    assert queries.sector_listing(spark, str(tmp_path)).count() == 10
+    assert queries.recode_sector(spark, str(tmp_path)).count() == 4
+    funds, store = run_with_store(queries.investment_companies, spark, str(tmp_path), tmp_path)
+    assert rows_of(funds, "sym_cd") == [("000040",), ("000050",)]
+    lost = store.report("lost_fund_pages").read(["trade_dt", "list_id"])
+    assert rows_of(lost) == [(day("2021-03-31"), "12016")]

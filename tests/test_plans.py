@@ -9,9 +9,9 @@ from unittest import mock
 
 import pytest
 
-from panelhouse import MarketData
+from panelhouse import MarketData, Table
 from panelhouse.operators.skew import measured
-from panelhouse.queries import calendars, extracts
+from panelhouse.queries import calendars, exchange, extracts, upkeep
 from panelhouse.runtime import shared_folder
 from panelhouse.sources.feeds import DAILY
 from tests.building import frame
@@ -31,6 +31,23 @@ def test_the_master_scans_and_decodes_the_responses_once(spark, small_landing):
     assert not re.search("SortMergeJoin|NestedLoop|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [upkeep.initial_load, exchange.security_master, exchange.payload_rows]
+)
+def test_a_job_decodes_the_bodies_once_for_its_result_and_its_quarantine(spark, tiny_landing, query):
+    frames, run = type(spark.range(0)), []
+
+    def noting(action, place: int):
+        return lambda *arguments: run.append(arguments[place]) or action(*arguments)
+
+    with (
+        mock.patch.object(frames, "checkpoint", noting(frames.checkpoint, 0)),
+        mock.patch.object(Table, "overwrite", noting(Table.overwrite, 1)),
+    ):
+        run.append(query(spark, tiny_landing))
+    assert sum("exchange_responses.parquet" in str(rows.inputFiles()) for rows in run) == 1
+
+
 @pytest.mark.parametrize(
     "query", [calendars.lookback_window, calendars.prior_month_days, calendars.distinct_periods]
 )

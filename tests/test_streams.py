@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from panelhouse import MarketData
+from panelhouse import MarketData, rules
 from panelhouse.queries.statements import statement
+from panelhouse.queries.workspace import STUDY_RULES
 from panelhouse.sources.landing import SCHEMAS
+from panelhouse.streaming import runner
 from panelhouse.streaming.master import maintain_master
 from panelhouse.streaming.prices import monitor_feed, register_symbols, upsert_daily_panel
 from panelhouse.streaming.reports import track_best_figures
 from panelhouse.streaming.returns import match_prices_and_returns, track_monthly_returns
 from panelhouse.streaming.runner import StreamContext
-from tests.building import delivery, listed, response, write_landing
+from tests.building import day, delivery, listed, response, write_landing
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.stopping import stop_at
+from tests.stopping import spoil, stop_at
 
 STATIC = ("lookup_responses", "manual_holidays")
 STREAMED = [name for name in SCHEMAS if name not in STATIC]
@@ -31,14 +35,16 @@ def land(folder: Path, source: str, part: int, of: int = 1) -> None:
         size = -(-rows.num_rows // of)
         files = folder / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows.slice(part % of * size, size), files / f"{part}.parquet")
+        # A running stream must not see the file half written.
+        pq.write_table(rows.slice(part % of * size, size), files / "_landing")
+        (files / "_landing").replace(files / f"{part}.parquet")
     for name in STATIC:
         shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
 
 
 @pytest.fixture
 def context(spark, store, tmp_path) -> StreamContext:
-    market = MarketData(spark, str(tmp_path / "landing"))
+    market = MarketData(spark, str(tmp_path / "landing"), STUDY_RULES)
     return StreamContext(market, store, files_per_batch=1, compact_every=3)
 
 
@@ -85,14 +91,14 @@ def test_daily_panel(context, run_in_parts, assert_as_stated):
     assert_as_stated(context.table("daily").read(), "stream_daily_upsert")
     landed = context.market.landing.read("vendor_daily")
     n_usable = landed.where("base_dt IS NOT NULL AND vendor_cd RLIKE r'^A[0-9A-Z]{6}\\z'").count()
-    assert context.store.quarantine("live_daily").read().count() == landed.count() - n_usable
+    assert context.log("quarantine/daily_rows").read().count() == landed.count() - n_usable
 
 
 def test_symbol_register_announces_each_symbol_once(context, run_in_parts, assert_as_stated):
     run_in_parts(register_symbols, "symbols")
     register = context.table("symbols")
     assert_as_stated(register.read(), "stream_new_symbols")
-    assert_same_rows(context.table("new_symbols").read("sym_cd"), register.read("sym_cd"))
+    assert_same_rows(context.log("new_symbols").read("sym_cd"), register.read("sym_cd"))
 
 
 @pytest.mark.parametrize("stopped", ["feed_hours", "deliveries"])
@@ -121,7 +127,7 @@ def test_quarterly_figures(context, run_in_parts, assert_as_stated):
 def test_security_master(context, run_in_parts, assert_as_stated):
     run_in_parts(maintain_master, "security_master")
     assert_as_stated(context.table("security_master").read(), "stream_security_master")
-    assert not context.store.quarantine("live_responses").read().isEmpty()
+    assert not context.log("quarantine/responses").read().isEmpty()
 
 
 def test_a_date_is_withheld_until_its_page_is_mended(next_batch):
@@ -159,3 +165,63 @@ def test_an_older_announcement_does_not_undo_a_withdrawal(next_batch):
     assert revenue_after("2021-04-10", revenue=1) == [(1,)]
     assert revenue_after("2021-04-20", withdrawn=True) == []
     assert revenue_after("2021-04-15", revenue=2) == []
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (upsert_daily_panel, "daily"),
+        (register_symbols, "symbols"),
+        (track_monthly_returns, "monthly_returns"),
+        (match_prices_and_returns, "price_return_pairs"),
+        (track_best_figures, "quarterly_figures"),
+        (maintain_master, "security_master"),
+    ],
+)
+def test_repeats_write_nothing_and_a_late_row_reads_only_its_month(context, next_batch, job, table):
+    def take(*arrivals: tuple[str, str, int]):
+        rows = [
+            delivery("A000010", dated, arrived, delivery_id=n, close_px=n, ret_stk=n, revenue=n)
+            for dated, arrived, n in arrivals
+        ]
+        pages = [
+            response("listing", "STK", [listed("000010", f"Name {n}")], dated, arrived)
+            | {"resp_id": n}
+            for dated, arrived, n in arrivals
+        ]
+        feeds = dict.fromkeys(("vendor_daily", "vendor_returns", "vendor_provisional"), rows)
+        return next_batch(job, table, exchange_responses=pages, **feeds)
+
+    def files() -> set[Path]:
+        return set(Path(context.store.folder).rglob("*.parquet"))
+
+    stale, march = ("2021-03-31", "2021-04-01", 1), ("2021-03-31", "2021-04-02", 2)
+    june, september = ("2021-06-30", "2021-07-01", 3), ("2021-09-30", "2021-10-01", 4)
+    standing, before = rows_of(take(stale, march, june, september)), files()
+    assert rows_of(take(stale, june)) == standing and files() == before
+
+    assert spoil(context.table(table).stored, "2021-09", since="2021-04") or table == "symbols"
+    take(("2021-03-31", "2021-10-02", 5), september)
+    written = {file.parent.name for file in files() - before}
+    assert len(written) == 1 and (written == {"stored_month=2021-03-01"} or table == "symbols")
+
+
+def test_a_stream_left_running_for_years_keeps_the_new_rows(spark, context, tmp_path):
+    def land_return(dated: str) -> None:
+        rows = [delivery("A000010", dated, dated, ret_stk=0.5)]
+        source = write_landing(tmp_path / dated, vendor_returns=rows)
+        land(tmp_path / "landing", source, day(dated).year)
+
+    clock = mock.Mock(**{"today.return_value": day("2024-12-30")})
+    running = replace(context, market=MarketData(spark, context.market.landing.folder))
+    with mock.patch.object(rules, "date", clock), mock.patch.object(runner, "date", clock):
+        land_return("2024-12-30")
+        stream = track_monthly_returns(replace(running, interval="100 milliseconds"))
+        for dated in ("2025-01-02", "2026-01-02"):
+            stream.processAllAvailable()
+            clock.today.return_value = day(dated)
+            land_return(dated)
+        stream.processAllAvailable()
+        stream.stop()
+    months = rows_of(context.table("monthly_returns").read("ret_mt"))
+    assert months == [("2024-12",), ("2025-01",), ("2026-01",)]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from panelhouse.sources.files import Folder
 from panelhouse.sources.tables import MissingTable, SchemaMismatch, Table
 from tests.building import day, frame
 from tests.comparing import rows_of
-from tests.stopping import stop_at
+from tests.stopping import spoil, stop_at
 
 DDL = "base_dt date, sym_cd string, volume bigint"
 KEY = ["base_dt", "sym_cd"]
@@ -31,11 +32,33 @@ def test_reads_all_some_or_one_column_under_a_predicate_on_any(table):
     assert rows_of(table.read("volume", where=F.col("sym_cd") == "000010")) == [(0,), (5,)]
 
 
-def test_a_span_prunes_other_years(table, capsys):
-    rows = table.read(span=year_span(2024))
-    assert rows_of(rows) == ROWS[2:]
-    rows.explain("formatted")
-    assert re.search(r"PartitionFilters: .*stored_year#\d+ >= 2024", capsys.readouterr().out)
+@pytest.mark.parametrize(
+    "asked",
+    [
+        {"span": year_span(2024)},
+        {"where": "base_dt >= '2024-01-02'"},
+        {"where": "sym_cd LIKE '0%' AND year(base_dt) = 2024"},
+        {"where": "base_dt IN (DATE'2024-01-02', DATE'2024-05-01')"},
+    ],
+)
+def test_a_span_or_a_plain_date_predicate_prunes_other_months(table, asked):
+    assert spoil(table, before="2024-01")
+    assert rows_of(table.read(**asked)) == ROWS[2:]
+
+
+def test_a_date_predicate_reaches_the_partition_filters_and_spares_a_delete_the_scan(table, capsys):
+    table.read(where="base_dt >= '2024-01-02'").explain("formatted")
+    assert re.search(r"PartitionFilters: .*pruningexpression\(stored_month", capsys.readouterr().out)
+    assert spoil(table, before="2024-01")
+    table.delete("base_dt >= '2024-01-02'")
+    assert table.months() == [day("2023-12-01")]
+
+
+def test_period_keys_partition_a_table_and_stay_text(spark, tmp_path):
+    table, ddl = Table(spark, str(tmp_path), "quarter"), "quarter string, amount int"
+    table.overwrite(frame(spark, ddl, [("0312", 1), ("2024/Q1", 2), (None, 3)]))
+    table.replace("quarter >= '2024'", frame(spark, ddl, [("202406", 4)]))
+    assert rows_of(table.read()) == [("0312", 1), ("202406", 4), (None, 3)]
 
 
 def test_reading_before_any_write_fails(spark, tmp_path):
@@ -62,8 +85,8 @@ def test_other_columns_are_refused_without_a_trace(table, tmp_path, column, mess
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_delete_spares_null_predicates_and_rewrites_only_the_files_it_hits(table):
-    (last_year,) = [file for file in table.read().inputFiles() if "stored_year=2023" in file]
+def test_delete_spares_null_predicates_and_rewrites_only_the_months_it_hits(table):
+    (last_year,) = [file for file in table.read().inputFiles() if "stored_month=2023" in file]
     table.delete("volume = 0")
     assert rows_of(table.read()) == [ROWS[0], ROWS[1], ROWS[3]]
     assert last_year in table.read().inputFiles()
@@ -72,24 +95,37 @@ def test_delete_spares_null_predicates_and_rewrites_only_the_files_it_hits(table
     assert table.live_paths() == paths
 
 
-def test_delete_keeps_the_other_files_of_a_year(spark, table):
+def test_the_pointer_names_partitions_however_many_files_they_hold(spark, table):
     spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
     table.overwrite(table.read())
     spark.conf.unset("spark.sql.files.maxRecordsPerFile")
-    before = set(table.read().inputFiles())
     table.delete("volume = 0")
-    table.delete("sym_cd = '000020'")
-    assert rows_of(table.read()) == ROWS[:1]
-    assert set(table.read().inputFiles()) < before
+    assert len(table.read().inputFiles()) == 3
+    names = [Path(path).name for path in table.live_paths()]
+    assert names == ["stored_month=2023-12-01", "stored_month=2024-01-01"]
 
 
-def test_compacting_merges_small_files_only(spark, table):
-    table.append(frame(spark, DDL, ROWS), {"batch": 7})
+def test_compacting_rewrites_only_partitions_with_several_folders(spark, table):
+    table.append(frame(spark, DDL, ROWS[2:]), {"batch": 7})
     rows, paths = rows_of(table.read()), table.live_paths()
-    table.compact(small_bytes=1)
+    table.compact(min_folders=3)
     assert table.live_paths() == paths
     table.compact()
-    assert (len(table.live_paths()), rows_of(table.read()), table.marks) == (1, rows, {"batch": 7})
+    assert (len(table.live_paths()), rows_of(table.read()), table.marks) == (2, rows, {"batch": 7})
+    assert table.live_paths()[0] == paths[0]
+
+
+def test_the_register_of_symbols_follows_every_change_without_reading_earlier_months(spark, store):
+    table = store["daily"]
+    table.overwrite(frame(spark, DDL, [*ROWS, (NEW, "000030", 1)]))
+    assert store.span("daily") == (OLD, NEW)
+    assert spoil(table, before="2024-01")
+    table.delete("base_dt > '2024-01-01' AND sym_cd = '000030'")
+    table.append(frame(spark, DDL, [(day("2023-12-01"), "000040", 1)]))
+    firsts = [("000010", OLD), ("000020", OLD), ("000040", day("2023-12-01"))]
+    assert rows_of(store.symbols("daily")) == firsts
+    table.overwrite(frame(spark, DDL, []))
+    assert store.symbols("daily").isEmpty() and store.span("daily") is None
 
 
 def test_an_emptied_table_keeps_its_schema(spark, table):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import copy
 import shutil
 from datetime import date
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
 
 from panelhouse import (
     Derivations,
@@ -15,22 +18,27 @@ from panelhouse import (
     backfill_new_symbols,
     catch_up,
     load_store,
+    refill_gaps,
     repair_drift,
     update_store,
 )
 from panelhouse.analytics.factors import screening_factors
 from panelhouse.operators.fundamentals import quarterly_series
-from panelhouse.periods import month_range
+from panelhouse.operators.panels import of_symbols
+from panelhouse.operators.releases import due_periods
+from panelhouse.operators.universe import eligible_symbols
+from panelhouse.periods import DateSpan, month_range, parse_period, year_span
 from panelhouse.plans.derived import DerivedTables, stored_factor_inputs
-from panelhouse.plans.exchange import Outcome
-from panelhouse.plans.repair import refill_returning_symbols
+from panelhouse.plans.exchange import Outcome, latest_month
 from panelhouse.plans.store import MONTHLY_TABLES, IncompleteStore
+from panelhouse.queries import upkeep
 from panelhouse.queries.statements import statement, with_steps
-from panelhouse.queries.upkeep import LOAD_DAY, LOADED_MONTHS, NEXT_MONTH_DAY
+from panelhouse.queries.upkeep import LOAD_DAY, LOADED_MONTHS, MID_MONTH_DAY, NEXT_MONTH_DAY
+from panelhouse.sources.feeds import RETURNS
 from panelhouse.sources.tables import SchemaMismatch
-from tests.building import day, write_landing
-from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.stopping import stop_at
+from tests.building import day, delivery, listed, response, write_landing
+from tests.comparing import assert_same_rows, rows_of, run_sql, run_with_store
+from tests.stopping import spoil, stop_at
 
 # Month of the year -> the period due in it, as years back and the period's last month.
 DUE = {
@@ -92,6 +100,21 @@ class PlainStore:
             self._fetch("returns", self.universe, window[0], window[-1], run_day, indices=True)
             self._fetch("returns", unknown, first, window[-1], run_day)
 
+    def gaps(self, run_day: date) -> list[tuple]:
+        """The rows that a refill adds, and whether their symbol came back."""
+        filled, returning = copy.copy(self), set()
+        filled.tables = {name: {} for name in ("returns", *DUE)}
+        for code in self.universe:
+            own = [row["base_mt"] for row in self.snapshots if row["sym_obj"] and row["sym_cd"] == code]
+            if len(own) < len(month_range(min(own), max(own))):
+                returning.add(code)
+            for name in filled.tables:
+                dates = [d for other, d in self.tables[name] if code in returning or other == code]
+                if dates:
+                    filled._fetch(name, {code}, str(min(dates)), str(max(dates)), run_day)
+        added = [row for row in filled.rows() if row[1:3] not in self.tables[row[0]]]
+        return sorted((*row, row[1] in returning) for row in added)
+
     def _add_snapshot(self, month: str) -> set[str]:
         rows = [row for row in self.snapshots if row["base_mt"] == month]
         self.tables["month_end"] |= {(r["sym_cd"], r["base_dt"]): float(r["mkt_cap"]) for r in rows}
@@ -144,7 +167,8 @@ def loaded(first_load, tmp_path) -> ResearchStore:
     return copy_of(first_load, tmp_path)
 
 
-def test_a_year_of_updates_with_a_stop_equals_the_plain_version(market, store, rough_landing):
+@pytest.fixture(scope="module")
+def replayed_plainly(rough_landing) -> PlainStore:
     plain = PlainStore(rough_landing)
     quarters = ("2021-01-01", "2023-03-31")
     windows = {
@@ -157,21 +181,98 @@ def test_a_year_of_updates_with_a_stop_equals_the_plain_version(market, store, r
     plain.load(month_range("2023-01", "2023-06"), day("2023-06-02"), windows)
     for month in month_range("2023-07", "2024-06"):
         plain.update(day(f"{month}-02"))
+    return plain
+
+
+@pytest.fixture(scope="module")
+def replayed(spark, rough_landing, tmp_path_factory) -> tuple[DataFrame, ResearchStore]:
+    def stopped_and_resumed(*arguments) -> None:
+        with stop_at("raw/quarterly_prv", change=10):
+            catch_up(*arguments)
+        catch_up(*arguments)
 
-    load_store(market, store, ("2023-01", "2023-06"), day("2023-06-02"))
-    with stop_at("quarterly_prv", change=10):
-        catch_up(market, store, "2023-07", "2024-06")
-    catch_up(market, store, "2023-07", "2024-06")
+    with mock.patch.object(upkeep, "catch_up", stopped_and_resumed):
+        folder = tmp_path_factory.mktemp("replayed")
+        return run_with_store(upkeep.twelve_month_replay, spark, rough_landing, folder)
 
-    assert rows_of(store.stacked()) == sorted(plain.rows())
+
+def test_a_year_of_updates_with_a_stop_equals_the_plain_version(replayed, replayed_plainly):
+    stacked, store = replayed
+    assert rows_of(stacked) == sorted(replayed_plainly.rows())
     eligible = store["month_end"].read(["base_mt", "sym_cd"], where="sym_obj")
     assert_same_rows(store["filter_factors"].read(["base_mt", "sym_cd"]), eligible)
 
-    refilled = rows_of(refill_returning_symbols(market, store))
-    returning = run_sql(statement("retained_and_new_symbols"), rough_landing).to_pandas()
-    returning = set(returning.sym_cd[returning.came_back])
-    assert returning and {row[1] for row in refilled} == returning
-    assert rows_of(store.stacked()) == sorted([*plain.rows(), *refilled])
+
+def test_stored_factors_are_those_of_the_landed_deliveries(first_load, replayed, rough_landing):
+    columns = ["base_mt", "sym_cd", "earnings_yield", "book_to_price"]
+    for store in (first_load, replayed[1]):
+        sql = f"""SELECT {", ".join(columns)} FROM ({statement("filter_factors_table")})
+                  WHERE base_mt <= '{latest_month(store)}'"""
+        assert_same_rows(store["filter_factors"].read(columns), run_sql(sql, rough_landing))
+
+
+def test_restated_and_withdrawn_quarters_stay_in_the_months_that_knew_them(spark, store, tmp_path):
+    month_ends = ["2021-04-30", "2021-05-31", "2021-06-30", "2021-07-30"]
+    landing = write_landing(
+        tmp_path / "landing",
+        exchange_responses=[response("listing", "STK", [listed("000010", "A")], d) for d in month_ends],
+        vendor_provisional=[
+            delivery("A000010", "2021-03-31", "2021-04-10", net_income=100),
+            delivery("A000010", "2021-03-31", "2021-05-10", withdrawn=True),
+        ],
+        vendor_quarterly=[
+            delivery("A000010", "2021-03-31", "2021-06-10", net_income=200, equity=500),
+            delivery("A000010", "2021-03-31", "2021-07-10", net_income=300, equity=600),
+        ],
+    )
+    load_store(MarketData(spark, landing), store, ("2021-05", "2021-08"), day("2021-08-02"))
+    factors = rows_of(store["filter_factors"].read(["base_mt", "earnings_yield", "book_to_price"]))
+    assert [row[1:] for row in factors] == [(0.1, None), (None, None), (0.2, 0.5), (0.3, 0.6)]
+
+
+def test_refilling_equals_the_plain_version(market, replayed, replayed_plainly, tmp_path):
+    store, run_day = copy_of(replayed[1], tmp_path), day("2024-06-02")
+    expected = replayed_plainly.gaps(run_day)
+    assert {came_back for *_, came_back in expected} == {True, False}
+    assert rows_of(refill_gaps(market, store, run_day)) == expected
+    assert store.stacked().count() == len(replayed_plainly.rows()) + len(expected)
+    assert refill_gaps(market, store, run_day).isEmpty()
+
+
+def test_refilling_closes_the_hole_that_an_early_backfill_leaves(market, loaded):
+    backfilled = backfill_new_symbols(market, loaded, "2024-05").selectExpr("sym_cd").distinct()
+    for run_day in (MID_MONTH_DAY, NEXT_MONTH_DAY):
+        update_store(market, loaded, run_day)
+    hole = DateSpan(LOAD_DAY, MID_MONTH_DAY)
+    delivered = market.clean(RETURNS, as_of=NEXT_MONTH_DAY, span=hole, symbols=backfilled)
+    assert of_symbols(loaded["returns"].read(span=hole), backfilled).count() < delivered.count()
+    refill_gaps(market, loaded, NEXT_MONTH_DAY)
+    assert_same_rows(of_symbols(loaded["returns"].read(span=hole), backfilled), delivered)
+
+
+def test_updates_scan_no_old_month_of_the_large_tables(market, loaded, updated):
+    assert all(spoil(loaded[name], before="2024-03") for name in ("returns", "daily", "month_end"))
+    for run_day in (NEXT_MONTH_DAY, day("2024-05-25")):
+        update_store(market, loaded, run_day)
+    april = parse_period("2024-04")
+    for name in ("returns", "daily"):
+        assert_same_rows(loaded[name].read(span=april), updated[name].read(span=april))
+    assert loaded.span("returns") == (updated.span("returns").first, day("2024-05-24"))
+
+
+def test_a_store_alone_gives_the_calendar_and_the_universe(market, first_load):
+    years = year_span(2005, 2023)
+    assert first_load.calendar(years).entries() == market.calendar.entries("D", years)
+    for asked, months in [("2023-05", "2023-05"), (None, LOADED_MONTHS)]:
+        assert_same_rows(first_load.universe(asked), eligible_symbols(market.snapshots(months)))
+
+
+@pytest.mark.parametrize("month", month_range("2023-06", "2024-02"))
+def test_the_annual_series_is_left_alone_from_june_to_january(market, loaded, month):
+    nothing = (loaded[name].read().limit(0) for name in ("annual", "quarterly", "quarterly_prv"))
+    before = loaded["annual_prep"].live_paths()
+    DerivedTables(loaded).refresh_annual(*nothing, due_periods(month, market.rules))
+    assert (loaded["annual_prep"].live_paths() == before) == (month != "2024-02")
 
 
 def test_the_load_quarantines_what_it_cannot_use(first_load):
@@ -192,8 +293,16 @@ def test_a_stopped_load_is_refused_until_run_again(spark, market, loaded, tmp_pa
 
 
 def test_an_update_ends_the_same_wherever_it_stops(market, loaded, updated):
-    stops = [("month_end", 1), ("quarterly_prv", 1), ("quarterly_prv", 2), ("quarterly_prv", 3)]
-    for table, change in [*stops, ("quarterly_prep", 1)]:
+    stops = [
+        ("raw/month_end", 1),
+        ("registers/month_end", 1),
+        ("raw/quarterly_prv", 1),
+        ("raw/quarterly_prv", 2),
+        ("versions/quarterly_prv", 1),
+        ("raw/quarterly_prv", 3),
+        ("quarterly_prep", 1),
+    ]
+    for table, change in stops:
         with stop_at(table, change):
             update_store(market, loaded, NEXT_MONTH_DAY)
     assert loaded.unfinished_run().month == "2024-05"
@@ -224,7 +333,7 @@ def test_repeating_an_update_changes_nothing(market, updated):
 
 def test_derived_tables_change_only_from_their_boundaries(first_load, updated, store):
     inputs = stored_factor_inputs(updated)
-    quarters = inputs.confirmed, inputs.provisional
+    quarters = updated["quarterly"].read(), updated["quarterly_prv"].read()
     rebuilt = {
         "quarterly_prep": ("quarter >= '202312'", quarterly_series(*quarters)),
         "annual_prep": (
@@ -248,9 +357,17 @@ def test_own_derivations_replace_the_defaults(spark, tiny_landing, tmp_path):
     market = MarketData(spark, tiny_landing)
     store = ResearchStore(spark, str(tmp_path / "raw"), derived_folder=str(tmp_path / "apart"))
     load_store(market, store, LOADED_MONTHS, LOAD_DAY, derivations=own)
+    before = live_paths(store)
+    with pytest.raises(SchemaMismatch, match="unexpected"):
+        add_catalogued_columns(market, store)
+    assert live_paths(store) == before
+    assert "op_cash_flow" in add_catalogued_columns(market, store, own)["quarterly"]
     with pytest.raises(SchemaMismatch, match="unexpected"):
         update_store(market, store, NEXT_MONTH_DAY)
-    update_store(market, store, NEXT_MONTH_DAY, derivations=own)
+    for run_day in (NEXT_MONTH_DAY, day("2024-05-25")):
+        update_store(market, store, run_day, derivations=own)
+    assert store.unfinished_run() is None and store.span("returns").last == day("2024-05-24")
+    assert store["quarterly_prep"].columns == ["sym_cd", "quarter", "basis"]
     assert store["annual_prep"].columns == ["sym_cd", "year", "assets"]
     assert_same_rows(store["filter_factors"].read(), store["month_end"].read(["sym_cd", "base_mt"]))
     assert all("/apart/" in path for path in store["quarterly_prep"].live_paths())
