@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import itertools
+import os
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -216,4 +217,6 @@ def _publish(archive: str, records: Iterator[bytes], max_bytes: int) -> int:
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    """The file system and path of a location as Spark spells it, without percent-encoding."""
+    uri = location if ":/" in location else f"file://{os.path.abspath(location)}"
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), "/:@"))
