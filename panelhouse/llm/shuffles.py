@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelhouse.llm.batches import Batches, per_partition
 
 _MIN_LANE_ROWS = 128
-_LANES_PER_PARTITION = 4
+_LANES_PER_PARTITION = 16
 _CHUNK_VALUES = 1 << 14
 _FAN_IN = 256
 
@@ -28,8 +28,8 @@ def join_spread(
     """Inner or left join to a table with one row per key, with the hot keys of ``rows`` salted.
 
     The column ``n_rows`` of ``sizes``, by default of ``lookup``, says how many rows a key has.
-    A key with over a quarter of a partition's share is dealt into lanes by the hash of
-    ``spread_by``. Only these keys are broadcast: at most four for each shuffle partition.
+    A key with over a sixteenth of a partition's share is dealt into lanes by the hash of
+    ``spread_by``. Only these keys are broadcast: at most sixteen for each shuffle partition.
     """
     keys = list(keys)
     sizes = lookup if sizes is None else sizes
@@ -55,10 +55,10 @@ def packed(docs: DataFrame) -> Column:
 def unpacked(rows: DataFrame, **outputs: Column) -> DataFrame:
     """The columns in ``row`` followed by ``outputs``, which replace those of the same name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in outputs]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in names),
-        *(column.alias(name) for name, column in outputs.items()),
-    )
+    # Computed first, or inside a lambda a caller's column could shadow one of ours.
+    computed = F.struct(*(column.alias(name) for name, column in outputs.items()))
+    own = (F.col("row")[name].alias(name) for name in names)
+    return rows.select("row", computed.alias("outputs")).select(*own, "outputs.*")
 
 
 def sum_over_partitions(
