@@ -1,16 +1,17 @@
 """Finding benchmark items inside documents.
 
-Windows as long as the items slide over every text, word by word. A window whose SimHash lies
+Windows as long as the items slide over every text. A window whose SimHash lies
 within a Hamming radius of an item's is a candidate, and their weighted shingles then decide.
 
-So that a few window sizes serve all items, a size also serves items up to a fifth longer. Such an
-item is indexed by each of its windows of that size, and is verified at its own full length.
+So that a few window sizes serve all items, sizes grow in steps of a fifth. An item is indexed by
+all its windows of the two or three sizes that come closest to it, down to the shortest part of it
+that could match, and is verified at its own full length.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
@@ -67,38 +68,39 @@ def find_contamination(
     return docs.withColumn("benchmark_matches", found)
 
 
-def window_sizes(lengths: np.ndarray, ratio: float) -> np.ndarray:
-    """For each item length, the size of its windows: a length at most ``ratio`` times shorter."""
-    sizes: list[int] = []
-    for length in np.unique(lengths).tolist():
-        if not sizes or length > sizes[-1] * ratio:
-            sizes.append(length)
-    return np.array(sizes, int)[np.searchsorted(sizes, lengths, "right") - 1]
+def window_sizes(length: int, min_share: float, ratio: float) -> list[int]:
+    """The sizes at which an item is indexed. The first fits into ``min_share`` of its words."""
+    sizes = [1]
+    while (size := max(int(sizes[-1] * ratio), sizes[-1]) + 1) <= length:
+        sizes = [size] if size <= math.ceil(min_share * length) else [*sizes, size]
+    return sizes
 
 
-class _Worded(NamedTuple):
-    """The words of some texts; text ``i`` has ``bounds[i]:bounds[i + 1]``."""
+class _Worded:
+    """The words of some texts, and their shingles; text ``i`` has ``bounds[i]:bounds[i + 1]``."""
 
-    hashes: np.ndarray
-    lengths: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> _Worded:
-        parts = [(np.zeros(0, np.uint64), np.zeros(0, int), [0])]
+    def __init__(self, texts: pa.Array, shingle_words: int) -> None:
+        parts = [(np.zeros(0, np.uint64), [0], [0])]
         for rows in slice_bounds(texts):
             flat = Texts(pc.utf8_lower(texts[rows]))
             starts, ends, bounds = flat.words(WITHOUT_PUNCTUATION)
             parts.append((flat.hashes(starts, ends), ends - starts, np.diff(bounds)))
-        hashes, lengths, counts = map(np.concatenate, zip(*parts))
-        return cls(hashes, lengths, np.cumsum(counts))
+        self.hashes, lengths, counts = map(np.concatenate, zip(*parts))
+        self.bounds, letters = np.cumsum(counts), np.cumsum(lengths)
+        self._size = shingle_words
+        self._shingles = shingle_hashes(self.hashes, shingle_words)
+        self._weights = letters[shingle_words:] - letters[:-shingle_words]
+
+    def shingles(self, first: int, stop: int) -> list[int]:
+        """The shingles that lie wholly among these words."""
+        return self._shingles[first : max(stop - self._size + 1, first)].tolist()
 
-    def shingles(self, first: int, stop: int, size: int) -> Counter:
-        """The total weight of each distinct shingle among these words."""
-        weights, lengths = Counter(), self.lengths[first:stop].tolist()
-        for place, shingle in enumerate(shingle_hashes(self.hashes[first:stop], size).tolist()):
-            weights[shingle] += sum(lengths[place : place + size])
-        return weights
+    def weights(self, first: int, stop: int) -> Counter:
+        """The total weight of each distinct one of them."""
+        totals = Counter()
+        for shingle, weight in zip(self.shingles(first, stop), self._weights[first:stop].tolist()):
+            totals[shingle] += weight
+        return totals
 
 
 class _Scale(NamedTuple):
@@ -117,7 +119,7 @@ class ItemFinder:
         self, items: pa.Table, min_similarity: float, shingle_words: int, radius: int, ratio: float
     ) -> None:
         self._ids = items["item_id"].combine_chunks()
-        self._items = _Worded.of(items["text"].combine_chunks())
+        self._items = _Worded(items["text"].combine_chunks(), shingle_words)
         self._min_similarity = min_similarity
         self._shingle_words = shingle_words
         self._radius = radius
@@ -125,17 +127,19 @@ class ItemFinder:
 
     def matches(self, texts: pa.Array) -> pa.ListArray:
         """Each text's best match with every item that it quotes."""
-        words, best = _Worded.of(texts), {}
+        words, best = _Worded(texts, self._shingle_words), {}
         for row, item, start in sorted(set(self._candidates(words))):
-            if (so_far := best.get((row, item), (0.0, 0))[0]) == 1:
+            so_far, _ = best.get((row, item), (0.0, 0))
+            first, stop = self._items.bounds[item : item + 2].tolist()
+            text_first, text_stop = words.bounds[row : row + 2].tolist()
+            window = max(start, text_first), min(start + stop - first, text_stop)
+            present = set(words.shingles(*window))
+            if so_far == 1 or present.isdisjoint(self._items.shingles(first, stop)):
                 continue
-            first, stop = self._items.bounds[item : item + 2]
-            window = np.clip([start, start + stop - first], *words.bounds[row : row + 2])
-            wanted = self._items.shingles(first, stop, self._shingle_words)
-            shared = wanted & words.shingles(*window, self._shingle_words)
-            similarity = shared.total() / wanted.total()
+            wanted = self._items.weights(first, stop)
+            similarity = (wanted & words.weights(*window)).total() / wanted.total()
             if similarity >= self._min_similarity and similarity > so_far:
-                best[row, item] = (similarity, window[0] - words.bounds[row])
+                best[row, item] = (similarity, window[0] - text_first)
         rows, items = np.array(list(best), int).reshape(-1, 2).T
         found = struct_array(
             item_id=self._ids.take(items),
@@ -151,8 +155,10 @@ class ItemFinder:
             stop = first + _WINDOWS_PER_STEP + longest - 1
             votes = WindowVotes(words.hashes[first:stop], longest)
             for size, index, items, offsets in self._scales:
-                starts, near = index.search(votes.fingerprints(size)[:_WINDOWS_PER_STEP])
-                starts += first
+                # An item has at least this many windows of its smallest size, so none is skipped.
+                stride = max(int(size * (1 - self._min_similarity)), 1)
+                starts, near = index.search(votes.fingerprints(size, stride))
+                starts = first + starts * stride
                 rows = np.searchsorted(words.bounds, starts, "right") - 1
                 whole = starts + size <= words.bounds[rows + 1]
                 found = np.stack([rows, items[near], starts - offsets[near]], axis=1)[whole]
@@ -161,11 +167,11 @@ class ItemFinder:
     @cached_property
     def _scales(self) -> list[_Scale]:
         hashes, _, bounds = self._items
-        lengths = np.diff(bounds)
-        usable = np.flatnonzero(lengths >= self._shingle_words)
-        sizes, scales = window_sizes(lengths[usable], self._ratio), []
-        for size in np.unique(sizes).tolist():
-            items = usable[sizes == size]
+        lengths, served, scales = np.diff(bounds), defaultdict(list), []
+        for item in np.flatnonzero(lengths >= self._shingle_words).tolist():
+            for size in window_sizes(lengths[item], self._min_similarity, self._ratio):
+                served[size].append(item)
+        for size, items in served.items():
             votes = (WindowVotes(hashes[bounds[item] : bounds[item + 1]], size) for item in items)
             fingerprints = np.concatenate([item.fingerprints(size) for item in votes])
             counts = lengths[items] - size + 1
