@@ -1,4 +1,4 @@
-"""Weights under a ceiling, the monthly model portfolio and its back-test."""
+"""Weights under a ceiling, the monthly model portfolio, its back-test and attribution."""
 
 from __future__ import annotations
 
@@ -135,3 +135,46 @@ def back_test(
         f"month_value - 1 - {literal(float(cost_rate))} * traded AS net_ret",
     )
     return beside_index(performance, index, "net_ret", "net_growth")
+
+
+def sector_attribution(holdings: DataFrame, snapshots: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Each month's lead of the holdings over the cap-weighted universe, split by sector.
+
+    ``allocation`` is what the sector's over- or underweight earned, and ``selection`` what the
+    choice of stocks within it earned (Brinson and Fachler, 1985).
+    """
+    members = snapshots.where("sym_obj AND mkt_cap > 0").selectExpr(
+        "base_mt", "sym_cd", "coalesce(sec_krx, '') AS sec_krx", "double(mkt_cap) AS cap"
+    )
+    weights = holdings.selectExpr("base_mt", "sym_cd", "weight")
+    sectors = (
+        with_held_return(members.join(weights, ["base_mt", "sym_cd"], "left"), monthly)
+        .groupBy("base_mt", "sec_krx")
+        .agg(
+            F.expr("coalesce(sum(weight), 0) AS port_weight"),
+            F.expr("sum(cap) AS cap"),
+            F.expr("try_divide(sum(weight * coalesce(held_ret, 0)), sum(weight)) AS port_ret"),
+            F.expr("sum(cap * coalesce(held_ret, 0)) / sum(cap) AS bench_ret"),
+        )
+    )
+    # A month has one row per sector.
+    month = "OVER (PARTITION BY base_mt)"
+    return (
+        sectors.selectExpr(
+            "*",
+            f"cap / sum(cap) {month} AS bench_weight",
+            f"sum(cap * bench_ret) {month} / sum(cap) {month} AS universe_ret",
+            f"sum(port_weight) {month} AS invested",
+        )
+        .where("invested > 0")
+        .selectExpr(
+            "base_mt",
+            "sec_krx",
+            "port_weight",
+            "bench_weight",
+            "port_ret",
+            "bench_ret",
+            "round((port_weight - bench_weight) * (bench_ret - universe_ret), 10) AS allocation",
+            "round(coalesce(port_weight * (port_ret - bench_ret), 0), 10) AS selection",
+        )
+    )

@@ -9,6 +9,7 @@ from datetime import date
 
 from panelhouse.operators.trading_calendar import OutsideCalendar
 from panelhouse.periods import month_before, month_range, month_text
+from panelhouse.plans.audit import audit_completeness
 from panelhouse.plans.catch_up import catch_up
 from panelhouse.plans.columns import add_catalogued_columns
 from panelhouse.plans.derived import DerivedTables
@@ -56,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     rules = MarketRules(match_names=not args.match_by_code)
     store = ResearchStore(spark, args.store, args.derived_store)
     try:
-        args.run(MarketData(spark, args.landing, rules), store, args)
+        args.run(args.landing and MarketData(spark, args.landing, rules), store, args)
     except (IncompleteStore, MissingTable, OutsideCalendar, SchemaMismatch) as refusal:
         raise SystemExit(f"panelhouse: {refusal}") from refusal
     log.info("done")
@@ -98,7 +99,7 @@ def _repair(market: MarketData, store: ResearchStore, args: Arguments) -> None:
     log.info("%d rows changed", repair_drift(market, store, (args.first, args.last)).count())
 
 
-def _derive(_market: MarketData, store: ResearchStore, _args: Arguments) -> None:
+def _derive(_market: MarketData | None, store: ResearchStore, _args: Arguments) -> None:
     """Rebuild the derived tables from the stored raw ones, as after a repair."""
     store.require_loaded()
     DerivedTables(store).build_all()
@@ -111,12 +112,18 @@ def _validate(market: MarketData, store: ResearchStore, _: Arguments) -> None:
     store.report("delivery_verdicts").overwrite(validate_deliveries(market, store))
 
 
-def _portfolio(_: MarketData, store: ResearchStore, args: Arguments) -> None:
+def _audit(_: MarketData | None, store: ResearchStore, args: Arguments) -> None:
+    """Report the dates that each month's investable symbols lack, from the store alone."""
+    findings = store.report("completeness").overwrite(audit_completeness(store, args.run_day))
+    log.info("%d incomplete entries", findings.where("n_missing + n_empty > 0").count())
+
+
+def _portfolio(_: MarketData | None, store: ResearchStore, args: Arguments) -> None:
     """Store the model portfolio, built from the stored factor table."""
     build_portfolio(store, store["filter_factors"].read(), args.month)
 
 
-def _compact(_: MarketData, store: ResearchStore, args: Arguments) -> None:
+def _compact(_: MarketData | None, store: ResearchStore, args: Arguments) -> None:
     """Rewrite the partitions of a table that appends have left in several folders."""
     store[args.table].compact()
 
@@ -144,7 +151,6 @@ def _stream(market: MarketData, store: ResearchStore, args: Arguments) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--landing", required=True, help="folder of the landed Parquet sources")
     shared.add_argument("--store", required=True, help="folder of the research store")
     shared.add_argument("--derived-store", help="folder of the derived tables, if kept apart")
     shared.add_argument(
@@ -159,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, months: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[shared], help=run.__doc__)
         added.set_defaults(run=run)
+        reads_landing = run not in (_audit, _compact, _derive, _portfolio)
+        added.add_argument("--landing", required=reads_landing, help="folder of the landed sources")
         if months:
             added.add_argument("first", type=month_text, help="first application month, yyyy-MM")
             added.add_argument("last", type=month_text, help="last application month, yyyy-MM")
@@ -175,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair, months=True)
     command("derive", _derive)
     command("validate", _validate)
+    command("audit", _audit)
     portfolio = command("portfolio", _portfolio)
     portfolio.add_argument("--month", type=month_text, help="default: all stored months")
     command("compact", _compact).add_argument("table", choices=MONTHLY_TABLES)

@@ -24,24 +24,25 @@ def quarterly_series(confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
     """
     extras = [name for name in confirmed.columns if name in QUARTERLY.extra]
     measures = ["revenue", "op_profit", "net_income", "equity"]
-    last_four = "OVER (PARTITION BY sym_cd ORDER BY quarter_no RANGE 3 PRECEDING)"
-    return (
-        _stack(confirmed=confirmed, provisional=provisional)
-        .repartition("sym_cd")
-        .groupBy(*PANEL_KEY)
-        .agg(F.expr(f"min_by(struct(basis, {name_list(measures + extras)}), precedence) AS chosen"))
-        .selectExpr(*PANEL_KEY, "chosen.*", f"{month_no('base_dt')} div 3 AS quarter_no")
-        .selectExpr(
-            "sym_cd",
-            f"{quarter_key('base_dt')} AS quarter",
-            "basis",
-            *measures,
-            *(
-                f"IF(count({x}) {last_four} = 4, try_sum({x}) {last_four}, NULL) AS {x}_ttm"
-                for x in ("revenue", "net_income")
-            ),
-            *extras,
-        )
+    return _best_reports(confirmed, provisional, measures + extras).selectExpr(
+        "sym_cd",
+        "quarter",
+        "basis",
+        *measures,
+        *(f"{_trailing_sum(x)} AS {x}_ttm" for x in ("revenue", "net_income")),
+        *extras,
+    )
+
+
+def margin_series(confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
+    """A leaner quarterly series: the operating margin, and trailing cash flow once that is stored."""
+    cash_flow = [name for name in confirmed.columns if name == "op_cash_flow"]
+    return _best_reports(confirmed, provisional, ["revenue", "op_profit", *cash_flow]).selectExpr(
+        "sym_cd",
+        "quarter",
+        "basis",
+        "IF(revenue > 0, op_profit / revenue, NULL) AS op_margin",
+        *(f"{_trailing_sum(name)} AS cash_flow_ttm" for name in cash_flow),
     )
 
 
@@ -158,6 +159,38 @@ def first_announcements(confirmed: DataFrame, provisional: DataFrame) -> DataFra
     )
 
 
+def first_news(confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
+    """Each quarter's earliest delivery in either feed: its ``basis``, ``recv_ts`` and profit."""
+    earliest = "min(struct(recv_ts, precedence, delivery_id, basis, op_profit)) AS news"
+    return (
+        _stack(confirmed=confirmed, provisional=provisional.where("NOT withdrawn"))
+        .groupBy(*PANEL_KEY)
+        .agg(F.expr(earliest))
+        .selectExpr(*PANEL_KEY, "news.basis", "news.recv_ts", "news.op_profit")
+    )
+
+
+def _best_reports(confirmed: DataFrame, provisional: DataFrame, measures: list[str]) -> DataFrame:
+    """Each quarter's confirmed row, or else its provisional one."""
+    return (
+        _stack(confirmed=confirmed, provisional=provisional)
+        .repartition("sym_cd")
+        .groupBy(*PANEL_KEY)
+        .agg(F.expr(f"min_by(struct(basis, {name_list(measures)}), precedence) AS chosen"))
+        .selectExpr(
+            "sym_cd",
+            f"{quarter_key('base_dt')} AS quarter",
+            f"{month_no('base_dt')} div 3 AS quarter_no",
+            "chosen.*",
+        )
+    )
+
+
+def _trailing_sum(measure: str) -> str:
+    last_four = "OVER (PARTITION BY sym_cd ORDER BY quarter_no RANGE 3 PRECEDING)"
+    return f"IF(count({measure}) {last_four} = 4, try_sum({measure}) {last_four}, NULL)"
+
+
 def _stack(**sources: DataFrame) -> DataFrame:
     """The sources' rows with their ``basis`` and its ``precedence``, 0 for the first source."""
     labelled = (

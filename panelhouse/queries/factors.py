@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelhouse.analytics import cross_section
 from panelhouse.analytics.factors import factor_values, screening_factors
-from panelhouse.analytics.portfolio import back_test, select_holdings
+from panelhouse.analytics.portfolio import back_test, sector_attribution, select_holdings
 from panelhouse.analytics.returns import monthly_returns
 from panelhouse.plans import research
 from panelhouse.plans.derived import DerivedTables
@@ -66,6 +66,14 @@ def model_portfolio_back_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return back_test(holdings, monthly_returns(inputs.returns), index)
 
 
+def portfolio_sector_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the model portfolio's monthly lead came from sector weights and stock picks."""
+    market = study_market(spark, data_dir)
+    inputs = research.factor_inputs(market, materialize(market.snapshots()))
+    holdings = select_holdings(screening_factors(inputs))
+    return sector_attribution(holdings, inputs.snapshots, monthly_returns(inputs.returns))
+
+
 def confirmed_profit_forecast(
     spark: SparkSession, data_dir: str, train_until: date = date(2022, 12, 31)
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelhouse.analytics import returns
+from panelhouse.analytics.events import earnings_events, event_returns
 from panelhouse.analytics.sketches import return_tails
 from panelhouse.models.clusters import cluster_series
 from panelhouse.models.peers import nearest_peers
@@ -15,7 +16,7 @@ from panelhouse.models.series import unit_series
 from panelhouse.operators.splits import adjust_for_splits
 from panelhouse.periods import year_span
 from panelhouse.queries.workspace import study_market
-from panelhouse.sources.feeds import DAILY, RETURNS
+from panelhouse.sources.feeds import DAILY, PROVISIONAL, QUARTERLY, RETURNS
 
 MODEL_YEAR = 2023
 
@@ -56,6 +57,14 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust_for_splits(daily)
 
 
+def earnings_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's return over the market before, at and after a quarter's first figures."""
+    market = study_market(spark, data_dir)
+    events = earnings_events(market.dated(QUARTERLY), market.dated(PROVISIONAL), market.calendar)
+    index = market.index_returns([market.rules.market_index])
+    return event_returns(events, market.clean(RETURNS), index, market.calendar)
+
+
 def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's approximate 1st, 50th and 99th percentile of stock returns."""
     return return_tails(study_market(spark, data_dir).clean(RETURNS))

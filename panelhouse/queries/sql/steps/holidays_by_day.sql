@@ -1,8 +1,11 @@
 -- uses: decoded_responses
--- The holiday table as it stood on two run days and in the end.
+-- The holiday table as it stood on some run days and in the end.
 SELECT as_of, list_id, origin, try_strptime(day_text, ['%Y-%m-%d', '%Y%m%d'])::DATE AS h_day
 FROM (
-    WITH run_days AS (SELECT unnest([DATE '2024-01-10', DATE '2024-04-21', DATE 'infinity']) AS as_of)
+    WITH run_days AS (
+        SELECT unnest(['2024-01-10', '2024-04-02', '2024-04-21', '2024-05-02', 'infinity'])::DATE
+            AS as_of
+    )
     SELECT as_of, list_id, 'exchange' AS origin, unnest(records) ->> 'calnd_dd' AS day_text
     FROM (
         SELECT * FROM decoded_responses JOIN run_days ON fetched_at < as_of

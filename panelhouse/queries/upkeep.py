@@ -6,10 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelhouse.operators.fundamentals import margin_series
 from panelhouse.operators.releases import due_periods
 from panelhouse.operators.universe import symbol_statuses
 from panelhouse.plans import columns, holidays, repair
+from panelhouse.plans.audit import audit_completeness
 from panelhouse.plans.catch_up import catch_up
+from panelhouse.plans.derived import Derivations
 from panelhouse.plans.exchange import append_months
 from panelhouse.plans.load import load_store
 from panelhouse.plans.market import MarketData
@@ -57,12 +60,32 @@ def monthly_update_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def twelve_month_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked store after a half-year load and twelve monthly updates."""
-    market, store = workspace(spark, data_dir)
-    load_store(market, store, ("2023-01", "2023-06"), date(2023, 6, 2))
-    catch_up(market, store, "2023-07", "2024-06")
+    _, store = _replayed(spark, data_dir)
     return store.stacked()
 
 
+def refill_returning_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that close the holes which a year of updates has left in the panels."""
+    return repair.refill_gaps(*_replayed(spark, data_dir), date(2024, 6, 2))
+
+
+def store_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's investable symbols lack in an updated store, by that store's own calendar."""
+    market, store = _loaded(spark, data_dir)
+    update_store(market, store, NEXT_MONTH_DAY)
+    return audit_completeness(store, NEXT_MONTH_DAY)
+
+
+def own_derivation_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly margins of a store that derives them, after new columns and an update."""
+    market, store = workspace(spark, data_dir)
+    own = Derivations(quarterly=margin_series)
+    load_store(market, store, LOADED_MONTHS, LOAD_DAY, derivations=own)
+    columns.add_catalogued_columns(market, store, own, as_of=MID_MONTH_DAY)
+    update_store(market, store, NEXT_MONTH_DAY, derivations=own)
+    return store["quarterly_prep"].read()
+
+
 def add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each catalogued column is filled, per symbol, once added to a loaded store."""
     market, store = _loaded(spark, data_dir)
@@ -118,3 +141,10 @@ def _loaded(spark: SparkSession, data_dir: str) -> tuple[MarketData, ResearchSto
     market, store = workspace(spark, data_dir)
     load_store(market, store, LOADED_MONTHS, LOAD_DAY)
     return market, store
+
+
+def _replayed(spark: SparkSession, data_dir: str) -> tuple[MarketData, ResearchStore]:
+    market, store = workspace(spark, data_dir)
+    load_store(market, store, ("2023-01", "2023-06"), date(2023, 6, 2))
+    catch_up(market, store, "2023-07", "2024-06")
+    return market, store

@@ -25,6 +25,10 @@ def test_a_store_is_run_from_the_command_line(spark, tiny_landing, store):
     assert len(store["returns"].live_paths()) == len(store["returns"].months())
     assert store["returns"].read().count() == n_rows
 
+    main(["audit", "--store", store.folder, "--run-day", "2024-05-02"])
+    n_members = store["month_end"].read(where="sym_obj").count()
+    assert store.report("completeness").read().count() == 5 * n_members
+
     run("derive")
     run("portfolio", "--month", "2024-05")
     portfolio = store.derived("model_portfolio", "base_mt")
