@@ -166,7 +166,7 @@ class ItemFinder:
 
     @cached_property
     def _scales(self) -> list[_Scale]:
-        hashes, _, bounds = self._items
+        hashes, bounds = self._items.hashes, self._items.bounds
         lengths, served, scales = np.diff(bounds), defaultdict(list), []
         for item in np.flatnonzero(lengths >= self._shingle_words).tolist():
             for size in window_sizes(lengths[item], self._min_similarity, self._ratio):
