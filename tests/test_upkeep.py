@@ -24,10 +24,9 @@ from panelhouse import (
 )
 from panelhouse.analytics.factors import screening_factors
 from panelhouse.operators.fundamentals import quarterly_series
-from panelhouse.operators.panels import of_symbols
 from panelhouse.operators.releases import due_periods
 from panelhouse.operators.universe import eligible_symbols
-from panelhouse.periods import DateSpan, month_range, parse_period, year_span
+from panelhouse.periods import month_range, parse_period, year_span
 from panelhouse.plans.derived import DerivedTables, stored_factor_inputs
 from panelhouse.plans.exchange import Outcome, latest_month
 from panelhouse.plans.store import MONTHLY_TABLES, IncompleteStore
@@ -239,24 +238,34 @@ def test_refilling_equals_the_plain_version(market, replayed, replayed_plainly,
     assert refill_gaps(market, store, run_day).isEmpty()
 
 
-def test_refilling_closes_the_hole_that_an_early_backfill_leaves(market, loaded):
-    backfilled = backfill_new_symbols(market, loaded, "2024-05").selectExpr("sym_cd").distinct()
+def test_refilling_closes_the_hole_that_an_early_backfill_leaves(spark, store, tmp_path):
+    days = ["2024-04-01", "2024-04-10", "2024-04-25"]
+    old, new = listed("000010", "Alpha"), listed("000020", "Beta")
+    landing = write_landing(
+        tmp_path / "landing",
+        exchange_responses=[
+            response("listing", "STK", [old], "2024-03-29"),
+            response("listing", "STK", [old, new], "2024-04-30"),
+        ],
+        vendor_returns=[delivery(code, d, d) for code in ("A000010", "A000020") for d in days],
+    )
+    market = MarketData(spark, landing)
+    load_store(market, store, "2024-04", LOAD_DAY)
+    backfill_new_symbols(market, store, "2024-05")
     for run_day in (MID_MONTH_DAY, NEXT_MONTH_DAY):
-        update_store(market, loaded, run_day)
-    hole = DateSpan(LOAD_DAY, MID_MONTH_DAY)
-    delivered = market.clean(RETURNS, as_of=NEXT_MONTH_DAY, span=hole, symbols=backfilled)
-    assert of_symbols(loaded["returns"].read(span=hole), backfilled).count() < delivered.count()
-    refill_gaps(market, loaded, NEXT_MONTH_DAY)
-    assert_same_rows(of_symbols(loaded["returns"].read(span=hole), backfilled), delivered)
+        update_store(market, store, run_day)
+    refilled = refill_gaps(market, store, NEXT_MONTH_DAY)
+    assert rows_of(refilled) == [("returns", "000020", day("2024-04-10"), None, False)]
+    assert store["returns"].read().count() == 2 * len(days)
 
 
 def test_updates_scan_no_old_month_of_the_large_tables(market, loaded, updated):
     assert all(spoil(loaded[name], before="2024-03") for name in ("returns", "daily", "month_end"))
-    for run_day in (NEXT_MONTH_DAY, day("2024-05-25")):
-        update_store(market, loaded, run_day)
+    update_store(market, loaded, NEXT_MONTH_DAY)
     april = parse_period("2024-04")
     for name in ("returns", "daily"):
         assert_same_rows(loaded[name].read(span=april), updated[name].read(span=april))
+    update_store(market, loaded, day("2024-05-25"))
     assert loaded.span("returns") == (updated.span("returns").first, day("2024-05-24"))
 
 
