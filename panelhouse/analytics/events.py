@@ -27,7 +27,10 @@ def earnings_events(
     # Only a day's last delivery can be seen, so a report has one version per day at most.
     by_day = confirmed.selectExpr("*", "date(recv_ts) AS known_on")
     versions = latest_rows(by_day, ["op_profit"], [*PANEL_KEY, "known_on"]).selectExpr(
-        "sym_cd AS reporter", f"{month_no('base_dt')} + 12 AS a_year_on", "known_on", "op_profit old"
+        "sym_cd AS reporter",
+        f"{month_no('base_dt')} + 12 AS a_year_on",
+        "known_on",
+        "op_profit AS old",
     )
     known = f"sym_cd = reporter AND {month_no('base_dt')} = a_year_on AND known_on < event_dt"
     return (
@@ -56,13 +59,14 @@ def event_returns(
     reach = f"sequence((event_no + {first}) div {length}, (event_no + {last}) div {length})"
     numbered = calendar.look_up(events, "event_dt", event_no="trading_no")
     sums = (
-        F.expr(f"round(sum(excess) FILTER (WHERE day_no - event_no BETWEEN {a} AND {b}), 10) {name}")
-        for name, (a, b) in EVENT_WINDOWS.items()
+        F.expr(f"round(sum(excess) FILTER (WHERE day BETWEEN {start} AND {end}), 10) AS {name}")
+        for name, (start, end) in EVENT_WINDOWS.items()
     )
     return (
         numbered.selectExpr("*", f"explode({reach}) AS stretch")
         .join(days, ["sym_cd", "stretch"])
-        .where(f"excess IS NOT NULL AND day_no - event_no BETWEEN {first} AND {last}")
+        .selectExpr("*", "day_no - event_no AS day")
+        .where(f"excess IS NOT NULL AND day BETWEEN {first} AND {last}")
         .groupBy(*events.columns)
         .agg(F.expr("int(count(*)) AS n_days"), *sums)
     )

@@ -35,7 +35,7 @@ def quarterly_series(confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
 
 
 def margin_series(confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
-    """A leaner quarterly series: the operating margin, and trailing cash flow once that is stored."""
+    """A leaner quarterly series: operating margin, and trailing cash flow once that is stored."""
     cash_flow = [name for name in confirmed.columns if name == "op_cash_flow"]
     return _best_reports(confirmed, provisional, ["revenue", "op_profit", *cash_flow]).selectExpr(
         "sym_cd",

@@ -68,7 +68,8 @@ def _needed_days(
     needs = {"base_mt": [], "month_dt": [], "needed": []}
     for month in months:
         period = FREQUENCIES[feed.freq].period_for(month, lagged=feed is not RETURNS)
-        days = [d for d in calendar.entries(feed.freq, period) if feed is not RETURNS or d < run_day]
+        cut_off = run_day if feed is RETURNS else date.max
+        days = [day for day in calendar.entries(feed.freq, period) if day < cut_off]
         needs["base_mt"].append(f"{month:%Y-%m}")
         needs["month_dt"].append(period.last.replace(day=1))
         needs["needed"].append(sum(1 << day.day - 1 for day in days))

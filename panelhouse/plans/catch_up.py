@@ -67,7 +67,8 @@ class _Prefetched(MarketData):
         return self._histories
 
     def _set_aside(self, feed: Feed, codes: DataFrame) -> None:
-        deliveries = lookup_join(self.landing.read(feed.source), codes, ["vendor_cd"], "delivery_id")
+        landed = self.landing.read(feed.source)
+        deliveries = lookup_join(landed, codes, ["vendor_cd"], "delivery_id")
         deliveries.hint("rebalance").write.parquet(self._histories.landing.path(feed.source))
 
 

@@ -97,7 +97,7 @@ class DerivedTables:
         basic = self.derive.quarterly(confirmed.drop(*QUARTERLY.extra), provisional).columns
         derived = column_types(self.derive.quarterly(confirmed, provisional).schema)
         new = [name for name in derived if name not in stored and name not in basic]
-        require_columns(table.name, stored, {c: kind for c, kind in derived.items() if c not in new})
+        require_columns(table.name, stored, {c: derived[c] for c in derived if c not in new})
         return new
 
     def widen_quarterly(self, confirmed: DataFrame, provisional: DataFrame) -> None:
@@ -140,7 +140,8 @@ class DerivedTables:
         The default formula needs one month of them; any other is offered their whole history.
         """
         span = month_before(month) if self.derive.factors is screening_factors else None
-        self.store_factors(self.derive.factors(stored_factor_inputs(self.store, span), month), month)
+        inputs = stored_factor_inputs(self.store, span)
+        self.store_factors(self.derive.factors(inputs, month), month)
 
     def build_factors(self, inputs: FactorInputs) -> None:
         """Replace ``filter_factors`` with all months."""

@@ -65,7 +65,7 @@ class MarketData:
         return self.landing.read("exchange_responses").where(is_in("trade_dt", dates))
 
     def pages(self, feed: str | None = None) -> DataFrame:
-        """The standing pages of one feed, 'listing', 'index_members' or 'funds', or of all three."""
+        """The standing pages of one feed, 'listing', 'index_members' or 'funds', or of all."""
         responses = self.landing.read("exchange_responses")
         responses = responses.where(is_in("feed", [feed])) if feed else responses
         decoded = with_records(responses, master.RECORD_FIELDS)

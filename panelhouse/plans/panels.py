@@ -84,7 +84,7 @@ class PanelUpkeep:
         return table.append(wanted.selectExpr(*lacking.columns))
 
     def keep_versions(self, feed: Feed, afresh: bool = False) -> None:
-        """Add each day's last version of the reports that arrived since the last call, or of all."""
+        """Keep each day's last version of the reports that came since the last call, or ever."""
         table = self.store.versions(feed)
         since, marks = None if afresh else table.marks.get("as_of"), {"as_of": str(self.as_of)}
         if since and since >= marks["as_of"]:

@@ -70,7 +70,7 @@ def refill_returning_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each month's investable symbols lack in an updated store, by that store's own calendar."""
+    """What each month's investable symbols lack in an updated store, by its own calendar."""
     market, store = _loaded(spark, data_dir)
     update_store(market, store, NEXT_MONTH_DAY)
     return audit_completeness(store, NEXT_MONTH_DAY)

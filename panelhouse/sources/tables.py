@@ -234,7 +234,7 @@ class Table:
         self._publish(self._current(), {}, [], marks)
 
     def compact(self, min_folders: int = 2) -> None:
-        """Rewrite as one folder each partition that appends have left in ``min_folders`` or more."""
+        """Rewrite as one folder each partition that has gathered ``min_folders`` or more."""
         version = self._current()
         if due := {key: old for key, old in version.partitions.items() if len(old) >= min_folders}:
             self._publish(version, due, [self._write(self._matching(version.schema, due))], None)

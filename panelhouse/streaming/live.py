@@ -32,7 +32,7 @@ class LiveTable:
         return self.stored.read(columns, where).drop(*_BOOKKEEPING)
 
     def read_like(self, wanted: DataFrame) -> DataFrame:
-        """The standing rows that agree with one of ``wanted`` on all the key columns that it has."""
+        """The standing rows that agree with one of ``wanted`` on the key columns that it has."""
         shared = [name for name in self.key if name in wanted.columns]
         return self._at_times_of(wanted).drop(*_BOOKKEEPING).join(wanted, shared, "left_semi")
 

@@ -34,7 +34,7 @@ def test_the_master_scans_and_decodes_the_responses_once(spark, small_landing):
 @pytest.mark.parametrize(
     "query", [upkeep.initial_load, exchange.security_master, exchange.payload_rows]
 )
-def test_a_job_decodes_the_bodies_once_for_its_result_and_its_quarantine(spark, tiny_landing, query):
+def test_a_job_decodes_the_bodies_once_for_result_and_quarantine(spark, tiny_landing, query):
     frames, run = type(spark.range(0)), []
 
     def noting(action, place: int):

@@ -48,7 +48,8 @@ def test_a_span_or_a_plain_date_predicate_prunes_other_months(table, asked):
 
 def test_a_date_predicate_reaches_the_partition_filters_and_spares_a_delete_the_scan(table, capsys):
     table.read(where="base_dt >= '2024-01-02'").explain("formatted")
-    assert re.search(r"PartitionFilters: .*pruningexpression\(stored_month", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(stored_month", plan)
     assert spoil(table, before="2024-01")
     table.delete("base_dt >= '2024-01-02'")
     assert table.months() == [day("2023-12-01")]

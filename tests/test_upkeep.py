@@ -33,7 +33,6 @@ from panelhouse.plans.store import MONTHLY_TABLES, IncompleteStore
 from panelhouse.queries import upkeep
 from panelhouse.queries.statements import statement, with_steps
 from panelhouse.queries.upkeep import LOAD_DAY, LOADED_MONTHS, MID_MONTH_DAY, NEXT_MONTH_DAY
-from panelhouse.sources.feeds import RETURNS
 from panelhouse.sources.tables import SchemaMismatch
 from tests.building import day, delivery, listed, response, write_landing
 from tests.comparing import assert_same_rows, rows_of, run_sql, run_with_store
@@ -104,7 +103,7 @@ class PlainStore:
         filled, returning = copy.copy(self), set()
         filled.tables = {name: {} for name in ("returns", *DUE)}
         for code in self.universe:
-            own = [row["base_mt"] for row in self.snapshots if row["sym_obj"] and row["sym_cd"] == code]
+            own = [r["base_mt"] for r in self.snapshots if r["sym_obj"] and r["sym_cd"] == code]
             if len(own) < len(month_range(min(own), max(own))):
                 returning.add(code)
             for name in filled.tables:
@@ -212,9 +211,10 @@ def test_stored_factors_are_those_of_the_landed_deliveries(first_load, replayed,
 
 def test_restated_and_withdrawn_quarters_stay_in_the_months_that_knew_them(spark, store, tmp_path):
     month_ends = ["2021-04-30", "2021-05-31", "2021-06-30", "2021-07-30"]
+    page = [listed("000010", "Alpha")]
     landing = write_landing(
         tmp_path / "landing",
-        exchange_responses=[response("listing", "STK", [listed("000010", "A")], d) for d in month_ends],
+        exchange_responses=[response("listing", "STK", page, dated) for dated in month_ends],
         vendor_provisional=[
             delivery("A000010", "2021-03-31", "2021-04-10", net_income=100),
             delivery("A000010", "2021-03-31", "2021-05-10", withdrawn=True),
