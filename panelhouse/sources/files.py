@@ -16,6 +16,11 @@ class Folder:
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path_class(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, which is that of the default file system if it has none."""
+        return self._fs.makeQualified(self._path_class(self.location)).toString()
+
     def resolve(self, path: str) -> str:
         """The full location of a path."""
         return f"{self.location}/{path}"
