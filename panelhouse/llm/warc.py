@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import base64
 import itertools
-import os
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -32,6 +31,7 @@ from panelhouse.llm.warc_format import (
     write_frames,
 )
 from panelhouse.runtime import materialize
+from panelhouse.sources.files import Folder
 
 PAGE_ID_FIELD = "warc-page-id"
 """The extension field in which a written record carries its page's id."""
@@ -106,6 +106,7 @@ def write_archives(
 
     A file appears whole or not at all, and a retried task writes the same files again.
     """
+    folder = Folder(pages.sparkSession, folder).uri
     files, path = _locate(folder)
     files.create_dir(path)
     if files.get_file_info(FileSelector(path)):
@@ -117,7 +118,7 @@ def write_archives(
         for task, own_rows in itertools.groupby(rows, lambda row: row["task"]):
             records = _page_records(own_rows, date)
             for number, first in enumerate(records):
-                archive = f"{folder.rstrip('/')}/pages-{task:06d}-{number:04d}.warc.zst"
+                archive = f"{folder}/pages-{task:06d}-{number:04d}.warc.zst"
                 count = _publish(archive, itertools.chain([first], records), archive_bytes)
                 yield pa.record_batch({"n_records": [count]})
 
@@ -216,7 +217,6 @@ def _publish(archive: str, records: Iterator[bytes], max_bytes: int) -> int:
     return count
 
 
-def _locate(location: str) -> tuple[FileSystem, str]:
-    """The file system and path of a location as Spark spells it, without percent-encoding."""
-    uri = location if ":/" in location else f"file://{os.path.abspath(location)}"
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a URI as Spark spells it, without percent-encoding."""
     return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), "/:@"))
