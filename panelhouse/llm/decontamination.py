@@ -19,12 +19,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.llm.batches import list_array, per_text, slice_bounds, struct_array, text_of
 from panelhouse.llm.hashing import WITHOUT_PUNCTUATION, Texts, ranges, shingle_hashes
 from panelhouse.llm.simhash import HammingIndex, WindowVotes
+from panelhouse.runtime import materialize
 
 _WINDOWS_PER_STEP = 8192
 
@@ -45,9 +47,9 @@ def find_contamination(
     its ``similarity``: the share of the item's shingles in it, each weighted by its length so
     that runs of short common words count less. Case and ASCII punctuation are ignored. A word
     for word copy is always found, and an edited one if it stays within ``radius`` of 64 bits.
-    A ``size_ratio`` of 1 gives every item length a window size of its own.
+    ``size_ratio`` is the step between window sizes; at 1, every length has its own.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``; documents are not shuffled.
+    The benchmark is broadcast about ``block_bytes`` at a time; documents are not shuffled.
     Null and empty texts match nothing, nor do items shorter than a shingle. Repeated items count
     once. Long texts are searched whole, repeated rows and other columns stay, and no rows give
     no rows.
@@ -58,14 +60,17 @@ def find_contamination(
     id_type = items.schema["item_id"].dataType.simpleString()
     kind = f"array<struct<item_id: {id_type}, first_word: long, similarity: double>>"
 
-    def matches(block: int) -> Column:
+    docs = docs.withColumn("benchmark_matches", F.array().cast(kind))
+    for block in range(n_blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
         finder = ItemFinder(some, min_similarity, shingle_words, radius, size_ratio)
         shared = docs.sparkSession.sparkContext.broadcast(finder)
-        return per_text(lambda texts: shared.value.matches(texts), kind, text_of(text_col))
-
-    found = F.sort_array(F.concat(*map(matches, range(n_blocks))))
-    return docs.withColumn("benchmark_matches", found)
+        found = F.concat("benchmark_matches", _matches(shared, kind, text_of(text_col)))
+        docs = docs.withColumn("benchmark_matches", F.sort_array(found))
+        if block + 1 < n_blocks:
+            docs = materialize(docs)
+            shared.unpersist()
+    return docs
 
 
 def window_sizes(length: int, min_share: float, ratio: float) -> list[int]:
@@ -76,6 +81,10 @@ def window_sizes(length: int, min_share: float, ratio: float) -> list[int]:
     return sizes
 
 
+def _matches(finder: Broadcast[ItemFinder], kind: str, text: Column) -> Column:
+    return per_text(lambda texts: finder.value.matches(texts), kind, text)
+
+
 class _Worded:
     """The words of some texts, and their shingles; text ``i`` has ``bounds[i]:bounds[i + 1]``."""
 
