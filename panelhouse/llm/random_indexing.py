@@ -18,7 +18,7 @@ from panelhouse.llm.shuffles import sum_over_partitions
 _SIGNS_PER_INDEX = 4
 _PHRASE_TOKENS = 3
 # Imagined blank tokens in every document, which keep a text of a few words from looking extreme.
-_PRIOR_TOKENS = 20
+_PRIOR_TOKENS = 5
 _TOKENS_PER_STEP = 4096
 
 
