@@ -37,7 +37,7 @@ class Words(NamedTuple):
 
 
 class Texts:
-    """Texts without nulls as one array of bytes; text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
+    """Texts without nulls as one byte array; text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
 
     def __init__(self, texts: pa.Array) -> None:
         texts = texts.cast(pa.large_binary())

@@ -113,7 +113,7 @@ def _template_rows(
 
 
 def _shingled(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by the hashes of its ``shingles``, which are null if it has too few words."""
+    """Replace ``text`` by the hashes of its ``shingles``, or null if it has too few words."""
     words = F.col("words")
     count = F.size(words) - SHINGLE_WORDS + 1
     hashes = F.transform(

@@ -207,7 +207,8 @@ def _count_repeat_words(words: Column, size: int) -> Column:
             return this == following
 
         def words_of_both(place: Column) -> Column:
-            starts = (F.substring_index(ordered[p], " ", -1).cast("int") for p in (place, place + 1))
+            pair = ordered[place], ordered[place + 1]
+            starts = (F.substring_index(window, " ", -1).cast("int") for window in pair)
             return F.concat(*(F.sequence(start, start + size - 1) for start in starts))
 
         twins = F.filter(F.sequence(F.lit(0), count - 2), equals_next)

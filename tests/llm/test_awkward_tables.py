@@ -86,8 +86,10 @@ def test_rules_and_licenses_need_no_python_and_split_each_text_once(spark, tmp_p
     documents(spark, [TEXT]).write.parquet(str(tmp_path / "docs"))
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         operator(spark.read.parquet(str(tmp_path / "docs"))).explain()
-    assert not re.search("Python|Arrow|Pandas|RDD|NestedLoop|Cartesian", printed.getvalue())
-    assert len(re.findall(r"regexp_extract_all\(lower|array_remove\(split", printed.getvalue())) <= 3
+    plan = printed.getvalue()
+    assert not re.search("Python|Arrow|Pandas|RDD|NestedLoop|Cartesian", plan)
+    of_documents = plan.split("BroadcastExchange")[0]
+    assert len(re.findall(r"regexp_extract_all\(lower|array_remove\(split", of_documents)) == 1
 
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, scattered):

@@ -38,7 +38,7 @@ def test_the_network_learns_what_no_line_separates():
 def test_held_out_junk_is_told_from_prose_despite_odd_labels(spark):
     good = [i % 5 != 0 for i in range(600)]
     texts = [prose(i, 40 + i % 200) for i in range(600)]
-    texts = [text if fine else spoiled(text, i // 5) for i, (text, fine) in enumerate(zip(texts, good))]
+    texts = [text if good[i] else spoiled(text, i // 5) for i, text in enumerate(texts)]
     labels = [(i, int(good[i])) for i in range(400)]
     labels += [(1, 1), (2, 0), (None, 1), (3, None), (4, 7), (10**6, 0)]
     docs = documents(spark, [*texts, prose("long", 200_000), *ODD_TEXTS])

@@ -64,9 +64,10 @@ def test_token_counts_flag_the_long_documents(run, texts):
 
 
 def test_repeated_passages_equal_counting_every_window(run, texts):
+    sizes = texts.str.encode("utf-8").map(len)
     assert run(queries.repeated_passages).values.tolist() == [
         [size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
-        for size, (spans, kept) in zip(texts.str.encode("utf-8").map(len), plain_repeats(texts, 200))
+        for size, (spans, kept) in zip(sizes, plain_repeats(texts, 200))
     ]
 
 
