@@ -90,6 +90,5 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` again, in their order."""
-    return rows.select(
-        *(F.col(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
-    )
+    whole = F.col("row").withField("text", F.col("text"))
+    return rows.select(*(whole[name].alias(name) for name in docs.columns))
