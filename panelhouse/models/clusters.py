@@ -20,7 +20,8 @@ def cluster_series(series: DataFrame, n_clusters: int = 12, n_starts: int = 3) -
     series always share a cluster, so few distinct ones give fewer than ``n_clusters``.
     """
     series = materialize(series)
-    if series.isEmpty():
+    # Spark's k-means fails unless it has two distinct points to tell apart.
+    if series.selectExpr("min(xxhash64(series)) <=> max(xxhash64(series))").first()[0]:
         return series.selectExpr("sym_cd", "0 AS cluster_no", "0D AS sq_distance")
     points = series.withColumn("features", array_to_vector("series"))
 

@@ -105,6 +105,7 @@ def test_equal_series_share_a_cluster_however_few_there_are(spark):
     few = frame(spark, SERIES_DDL, [("a", [1.0, 0.0]), ("b", [1.0, 0.0]), ("c", [0.0, 1.0])])
     clusters = dict(rows_of(cluster_series(few), "sym_cd", "cluster_no"))
     assert clusters["a"] == clusters["b"] != clusters["c"]
+    assert rows_of(cluster_series(few.where("sym_cd < 'c'"))) == [("a", 0, 0.0), ("b", 0, 0.0)]
 
 
 def test_components_equal_the_singular_vectors(run, matrix):
