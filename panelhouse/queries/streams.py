@@ -29,7 +29,7 @@ def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of symbols seen in the daily feed."""
-    return _run(spark, data_dir, register_symbols, "symbols")
+    return _run(spark, data_dir, register_symbols, "symbols").drop("shard")
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
