@@ -173,7 +173,8 @@ def _train_and_average(
     """Weights and Adagrad sums after every partition has trained, averaged by its tokens."""
 
     def train(batches: Batches) -> np.ndarray:
-        scorer, own, n_tokens = untrained.value, state.copy(), 0
+        # A plain copy would keep the unpickled dtype, which numpy's fast scatter-add turns down.
+        scorer, own, n_tokens = untrained.value, state.astype(np.float32), 0
         network = copy.copy(scorer.network)
         network.weights = own[0]
         trainer = NoiseContrast(network, own[1], [*seed, TaskContext.get().partitionId()])

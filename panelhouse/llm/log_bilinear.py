@@ -8,6 +8,8 @@ scoring normalises over all of them.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from panelhouse.llm.network import sigmoid
@@ -35,20 +37,23 @@ class LogBilinear:
         positions[:] = 1
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural log-probabilities of targets; ``contexts[j]`` holds the symbols ``j + 1`` back."""
+        """Natural log-probabilities of targets; ``contexts[j]`` has the symbols ``j + 1`` back."""
         inputs, positions, outputs = self.tables()
-        outputs, frequencies = outputs.T.copy(), self.frequencies.astype(np.float32)
-        found = np.log(self.frequencies)[targets]
+        # Logits are taken to base 2, whose powers are cheaper.
+        outputs, frequencies = outputs.T.copy() / math.log(2), self.frequencies.astype(np.float32)
+        own, totals = np.empty((2, len(targets)), np.float32)
+        buffer = np.empty((_SCORING_BATCH, len(frequencies)), np.float32)
+        row_starts = np.arange(0, buffer.size, len(frequencies))
         for first in range(0, len(targets), _SCORING_BATCH):
             batch = slice(first, first + _SCORING_BATCH)
             predicted = np.einsum("jbd,jd->bd", inputs.take(contexts[:, batch], axis=0), positions)
-            logits = predicted @ outputs
-            own = logits[np.arange(len(logits)), targets[batch]]
-            if logits.max() > _MAX_LOGIT or own.min() < -_MAX_LOGIT:
-                peaks = logits.max(axis=1)
-                logits, own = logits - peaks[:, None], own - peaks
-            found[batch] += own - np.log(np.exp(logits, out=logits) @ frequencies)
-        return found
+            logits = np.matmul(predicted, outputs, out=buffer[: len(predicted)])
+            cells = row_starts[: len(logits)] + targets[batch]
+            if logits.max() > _MAX_LOGIT or logits.take(cells).min() < -_MAX_LOGIT:
+                logits -= logits.max(axis=1, keepdims=True)
+            own[batch] = logits.take(cells)
+            totals[batch] = np.exp2(logits, out=logits) @ frequencies
+        return np.log(self.frequencies)[targets] + (own * math.log(2) - np.log(totals))
 
     def tables(self, of: np.ndarray | None = None) -> list[np.ndarray]:
         """The input, position and output rows of the weights, or of an array shaped like them."""
@@ -68,12 +73,16 @@ class NoiseContrast:
     def train(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         """One pass over the examples, in random order."""
         order = self._random.permutation(len(targets))
-        for first in range(0, len(order), _TRAINING_BATCH):
-            batch = order[first : first + _TRAINING_BATCH]
+        contexts, targets = contexts.take(order, axis=1), targets.take(order)
+        for first in range(0, len(targets), _TRAINING_BATCH):
+            batch = slice(first, first + _TRAINING_BATCH)
             noise = np.searchsorted(self._noise_bounds, self._random.random(_NOISE_SYMBOLS))
-            gradient = self.gradient(contexts[:, batch], targets[batch], noise)
-            self.squares += gradient * gradient
-            self.model.weights -= _LEARNING_RATE * gradient / np.sqrt(self.squares)
+            step = self.gradient(contexts[:, batch], targets[batch], noise)
+            scale = step * step
+            self.squares += scale
+            step /= np.sqrt(self.squares, out=scale)
+            step *= _LEARNING_RATE
+            self.model.weights -= step
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the logistic loss of telling each target from the noise symbols."""
@@ -96,7 +105,11 @@ class NoiseContrast:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` where rows repeat; numpy is fast at this only in one dimension."""
-    width = table.shape[1]
-    cells = rows.reshape(-1, 1) * width + np.arange(width)
+    """``table[rows] += values`` where rows repeat.
+
+    Numpy is fast at this only in one dimension, and twice as fast on pairs of floats.
+    """
+    unit = np.result_type(table, 1j) if table.shape[1] % 2 == 0 else table.dtype
+    table, values = table.view(unit), values.view(unit)
+    cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
     np.add.at(table.reshape(-1), cells.reshape(-1), values.reshape(-1))
