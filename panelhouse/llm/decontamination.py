@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents.
 
-Windows as long as the items slide over every text. A window whose SimHash lies
-within a Hamming radius of an item's is a candidate, and their weighted shingles then decide.
+Windows as long as the items slide over every text. A window whose SimHash lies within a Hamming
+radius of an item's is a candidate, and their weighted shingles then decide.
 
 So that a few window sizes serve all items, sizes grow in steps of a fifth. An item is indexed by
 all its windows of the two or three sizes that come closest to it, down to the shortest part of it

@@ -55,6 +55,22 @@ def test_stages_keep_their_columns_whatever_they_are_called_and_hold(spark, fold
     assert rows_of(docs.where("doc_id IS NULL"), "text") == [(long,)]
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_classifier", [1, 2, 3, 3, None]),
+        ("near_dedup", [1, 3]),
+        ("suffix_array_dedup", [1, 2, None]),
+        ("decontamination", [1, 2, 3, 3, None]),
+    ],
+)
+def test_a_stage_keeps_or_drops_null_empty_and_repeated_rows_whole(spark, folder, name, kept):
+    texts = {1: None, 2: "", 3: CLEAN[0], None: None}
+    docs = frame(spark, DOCUMENTS, [(i, texts[i], None, None, None) for i in (1, 2, 3, 3, None)])
+    left = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert rows_of(left) == [(i, texts[i], None, None, None) for i in kept]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_makes_no_rows_of_no_rows(spark, folder, name):
     stage = dict(corpus_pipeline.STAGES)[name]
