@@ -58,13 +58,15 @@ def find_repeats(
     columns = digest_of(text).alias("digest"), text.alias("text")
     lengths = prefix_lengths(min_bytes, seed_bytes)
     with Scratch(docs.sparkSession, "repeats") as scratch:
-        suspects = _texts_with_shared_anchors(docs.select(*columns), min_bytes, scratch)
-        forks = _forks_by_text(suspects, min_bytes, scratch)
-        chosen = suspects.join(forks.hint("shuffle_hash"), "text_id", "left")
-        suffixes = scratch.save(_choose_suffixes(chosen, lengths))
+        with Scratch(docs.sparkSession, "anchors") as choosing:
+            suspects = _texts_with_shared_anchors(docs.select(*columns), min_bytes, choosing)
+            forks = _forks_by_text(suspects, min_bytes, choosing)
+            chosen = suspects.join(forks.hint("shuffle_hash"), "text_id", "left")
+            suffixes = scratch.save(_choose_suffixes(chosen, lengths))
+            digests = scratch.save(suspects.select("text_id", "digest", "n_rows"))
         repeated = repeated_suffixes(suffixes, lengths, scratch)
         spans = _merge_windows(suffixes.join(repeated, "suffix"), min_bytes)
-        spans = materialize(spans.join(suspects.select("text_id", "digest", "n_rows"), "text_id"))
+        spans = materialize(spans.join(digests, "text_id"))
 
     rows = docs.select(packed(docs), F.col(id_col).alias("id"), *columns)
     rows = join_spread(rows, spans, ["digest"], "id", "left")
@@ -91,20 +93,24 @@ def _texts_with_shared_anchors(texts: DataFrame, window: int, scratch: Scratch)
 
     kind = "array<struct<anchor: long, context: long, n: long>>"
     listed = texts.select("digest", per_text(list_anchors, kind, F.col("text")).alias("anchors"))
-    entries = scratch.save(listed).select("digest", F.inline("anchors"))
-    counted = entries.groupBy("anchor").agg(
-        F.sum("n").alias("n_rows"), (F.min("context") != F.max("context")).alias("is_mixed")
-    )
-    shared = scratch.save(counted.where("n_rows > 1"))
-    hits = join_spread(entries.select("digest", "anchor"), shared, ["anchor"], "digest")
-    hits = hits.groupBy("digest").agg(
-        F.collect_set("anchor").alias("shared"),
-        F.collect_set(F.when(F.col("is_mixed"), F.col("anchor"))).alias("mixed"),
-    )
+    with Scratch(texts.sparkSession, "anchor-counts") as counting:
+        listed = counting.save(listed.withColumn("row_id", F.monotonically_increasing_id()))
+        entries = listed.select("digest", "row_id", F.inline("anchors"))
+        counted = entries.groupBy("anchor").agg(
+            F.sum("n").alias("n_rows"), (F.min("context") != F.max("context")).alias("is_mixed")
+        )
+        shared = counting.save(counted.where("n_rows > 1"))
+        hits = join_spread(entries, shared, ["anchor"], "row_id")
+        hits = scratch.save(
+            hits.groupBy("digest").agg(
+                F.collect_set("anchor").alias("shared"),
+                F.collect_set(F.when(F.col("is_mixed"), F.col("anchor"))).alias("mixed"),
+            )
+        )
     distinct = texts.groupBy("digest").agg(
         F.first("text").alias("text"), F.count("*").alias("n_rows")
     )
-    suspects = distinct.join(scratch.save(hits).hint("shuffle_hash"), "digest")
+    suspects = distinct.join(hits.hint("shuffle_hash"), "digest")
     return scratch.save(suspects.withColumn("text_id", F.monotonically_increasing_id()))
 
 
@@ -169,7 +175,7 @@ def _neighbour_forks(batches: Batches, reach: int) -> Batches:
 
 
 def _choose_suffixes(suspects: DataFrame, lengths: list[int]) -> DataFrame:
-    """A numbered ``suffix`` for each distinct deciding window of a text, with all its ``starts``."""
+    """A numbered ``suffix`` for each distinct deciding window of a text, with its ``starts``."""
     window, offsets = lengths[-1], seed_offsets(lengths)
 
     def choose(batches: Batches) -> Batches:
