@@ -55,10 +55,10 @@ def packed(docs: DataFrame) -> Column:
 def unpacked(rows: DataFrame, **outputs: Column) -> DataFrame:
     """The columns in ``row`` followed by ``outputs``, which replace those of the same name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in outputs]
-    # Computed first, or inside a lambda a caller's column could shadow one of ours.
-    computed = F.struct(*(column.alias(name) for name, column in outputs.items()))
-    own = (F.col("row")[name].alias(name) for name in names)
-    return rows.select("row", computed.alias("outputs")).select(*own, "outputs.*")
+    columns = [*(F.col("row")[name] for name in names), *outputs.values()]
+    # Named afterwards, or inside a lambda a caller's column could shadow one of ours.
+    numbered = rows.select(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
+    return numbered.toDF(*names, *outputs)
 
 
 def sum_over_partitions(
