@@ -36,6 +36,7 @@ from panelhouse.runtime import materialize
 
 # A text weighs at least this much in a block, which bounds a block's rows as well as its bytes.
 _MIN_WEIGHT = 4096
+_BLOCK = ("leader", "probe_block", "member_block")
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class NearCopies:
     """What counts as a near copy, and how it is sought.
 
     A pair right at the threshold is overlooked with a probability of about ``miss_rate``, and a
-    more similar pair far less often. One side of a comparison holds about ``block_bytes``.
+    more similar pair far less often. One side of a comparison holds up to ``block_bytes``.
     """
 
     similarity: float = 0.8
@@ -143,7 +144,8 @@ def _classes(texts: DataFrame, rule: NearCopies, scratch: Scratch) -> DataFrame:
     for exhaustive in (False, True):
         blocks = _comparison_blocks(members, exhaustive, rule.block_bytes, scratch)
         blocks = suspects.join(blocks.hint("shuffle_hash"), "node")
-        blocks = blocks.groupBy("leader", "probe_block", "member_block")
+        # Ranges even out the tasks, where a hash would pile several full blocks on a few.
+        blocks = blocks.repartitionByRange(*_BLOCK).groupBy(*_BLOCK)
         links = blocks.applyInArrow(lambda block: rule.links(block), STARS)
         merged = connected_components(scratch.save(links), scratch)
         labels = relabel(labels, merged, scratch)
@@ -211,6 +213,10 @@ def _comparison_blocks(
     nodes = nodes.select("leader", "node", "component", "weight", is_probe.alias("probes"))
     nodes = scratch.save(nodes.distinct())
 
+    # Blocks shrink when there is little to compare, so that every partition gets some.
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (nodes.agg(F.sum("weight")).first()[0] or 0) // partitions
+    block_bytes = min(block_bytes, max(share, block_bytes // 3, 1))
     grids = nodes.groupBy("leader").agg(
         F.expr(f"ceil(sum(IF(probes, weight, 0)) / {block_bytes}) AS probe_blocks"),
         F.expr(f"ceil(sum(weight) / {block_bytes}) AS member_blocks"),
