@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelhouse.functions.sql import name_list, quoted
 from panelhouse.llm.batches import Batches, per_partition
 
 _MIN_LANE_ROWS = 128
 _LANES_PER_PARTITION = 16
+_MAX_HOT_KEYS = 1 << 16
 _CHUNK_VALUES = 1 << 14
 _FAN_IN = 256
 
@@ -29,27 +31,29 @@ def join_spread(
 
     The column ``n_rows`` of ``sizes``, by default of ``lookup``, says how many rows a key has.
     A key with over a sixteenth of a partition's share is dealt into lanes by the hash of
-    ``spread_by``. Only these keys are broadcast: at most sixteen for each shuffle partition.
+    ``spread_by``. Only the hashes of these keys are collected, 65,536 at most.
     """
     keys = list(keys)
     sizes = lookup if sizes is None else sizes
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = sizes.agg(F.sum("n_rows")).first()[0] or 0
-    lane_rows = max(_MIN_LANE_ROWS, total / (_LANES_PER_PARTITION * partitions))
-    hot = sizes.where(F.col("n_rows") > lane_rows)
-    hot = F.broadcast(hot.select(*keys, F.ceil(F.col("n_rows") / lane_rows).alias("_lanes")))
+    lane_rows = max(_MIN_LANE_ROWS, total / min(_LANES_PER_PARTITION * partitions, _MAX_HOT_KEYS))
+    key_hash = f"xxhash64({name_list(keys)})"
+    doublings = F.ceil(F.log2(F.col("n_rows") / lane_rows))
+    hot = sizes.where(F.col("n_rows") > lane_rows).groupBy(doublings)
+    lanes = F.lit(1)
+    for power, hashes in hot.agg(F.expr(f"collect_list({key_hash})")).collect():
+        listed = ", ".join(f"{value}L" for value in hashes)
+        lanes = F.when(F.expr(f"{key_hash} IN ({listed})"), 2**power).otherwise(lanes)
 
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
-    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    copied = lookup.join(hot, keys, "left").withColumn("_lane", every_lane).drop("_lanes")
-    joined = dealt.drop("_lanes").join(copied.hint("shuffle_hash"), [*keys, "_lane"], how)
-    return joined.drop("_lane")
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes).cast("int"))
+    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied.hint("shuffle_hash"), [*keys, "_lane"], how).drop("_lane")
 
 
 def packed(docs: DataFrame) -> Column:
     """All of a caller's columns as the one column ``row``, where no name can clash with ours."""
-    return F.struct(*(docs[_quoted(name)] for name in docs.columns)).alias("row")
+    return F.struct(*(docs[quoted(name)] for name in docs.columns)).alias("row")
 
 
 def unpacked(rows: DataFrame, **outputs: Column) -> DataFrame:
@@ -99,7 +103,3 @@ def _add_chunks(batches: Batches) -> Batches:
 
 def _chunk_row(start: int, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"start": [start], "chunk": [values.tobytes()]})
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
