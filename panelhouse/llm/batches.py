@@ -52,6 +52,7 @@ def per_text(
     """A column of type ``kind``, computed from slices of ``columns``; the first holds the text."""
 
     def apply(*arrays):
+        _release_free_memory()
         bounds = slice_bounds(arrays[0], max_bytes)
         return pa.concat_arrays([compute(*(array[rows] for array in arrays)) for rows in bounds])
 
@@ -62,8 +63,13 @@ def per_text(
 
 def per_partition(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from compute(batches)
+        _release_free_memory()
+
     _expose_package(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def list_array(values: np.ndarray | pa.Array, owners: np.ndarray, n_lists: int) -> pa.ListArray:
@@ -77,6 +83,12 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _release_free_memory() -> None:
+    """Workers are reused, and their allocators would hold one step's peak through all the rest."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _expose_package(spark: SparkSession) -> None:
     """Let Python workers import this package when it runs from a checkout, not installed."""
     environment = spark.sparkContext.environment
