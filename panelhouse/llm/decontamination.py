@@ -164,10 +164,8 @@ class ItemFinder:
             stop = first + _WINDOWS_PER_STEP + longest - 1
             votes = WindowVotes(words.hashes[first:stop], longest)
             for size, index, items, offsets in self._scales:
-                # An item has at least this many windows of its smallest size, so none is skipped.
-                stride = max(int(size * (1 - self._min_similarity)), 1)
-                starts, near = index.search(votes.fingerprints(size, stride))
-                starts = first + starts * stride
+                starts, near = index.search(votes.fingerprints(size))
+                starts = first + starts
                 rows = np.searchsorted(words.bounds, starts, "right") - 1
                 whole = starts + size <= words.bounds[rows + 1]
                 found = np.stack([rows, items[near], starts - offsets[near]], axis=1)[whole]

@@ -24,9 +24,9 @@ class WindowVotes:
         bits[1:] = np.unpackbits(word_hashes.view(np.uint8)).reshape(-1, _BITS)
         self._sums = np.cumsum(bits.view(np.uint64), axis=0)
 
-    def fingerprints(self, size: int, stride: int = 1) -> np.ndarray:
-        """For ``size`` words from every ``stride``-th position, the bits that most of them have."""
-        votes = (self._sums[size::stride] - self._sums[:-size:stride]).view(self._counter)
+    def fingerprints(self, size: int) -> np.ndarray:
+        """For ``size`` words from every position, the bits that most of them have."""
+        votes = (self._sums[size:] - self._sums[:-size]).view(self._counter)
         return np.packbits(votes > size // 2).view(np.uint64)
 
 

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from panelhouse.llm.decontamination import find_contamination, window_sizes
-from panelhouse.llm.hashing import mix
+from panelhouse.llm.decontamination import ItemFinder, find_contamination, window_sizes
+from panelhouse.llm.hashing import WITHOUT_PUNCTUATION, Texts, mix
 from panelhouse.llm.simhash import HammingIndex, WindowVotes
 from tests.building import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
@@ -25,6 +28,39 @@ def plain_similarity(item: str, text: str) -> float:
     return sum(weight for weight, found in weights if found) / sum(w for w, _ in weights)
 
 
+def has_near_window(item: str, text: str) -> bool:
+    """Whether any window of a text lies within seven bits of any window of an item."""
+
+    def majorities(of: str, size: int) -> np.ndarray:
+        flat = Texts(pa.array([of.lower()]))
+        hashes = flat.hashes(*flat.words(WITHOUT_PUNCTUATION)[:2])
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+        votes = [bits[i : i + size].sum(axis=0) for i in range(len(bits) - size + 1)]
+        return 2 * np.reshape(votes, (-1, 64)) > size
+
+    return any(
+        ((majorities(text, size)[:, None] != majorities(item, size)).sum(axis=2) <= 7).any()
+        for size in window_sizes(len(item.split()), 0.8, 1.2)
+    )
+
+
+def matches_of(item: str, texts: list[str]) -> list[list[dict]]:
+    finder = ItemFinder(pa.table({"item_id": [0], "text": [item]}), 0.8, 5, 7, 1.2)
+    return finder.matches(pa.array(texts)).to_pylist()
+
+
+def assert_found_as_by_brute_force(item: str, quotes: list[list[str]]) -> None:
+    """Search for each quote at twelve offsets, each time in a batch of its own."""
+    n_found = 0
+    for quote, offset in itertools.product(quotes, range(12)):
+        text = " ".join([prose("before", offset), *quote, prose("after", 12)])
+        share = plain_similarity(item, text)
+        expected = [share] if share >= 0.8 and has_near_window(item, text) else []
+        assert [match["similarity"] for match in matches_of(item, [text])[0]] == expected
+        n_found += len(expected)
+    assert n_found
+
+
 @pytest.mark.parametrize("size", [1, 8, 255, 300])
 def test_a_fingerprint_has_the_bits_of_most_words_in_its_window(size):
     hashes = mix(np.arange(900))
@@ -71,6 +107,19 @@ def test_matches_equal_comparing_every_text_with_every_item(spark, block_bytes):
     assert [match.first_word for match in rows[-5].benchmark_matches] == [0, 100_014]
 
 
+@pytest.mark.parametrize("length", range(15, 60))
+def test_edited_and_shortened_quotes_are_found_at_every_offset(length):
+    item = prose(f"quoted {length}", length)
+    words, cut = item.split(), (length - 4) // 6
+    # The damage to the quotes is made up for the test.
+    changed = [
+        [*words[:place], *["changed"] * n, *words[place + n :]]
+        for n in (1, 3)
+        for place in (0, length // 2, length - n)
+    ]
+    assert_found_as_by_brute_force(item, [*changed, words[cut:], words[:-cut]])
+
+
 def test_an_empty_benchmark_flags_nothing_and_an_item_needs_no_id(spark):
     def matches(items: list[tuple]) -> list[tuple]:
         found = find_contamination(documents(spark, ITEMS[:1]), frame(spark, BENCHMARK, items))
