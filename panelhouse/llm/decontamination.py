@@ -5,7 +5,8 @@ radius of an item's is a candidate, and their weighted shingles then decide.
 
 So that a few window sizes serve all items, sizes grow in steps of a fifth. An item is indexed by
 all its windows of the two or three sizes that come closest to it, down to the shortest part of it
-that could match, and is verified at its own full length.
+that could match. It is verified against the whole text, since inserted words can move a part of a
+quote any distance from the window that was found.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.llm.batches import list_array, per_text, slice_bounds, struct_array, text_of
-from panelhouse.llm.hashing import WITHOUT_PUNCTUATION, Texts, ranges, shingle_hashes
+from panelhouse.llm.hashing import WITHOUT_PUNCTUATION, Texts, shingle_hashes
 from panelhouse.llm.simhash import HammingIndex, WindowVotes
 from panelhouse.runtime import materialize
 
@@ -43,10 +46,11 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``benchmark_matches``: the items of ``benchmark(item_id, text)`` that a text quotes.
 
-    A match has the ``item_id``, the ``first_word`` of the best window (the first of equals) and
-    its ``similarity``: the share of the item's shingles in it, each weighted by its length so
-    that runs of short common words count less. Case and ASCII punctuation are ignored. A word
-    for word copy is always found, and an edited one if it stays within ``radius`` of 64 bits.
+    A match has the ``item_id`` and its ``similarity``: the share of the item's shingles in the
+    text, each weighted by its length so that runs of short common words count less. Its
+    ``first_word`` is that of the shared shingle which opens the best window of the item's length
+    (the first of equals). Case and ASCII punctuation are ignored. A word for word copy is always
+    found, and an edited one if any of its windows stays within ``radius`` of 64 bits.
     ``size_ratio`` is the step between window sizes; at 1, every length has its own.
 
     The benchmark is broadcast about ``block_bytes`` at a time; documents are not shuffled.
@@ -106,19 +110,42 @@ class _Worded:
 
     def weights(self, first: int, stop: int) -> Counter:
         """The total weight of each distinct one of them."""
+        return self.weights_at(np.arange(first, stop - self._size + 1))
+
+    def weights_at(self, places: np.ndarray) -> Counter:
+        """The total weight of each distinct shingle that begins at these words."""
         totals = Counter()
-        for shingle, weight in zip(self.shingles(first, stop), self._weights[first:stop].tolist()):
+        for shingle, weight in zip(self._shingles[places].tolist(), self._weights[places].tolist()):
             totals[shingle] += weight
         return totals
 
+    def places(self, wanted: Counter, first: int, stop: int) -> np.ndarray:
+        """Where the wanted shingles that lie wholly among these words begin."""
+        shingles = self._shingles[first : max(stop - self._size + 1, first)]
+        return first + np.flatnonzero(np.isin(shingles, np.fromiter(wanted, np.uint64)))
+
+    def best_window(self, wanted: Counter, places: np.ndarray, length: int) -> int:
+        """The first of ``places`` from which ``length`` words hold the most wanted weight."""
+        shingles, weights = self._shingles[places].tolist(), self._weights[places].tolist()
+        stops = np.searchsorted(places, places + length - self._size, "right").tolist()
+        lacking, held, taken, totals = wanted.copy(), 0, 0, []
+        for first, stop in enumerate(stops):
+            for shingle, weight in zip(shingles[taken:stop], weights[taken:stop]):
+                held += weight * (lacking[shingle] > 0)
+                lacking[shingle] -= weight
+            totals.append(held)
+            taken = stop
+            lacking[shingles[first]] += weights[first]
+            held -= weights[first] * (lacking[shingles[first]] > 0)
+        return int(places[np.argmax(totals)])
+
 
 class _Scale(NamedTuple):
-    """The items' windows of one size: their index, and each one's item and offset in it."""
+    """The items' windows of one size: their index, and each one's item."""
 
     size: int
     index: HammingIndex
     items: np.ndarray
-    offsets: np.ndarray
 
 
 class ItemFinder:
@@ -137,18 +164,19 @@ class ItemFinder:
     def matches(self, texts: pa.Array) -> pa.ListArray:
         """Each text's best match with every item that it quotes."""
         words, best = _Worded(texts, self._shingle_words), {}
-        for row, item, start in sorted(set(self._candidates(words))):
-            so_far, _ = best.get((row, item), (0.0, 0))
-            first, stop = self._items.bounds[item : item + 2].tolist()
-            text_first, text_stop = words.bounds[row : row + 2].tolist()
-            window = max(start, text_first), min(start + stop - first, text_stop)
-            present = set(words.shingles(*window))
-            if so_far == 1 or present.isdisjoint(self._items.shingles(first, stop)):
-                continue
-            wanted = self._items.weights(first, stop)
-            similarity = (wanted & words.weights(*window)).total() / wanted.total()
-            if similarity >= self._min_similarity and similarity > so_far:
-                best[row, item] = (similarity, window[0] - text_first)
+        for row, pairs in groupby(sorted(set(self._candidates(words))), itemgetter(0)):
+            text = words.bounds[row : row + 2].tolist()
+            present = set(words.shingles(*text))
+            for _, item in pairs:
+                first, stop = self._items.bounds[item : item + 2].tolist()
+                if present.isdisjoint(self._items.shingles(first, stop)):
+                    continue
+                wanted = self._items.weights(first, stop)
+                places = words.places(wanted, *text)
+                similarity = (wanted & words.weights_at(places)).total() / wanted.total()
+                if similarity >= self._min_similarity:
+                    start = words.best_window(wanted, places, stop - first)
+                    best[row, item] = (similarity, start - text[0])
         rows, items = np.array(list(best), int).reshape(-1, 2).T
         found = struct_array(
             item_id=self._ids.take(items),
@@ -157,19 +185,18 @@ class ItemFinder:
         )
         return list_array(found, rows, len(texts))
 
-    def _candidates(self, words: _Worded) -> Iterator[tuple[int, int, int]]:
-        """The text, the item and the word of the batch at which it would begin."""
+    def _candidates(self, words: _Worded) -> Iterator[tuple[int, int]]:
+        """The texts and items that have windows within the radius; a pair may come again."""
         longest = max((scale.size for scale in self._scales), default=1)
         for first in range(0, len(words.hashes), _WINDOWS_PER_STEP):
             stop = first + _WINDOWS_PER_STEP + longest - 1
             votes = WindowVotes(words.hashes[first:stop], longest)
-            for size, index, items, offsets in self._scales:
+            for size, index, items in self._scales:
                 starts, near = index.search(votes.fingerprints(size))
                 starts = first + starts
                 rows = np.searchsorted(words.bounds, starts, "right") - 1
                 whole = starts + size <= words.bounds[rows + 1]
-                found = np.stack([rows, items[near], starts - offsets[near]], axis=1)[whole]
-                yield from map(tuple, found.tolist())
+                yield from zip(rows[whole].tolist(), items[near[whole]].tolist())
 
     @cached_property
     def _scales(self) -> list[_Scale]:
@@ -181,7 +208,6 @@ class ItemFinder:
         for size, items in served.items():
             votes = (WindowVotes(hashes[bounds[item] : bounds[item + 1]], size) for item in items)
             fingerprints = np.concatenate([item.fingerprints(size) for item in votes])
-            counts = lengths[items] - size + 1
-            index, offsets = HammingIndex(fingerprints, self._radius), ranges(counts * 0, counts)
-            scales.append(_Scale(size, index, np.repeat(items, counts), offsets))
+            index = HammingIndex(fingerprints, self._radius)
+            scales.append(_Scale(size, index, np.repeat(items, lengths[items] - size + 1)))
         return scales

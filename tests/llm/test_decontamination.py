@@ -44,19 +44,19 @@ def has_near_window(item: str, text: str) -> bool:
     )
 
 
-def matches_of(item: str, texts: list[str]) -> list[list[dict]]:
-    finder = ItemFinder(pa.table({"item_id": [0], "text": [item]}), 0.8, 5, 7, 1.2)
-    return finder.matches(pa.array(texts)).to_pylist()
+def finder_of(item: str) -> ItemFinder:
+    return ItemFinder(pa.table({"item_id": [0], "text": [item]}), 0.8, 5, 7, 1.2)
 
 
 def assert_found_as_by_brute_force(item: str, quotes: list[list[str]]) -> None:
     """Search for each quote at twelve offsets, each time in a batch of its own."""
-    n_found = 0
+    finder, n_found = finder_of(item), 0
     for quote, offset in itertools.product(quotes, range(12)):
         text = " ".join([prose("before", offset), *quote, prose("after", 12)])
         share = plain_similarity(item, text)
         expected = [share] if share >= 0.8 and has_near_window(item, text) else []
-        assert [match["similarity"] for match in matches_of(item, [text])[0]] == expected
+        (found,) = finder.matches(pa.array([text])).to_pylist()
+        assert [match["similarity"] for match in found] == expected
         n_found += len(expected)
     assert n_found
 
@@ -120,6 +120,23 @@ def test_edited_and_shortened_quotes_are_found_at_every_offset(length):
     assert_found_as_by_brute_force(item, [*changed, words[cut:], words[:-cut]])
 
 
+@pytest.mark.parametrize("n_inserted", [1, 3, 5, 200])
+def test_inserted_words_cut_no_end_off_a_quote(n_inserted):
+    # The insertions are made up for the test.
+    words, aside = ITEMS[6].split(), prose("aside", n_inserted).split()
+    quotes = [[*words[:place], *aside, *words[place:]] for place in (10, 15, 30, 45)]
+    assert_found_as_by_brute_force(ITEMS[6], quotes)
+
+
+def test_a_quote_is_placed_at_its_start_and_never_completed_from_the_next_text():
+    words = ITEMS[6].split()
+    parts = " ".join(words[:47]), " ".join(words[47:])
+    assert has_near_window(ITEMS[6], parts[0])
+    texts = [*parts, f"{prose('before', 7)} {parts[0]} {prose('aside', 30)} {parts[1]}"]
+    found = finder_of(ITEMS[6]).matches(pa.array(texts)).to_pylist()
+    assert [[match["first_word"] for match in matches] for matches in found] == [[], [], [7]]
+
+
 def test_an_empty_benchmark_flags_nothing_and_an_item_needs_no_id(spark):
     def matches(items: list[tuple]) -> list[tuple]:
         found = find_contamination(documents(spark, ITEMS[:1]), frame(spark, BENCHMARK, items))
