@@ -47,8 +47,8 @@ class ModelShape:
 
     order: int = 3
     dimensions: int = 16
-    input_words: int = 2048
-    output_words: int = 256
+    input_words: int = 32768
+    output_words: int = 512
     n_classes: int = 256
 
 

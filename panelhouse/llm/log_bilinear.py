@@ -29,7 +29,7 @@ class LogBilinear:
     ) -> None:
         self.frequencies = frequencies / frequencies.sum()
         self.order = order
-        self._n_inputs = n_inputs
+        self.n_inputs = n_inputs
         self.weights = np.zeros((n_inputs + order + len(frequencies), dimensions), np.float32)
         # With zero output vectors, an untrained model is the unigram distribution.
         inputs, positions, _ = self.tables()
@@ -56,9 +56,9 @@ class LogBilinear:
         return np.log(self.frequencies)[targets] + (own * math.log(2) - np.log(totals))
 
     def tables(self, of: np.ndarray | None = None) -> list[np.ndarray]:
-        """The input, position and output rows of the weights, or of an array shaped like them."""
+        """The input, position and output rows of the weights, or of a part with fewer inputs."""
         rows = self.weights if of is None else of
-        return np.split(rows, [self._n_inputs, self._n_inputs + self.order])
+        return np.split(rows, [-self.order - len(self.frequencies), -len(self.frequencies)])
 
 
 class NoiseContrast:
@@ -74,19 +74,34 @@ class NoiseContrast:
         """One pass over the examples, in random order."""
         order = self._random.permutation(len(targets))
         contexts, targets = contexts.take(order, axis=1), targets.take(order)
+        shared = np.arange(self.model.n_inputs, len(self.model.weights))
         for first in range(0, len(targets), _TRAINING_BATCH):
             batch = slice(first, first + _TRAINING_BATCH)
             noise = np.searchsorted(self._noise_bounds, self._random.random(_NOISE_SYMBOLS))
-            step = self.gradient(contexts[:, batch], targets[batch], noise)
-            scale = step * step
-            self.squares += scale
-            step /= np.sqrt(self.squares, out=scale)
+            # A step moves only the input vectors that it reads, however many the model has.
+            read, symbols = np.unique(contexts[:, batch], return_inverse=True)
+            rows = np.append(read, shared)
+            weights, squares = self.model.weights.take(rows, 0), self.squares.take(rows, 0)
+            step = self.gradient(symbols, targets[batch], noise, weights)
+            squares += step * step
+            self.squares[rows] = squares
+            step /= np.sqrt(squares, out=squares)
             step *= _LEARNING_RATE
-            self.model.weights -= step
-
-    def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the logistic loss of telling each target from the noise symbols."""
-        inputs, positions, outputs = self.model.tables()
+            self.model.weights[rows] = weights - step
+
+    def gradient(
+        self,
+        contexts: np.ndarray,
+        targets: np.ndarray,
+        noise: np.ndarray,
+        weights: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """The gradient of the logistic loss of telling each target from the noise symbols.
+
+        ``weights`` may stand in for the model's, with only the inputs that ``contexts`` number.
+        """
+        weights = self.model.weights if weights is None else weights
+        inputs, positions, outputs = self.model.tables(weights)
         seen, true, false = inputs.take(contexts, axis=0), outputs.take(targets, 0), outputs[noise]
         predicted = np.einsum("jbd,jd->bd", seen, positions)
         # The log frequency in a logit cancels against that of the noise, leaving log k.
@@ -95,7 +110,7 @@ class NoiseContrast:
         false_errors = sigmoid(predicted @ false.T - log_k)
         errors = true_errors * true + false_errors @ false
 
-        gradient = np.zeros_like(self.model.weights)
+        gradient = np.zeros_like(weights)
         of_inputs, of_positions, of_outputs = self.model.tables(gradient)
         _add_rows(of_inputs, contexts, errors * positions[:, None, :])
         of_positions[:] = np.einsum("jbd,bd->jd", seen, errors)

@@ -10,7 +10,7 @@ import pytest
 
 from panelhouse.llm.language_model import ModelShape, score_texts, train_language_model
 from panelhouse.llm.log_bilinear import LogBilinear, NoiseContrast
-from panelhouse.llm.vocabulary import SMOOTHING
+from panelhouse.llm.vocabulary import SMOOTHING, tokenize
 from tests.llm.corpus import ODD_TEXTS, WORDS, by_id, documents, prose
 
 SHAPE = ModelShape(input_words=60, output_words=40, n_classes=8)
@@ -70,6 +70,32 @@ def test_held_out_word_order_beats_unigrams_and_shuffled_words(spark, model):
     assert alone.score == pytest.approx(shuffled.score)
 
 
+def test_a_word_beyond_the_commonest_two_thousand_predicts_its_successor(spark):
+    # All words share a spelling class, so only vectors of their own can tell them apart.
+    words = [f"w{number}x" for number in range(2406)]
+    frequent, successors, middling, cues = words[:300], words[300:302], words[302:-4], words[-4:]
+    pairs = [f"{cue} {successors[number % 2]}" for number, cue in enumerate(cues)]
+    texts = [" ".join(frequent)] * 120 + [" ".join(middling)] * 60 + pairs * 50
+    model = train_language_model(documents(spark, texts, 1))
+    scorer = model.scorer.value
+    asked = tokenize(pa.array([f"{cues[0]} {successor}" for successor in successors]))
+    examples = scorer.examples(asked, scorer.common.ranks(asked.words))
+    usual, unusual = scorer.network.log_probabilities(*examples)[asked.bounds[:-1] + 1]
+    assert usual > unusual + math.log(2)
+
+
+def test_a_step_on_the_inputs_read_equals_a_step_on_all_weights():
+    chance, network = np.random.default_rng(0), LogBilinear(np.ones(1), 50, 2, 4, seed=0)
+    network.weights = chance.normal(size=network.weights.shape)
+    contexts, targets = chance.integers(50, size=(2, 20)), np.zeros(20, int)
+    trainer = NoiseContrast(network, np.ones_like(network.weights), [0])
+    gradient = trainer.gradient(contexts, targets, np.zeros(16, int))
+    expected = network.weights - 0.1 * gradient / np.sqrt(1 + gradient**2)
+    trainer.train(contexts, targets)
+    np.testing.assert_allclose(network.weights, expected)
+    np.testing.assert_allclose(trainer.squares, 1 + gradient**2)
+
+
 def test_the_gradient_is_that_of_the_noise_contrastive_loss():
     chance, network = np.random.default_rng(0), LogBilinear(np.ones(5), 6, 2, 3, seed=0)
     network.weights = chance.normal(size=network.weights.shape)
