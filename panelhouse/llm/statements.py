@@ -1,6 +1,6 @@
 """What some corpus queries return, stated independently in DuckDB SQL for the tests.
 
-The last two state only the columns that no learned model decides.
+Those of the quality rules and the language model state only the columns that no model decides.
 """
 
 ARCHIVED_PAGES_SQL = """
@@ -73,3 +73,44 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, train_tokens
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY row_no, doc_id, held_out, train_tokens
 """
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_extract_all(
+                   translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                   '[^.,;:!?\x0A-\x0D]+')) AS piece
+        FROM documents
+    )
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, size, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (
+        SELECT lang, size, unnest([array_to_string(words[i + 1:i + size], ' ')
+                                   FOR i IN range(len(words) - size + 1)]) AS phrase
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces)
+    )
+    GROUP BY lang, phrase, size HAVING f >= 30
+), nested AS (
+    SELECT lang, phrase
+    FROM (
+        SELECT lang, f AS outer_f, unnest([array_to_string(words[i + 1:i + length], ' ')
+                                           FOR i IN range(size - length + 1)]) AS phrase
+        FROM (SELECT *, unnest(range(2, size)) AS length FROM counts)
+    ) JOIN counts USING (lang, phrase)
+    WHERE 100::HUGEINT * outer_f >= 80::HUGEINT * f
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.f AS a, head.f AS l, tail.f AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM counts) AS cuts
+    JOIN counts AS head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts AS tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+ANTI JOIN nested USING (lang, phrase)
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
