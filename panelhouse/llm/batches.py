@@ -29,8 +29,12 @@ def digest_of(text: Column) -> Column:
 
 
 def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of consecutive rows with at most ``max_bytes`` of text; a longer text stands alone."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+    """Runs of consecutive rows with at most ``max_bytes`` of text; a longer text stands alone.
+
+    Lists are measured by their number of elements.
+    """
+    measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    ends = np.cumsum(measure(texts).to_numpy() + 1, dtype=np.int64)
     first = 0
     while first < len(texts):
         before = ends[first - 1] if first else 0
