@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.llm.batches import text_of
+from panelhouse.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts
+from panelhouse.llm.collocations import mine_collocations
 from panelhouse.llm.decontamination import find_contamination
 from panelhouse.llm.language_model import score_texts, train_language_model
 from panelhouse.llm.licenses import scan_licenses
@@ -14,6 +16,7 @@ from panelhouse.llm.packing import pack_documents
 from panelhouse.llm.quality_classifier import QualityClassifier, score_quality, train_classifier
 from panelhouse.llm.quality_rules import judge_documents
 from panelhouse.llm.repeats import find_repeats
+from panelhouse.llm.resampling import draw_documents, learn_importance, weigh_documents
 from panelhouse.llm.token_counts import count_tokens
 from panelhouse.llm.tokenizer_files import tokenizer_path
 from panelhouse.llm.warc import index_pages, read_archives, write_archives
@@ -21,6 +24,7 @@ from panelhouse.runtime import new_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+ENCODING_RANKS = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 1024
 MIN_QUALITY = 0.3
@@ -138,5 +142,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases, with the counts behind their scores."""
+    counts = ["count AS a", "left_count AS l", "right_count AS r", "n_words AS n"]
+    found = mine_collocations(read_table(spark, data_dir, "documents"))
+    return found.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of what they decode to."""
+    codec = BytePairCodec.from_file(tokenizer_path(ENCODING_RANKS))
+    encoded = encode_texts(_texts(spark, data_dir), codec).drop("text")
+    return decode_ids(encoded, codec).selectExpr(
+        "doc_id",
+        "CAST(size(ids) AS long) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if a draw of 5 percent takes it."""
+    docs = _texts(spark, data_dir)
+    model = learn_importance(docs, read_table(spark, data_dir, "benchmark"))
+    drawn = draw_documents(weigh_documents(docs, model).drop("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from panelhouse.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts
 from panelhouse.llm.decontamination import find_contamination
 from panelhouse.llm.language_model import score_texts, train_language_model
 from panelhouse.llm.licenses import scan_licenses
@@ -17,8 +18,9 @@ from panelhouse.llm.near_duplicates import find_near_duplicates
 from panelhouse.llm.packing import pack_documents
 from panelhouse.llm.quality_classifier import score_quality, train_classifier
 from panelhouse.llm.quality_rules import judge_documents, text_signals
-from panelhouse.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
+from panelhouse.llm.queries import COUNTING_TOKENIZER, ENCODING_RANKS, PACKING_TOKENIZER
 from panelhouse.llm.repeats import find_repeats
+from panelhouse.llm.resampling import draw_documents, learn_importance, weigh_documents
 from panelhouse.llm.scratch import Scratch
 from panelhouse.llm.shuffles import join_spread
 from panelhouse.llm.token_counts import count_tokens
@@ -42,6 +44,15 @@ def decontaminate(docs):
     return find_contamination(docs, frame(docs.sparkSession, "item_id long, text string", ROWS[:1]))
 
 
+def round_trip(docs):
+    codec = BytePairCodec.from_file(tokenizer_path(ENCODING_RANKS))
+    return decode_ids(encode_texts(docs, codec), codec)
+
+
+def resample(docs):
+    return draw_documents(weigh_documents(docs, learn_importance(docs, docs.limit(0))))
+
+
 # One output column of each operator that returns a row per input row.
 OPERATORS = {
     "kept": judge_documents,
@@ -52,6 +63,8 @@ OPERATORS = {
     "class_size": find_near_duplicates,
     "licenses": scan_licenses,
     "benchmark_matches": decontaminate,
+    "decoded": round_trip,
+    "weight": resample,
 }
 
 

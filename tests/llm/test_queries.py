@@ -14,8 +14,10 @@ from tokenizers import Tokenizer
 
 from panelhouse.llm import queries, statements
 from panelhouse.llm.tokenizer_files import tokenizer_path
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
+from tests.llm.test_byte_pairs import library_encoder
 from tests.llm.test_repeats import plain_repeats
+from tests.llm.test_resampling import plain_draw
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +42,7 @@ def token_ids(name: str, texts: pd.Series) -> pd.Series:
         pytest.param(queries.archived_pages, statements.ARCHIVED_PAGES_SQL, id="archives"),
         pytest.param(queries.rule_verdicts, statements.TEXT_STATISTICS_SQL, id="rules"),
         pytest.param(queries.language_model_scores, statements.UNIGRAM_SCORES_SQL, id="unigrams"),
+        pytest.param(queries.top_collocations, statements.TOP_COLLOCATIONS_SQL, id="collocations"),
     ],
 )
 def test_query_returns_what_its_sql_states(spark, tiny_landing, query, sql):
@@ -47,6 +50,7 @@ def test_query_returns_what_its_sql_states(spark, tiny_landing, query, sql):
         for name in ("documents", "pages"):
             connection.read_parquet(f"{tiny_landing}/{name}.parquet").create_view(name)
         expected = pa.table(connection.sql(sql))
+    assert expected.num_rows > 0
     assert_same_rows(query(spark, tiny_landing).select(expected.column_names), expected)
 
 
@@ -94,3 +98,20 @@ def test_benchmark_passages_are_found(run, texts, tiny_landing):
     items = pd.read_parquet(f"{tiny_landing}/benchmark.parquet").text
     quoting = texts.map(lambda text: any(item in text for item in items))
     assert quoting.any() and list(run(queries.benchmark_leaks).contaminated) == list(quoting)
+
+
+def test_encoded_documents_have_the_digests_of_their_ids_and_text(run, texts):
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    ids = texts.map(library_encoder(queries.ENCODING_RANKS))
+    assert run(queries.encoded_documents).values.tolist() == [
+        [len(own), digest(" ".join(map(str, own))), digest(text)] for own, text in zip(ids, texts)
+    ]
+
+
+def test_the_draw_towards_the_benchmark_equals_the_plain_version(spark, texts, tiny_landing):
+    items = pd.read_parquet(f"{tiny_landing}/benchmark.parquet").text
+    drawn = queries.resampled_documents(spark, tiny_landing)
+    assert rows_of(drawn) == plain_draw(texts.to_dict(), list(items))
+    assert {kind for _, kind in drawn.dtypes} == {"bigint"}
