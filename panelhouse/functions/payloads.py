@@ -1,4 +1,9 @@
-"""Decoding the JSON bodies of exchange responses."""
+"""Decoding the JSON bodies of exchange responses.
+
+Spark's parser spells every value that is no string anew, so 1.50 would come back as 1.5. Such a
+field is therefore wrapped in a string before it is parsed. A regular expression cannot tell where
+a nested value ends; the depth of every bracket in the body can.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +12,23 @@ from collections.abc import Sequence
 from panelhouse.functions.sql import literal, quoted
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NUMBER = r"-?[0-9][-+.eE0-9]*+"
 _FIRST_KEY_WITH_ARRAY = rf"\A\s*\{{\s*{_STRING}\s*:\s*\["
-# An object that is a field's value and holds no further one.
-_INNER_OBJECT = rf':\s*\{{(?:[^"{{}}]++|{_STRING})*+\}}'
-# Everything up to the next field whose value is a number, and that number.
-_NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|{_INNER_OBJECT}|:(?!\s*[-0-9]))*+:\s*)({_NUMBER})'
+# Records of strings, nulls and truth values alone, which the parser leaves as they are.
+_PLAIN_RECORDS = rf"{_FIRST_KEY_WITH_ARRAY}(?:[\s,]++|\{{(?:{_STRING}|[\s,:a-z]++)*+\}})*+\]"
+_UP_TO_A_BRACKET = rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'
+_UP_TO_A_NUMBER = rf'\G((?:[^-"0-9]++|{_STRING})*+)({_NUMBER})'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# A record's fields lie inside the body's object, the array and the record itself.
+_RECORD_DEPTH = 3
 
 
 def decode_records(body: str, fields: Sequence[str] | None = None) -> str:
     """The array of objects under a JSON object's first key; null for any other body.
 
-    Records are structs of the given text ``fields``, or maps of all their fields. A number keeps
-    its spelling: it is put in quotes first, since the parser would make a double of it.
+    Records are structs of the given text ``fields``, or maps of all their fields. A string loses
+    its escapes. A number, array or object, however deep, keeps its text but for the white space
+    between its tokens.
 
     Spark stops parsing after the first value. So the body goes into an array before an object
     keyed by the body's own hash, which the parser reaches only if nothing trails the body.
@@ -28,18 +36,18 @@ def decode_records(body: str, fields: Sequence[str] | None = None) -> str:
     record = "map<string, string>"
     if fields is not None:
         record = f"struct<{', '.join(f'{quoted(name)}: string' for name in fields)}>"
-    in_quotes = literal('$1"$2"')
     seal = f"string(xxhash64({body}))"
-    sealed = f"""concat('[', regexp_replace({body}, {literal(_NEXT_NUMBER)}, {in_quotes}),
-                        ', {{"', {seal}, '": null}}]')"""
-    is_whole = f"""{body} RLIKE {literal(_FIRST_KEY_WITH_ARRAY)}
-                   AND map_contains_key(get(objects, 1), {seal})"""
-    first_value = f"IF({is_whole}, get(map_values(get(objects, 0)), 0), NULL)"
-    # The one-element arrays give each parse a name, so that it runs only once.
-    return f"""transform(
-        transform(array(from_json({sealed}, 'array<map<string, string>>', {_STRICT})),
-                  objects -> from_json({first_value}, {literal(f"array<{record}>")}, {_STRICT})),
-        found -> IF(forall(found, item -> item IS NOT NULL), found, NULL))[0]"""
+    sealed = f"""concat('[', {body}, ', {{"', {seal}, '": null}}]')"""
+    wrapped = f"from_json({_with_fields_as_strings(body)}, 'map<string, string>')"
+    members = f"""IF(map_contains_key(get(objects, 1), {seal}), CASE
+        WHEN {body} RLIKE {literal(_PLAIN_RECORDS)} THEN objects[0]
+        WHEN {body} RLIKE {literal(_FIRST_KEY_WITH_ARRAY)} THEN {wrapped} END, NULL)"""
+    found = _naming(
+        "objects",
+        f"from_json({sealed}, 'array<map<string, string>>', {_STRICT})",
+        f"from_json(get(map_values({members}), 0), {literal(f'array<{record}>')}, {_STRICT})",
+    )
+    return _naming("found", found, "IF(forall(found, item -> item IS NOT NULL), found, NULL)")
 
 
 def record_fields(record: str) -> str:
@@ -48,3 +56,45 @@ def record_fields(record: str) -> str:
     comes_again = f"array_contains(slice({keys}, i + 2, size({record})), entry.key)"
     return f"""IF(size(array_distinct({keys})) = size({record}), map_entries({record}),
                   filter(map_entries({record}), (entry, i) -> NOT {comes_again}))"""
+
+
+def bracket_steps(body: str) -> str:
+    """Valid JSON cut after every bracket outside its strings, as an array of steps.
+
+    A step has its ``place``, its ``text``, whether its bracket ``opens``, and the ``depth`` before
+    that bracket. No running sum is needed: what precedes an opening bracket is so many opening
+    ones, and the rest closing ones.
+    """
+    steps = f"""transform(regexp_extract_all({body}, {literal(_UP_TO_A_BRACKET)}, 0),
+        (text, place) -> named_struct('place', place, 'text', text,
+                                      'opens', endswith(text, '[') OR endswith(text, '{{')))"""
+    kinds = (
+        f"""transform(filter(steps, step -> {test}), (step, earlier) -> named_struct(
+                'place', step.place, 'text', step.text, 'opens', step.opens, 'depth', {depth}))"""
+        for test, depth in [
+            ("step.opens", "2 * earlier - step.place"),
+            ("NOT step.opens", "step.place - 2 * earlier"),
+        ]
+    )
+    return _naming("steps", steps, f"sort_array(concat({', '.join(kinds)}))")
+
+
+def _with_fields_as_strings(body: str) -> str:
+    """Valid JSON with every number, array and object at record depth made a string of its text."""
+    of_record = _replaced("step.text", _UP_TO_A_NUMBER, '$1"$2"')
+    of_record = _replaced(of_record, r"[\[{]\z", '"$0')
+    inner = _replaced(_replaced("step.text", rf"({_STRING})|\s++", "$1"), r'["\\]', r"\\$0")
+    is_last = f"step.depth = {_RECORD_DEPTH + 1} AND NOT step.opens"
+    return f"""array_join(transform({bracket_steps(body)}, step -> CASE
+        WHEN step.depth < {_RECORD_DEPTH} THEN step.text
+        WHEN step.depth = {_RECORD_DEPTH} THEN {of_record}
+        ELSE concat({inner}, IF({is_last}, '"', '')) END), '')"""
+
+
+def _replaced(text: str, pattern: str, replacement: str) -> str:
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+
+
+def _naming(name: str, value: str, use: str) -> str:
+    """``use``, in which ``name`` stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {use})[0]"

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from panelhouse.functions import dates, symbols
 from panelhouse.functions.payloads import decode_records, record_fields
 from panelhouse.functions.sql import finite, is_in, literal, lookup
 from tests.building import day, frame, moment
+from tests.watching import plan_of
 
 
 def evaluate(spark, expression: str, inputs, kind: str = "string") -> dict:
@@ -39,6 +41,46 @@ def test_numbers_keep_their_spelling(spark):
     ]
 
 
+def test_nested_values_keep_their_text_at_any_depth(spark):
+    values = [
+        '[{"x":1}]',
+        '{"b":{"c":1},"d":2}',
+        "[1.50]",
+        '{"e":1E400,"e":-0.0,"":[[],{},null,true]}',
+        '["]}\\\\","[{\\" $1 ","\\u00e9 😀"]',
+        '{"k":[' * 200 + "0.10" + "]}" * 200,
+    ]
+    bodies = {f'{{"r":[{{"a":{v},"b":2.50}},{{"c":"[","a":{v}}}],"z":[[{v}]]}}': v for v in values}
+    assert evaluate(spark, decode_records("x"), bodies) == {
+        body: [{"a": value, "b": "2.50"}, {"c": "[", "a": value}] for body, value in bodies.items()
+    }
+    assert "Python" not in plan_of(spark.range(1).selectExpr(decode_records("string(id)")))
+
+
+def test_random_nested_records_decode_alike_however_they_are_laid_out(spark):
+    chance, expected = random.Random(0), {}
+
+    def value(depth: int):
+        size, kind = chance.randrange(4), chance.randrange(4 if depth else 2)
+        if kind == 0:
+            return "".join(chance.choices('[]{}",:\\ \n1-é', k=size))
+        if kind == 1:
+            return chance.choice([None, True, False, -3, 1e-7, 2.5])
+        items = [value(depth - 1) for _ in range(size)]
+        return items if kind == 2 else {f"{{{number}": item for number, item in enumerate(items)}
+
+    def as_text(field) -> str | None:
+        is_plain = field is None or isinstance(field, str)
+        return field if is_plain else json.dumps(field, ensure_ascii=False, separators=",:")
+
+    for number in range(300):
+        records = [{name: value(4) for name in "a1]"[: number % 4]} for _ in range(number % 5)]
+        indent = number % 3 or None
+        body = json.dumps({"r[": records, "s": value(5)}, ensure_ascii=False, indent=indent)
+        expected[body] = [{name: as_text(x) for name, x in record.items()} for record in records]
+    assert evaluate(spark, decode_records("x"), expected) == expected
+
+
 def test_any_other_body_is_malformed(spark):
     # Bodies corrupted on purpose for this test.
     bodies = [
@@ -62,6 +104,10 @@ def test_any_other_body_is_malformed(spark):
         '{"rows":[{"a":1.}]}',
         "{\"rows\":[{'a':'1'}]}",
         '{"rows":[{"a":NaN}]}',
+        '{"rows":[{"a":[1 2]}]}',
+        '{"rows":[{"a":{"b":[01]}}]}',
+        '{"rows":[{"a":[{]}}]}',
+        '{"rows":[["a"]]}',
     ]
     for fields in (None, ["a"], []):
         assert evaluate(spark, decode_records("x", fields), bodies) == dict.fromkeys(bodies)
