@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.runtime import materialize
+from panelhouse.runtime import materialize_observing
 
 GROUP_ROWS = "spark.panelhouse.maxGroupRows"
 """Session setting: a group with more rows than this is spread over several tasks."""
@@ -15,17 +15,29 @@ GROUP_ROWS = "spark.panelhouse.maxGroupRows"
 BROADCAST_ROWS = "spark.panelhouse.maxBroadcastRows"
 """Session setting: a table that grows with the data is broadcast only up to this many rows."""
 
-_DEFAULTS = {GROUP_ROWS: 100_000, BROADCAST_ROWS: 1_000_000}
+PUSHED_SYMBOLS = "spark.panelhouse.maxPushedSymbols"
+"""Session setting: a set of up to this many symbols is collected and pushed into the scan."""
+
+_DEFAULTS = {GROUP_ROWS: 100_000, BROADCAST_ROWS: 1_000_000, PUSHED_SYMBOLS: 2_000}
 
 
 def measured(rows: DataFrame, nested_rows: int = 1) -> tuple[DataFrame, int]:
-    """Materialize and count rows; the frame asks to be broadcast only if the count allows it.
+    """Materialize and count rows in one job; the frame is ``sized`` by that count.
 
     ``nested_rows`` is the most rows that one row holds in its arrays.
     """
-    rows = materialize(rows)
-    count = rows.count()
-    return (F.broadcast(rows) if _fits_broadcast(rows, count * nested_rows) else rows), count
+    rows, (count,) = materialize_observing(rows, "count(*)")
+    return sized(rows, count * nested_rows), count
+
+
+def sized(rows: DataFrame, count: int) -> DataFrame:
+    """Rows that ask to be broadcast only if their count allows it."""
+    return F.broadcast(rows) if _fits_broadcast(rows, count) else rows
+
+
+def row_limit(rows: DataFrame, setting: str) -> int:
+    """The value of one of the settings above, in the session of the rows."""
+    return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
 
 
 def split_crowded(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -65,16 +77,12 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
-def _row_limit(rows: DataFrame, setting: str) -> int:
-    return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
-
-
 def _fits_broadcast(rows: DataFrame, count: int) -> bool:
-    return count <= _row_limit(rows, BROADCAST_ROWS)
+    return count <= row_limit(rows, BROADCAST_ROWS)
 
 
 def _crowded_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
     """The groups above the row limit, with the number of ``_lanes`` that each needs."""
-    lanes = F.expr(f"ceil(count(*) / {_row_limit(rows, GROUP_ROWS)}) AS _lanes")
+    lanes = F.expr(f"ceil(count(*) / {row_limit(rows, GROUP_ROWS)}) AS _lanes")
     crowded, count = measured(rows.groupBy(*group).agg(lanes).where("_lanes > 1"))
     return crowded if count else None

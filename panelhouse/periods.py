@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -28,8 +29,22 @@ class DateSpan(NamedTuple):
         """SQL test that a date expression lies in the span."""
         return f"{day} BETWEEN {literal(self.first)} AND {literal(self.last)}"
 
+    def holds(self, day: date) -> bool:
+        """Whether a day lies in the span."""
+        return self.first <= day <= self.last
+
+    def overlaps(self, other: DateSpan) -> bool:
+        """Whether the two spans share a day."""
+        return max(self.first, other.first) <= min(self.last, other.last)
+
+    @classmethod
+    def around(cls, days: Sequence[date]) -> DateSpan:
+        """The shortest span that holds some days; without any, an empty one."""
+        return cls(min(days), max(days)) if days else NO_DAYS
+
 
 NO_DAYS = DateSpan(date.max, date.min)
+ALL_DAYS = DateSpan(date.min, date.max)
 
 
 class Frequency(NamedTuple):
@@ -107,6 +122,11 @@ def month_before(month: str) -> DateSpan:
     return FREQUENCIES["ME"].period_for(parse_month(month), lagged=True)
 
 
+def months_earlier(day: date, count: int) -> date:
+    """First day of the month that lies ``count`` months before the day's."""
+    return _month_start(max(day.year * 12 + day.month - 1 - count, 12))
+
+
 def quarter_span(year: int, quarter: int) -> DateSpan:
     """The quarter lying ``quarter`` quarters after (or before) the first one of ``year``."""
     return _months(year * 12 + quarter * 3, 3)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.sql import is_in, literal
-from panelhouse.operators.panels import pending_columns, stack_named, widen
-from panelhouse.periods import NO_DAYS, DateSpan, parse_period
+from panelhouse.operators.panels import of_symbols, pending_columns, stack_named, widen
+from panelhouse.periods import NO_DAYS
 from panelhouse.plans.derived import Derivations, DerivedTables
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.panels import supplied_columns
@@ -47,8 +47,8 @@ def add_catalogued_columns(
 
     derived = DerivedTables(store, derivations)
     measures = [*supplied_columns(store["quarterly"], QUARTERLY), *wanted.get("quarterly", ())]
-    span, symbols = store.span("quarterly") or NO_DAYS, store.symbols("quarterly")
-    reports = market.clean(QUARTERLY, measures, as_of, span, symbols), store["quarterly_prv"].read()
+    confirmed = market.clean(QUARTERLY, measures, as_of, store.span("quarterly") or NO_DAYS)
+    reports = of_symbols(confirmed, store.symbols("quarterly")), store["quarterly_prv"].read()
     carried = derived.new_quarterly_columns(*reports)
 
     def add(feed: Feed) -> None:
@@ -69,16 +69,15 @@ def add_panel_columns(
     columns: Sequence[str],
     as_of: date | None = None,
 ) -> DataFrame:
-    """Widen a feed's stored table with the vendor's current values of its months, and return it.
+    """Widen a feed's stored table with the vendor's current values of its dates, and return it.
 
-    Rows and old values stay as stored. Among snapshots, only eligible rows take values.
+    Rows and old values stay as stored. Among snapshots, only eligible rows take values. The first
+    load buckets these tables by their key, so only the new columns are shuffled.
     """
-    table = store[feed.table]
-    months = table.months()
-    span = DateSpan(months[0], parse_period(f"{months[-1]:%Y-%m}").last) if months else NO_DAYS
-    values = market.current(feed, columns, as_of).where(span.covers())
     takers = "sym_obj" if feed is MONTH_END else "true"
-    return table.overwrite(widen(table.read(), values, PANEL_KEY, takers))
+    with store.same_symbols(feed.table) as table:
+        values = market.current(feed, columns, as_of, table.span() or NO_DAYS)
+        return table.overwrite_joined(values, partial(widen, keys=PANEL_KEY, only_where=takers))
 
 
 def column_fill(store: ResearchStore, added: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -11,8 +11,6 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelhouse.functions.dates import application_month
-from panelhouse.functions.sql import literal
 from panelhouse.operators import master
 from panelhouse.operators.responses import (
     decode_once,
@@ -22,12 +20,12 @@ from panelhouse.operators.responses import (
     response_statuses,
     with_records,
 )
-from panelhouse.periods import DateRange, month_text
+from panelhouse.periods import DateRange, month_text, months_earlier
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore
-from panelhouse.runtime import materialize, run_together
+from panelhouse.runtime import local_rows, materialize, materialize_observing, run_together
 from panelhouse.sources.feeds import MONTH_END, PANEL_KEY
-from panelhouse.sources.tables import Marks
+from panelhouse.sources.pointer import Marks
 
 log = logging.getLogger(__name__)
 
@@ -129,12 +127,15 @@ def store_month_end(
     rows: DataFrame,
     marks: Marks | None = None,
 ) -> DataFrame:
-    """Check the key of materialized snapshots, report the months they lack, and store them."""
-    run_together(
-        market.spark,
-        [partial(_require_key, rows), partial(_report_missing, market, store, months, rows)],
-    )
-    return store["month_end"].overwrite(rows, marks)
+    """Check the key of materialized snapshots, store them, and report the months they lack."""
+    _require_key(rows)
+    stored = store["month_end"].overwrite(rows, marks, market.bucket_count(MONTH_END))
+    present = store["month_end"].months()
+    missing = [day for day in market.snapshot_dates(months) if day.replace(day=1) not in present]
+    named = ((f"{months_earlier(day, -1):%Y-%m}", day) for day in missing)
+    report = local_rows(market.spark, "base_mt string, base_dt date", named)
+    store.report("missing_months").overwrite(report)
+    return stored
 
 
 def latest_month(store: ResearchStore) -> str | None:
@@ -156,8 +157,9 @@ def append_month(
         outcome = Outcome.REFUSED
     else:
         vendor_columns = [name for name in table.columns if name in MONTH_END.measures]
-        rows = materialize(market.month_end(month, as_of, vendor_columns))
-        outcome = Outcome.NO_SNAPSHOT if rows.isEmpty() else Outcome.APPENDED
+        snapshot = market.month_end(month, as_of, vendor_columns)
+        rows, (n_rows,) = materialize_observing(snapshot, "count(*)")
+        outcome = Outcome.APPENDED if n_rows else Outcome.NO_SNAPSHOT
         if outcome is Outcome.APPENDED:
             table.append(rows, marks)
     level = logging.WARNING if outcome is Outcome.NO_SNAPSHOT else logging.INFO
@@ -181,14 +183,3 @@ def _require_key(rows: DataFrame) -> None:
     repeated = rows.groupBy(*PANEL_KEY).count().where("count > 1").first()
     if repeated:
         raise ValueError(f"{repeated.sym_cd} has several snapshot rows on {repeated.base_dt}")
-
-
-def _report_missing(
-    market: MarketData, store: ResearchStore, months: DateRange, rows: DataFrame
-) -> None:
-    dates = ", ".join(map(literal, market.snapshot_dates(months)))
-    asked = market.spark.sql(f"SELECT explode(CAST(array({dates}) AS ARRAY<DATE>)) AS base_dt")
-    missing = asked.join(rows.selectExpr("base_dt").distinct(), "base_dt", "left_anti")
-    store.report("missing_months").overwrite(
-        missing.selectExpr(f"{application_month('base_dt')} AS base_mt", "base_dt")
-    )

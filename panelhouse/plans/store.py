@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.functions.sql import literal
-from panelhouse.operators.panels import date_span
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.operators.universe import eligible_symbols
 from panelhouse.periods import NO_DAYS, DateRange, DateSpan
 from panelhouse.rules import MarketRules
-from panelhouse.runtime import union_all
+from panelhouse.runtime import local_rows, union_all
 from panelhouse.sources.feeds import PANEL_KEY, Feed
-from panelhouse.sources.tables import Marks, Table
+from panelhouse.sources.pointer import Marks
+from panelhouse.sources.tables import Table
 
 # Table -> the column that it is partitioned on.
 RAW_TABLES = {
@@ -99,6 +101,14 @@ class ResearchStore:
         """A table of findings for the people who run the store."""
         return Table(self.spark, f"{self.folder}/reports/{name}", time_column)
 
+    def change_log(self, name: str) -> Table:
+        """What each repair has changed in a panel."""
+        return self.report(f"panel_changes/{name}")
+
+    def awaited(self, feed: Feed) -> Table:
+        """The ever-eligible symbols that a feed has never covered, and how far it was searched."""
+        return Table(self.spark, f"{self.folder}/registers/awaited_{feed.table}")
+
     def calendar(self, span: DateSpan | None = None) -> TradingCalendar:
         """The trading calendar of the stored holidays, by default over the usual years."""
         holidays = self["holidays"].read()
@@ -114,28 +124,56 @@ class ResearchStore:
     def symbols(self, name: str) -> DataFrame:
         """Each ``sym_cd`` with rows in a panel, or eligible ones in ``month_end``, and its first.
 
-        The answer is kept in a register. Bringing that up to date reads only what was written
-        to the table since, so it is right whoever changed the table and wherever a job stopped.
+        The jobs that write a table keep this in a register. If the table has changed behind it,
+        the answer comes from a scan instead, so it is always right and nothing is written.
         """
-        table, register = self[name], Table(self.spark, f"{self.folder}/registers/{name}")
-        version = table.version
-        if change := table.read_since(register.marks.get("version", 0)):
-            rows, rewritten_from = change
-            rows = rows.where("sym_obj") if name == "month_end" else rows
-            seen = rows.selectExpr("sym_cd", "base_dt AS first_dt")
-            if register.exists:
-                seen = seen.union(register.read(where=f"first_dt < {literal(rewritten_from)}"))
-            firsts = seen.groupBy("sym_cd").agg(F.expr("min(first_dt) AS first_dt"))
-            return register.overwrite(firsts, {"version": version})
-        return register.read()
+        if self._is_registered(name):
+            return self._register(name).read()
+        return _first_dates(_sightings(name, self[name].read()))
+
+    def keep_register(
+        self,
+        name: str,
+        known: DataFrame | None = None,
+        since: date = date.max,
+        added: DataFrame | None = None,
+    ) -> None:
+        """Bring a table's register of ``symbols`` in step with it, unless it is.
+
+        A job that says what was ``known`` before its changes spares the scan of the table. It has
+        changed rows from ``since`` on in any way, and before that has only ``added`` some.
+        """
+        if self._is_registered(name):
+            return
+        table = self[name]
+        if known is None:
+            seen = [_sightings(name, table.read())]
+        else:
+            changed = (table.read(span=DateSpan(since, date.max)), added)
+            seen = [_sightings(name, rows) for rows in changed if rows is not None]
+            seen.append(known.where(f"first_dt < {literal(since)}"))
+        self._register(name).overwrite(_first_dates(*seen), {"of": table.pointer.identity})
+
+    @contextmanager
+    def same_symbols(self, name: str) -> Iterator[Table]:
+        """A table for changes that add and remove no row, after which its register still holds."""
+        was_registered = self._is_registered(name)
+        yield self[name]
+        if was_registered:
+            self._register(name).mark({"of": self[name].pointer.identity})
 
     def span(self, name: str) -> DateSpan | None:
-        """A panel's first and last date, from its register and its latest month."""
-        table = self[name]
-        if not (months := table.months()):
-            return None
-        latest = table.read("base_dt", span=DateSpan(months[-1], date.max))
-        return date_span(latest.union(self.symbols(name).selectExpr("first_dt")))
+        """A panel's first and last date, as its writes observed them."""
+        return self[name].span()
+
+    def spans(self) -> DataFrame:
+        """The snapshots' and each panel's first and last date and months with rows, unscanned."""
+        rows = (
+            (name, *(self.span(name) or (None, None)), len(self[name].months()))
+            for name in HEADLINE_MEASURES
+        )
+        schema = "table_name string, first_dt date, last_dt date, n_months bigint"
+        return local_rows(self.spark, schema, rows)
 
     def require_loaded(self) -> None:
         """Raise ``IncompleteStore`` unless all tables stem from one finished first load."""
@@ -166,3 +204,18 @@ class ResearchStore:
                 F.expr("max_by(amount, base_dt) AS last_amount"),
             )
         )
+
+    def _register(self, name: str) -> Table:
+        return Table(self.spark, f"{self.folder}/registers/{name}")
+
+    def _is_registered(self, name: str) -> bool:
+        return self._register(name).marks.get("of") == self[name].pointer.identity
+
+
+def _sightings(name: str, rows: DataFrame) -> DataFrame:
+    rows = rows.where("sym_obj") if name == "month_end" else rows
+    return rows.selectExpr("sym_cd", "base_dt AS first_dt")
+
+
+def _first_dates(*sightings: DataFrame) -> DataFrame:
+    return union_all(sightings).groupBy("sym_cd").agg(F.expr("min(first_dt) AS first_dt"))

@@ -52,7 +52,8 @@ def panel_add_columns(
 ) -> DataFrame:
     """The daily panel as stored on an earlier day, widened with the vendor's extra measures."""
     market, store = workspace(spark, data_dir)
-    store[DAILY.table].overwrite(market.current(DAILY, as_of=stored_on))
+    narrow = market.current(DAILY, as_of=stored_on)
+    store[DAILY.table].overwrite(narrow, n_buckets=market.bucket_count(DAILY))
     return add_panel_columns(market, store, DAILY, list(DAILY.extra))
 
 

@@ -9,8 +9,12 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -65,6 +69,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observing(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, tuple]:
+    """``materialize``, with SQL aggregates over the rows that are taken on the way, by no job."""
+    seen = Observation()
+    named = {f"_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    rows = materialize(rows.observe(seen, *(F.expr(sql).alias(n) for n, sql in named.items())))
+    return rows, tuple(map(seen.get.get, named))
+
+
+def local_rows(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows as a frame. Through Arrow they become part of the plan, and need no worker."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name, keeping duplicates; absent columns may be filled with nulls."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+"""Spark's name for the partition of nulls."""
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. All paths are relative to it."""
@@ -29,14 +32,14 @@ class Folder:
         """Whether the path exists and is no folder."""
         return self._fs.isFile(self._path(path))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._path_class(self.location)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """Names of the files and folders that match a glob pattern, in ascending order."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return [status.getPath().getName() for status in found]
 
     def read_text(self, path: str) -> str:
         """The contents of a UTF-8 file."""
@@ -59,6 +62,3 @@ class Folder:
 
     def _path(self, path: str):
         return self._path_class(self.resolve(path))
-
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._path(pattern)) or []

@@ -1,41 +1,38 @@
 """Stored Parquet tables whose changes appear whole or not at all.
 
 Spark's overwrite mode deletes the old files first, so a stop can lose the table, and a plan
-cannot replace a table that it reads. Here a change writes partitions to a new folder and then
-publishes one small numbered pointer, which names the folders of each partition::
+cannot replace a table that it reads. Here a change is a plain write to a new folder, followed by
+one small pointer that names the folders in use::
 
     <table>/data/write_id=<id>/stored_month=2024-01-01/
     <table>/versions/0000000007.json
 
-Nothing is changed or deleted in place. A table takes one writer at a time.
+Nothing is changed or deleted in place, and no read writes. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from panelhouse.functions.sql import is_in, literal, quoted
+from panelhouse.functions.sql import is_in, quoted
 from panelhouse.periods import DateSpan
+from panelhouse.sources.buckets import Bucketing
 from panelhouse.sources.files import Folder
+from panelhouse.sources.pointer import Marks, Partition, Pointer, Time, ends
 
-Marks = Mapping[str, str | int | None]
 Predicate = Column | str
-Time = date | str | int | None
+Columns = str | Sequence[str] | None
 
-_Partitions = Mapping[str, Sequence[str]]
 _MONTH = "stored_month"
-# Spark's name for the partition of nulls.
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaMismatch(ValueError):
@@ -63,30 +60,20 @@ def require_columns(table: str, expected: Mapping[str, str], found: Mapping[str,
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    schema: StructType
-    partitions: _Partitions = field(default_factory=dict)
-    marks: Marks = field(default_factory=dict)
-
-    def holding(self, times: Iterable[Time]) -> _Partitions:
-        keys = set(map(_partition_of, times))
-        return {key: folders for key, folders in self.partitions.items() if key in keys}
-
-    def within(self, span: DateSpan | None) -> _Partitions:
-        if span is None:
-            return self.partitions
-        first, last = map(_partition_of, span)
-        return {key: folders for key, folders in self.partitions.items() if first <= key <= last}
+def narrowed(rows: DataFrame, columns: Columns, where: Predicate | None) -> DataFrame:
+    """All, some or one column of the rows that pass ``where``, which may use any column."""
+    rows = rows if where is None else rows.where(where)
+    if columns is None:
+        return rows
+    return rows.selectExpr(*map(quoted, [columns] if isinstance(columns, str) else columns))
 
 
 class Table:
     """A Parquet table partitioned by ``time_column``: by the month of a date, or by a period key.
 
-    Files are sorted by time and then ``sort_by``. Appending adds a folder to a partition, and
-    any other change replaces whole partitions. ``resolve`` is applied to the rows of partitions
-    that have several folders, when they are read or compacted.
+    Files are sorted, and may be bucketed, by time and ``sort_by``. Appending adds a folder to a
+    partition, and any other change replaces whole partitions. A ``span`` of dates keeps a read or
+    a change to the months that it touches.
 
     Every change can set ``marks``, notes such as "done up to May" that are published together
     with the rows. A restarted job reads them to tell finished steps from unfinished ones.
@@ -98,109 +85,114 @@ class Table:
         folder: str,
         time_column: str | None = None,
         sort_by: Sequence[str] = (),
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.time_column = time_column
         self.sort_by = sort_by
-        self._resolve = resolve
         self._folder = Folder(spark, folder)
         self.name = posixpath.basename(self._folder.location)
 
     @property
-    def version(self) -> int:
-        """The number of changes so far."""
-        return int((self._folder.last_name("versions/*.json") or "0").removesuffix(".json"))
+    def pointer(self) -> Pointer:
+        """What the table consists of now."""
+        if (pointer := Pointer.latest(self._folder)) is None:
+            raise MissingTable(f"nothing is stored at {self._folder.location}")
+        return pointer
 
     @property
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been written."""
-        return self.version > 0
+        return Pointer.latest(self._folder) is not None
 
     @property
     def columns(self) -> list[str]:
         """Names of the stored columns."""
-        return self._current().schema.names
+        return self.pointer.schema.names
 
     @property
     def marks(self) -> Marks:
         """The latest value of every mark."""
-        return self._current(StructType()).marks
+        return self._pointer_or_new(StructType()).marks
 
     def months(self) -> list[date]:
         """The first days of the months in which a table dated by day has rows, in order."""
-        return sorted(map(date.fromisoformat, self._current().partitions.keys() - {_UNDATED}))
+        partitions = self.pointer.partitions
+        return sorted(date.fromisoformat(key) for key in partitions if partitions[key].bounds)
+
+    def span(self) -> DateSpan | None:
+        """The first and last date of a table dated by day, as its writes observed them."""
+        days = ends(*(day for own in self.pointer.partitions.values() for day in own.bounds))
+        return DateSpan(*map(date.fromisoformat, days)) if days else None
 
     def live_paths(self) -> list[str]:
         """The folders in use. Everything else under ``data`` is history."""
-        return self._paths(self._current().partitions)
+        return self._paths(self.pointer)
 
     def read(
-        self,
-        columns: str | Sequence[str] | None = None,
-        where: Predicate | None = None,
-        span: DateSpan | None = None,
+        self, columns: Columns = None, where: Predicate | None = None, span: DateSpan | None = None
     ) -> DataFrame:
-        """All, some or one column of the rows passing ``where``, which may use any column.
+        """All, some or one column of the rows in ``span`` that pass ``where``.
 
-        What ``where`` says about the time column prunes partitions. A ``span`` of dates does so
-        before they are even listed. The frame goes on showing this version of the table.
+        The frame goes on showing the table as it is now, whatever is written later.
         """
-        version = self._current()
-        rows = self._matching(version.schema, version.within(span), where)
-        if span:
-            rows = rows.where(span.covers(self.time_column))
-        if columns is None:
-            return rows
-        return rows.selectExpr(*map(quoted, [columns] if isinstance(columns, str) else columns))
+        rows = self.scan(self.pointer.within(span))
+        return narrowed(rows.where(span.covers(self.time_column)) if span else rows, columns, where)
 
     def read_at(self, times: Sequence[Time]) -> DataFrame:
         """The rows of the given times, from their partitions alone."""
-        version = self._current()
-        rows = self._matching(version.schema, version.holding(times))
-        return rows.where(is_in(quoted(self.time_column), times))
+        return self.scan(self.pointer.holding(times)).where(is_in(quoted(self.time_column), times))
+
+    def scan(self, pointer: Pointer) -> DataFrame:
+        """The rows in a pointer's folders."""
+        if not (paths := self._paths(pointer)):
+            nulls = [F.lit(None).cast(c.dataType).alias(c.name) for c in pointer.schema]
+            return self.spark.range(0).select(nulls)
+        schema = StructType(list(pointer.schema)).add("write_id", "string").add(_MONTH, "date")
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.resolve("data"))
+        return reader.parquet(*paths).selectExpr(*map(quoted, pointer.schema.names))
 
-    def read_since(self, number: int) -> tuple[DataFrame, date] | None:
-        """What became of a table dated by day after version ``number``, or ``None`` if nothing.
+    def overwrite(
+        self, rows: DataFrame, marks: Marks | None = None, n_buckets: int = 0
+    ) -> DataFrame:
+        """Create the table or replace its rows, columns and buckets. Returns the rows as stored."""
+        old = self._pointer_or_new(rows.schema)
+        written = self._write(replace(old, schema=rows.schema, n_buckets=n_buckets), rows)
+        written.publish(self._folder, marks)
+        return self.scan(written)
+
+    def overwrite_joined(
+        self, other: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Replace the table by ``join(stored, other)``, a join on time and ``sort_by``.
 
-        That is the first month that was rewritten, ``date.max`` for none, and the rows of that
-        month and later ones together with the rows appended to earlier months.
+        Rows of a bucketed table are shuffled neither for the join nor for the write: ``other``
+        is dealt into the same buckets, and each task writes the bucket that it has joined.
         """
-        now, then = self._current(), self._load(number).partitions if number else {}
-        if number and now.partitions == then:
-            return None
-        rewritten = [key for key, old in then.items() if old[0] not in now.partitions.get(key, ())]
-        cut = min([*rewritten, date.max.isoformat()])
-        fresh = {
-            key: folders[0 if key >= cut else len(then.get(key, ())) :]
-            for key, folders in now.partitions.items()
-        }
-        return self._matching(now.schema, fresh), date.fromisoformat(cut)
-
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Create the table or replace its rows and columns. Returns the rows as stored."""
-        old = self._current(rows.schema)
-        written = self._write(rows)
-        self._publish(_Version(old.number, rows.schema, {}, old.marks), {}, [written], marks)
-        return self._matching(rows.schema, written)
+        pointer = self.pointer
+        if not (pointer.n_buckets and pointer.partitions):
+            return self.overwrite(join(self.scan(pointer), other), None, pointer.n_buckets)
+        buckets, data = self._bucketing(pointer), f"{self._folder.uri}/data"
+        with buckets.scan(self.spark, pointer.schema, data, pointer.folders) as stored:
+            rows = join(stored, buckets.dealt(other).hint("merge"))
+            written = self._write(replace(pointer, schema=rows.schema), rows, is_dealt=True)
+        written.publish(self._folder, None)
+        return self.scan(written)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows, duplicates included, matching columns by name. Returns the added rows."""
-        version, written = self._stage(rows)
-        self._publish(version, {}, [written], marks)
-        return self._matching(version.schema, written)
-
-    def delete(self, where: Predicate) -> None:
-        """Delete the rows for which ``where`` is true; those for which it is null stay."""
-        version = self._current()
-        hit, spared = self._without_rows(version, where)
-        self._publish(version, hit, [spared], None)
-
-    def replace(self, where: Predicate, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Delete the rows for which ``where`` is true and add ``rows``, as one change."""
-        version, written = self._stage(rows)
-        hit, spared = self._without_rows(version, where)
-        self._publish(version, hit, [spared, written], marks)
+        pointer, written = self._stage(rows)
+        (pointer + written).publish(self._folder, marks)
+        return self.scan(written)
+
+    def delete(self, where: Predicate, span: DateSpan | None = None) -> None:
+        """Delete the rows in ``span`` for which ``where`` is true; where it is null they stay."""
+        self._without(self.pointer, where, span).publish(self._folder, None)
+
+    def replace(self, where: Predicate, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+        """Delete as in ``delete`` and add ``rows``, as one change. Returns the added rows."""
+        pointer, written = self._stage(rows)
+        (self._without(pointer, where) + written).publish(self._folder, marks)
+        return self.scan(written)
 
     def merge(
         self,
@@ -210,136 +202,99 @@ class Table:
         delete: DataFrame | None = None,
         span: DateSpan | None = None,
         marks: Marks | None = None,
-    ) -> None:
-        """Add rows in place of stored ones with the same ``keys``.
+    ) -> DataFrame:
+        """Add rows in place of stored ones with the same ``keys``. Returns the added rows.
 
         ``delete`` holds further keys to remove in the same change. ``span`` narrows the search
         for the stored rows, and must cover all these keys.
         """
-        version, written = self._stage(rows)
-        outdated = self._matching(version.schema, written).selectExpr(*keys)
+        pointer, written = self._stage(rows)
+        added, keys = self.scan(written), list(keys)
+        outdated = added.select(keys)
         if delete is not None:
-            outdated = outdated.unionByName(delete.selectExpr(*keys))
-        hit = spared = {}
-        if searched := version.within(span):
-            stored = self._matching(version.schema, searched)
-            hit = self._partitions_of(version, stored.join(outdated, list(keys), "left_semi"))
-        if hit:
-            stored = self._matching(version.schema, hit)
-            spared = self._write(stored.join(outdated, list(keys), "left_anti"))
-        self._publish(version, hit, [spared, written], marks)
+            outdated = outdated.unionByName(delete.select(keys))
+        hit = self._finding(pointer.within(span), lambda old: old.join(outdated, keys, "left_semi"))
+        spared = self._rewritten(hit, lambda old: old.join(outdated, keys, "left_anti"))
+        (pointer - hit + spared + written).publish(self._folder, marks)
+        return added
 
     def mark(self, marks: Marks) -> None:
         """Set marks without changing any row."""
-        self._publish(self._current(), {}, [], marks)
-
-    def compact(self, min_folders: int = 2) -> None:
-        """Rewrite as one folder each partition that has gathered ``min_folders`` or more."""
-        version = self._current()
-        if due := {key: old for key, old in version.partitions.items() if len(old) >= min_folders}:
-            self._publish(version, due, [self._write(self._matching(version.schema, due))], None)
-
-    def _load(self, number: int) -> _Version:
-        saved = json.loads(self._folder.read_text(f"versions/{number:010d}.json"))
-        schema = StructType.fromJson(saved["schema"])
-        return _Version(number, schema, saved["partitions"], saved["marks"])
-
-    def _current(self, schema_if_new: StructType | None = None) -> _Version:
-        if number := self.version:
-            return self._load(number)
-        if schema_if_new is None:
-            raise MissingTable(f"nothing is stored at {self._folder.location}")
-        return _Version(0, schema_if_new)
+        self.pointer.publish(self._folder, marks)
 
-    def _publish(
-        self, old: _Version, dropped: _Partitions, added: list[_Partitions], marks: Marks | None
+    def compact(
+        self, min_folders: int = 2, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        partitions = {key: kept for key, kept in old.partitions.items() if key not in dropped}
-        for written in added:
-            partitions |= {key: [*partitions.get(key, ()), *new] for key, new in written.items()}
-        saved = {
-            "schema": old.schema.jsonValue(),
-            "partitions": partitions,
-            "marks": {**old.marks, **(marks or {})},
-        }
-        self._folder.create_text(f"versions/{old.number + 1:010d}.json", json.dumps(saved))
-
-    def _paths(self, partitions: _Partitions) -> list[str]:
-        return [self._folder.resolve(path) for folders in partitions.values() for path in folders]
-
-    def _is_dated(self, schema: StructType) -> bool:
-        return bool(self.time_column) and schema[self.time_column].dataType == DateType()
-
-    def _matching(
-        self, schema: StructType, partitions: _Partitions, where: Predicate | None = None
-    ) -> DataFrame:
-        """The rows of some partitions, resolved where need be, that pass ``where``."""
-        layered = {key: many for key, many in partitions.items() if self._resolve and many[1:]}
-        plain = {key: folders for key, folders in partitions.items() if key not in layered}
-        rows = self._scan(schema, plain, where)
-        if layered:
-            rows = rows.unionByName(self._resolve(self._scan(schema, layered, where)))
-        return rows if where is None else rows.where(where)
-
-    def _scan(
-        self, schema: StructType, partitions: _Partitions, where: Predicate | None
-    ) -> DataFrame:
-        if not (paths := self._paths(partitions)):
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(nulls)
-        with_folders = StructType(list(schema)).add("write_id", "string").add(_MONTH, "date")
-        reader = self.spark.read.schema(with_folders)
-        rows = reader.option("basePath", self._folder.resolve("data")).parquet(*paths)
-        if self._is_dated(schema) and self.time_column in str(where) and _UNDATED not in partitions:
-            # Every row passes this join. Spark applies the predicate to the days as well, and
-            # prunes the months of which none is left.
-            first, last = map(date.fromisoformat, (min(partitions), max(partitions)))
-            day = f"date_add({literal(first)}, int(id))"
-            days = self.spark.range(0, (last - first).days + 31, 1, 1).selectExpr(
-                f"{day} AS {quoted(self.time_column)}", f"trunc({day}, 'month') AS {_MONTH}"
-            )
-            rows = rows.join(F.broadcast(days), [self.time_column, _MONTH], "left_semi")
-        return rows.selectExpr(*map(quoted, schema.names))
-
-    def _stage(self, rows: DataFrame) -> tuple[_Version, _Partitions]:
+        """Write again, through ``fold``, the partitions that appends have left in many folders."""
+        pointer = self.pointer
+        if (due := pointer.layered(min_folders)).partitions:
+            (pointer - due + self._rewritten(due, fold)).publish(self._folder, None)
+
+    def _pointer_or_new(self, schema: StructType) -> Pointer:
+        return Pointer.latest(self._folder) or Pointer(schema)
+
+    def _paths(self, pointer: Pointer) -> list[str]:
+        return [self._folder.resolve(f"data/{folder}") for folder in pointer.folders]
+
+    def _bucketing(self, pointer: Pointer) -> Bucketing:
+        return Bucketing([self.time_column, *self.sort_by], pointer.n_buckets)
+
+    def _stage(self, rows: DataFrame) -> tuple[Pointer, Pointer]:
         """Check ``rows`` against the table and write them where no reader looks yet."""
-        version = self._current(rows.schema)
-        require_columns(self.name, column_types(version.schema), column_types(rows.schema))
-        return version, self._write(rows)
+        pointer = self._pointer_or_new(rows.schema)
+        require_columns(self.name, column_types(pointer.schema), column_types(rows.schema))
+        return pointer, self._write(pointer, rows)
 
-    def _write(self, rows: DataFrame) -> _Partitions:
-        """Write rows to a new folder, and return the partitions that it holds."""
-        path, time, column = f"data/write_id={uuid.uuid4().hex}", self.time_column, _MONTH
-        # Unlike ``repartition``, rebalancing splits a large month over as many tasks as it needs.
+    def _write(self, pointer: Pointer, rows: DataFrame, is_dealt: bool = False) -> Pointer:
+        """Write rows to a new folder, and return the pointer with just that folder's partitions."""
+        time, column, seen = self.time_column, _MONTH, None
         if time is None:
-            rows = rows.hint("rebalance").selectExpr("*", f"date(NULL) AS {column}")
+            rows = rows.selectExpr("*", f"date(NULL) AS {column}")
         elif time not in rows.columns:
             raise SchemaMismatch(f"{self.name}: missing {time}, which it is partitioned on")
+        elif rows.schema[time].dataType == DateType():
+            rows = rows.selectExpr("*", f"trunc({quoted(time)}, 'month') AS {column}")
+            seen = Observation()
         else:
-            if self._is_dated(rows.schema):
-                rows = rows.selectExpr("*", f"trunc({quoted(time)}, 'month') AS {column}")
-            else:
-                column = time
-            rows = rows.hint("rebalance", column).sortWithinPartitions(column, time, *self.sort_by)
-        rows.write.partitionBy(column).parquet(self._folder.resolve(path))
-        names = self._folder.names(f"{path}/{column}=*")
-        return {unquote(name.partition("=")[2]): [f"{path}/{name}"] for name in names}
-
-    def _partitions_of(self, version: _Version, rows: DataFrame) -> _Partitions:
-        """The partitions that some stored rows lie in. Their distinct times are collected."""
-        time = quoted(self.time_column) if self.time_column else "NULL"
-        return version.holding(row[0] for row in rows.selectExpr(time).distinct().collect())
+            column = time
 
-    def _without_rows(self, version: _Version, where: Predicate) -> tuple[_Partitions, _Partitions]:
-        """The partitions with rows passing ``where``, and those partitions written without them."""
-        hit = version.partitions and self._partitions_of(
-            version, self._matching(version.schema, version.partitions, where)
-        )
-        stays = ~(F.expr(where) if isinstance(where, str) else where).eqNullSafe(True)
-        return hit, hit and self._write(self._matching(version.schema, hit).where(stays))
+        # Unlike ``repartition``, rebalancing splits a large month over as many tasks as it needs.
+        if not pointer.n_buckets:
+            rows = rows.hint("rebalance", column) if time else rows.hint("rebalance")
+        elif not is_dealt:
+            rows = self._bucketing(pointer).balanced(rows, column)
+        if seen:
+            distinct_days = F.collect_set(quoted(time)).cast("array<string>")
+            rows = rows.observe(seen, distinct_days.alias("days"))
+
+        folder = f"write_id={uuid.uuid4().hex}"
+        location = f"{self._folder.uri}/data/{folder}"
+        if pointer.n_buckets:
+            self._bucketing(pointer).write(rows, column, location)
+        else:
+            rows = rows.sortWithinPartitions(column, time, *self.sort_by) if time else rows
+            rows.write.partitionBy(column).parquet(location)
+
+        days, partitions = seen.get["days"] if seen else [], {}
+        for name in self._folder.names(f"data/{folder}/{column}=*"):
+            key = unquote(name.partition("=")[2])
+            bounds = ends(*(day for day in days if day[:-2] == key[:-2]))
+            partitions[key] = Partition([f"{folder}/{name}"], bounds)
+        return replace(pointer, partitions=partitions)
+
+    def _finding(self, pointer: Pointer, find: Callable[[DataFrame], DataFrame]) -> Pointer:
+        """The partitions in which ``find`` keeps rows. Only their distinct times are collected."""
+        if not pointer.partitions:
+            return pointer
+        time = quoted(self.time_column) if self.time_column else "NULL"
+        times = find(self.scan(pointer)).selectExpr(time).distinct().collect()
+        return pointer.holding(row[0] for row in times)
 
+    def _rewritten(self, pointer: Pointer, change: Callable[[DataFrame], DataFrame]) -> Pointer:
+        return self._write(pointer, change(self.scan(pointer))) if pointer.partitions else pointer
 
-def _partition_of(time: Time) -> str:
-    if time is None:
-        return _UNDATED
-    return str(time.replace(day=1) if isinstance(time, date) else time)
+    def _without(self, pointer: Pointer, where: Predicate, span: DateSpan | None = None) -> Pointer:
+        goes = F.expr(where) if isinstance(where, str) else where
+        goes = goes & F.expr(span.covers(self.time_column)) if span else goes
+        hit = self._finding(pointer.within(span), lambda rows: rows.where(goes))
+        return pointer - hit + self._rewritten(hit, lambda rows: rows.where(~goes.eqNullSafe(True)))

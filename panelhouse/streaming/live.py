@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.functions.sql import name_list, quoted
+from panelhouse.functions.sql import is_in, name_list, quoted
 from panelhouse.runtime import materialize
-from panelhouse.sources.tables import Predicate, Table
+from panelhouse.sources.pointer import Pointer
+from panelhouse.sources.tables import Columns, Predicate, Table, narrowed
 
 _BOOKKEEPING = ("changed_in", "is_removed")
 
@@ -23,13 +24,11 @@ class LiveTable:
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]) -> None:
         self.key = list(key)
-        self.stored = Table(spark, folder, key[0], key[1:], resolve=self._latest)
+        self.stored = Table(spark, folder, key[0], key[1:])
 
-    def read(
-        self, columns: str | Sequence[str] | None = None, where: Predicate | None = None
-    ) -> DataFrame:
+    def read(self, columns: Columns = None, where: Predicate | None = None) -> DataFrame:
         """The standing rows, as in ``Table.read``."""
-        return self.stored.read(columns, where).drop(*_BOOKKEEPING)
+        return narrowed(self._standing(self.stored.pointer).drop(*_BOOKKEEPING), columns, where)
 
     def read_like(self, wanted: DataFrame) -> DataFrame:
         """The standing rows that agree with one of ``wanted`` on the key columns that it has."""
@@ -58,12 +57,20 @@ class LiveTable:
 
     def compact(self, min_folders: int = 2) -> None:
         """Fold the changes into each partition that has gathered enough of them."""
-        self.stored.compact(min_folders)
+        self.stored.compact(min_folders, self._latest)
 
     def _at_times_of(self, rows: DataFrame) -> DataFrame:
         # One value per day at most.
         (times,) = rows.selectExpr(f"collect_set({self.key[0]})").first()
-        return self.stored.read_at(times)
+        return self._standing(self.stored.pointer.holding(times)).where(is_in(self.key[0], times))
+
+    def _standing(self, pointer: Pointer) -> DataFrame:
+        """Each key's latest row. Only partitions that several batches wrote need grouping."""
+        layered = pointer.layered()
+        rows = self.stored.scan(pointer - layered)
+        if layered.partitions:
+            return rows.unionByName(self._latest(self.stored.scan(layered)))
+        return rows
 
     def _append(self, rows: DataFrame, batch_id: int, old: DataFrame | None = None) -> DataFrame:
         """Store how ``rows`` differ from the ``old`` ones that they replace."""

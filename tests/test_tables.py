@@ -1,17 +1,23 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from panelhouse.operators.panels import widen
+from panelhouse.operators.skew import measured
 from panelhouse.periods import year_span
+from panelhouse.sources.buckets import Bucketing, bucket_count
 from panelhouse.sources.files import Folder
 from panelhouse.sources.tables import MissingTable, SchemaMismatch, Table
 from tests.building import day, frame
 from tests.comparing import rows_of
 from tests.stopping import spoil, stop_at
+from tests.watching import count_jobs, plan_of, pushed_filters
 
 DDL = "base_dt date, sym_cd string, volume bigint"
 KEY = ["base_dt", "sym_cd"]
@@ -32,27 +38,74 @@ def test_reads_all_some_or_one_column_under_a_predicate_on_any(table):
     assert rows_of(table.read("volume", where=F.col("sym_cd") == "000010")) == [(0,), (5,)]
 
 
+def test_a_span_spares_a_read_and_a_delete_the_other_months(table):
+    assert spoil(table, before="2024-01")
+    assert rows_of(table.read(span=year_span(2024))) == ROWS[2:]
+    table.delete("true", year_span(2024))
+    assert table.months() == [day("2023-12-01")]
+
+
 @pytest.mark.parametrize(
-    "asked",
+    ("where", "pushed"),
     [
-        {"span": year_span(2024)},
-        {"where": "base_dt >= '2024-01-02'"},
-        {"where": "sym_cd LIKE '0%' AND year(base_dt) = 2024"},
-        {"where": "base_dt IN (DATE'2024-01-02', DATE'2024-05-01')"},
+        ("base_dt >= '2024-01-02'", "GreaterThanOrEqual(base_dt,2024-01-02)"),
+        ("sym_cd LIKE '0%' AND year(base_dt) = 2024", "StringStartsWith(sym_cd,0)"),
+        ("base_dt IN (DATE'2024-01-02', DATE'2024-05-01')", "In(base_dt, [2024-01-02,2024-05-01])"),
     ],
 )
-def test_a_span_or_a_plain_date_predicate_prunes_other_months(table, asked):
-    assert spoil(table, before="2024-01")
-    assert rows_of(table.read(**asked)) == ROWS[2:]
+def test_a_predicate_is_a_plain_filter_that_reaches_the_scan(table, where, pushed):
+    rows = table.read(where=where)
+    assert pushed in pushed_filters(rows, "volume")[0] and "Join" not in plan_of(rows)
+    assert rows_of(rows) == ROWS[2:]
+
+
+def test_the_latest_pointer_is_found_without_listing_the_earlier_ones(table):
+    with mock.patch.object(Folder, "names", side_effect=AssertionError("listed")):
+        for number in range(2, 20):
+            table.mark({"number": number})
+            assert table.pointer.number == table.marks["number"] == number
+
+
+def test_bounds_and_counts_are_observed_while_writing_and_cost_no_job(spark, table):
+    later = day("2024-01-09")
+    table.append(frame(spark, DDL, [(later, "000030", 1), (None, "000030", 1)]))
+    assert count_jobs(spark, table.span) == 0 and table.span() == (OLD, later)
+    table.delete("sym_cd = '000030' OR base_dt < '2024-01-01'")
+    assert table.span() == (NEW, NEW)
+    table.delete("true")
+    assert table.span() is None
+    assert count_jobs(spark, lambda: measured(spark.range(7))) == 1
+    assert [measured(spark.range(7).distinct().where(x))[1] for x in ("true", "id < 0")] == [7, 0]
+
+
+@pytest.mark.parametrize("n_buckets", [1, 4, 16])
+def test_widening_a_bucketed_table_shuffles_none_of_its_rows(spark, table, n_buckets):
+    rows = [(dated, f"{number:06d}", number) for dated in (OLD, NEW) for number in range(40)]
+    table.overwrite(frame(spark, DDL, rows[::2]), n_buckets=n_buckets)
+    table.append(frame(spark, DDL, [*rows[1::2], (None, "000001", 1)]))
+    table.delete("volume = 0")
+    source = frame(spark, DDL, rows).selectExpr(*KEY, "-volume AS extra")
+    with stop_at("daily"):
+        table.overwrite_joined(source, partial(widen, keys=KEY))
+    plans, write = [], Bucketing.write
 
+    def explaining(buckets: Bucketing, joined, *place) -> None:
+        plans.append(plan_of(joined, "simple"))
+        write(buckets, joined, *place)
+
+    with mock.patch.object(Bucketing, "write", explaining):
+        table.overwrite_joined(source, partial(widen, keys=KEY))
+    stored_side, new_side = plans[0].split("Exchange")
+    assert re.search(r"SortMergeJoin.*FileScan.*Bucketed: true", stored_side, re.DOTALL)
+    assert "FileScan" not in new_side
+    widened = [(*row, -row[2]) for row in rows if row[2]]
+    assert rows_of(table.read()) == [*widened, (None, "000001", 1, None)]
+    assert table.pointer.n_buckets == n_buckets and spark.catalog.listTables() == []
 
-def test_a_date_predicate_reaches_the_partition_filters_and_spares_a_delete_the_scan(table, capsys):
-    table.read(where="base_dt >= '2024-01-02'").explain("formatted")
-    plan = capsys.readouterr().out
-    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(stored_month", plan)
-    assert spoil(table, before="2024-01")
-    table.delete("base_dt >= '2024-01-02'")
-    assert table.months() == [day("2023-12-01")]
+
+def test_buckets_grow_with_the_root_of_a_tables_size(spark):
+    sizes = (0, 7 << 20, 1 << 30, 1 << 40)
+    assert [bucket_count(spark, size) for size in sizes] == [1, 2, 32, 1024]
 
 
 def test_period_keys_partition_a_table_and_stay_text(spark, tmp_path):
@@ -119,16 +172,28 @@ def test_compacting_rewrites_only_partitions_with_several_folders(spark, table):
 def test_the_register_of_symbols_follows_every_change_without_reading_earlier_months(spark, store):
     table = store["daily"]
     table.overwrite(frame(spark, DDL, [*ROWS, (NEW, "000030", 1)]))
-    assert store.span("daily") == (OLD, NEW)
+    store.keep_register("daily")
     assert spoil(table, before="2024-01")
-    table.delete("base_dt > '2024-01-01' AND sym_cd = '000030'")
-    table.append(frame(spark, DDL, [(day("2023-12-01"), "000040", 1)]))
+    assert store.span("daily") == (OLD, NEW)
+    known = store.symbols("daily")
+    table.delete("sym_cd = '000030'", year_span(2024))
+    added = table.append(frame(spark, DDL, [(day("2023-12-01"), "000040", 1)]))
+    store.keep_register("daily", known, day("2024-01-01"), added)
     firsts = [("000010", OLD), ("000020", OLD), ("000040", day("2023-12-01"))]
     assert rows_of(store.symbols("daily")) == firsts
     table.overwrite(frame(spark, DDL, []))
     assert store.symbols("daily").isEmpty() and store.span("daily") is None
 
 
+def test_a_change_behind_the_register_is_seen_by_reads_that_write_nothing(spark, store, tmp_path):
+    store["daily"].overwrite(frame(spark, DDL, ROWS[2:]))
+    store.keep_register("daily")
+    store["daily"].append(frame(spark, DDL, ROWS[:1]))
+    files = set(tmp_path.rglob("*"))
+    assert rows_of(store.symbols("daily")) == [("000010", OLD), ("000020", NEW)]
+    assert store.span("daily") == (OLD, NEW) and set(tmp_path.rglob("*")) == files
+
+
 def test_an_emptied_table_keeps_its_schema(spark, table):
     table.append(frame(spark, DDL, [(None, "000030", 1)]))
     for empty in (lambda: table.delete("true"), lambda: table.overwrite(frame(spark, DDL, []))):
