@@ -49,7 +49,7 @@ class _Prefetched(MarketData):
     """
 
     def __init__(self, market: MarketData, store: ResearchStore, months: tuple[str, str]) -> None:
-        super().__init__(market.spark, market.landing.folder, market.rules)
+        super().__init__(market.spark, market.landing.folder, market.rules, market.landing.filed)
         self.calendar = market.calendar
         self._snapshots = materialize(market.snapshots(months))
         self._histories = MarketData(self.spark, new_folder(self.spark, "histories"), self.rules)

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelhouse.functions.sql import is_in
@@ -14,28 +13,34 @@ from panelhouse.operators import holidays, master
 from panelhouse.operators.deliveries import current_rows, usable_rows
 from panelhouse.operators.panels import of_symbols, widen
 from panelhouse.operators.responses import with_records
+from panelhouse.operators.symbol_sets import Symbols, SymbolSet
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.operators.universe import eligible_symbols
 from panelhouse.periods import NO_DAYS, DateRange, DateSpan
 from panelhouse.rules import MarketRules
 from panelhouse.runtime import run_together
+from panelhouse.sources.buckets import bucket_count
 from panelhouse.sources.feeds import INDEX_RETURNS, MONTH_END, PANEL_KEY, RETURNS, Feed
 from panelhouse.sources.landing import Landing
 
-Symbols = DataFrame | Iterable[str]
-"""A frame with a ``sym_cd`` column, or a short list of codes."""
-
 
 class MarketData:
     """Read-only views of a landing folder. Nothing here writes a table.
 
     ``as_of`` limits a view to what had arrived before that day. It never limits the trading
     calendar or the snapshots, which are facts about the market rather than about a delivery.
+    ``filed`` is the folder of the landing's partitioned copy, if one is kept.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: MarketRules | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: MarketRules | None = None,
+        filed: str | None = None,
+    ) -> None:
         self.spark = spark
-        self.landing = Landing(spark, folder)
+        self.landing = Landing(spark, folder, filed)
         self.rules = rules or MarketRules()
 
     def holiday_responses(self, as_of: date | None = None) -> DataFrame:
@@ -62,7 +67,8 @@ class MarketData:
     def responses(self, months: DateRange = None) -> DataFrame:
         """The exchange's responses for the snapshots of the given application months, or of all."""
         dates = self.snapshot_dates(months)
-        return self.landing.read("exchange_responses").where(is_in("trade_dt", dates))
+        landed = self.landing.read("exchange_responses", dates=DateSpan.around(dates))
+        return landed.where(is_in("trade_dt", dates))
 
     def pages(self, feed: str | None = None) -> DataFrame:
         """The standing pages of one feed, 'listing', 'index_members' or 'funds', or of all."""
@@ -108,25 +114,44 @@ class MarketData:
         snapshots = self.snapshots(months) if decoded is None else self.master_of(decoded)
         if not columns:
             return snapshots
-        vendor = self.current(MONTH_END, columns, as_of)
-        on_snapshot_dates = vendor.where(is_in("base_dt", self.snapshot_dates(months)))
-        return widen(snapshots, on_snapshot_dates, PANEL_KEY, only_where="sym_obj")
+        dates = self.snapshot_dates(months)
+        vendor = self.current(MONTH_END, columns, as_of, DateSpan.around(dates))
+        return widen(snapshots, vendor.where(is_in("base_dt", dates)), PANEL_KEY, "sym_obj")
 
-    def usable(self, feed: Feed, as_of: date | None = None) -> DataFrame:
+    def usable(
+        self, feed: Feed, as_of: date | None = None, span: DateSpan | None = None
+    ) -> DataFrame:
         """A feed's usable deliveries, superseded and repeated ones included."""
-        return usable_rows(self.landing.read(feed.source, as_of), feed)
+        return usable_rows(self.landing.read(feed.source, as_of, span), feed)
 
     def dated(
-        self, feed: Feed, as_of: date | None = None, span: DateSpan | None = None
+        self,
+        feed: Feed,
+        as_of: date | None = None,
+        span: DateSpan | None = None,
+        since: date | None = None,
+        codes: Iterable[str] | None = None,
     ) -> DataFrame:
-        """The usable deliveries that are dated on the feed's calendar."""
-        return self.usable(feed, as_of).where(self.calendar.contains("base_dt", feed.freq, span))
+        """The usable deliveries that are dated on the feed's calendar.
+
+        ``since`` keeps those that arrived from that day on, and ``codes`` those of some symbols.
+        Every limit is put on a landed column, so that all of them reach the scan.
+        """
+        dates = DateSpan.around(self.calendar.entries(feed.freq, span))
+        landed = self.landing.read(feed.source, as_of, dates, since)
+        if codes is not None:
+            landed = landed.where(is_in("vendor_cd", (feed.code_prefix + code for code in codes)))
+        return usable_rows(landed, feed).where(self.calendar.contains("base_dt", feed.freq, span))
 
     def current(
-        self, feed: Feed, columns: Sequence[str] | None = None, as_of: date | None = None
+        self,
+        feed: Feed,
+        columns: Sequence[str] | None = None,
+        as_of: date | None = None,
+        span: DateSpan | None = None,
     ) -> DataFrame:
         """A feed's current rows, closed days included. The base measures are the default."""
-        return current_rows(self.usable(feed, as_of), _columns(feed, columns))
+        return current_rows(self.usable(feed, as_of, span), _columns(feed, columns))
 
     def clean(
         self,
@@ -134,13 +159,23 @@ class MarketData:
         columns: Sequence[str] | None = None,
         as_of: date | None = None,
         span: DateSpan | None = None,
-        symbols: DataFrame | None = None,
+        symbols: Symbols | None = None,
+        since: date | None = None,
     ) -> DataFrame:
-        """A feed's clean rows, optionally only those of a span of dates and a set of symbols."""
-        rows = current_rows(self.dated(feed, as_of, span), _columns(feed, columns))
-        # Joined after the re-sends are reduced, so a hot symbol cannot skew the join. Spark
-        # moves the join ahead of that shuffle when the set is small enough to broadcast.
-        return rows if symbols is None else of_symbols(rows, symbols)
+        """A feed's clean rows, optionally only those of a span of dates and a set of symbols.
+
+        With ``since``, only those that arrived from that day on.
+        """
+        symbols = None if symbols is None else SymbolSet.of(symbols)
+        codes = None if symbols is None else symbols.codes
+        rows = current_rows(self.dated(feed, as_of, span, since, codes), _columns(feed, columns))
+        # A large set is joined after the re-sends are reduced, so a hot symbol cannot skew the
+        # join. Spark moves the join ahead of that shuffle when the set can be broadcast.
+        return symbols.among(rows) if symbols and codes is None else rows
+
+    def bucket_count(self, feed: Feed) -> int:
+        """The buckets that suit a feed's stored panel; none if it can never be widened."""
+        return bucket_count(self.spark, self.landing.size(feed.source)) if feed.extra else 0
 
     @property
     def histories(self) -> MarketData:
@@ -151,7 +186,7 @@ class MarketData:
         self, codes: Iterable[str], as_of: date | None = None, span: DateSpan | None = None
     ) -> DataFrame:
         """The clean daily returns of the given indices."""
-        return self.clean(INDEX_RETURNS, as_of=as_of, span=span).where(is_in("sym_cd", codes))
+        return self.clean(INDEX_RETURNS, as_of=as_of, span=span, symbols=codes)
 
     def extract(
         self,
@@ -169,13 +204,12 @@ class MarketData:
         those eligible at any time in the range; an empty set gives no rows.
         """
         self.calendar.require_through(date_range)
-        if symbols is None:
-            symbols = eligible_symbols(self.snapshots(date_range))
-        elif not isinstance(symbols, DataFrame):
-            codes = pa.array([symbols] if isinstance(symbols, str) else list(symbols), pa.string())
-            symbols = self.spark.createDataFrame(pa.table({"sym_cd": codes}))
         span = self.calendar.window(date_range, feed.freq, lagged, lookback) or NO_DAYS
-        return self.clean(feed, columns, as_of, span, symbols)
+        rows = self.clean(feed, columns, as_of, span, symbols)
+        if symbols is None:
+            # The universe is most of a feed, so no filter on it would let the scan skip anything.
+            return of_symbols(rows, eligible_symbols(self.snapshots(date_range)))
+        return rows
 
     def extract_returns(
         self,

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from panelhouse.operators.panels import panel_changes
 from panelhouse.operators.skew import measured
+from panelhouse.operators.symbol_sets import SymbolSet
 from panelhouse.operators.universe import eligible_symbols, split_known, symbol_statuses
 from panelhouse.periods import DateRange
 from panelhouse.plans.load import DEFAULT_LOOKBACKS, Lookbacks, load_window, panel_rows
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.panels import PanelUpkeep, supplied_columns
 from panelhouse.plans.store import HEADLINE_MEASURES, ResearchStore, headline_rows
-from panelhouse.runtime import materialize, run_together, union_all
+from panelhouse.runtime import materialize_observing, run_together, union_all
 from panelhouse.sources.feeds import PANEL_FEEDS, PANEL_KEY, REPORT_FEEDS, Feed
 
 
@@ -24,7 +25,8 @@ def backfill_new_symbols(market: MarketData, store: ResearchStore, months: DateR
     """Load the history of symbols that are eligible in ``months`` but in no stored snapshot."""
     store.require_loaded()
     _, new = split_known(eligible_symbols(market.snapshots(months)), store.universe())
-    return _fill_panels(PanelUpkeep(market, store, as_of=None), measured(new)[0])
+    upkeep = PanelUpkeep(market, store, as_of=None)
+    return _fill_panels(upkeep, SymbolSet.of(new), inner=SymbolSet.of([]))
 
 
 def refill_gaps(market: MarketData, store: ResearchStore, run_day: date | None = None) -> DataFrame:
@@ -36,19 +38,21 @@ def refill_gaps(market: MarketData, store: ResearchStore, run_day: date | None =
     """
     store.require_loaded()
     statuses = symbol_statuses(store["month_end"].read())
-    symbols, _ = measured(statuses.groupBy("sym_cd").agg(F.expr("max(came_back) AS came_back")))
-    added = _fill_panels(PanelUpkeep(market, store, run_day), symbols, own_span="NOT came_back")
+    symbols, count = measured(statuses.groupBy("sym_cd").agg(F.expr("max(came_back) AS came_back")))
+    everyone = SymbolSet.counted(symbols, count)
+    steady = SymbolSet.of(symbols.where("NOT came_back"))
+    added = _fill_panels(PanelUpkeep(market, store, run_day), everyone, steady)
     return added.join(symbols, "sym_cd").selectExpr(*added.columns, "came_back")
 
 
-def _fill_panels(upkeep: PanelUpkeep, symbols: DataFrame, own_span: str = "false") -> DataFrame:
+def _fill_panels(upkeep: PanelUpkeep, symbols: SymbolSet, inner: SymbolSet) -> DataFrame:
     """The rows appended to all five panels, stacked. No stored row changes, no key comes twice."""
 
     def fill(feed: Feed) -> DataFrame:
-        return headline_rows(feed.table, upkeep.fill_history(feed, symbols, own_span))
+        return headline_rows(feed.table, upkeep.fill_history(feed, symbols, inner))
 
     jobs = [partial(fill, feed) for feed in PANEL_FEEDS]
-    return union_all(run_together(symbols.sparkSession, jobs))
+    return union_all(run_together(upkeep.store.spark, jobs))
 
 
 def repair_drift(
@@ -61,16 +65,18 @@ def repair_drift(
 
     Rows outside the dates of such a load are left alone, and only months holding a changed key
     are rewritten. A panel's changes go to the report ``panel_changes`` first, under the number
-    of its repair, so a restart neither loses nor repeats an entry.
+    of its repair, so a restart neither loses nor repeats an entry. ``propagate_restatements``
+    then carries them into the derived series.
     """
     store.require_loaded()
-    universe, _ = measured(store.universe())
+    universe = SymbolSet.of(store.universe())
 
     def repair(feed: Feed) -> DataFrame:
         table = store[feed.table]
         window = load_window(market, feed, months, lookbacks)
         target = panel_rows(market, feed, supplied_columns(table, feed), None, window, universe)
-        changes = materialize(panel_changes(table.read(span=window), target, list(feed.base)))
+        changes = panel_changes(table.read(span=window), target, list(feed.base))
+        changes, (earliest,) = materialize_observing(changes, "min(base_dt)")
         amount, number = HEADLINE_MEASURES[feed.table], table.marks.get("repairs", 0) + 1
         entries = changes.selectExpr(
             f"'{feed.table}' AS table_name",
@@ -79,13 +85,15 @@ def repair_drift(
             f"double(old.{amount}) AS old_amount",
             f"double(new.{amount}) AS new_amount",
         )
-        if not changes.isEmpty():
-            store.report(f"panel_changes/{feed.table}").replace(
+        if earliest:
+            known = store.symbols(feed.table)
+            store.change_log(feed.table).replace(
                 f"repair_no = {number}", entries.selectExpr(f"{number} AS repair_no", "*")
             )
             fresh = changes.where("new IS NOT NULL").selectExpr(*PANEL_KEY, "new.*")
             gone = changes.where("new IS NULL")
             table.merge(fresh, PANEL_KEY, delete=gone, span=window, marks={"repairs": number})
+            store.keep_register(feed.table, known, earliest)
         if feed in REPORT_FEEDS:
             kept_until = date.fromisoformat(store.versions(feed).marks["as_of"])
             PanelUpkeep(market, store, kept_until).keep_versions(feed, afresh=True)

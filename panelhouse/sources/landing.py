@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelhouse.periods import ALL_DAYS, DateSpan
+from panelhouse.runtime import local_rows
 from panelhouse.sources.feeds import FEEDS
 from panelhouse.sources.files import Folder
+from panelhouse.sources.partitions import Due, date_levels, due_folders
 from panelhouse.sources.tables import column_types, require_columns
 
 SCHEMAS = {
@@ -42,33 +45,70 @@ SCHEMAS = {
     **{feed.source: feed.schema for feed in FEEDS},
 }
 
+# Source that grows with time -> the column of the date that its rows describe.
+DATED_SOURCES = {"exchange_responses": "trade_dt", **{feed.source: "base_dt" for feed in FEEDS}}
+
+
+def arrival_column(name: str) -> str:
+    """The column of the time at which a source's rows arrived."""
+    return "recv_ts" if "recv_ts" in SCHEMAS[name] else "fetched_at"
+
 
 class Landing:
-    """A folder holding each source as ``<name>.parquet``, a file or a folder of files."""
+    """A folder holding each source as ``<name>.parquet``, a file or a folder of files.
+
+    A dated source may be partitioned by the columns that ``sources.partitions`` names; a read then
+    lists and opens only the folders that it needs. If files land without partitions,
+    ``plans.filing`` keeps a partitioned copy in the folder ``filed``, which is read instead.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, filed: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.filed = filed and str(filed).rstrip("/")
 
     def path(self, name: str) -> str:
-        """Where a source lands."""
-        return f"{self.folder}/{name}.parquet"
+        """Where a source is read from."""
+        folder = self.filed if self.filed and name in DATED_SOURCES else self.folder
+        return f"{folder}/{name}.parquet"
 
-    def read(self, name: str, as_of: date | None = None) -> DataFrame:
-        """A source under its declared schema; with ``as_of``, what arrived before that day."""
-        rows = self.spark.read.schema(_ddl(name)).parquet(self.path(name))
-        if as_of is None:
-            return rows
-        arrival = "recv_ts" if "recv_ts" in SCHEMAS[name] else "fetched_at"
-        return rows.where(f"{arrival} < TIMESTAMP_NTZ'{as_of.isoformat()}'")
+    def size(self, name: str) -> int:
+        """The bytes that have landed of a source."""
+        return Folder(self.spark, f"{self.folder}/{name}.parquet").size()
+
+    def read(
+        self,
+        name: str,
+        as_of: date | None = None,
+        dates: DateSpan | None = None,
+        since: date | None = None,
+        undated: bool = False,
+    ) -> DataFrame:
+        """A source under its declared schema, or the part of it that a job needs.
+
+        That is what arrived before ``as_of`` and not before ``since``, and is dated within
+        ``dates`` or, if ``undated`` rows are wanted too, has no date.
+        """
+        arrivals = DateSpan(since or date.min, as_of - timedelta(days=1) if as_of else date.max)
+        rows = self._scan(name, Due(dates or ALL_DAYS, arrivals, undated or not dates))
+        tests = [
+            f"{arrival_column(name)} {compared} TIMESTAMP_NTZ'{day.isoformat()}'"
+            for compared, day in (("<", as_of), (">=", since))
+            if day
+        ]
+        if dates:
+            inside = dates.covers(DATED_SOURCES[name])
+            tests.append(f"({inside} OR {DATED_SOURCES[name]} IS NULL)" if undated else inside)
+        return rows.where(" AND ".join(tests)) if tests else rows
 
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
-        """A source as a stream of its files; ``options`` are those of Spark's file source."""
-        path, file = self.path(name), f"{name}.parquet"
+        """A source as a stream of its landing files; ``options`` are those of Spark's source."""
+        file = f"{name}.parquet"
         if Folder(self.spark, self.folder).is_file(file):
             # The file source refuses the path of a single file, but takes a pattern matching it.
-            path = f"{self.folder}/{{{file}}}"
-        return self.spark.readStream.schema(_ddl(name)).options(**(options or {})).parquet(path)
+            file = f"{{{file}}}"
+        reader = self.spark.readStream.schema(_ddl(name)).options(**(options or {}))
+        return reader.parquet(f"{self.folder}/{file}").selectExpr(*SCHEMAS[name])
 
     def check_schema(self, name: str) -> None:
         """Raise ``SchemaMismatch`` if a declared column is absent or landed with another type.
@@ -79,6 +119,15 @@ class Landing:
         declared = SCHEMAS[name]
         require_columns(name, declared, {c: kind for c, kind in landed.items() if c in declared})
 
+    def _scan(self, name: str, due: Due) -> DataFrame:
+        reader, source = self.spark.read.schema(_ddl(name)), Folder(self.spark, self.path(name))
+        if name in DATED_SOURCES and (levels := date_levels(source)):
+            if folders := due_folders(source, levels, due):
+                rows = reader.option("basePath", source.location).parquet(*folders)
+                return rows.selectExpr(*SCHEMAS[name])
+            return local_rows(self.spark, _ddl(name), [])
+        return reader.parquet(source.location).selectExpr(*SCHEMAS[name])
+
 
 def _ddl(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())

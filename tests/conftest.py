@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from panelhouse import ResearchStore, build_session
-from panelhouse.operators.skew import BROADCAST_ROWS, GROUP_ROWS
+from panelhouse.operators.skew import BROADCAST_ROWS, GROUP_ROWS, PUSHED_SYMBOLS
 from tests.building import roughen
 
 
@@ -61,7 +61,8 @@ def store(spark, tmp_path) -> ResearchStore:
 @pytest.fixture(params=["ordinary", "crowded"])
 def any_group_size(request, spark):
     """Runs a test twice: as usual, and with limits so low that it takes the paths for huge data."""
-    limits = {GROUP_ROWS: "5", BROADCAST_ROWS: "0"} if request.param == "crowded" else {}
+    lowest = {GROUP_ROWS: "5", BROADCAST_ROWS: "0", PUSHED_SYMBOLS: "0"}
+    limits = lowest if request.param == "crowded" else {}
     for name, value in limits.items():
         spark.conf.set(name, value)
     yield

@@ -10,7 +10,7 @@ from unittest import mock
 import pytest
 
 from panelhouse import MarketData, Table
-from panelhouse.operators.skew import measured
+from panelhouse.operators.skew import PUSHED_SYMBOLS, measured
 from panelhouse.queries import calendars, exchange, extracts, upkeep
 from panelhouse.runtime import shared_folder
 from panelhouse.sources.feeds import DAILY
@@ -61,7 +61,9 @@ def test_requests_are_resolved_without_a_shuffle(spark, small_landing, query):
 
 def test_an_extract_prunes_filters_and_combines_before_its_one_shuffle(spark, small_landing):
     symbols, _ = measured(frame(spark, "sym_cd string", [("07H3Q0",)]))
+    spark.conf.set(PUSHED_SYMBOLS, "0")
     rows = MarketData(spark, small_landing).extract(DAILY, "2024-01", symbols, columns=["volume"])
+    spark.conf.unset(PUSHED_SYMBOLS)
     after_shuffle, before_shuffle = explained(rows).split("Exchange hashpartitioning")
     assert "Join" not in after_shuffle
     assert "partial_max_by" in before_shuffle and "BroadcastHashJoin" in before_shuffle
