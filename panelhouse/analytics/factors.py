@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.analytics.returns import monthly_returns
+from panelhouse.hooks import looks_back
 from panelhouse.operators.fundamentals import known_fundamentals
 from panelhouse.periods import month_before
 
@@ -56,6 +57,7 @@ def factor_values(
     )
 
 
+@looks_back(snapshots=1, daily=1, returns=1)
 def screening_factors(inputs: FactorInputs, month: str | None = None) -> DataFrame:
     """The factors and mean traded value for one application month, or for all.
 

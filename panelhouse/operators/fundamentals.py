@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from panelhouse.functions.dates import month_no, quarter_key, year_key
 from panelhouse.functions.sql import name_list
+from panelhouse.hooks import per_symbol
 from panelhouse.operators.deliveries import latest_rows
 from panelhouse.runtime import union_all
 from panelhouse.sources.feeds import PANEL_KEY, QUARTERLY
 
 
+@per_symbol
 def quarterly_series(confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
     """One row per ``sym_cd`` and ``quarter``, with trailing four-quarter sums.
 
@@ -34,6 +36,7 @@ def quarterly_series(confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
     )
 
 
+@per_symbol
 def margin_series(confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
     """A leaner quarterly series: operating margin, and trailing cash flow once that is stored."""
     cash_flow = [name for name in confirmed.columns if name == "op_cash_flow"]
@@ -46,6 +49,7 @@ def margin_series(confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
     )
 
 
+@per_symbol
 def annual_series(annual: DataFrame, confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
     """One row per ``sym_cd`` and ``year``, with return on average equity.
 

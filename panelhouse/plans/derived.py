@@ -3,22 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from panelhouse.analytics.factors import FactorInputs, screening_factors
-from panelhouse.functions.sql import literal
+from panelhouse.functions.sql import literal, quoted
+from panelhouse.hooks import Hook
 from panelhouse.operators.fundamentals import annual_series, quarterly_series
 from panelhouse.operators.panels import widen
 from panelhouse.operators.releases import DuePeriods
-from panelhouse.periods import month_before, month_text, year_span
+from panelhouse.periods import (
+    NO_DAYS,
+    DateSpan,
+    month_before,
+    month_text,
+    months_earlier,
+    parse_month,
+    year_span,
+)
 from panelhouse.plans.store import ResearchStore
 from panelhouse.runtime import run_together
-from panelhouse.sources.feeds import PROVISIONAL, QUARTERLY, REPORT_FEEDS
-from panelhouse.sources.tables import Marks, column_types, require_columns
-
+from panelhouse.sources.feeds import ANNUAL, PROVISIONAL, QUARTERLY, REPORT_FEEDS
+from panelhouse.sources.pointer import Marks
+from panelhouse.sources.tables import column_types, require_columns
+
+# Derived series -> the inputs of its derivation, in order, and the feed behind each.
+SERIES_INPUTS = {
+    "quarterly_prep": {"confirmed": QUARTERLY, "provisional": PROVISIONAL},
+    "annual_prep": {"annual": ANNUAL, "confirmed": QUARTERLY, "provisional": PROVISIONAL},
+}
+_FACTOR_INPUTS = [field.name for field in fields(FactorInputs)]
 _YEAR_END = "quarter(base_dt) = 4"
 
 
@@ -30,22 +47,42 @@ class Derivations:
     ``annual(annual, confirmed, provisional)`` must return ``sym_cd`` and ``year`` (yyyy).
     ``factors(inputs, month)`` must return ``sym_cd`` and ``base_mt``, for all months if
     ``month`` is ``None``.
+
+    With ``hooks.looks_back``, each can say how much history a refresh has to give it. Otherwise
+    the two series get the release calendar's look-back, and the factors all history.
     """
 
     quarterly: Callable[[DataFrame, DataFrame], DataFrame] = quarterly_series
     annual: Callable[[DataFrame, DataFrame, DataFrame], DataFrame] = annual_series
     factors: Callable[[FactorInputs, str | None], DataFrame] = screening_factors
 
+    def __post_init__(self) -> None:
+        for table, inputs in {**SERIES_INPUTS, "filter_factors": _FACTOR_INPUTS}.items():
+            if unknown := sorted(set(self.hook(table).months) - set(inputs)):
+                raise ValueError(f"{table} has the inputs {list(inputs)}, not {unknown}")
+
+    def hook(self, table: str) -> Hook:
+        """The formula of a derived table, with whatever it declares."""
+        formulas = {"quarterly_prep": self.quarterly, "annual_prep": self.annual}
+        return Hook.of(self.factors if table == "filter_factors" else formulas[table])
 
-def stored_factor_inputs(store: ResearchStore, span: DateSpan | None = None) -> FactorInputs:
-    """The stored snapshots and daily panels, optionally of one span, and all report versions."""
-    return FactorInputs(
-        snapshots=store["month_end"].read(span=span),
-        daily=store["daily"].read(span=span),
-        returns=store["returns"].read(span=span),
-        confirmed=store.versions(QUARTERLY).read(),
-        provisional=store.versions(PROVISIONAL).read(),
-    )
+    def series(self, table: str, *inputs: DataFrame) -> DataFrame:
+        """A series from its ``SERIES_INPUTS``; the annual one sees only the fourth quarters."""
+        if table == "annual_prep":
+            return self.annual(inputs[0], *(rows.where(_YEAR_END) for rows in inputs[1:]))
+        return self.quarterly(*inputs)
+
+
+def stored_factor_inputs(store: ResearchStore, **spans: DateSpan) -> FactorInputs:
+    """The stored snapshots, daily panels and report versions; an input may be kept to a span."""
+    tables = {
+        "snapshots": store["month_end"],
+        "daily": store["daily"],
+        "returns": store["returns"],
+        "confirmed": store.versions(QUARTERLY),
+        "provisional": store.versions(PROVISIONAL),
+    }
+    return FactorInputs(**{name: own.read(span=spans.get(name)) for name, own in tables.items()})
 
 
 class DerivedTables:
@@ -73,6 +110,12 @@ class DerivedTables:
             ],
         )
 
+    def refresh_series(self, name: str, due: DuePeriods) -> None:
+        """Refresh one of the two series from just those stored months that its look-back needs."""
+        feeds = SERIES_INPUTS[name].values()
+        inputs = (self.store[f.table].read(span=s) for f, s in zip(feeds, self._reach(name, due)))
+        (self.refresh_annual if name == "annual_prep" else self.refresh_quarterly)(*inputs, due)
+
     def build_quarterly(self, confirmed: DataFrame, provisional: DataFrame) -> DataFrame:
         """Replace ``quarterly_prep`` and return it."""
         rows = self.derive.quarterly(confirmed, provisional)
@@ -82,9 +125,8 @@ class DerivedTables:
         self, confirmed: DataFrame, provisional: DataFrame, due: DuePeriods
     ) -> None:
         """Derive again from the month's look-back; replace the quarters from its boundary on."""
-        recent = f"base_dt >= {literal(due.lookback.first)}"
         rewritten = f"quarter >= {literal(due.rewrite_from)}"
-        rows = self.derive.quarterly(confirmed.where(recent), provisional.where(recent))
+        rows = self._derived_again("quarterly_prep", due, confirmed, provisional)
         self.store["quarterly_prep"].replace(rewritten, rows.where(rewritten), self.marks)
 
     def new_quarterly_columns(self, confirmed: DataFrame, provisional: DataFrame) -> list[str]:
@@ -111,7 +153,7 @@ class DerivedTables:
         self, annual: DataFrame, confirmed: DataFrame, provisional: DataFrame
     ) -> DataFrame:
         """Replace ``annual_prep`` and return it."""
-        rows = self.derive.annual(annual, confirmed.where(_YEAR_END), provisional.where(_YEAR_END))
+        rows = self.derive.series("annual_prep", annual, confirmed, provisional)
         return self.store["annual_prep"].overwrite(rows, self.marks)
 
     def refresh_annual(
@@ -119,29 +161,34 @@ class DerivedTables:
     ) -> None:
         """While last year's reports are coming in, derive that year again and replace it.
 
-        The derivation sees three annual reports and two fourth quarters.
+        By default the derivation sees three annual reports and two fourth quarters.
         """
         table, year = self.store["annual_prep"], due.rebuild_year
         if year is None:
             if self.marks:
                 table.mark(self.marks)
             return
-        fourth_quarters = f"{year_span(year - 1, year).covers()} AND {_YEAR_END}"
-        rows = self.derive.annual(
-            annual.where(year_span(year - 2, year).covers()),
-            confirmed.where(fourth_quarters),
-            provisional.where(fourth_quarters),
-        )
+        rows = self._derived_again("annual_prep", due, annual, confirmed, provisional)
         table.replace(f"year >= '{year}'", rows.where(f"year = '{year}'"), self.marks)
 
     def refresh_factors(self, month: str) -> None:
-        """Store one month of ``filter_factors`` from the stored tables.
+        """Store one month of ``filter_factors``, reading only the months that it looks back on."""
+        self.store_factors(self._factors_of(month, self.derive.hook("filter_factors")), month)
+
+    def lookback_errors(self, month: str) -> DataFrame:
+        """The month's factor rows from all history that its declared look-back does not give.
 
-        The default formula needs one month of them; any other is offered their whole history.
+        Try a new declaration with this: one that is too short would make updates differ from a
+        load without any error. Fractions are compared in single precision.
         """
-        span = month_before(month) if self.derive.factors is screening_factors else None
-        inputs = stored_factor_inputs(self.store, span)
-        self.store_factors(self.derive.factors(inputs, month), month)
+        hook, this_month = self.derive.hook("filter_factors"), _is_month(month)
+
+        def rows(reach: Hook) -> DataFrame:
+            factors = self._factors_of(month, reach).where(this_month)
+            doubles = [name for name, kind in factors.dtypes if kind == "double"]
+            return factors.withColumns({c: factors[quoted(c)].cast("float") for c in doubles})
+
+        return rows(Hook(hook.derive)).exceptAll(rows(hook))
 
     def build_factors(self, inputs: FactorInputs) -> None:
         """Replace ``filter_factors`` with all months."""
@@ -149,5 +196,31 @@ class DerivedTables:
 
     def store_factors(self, factors: DataFrame, month: str) -> None:
         """Store one application month of ``factors`` in place of that month's stored rows."""
-        this_month = f"base_mt = {literal(month_text(month))}"
+        this_month = _is_month(month)
         self.store["filter_factors"].replace(this_month, factors.where(this_month), self.marks)
+
+    def _factors_of(self, month: str, hook: Hook) -> DataFrame:
+        past = DateSpan(date.min, month_before(month).last)
+        spans = {name: hook.reach(name, parse_month(month), past) for name in hook.months}
+        return hook(stored_factor_inputs(self.store, **spans), month)
+
+    def _derived_again(self, name: str, due: DuePeriods, *inputs: DataFrame) -> DataFrame:
+        recent = (rows.where(span.covers()) for rows, span in zip(inputs, self._reach(name, due)))
+        return self.derive.series(name, *recent)
+
+    def _reach(self, name: str, due: DuePeriods) -> list[DateSpan]:
+        """For each input of a series, the dates that refreshing it needs."""
+        if name == "quarterly_prep":
+            start = months_earlier(date.fromisoformat(f"{due.rewrite_from}01"), 2)
+            usual = [DateSpan(due.lookback.first, date.max)] * 2
+        elif year := due.rebuild_year:
+            start = date(year, 1, 1)
+            usual = [year_span(year - back, year) for back in (2, 1, 1)]
+        else:
+            return [NO_DAYS] * 3
+        hook = self.derive.hook(name)
+        return [hook.reach(own, start, span) for own, span in zip(SERIES_INPUTS[name], usual)]
+
+
+def _is_month(month: str) -> str:
+    return f"base_mt = {literal(month_text(month))}"
