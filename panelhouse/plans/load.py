@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from panelhouse.operators.master import RECORD_FIELDS
 from panelhouse.operators.responses import decode_once
-from panelhouse.operators.skew import measured
+from panelhouse.operators.symbol_sets import SymbolSet
 from panelhouse.operators.universe import eligible_symbols
 from panelhouse.periods import NO_DAYS, DateRange, DateSpan
 from panelhouse.plans.derived import Derivations, DerivedTables
@@ -20,6 +20,7 @@ from panelhouse.plans.exchange import quarantine_responses, store_month_end
 from panelhouse.plans.holidays import load_holidays
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.panels import PanelUpkeep
+from panelhouse.plans.searches import HistorySearch
 from panelhouse.plans.store import ResearchStore
 from panelhouse.plans.vendor import quarantine_deliveries
 from panelhouse.runtime import materialize, run_together
@@ -60,11 +61,11 @@ def load_store(
     def load_raw_tables() -> None:
         decoded = decode_once(market.responses(months), RECORD_FIELDS)
         snapshots = materialize(market.month_end(months, run_day, decoded=decoded))
-        universe, _ = measured(eligible_symbols(snapshots))
+        universe = SymbolSet.of(eligible_symbols(snapshots))
 
         def load_panel(feed: Feed) -> None:
             rows = panel_rows(market, feed, list(feed.base), run_day, windows[feed.table], universe)
-            store[feed.table].overwrite(rows, marks)
+            store[feed.table].overwrite(rows, marks, market.bucket_count(feed))
 
         jobs = [partial(load_panel, feed) for feed in PANEL_FEEDS]
         jobs.append(partial(store_month_end, market, store, months, snapshots, marks))
@@ -80,8 +81,12 @@ def load_store(
             partial(quarantine_deliveries, market, store, run_day, windows),
         ],
     )
-    registers = [partial(store.symbols, name) for name in windows]
-    run_together(market.spark, [DerivedTables(store, derivations, marks).build_all, *registers])
+
+    def keep_registers() -> None:
+        run_together(market.spark, [partial(store.keep_register, name) for name in windows])
+        HistorySearch(market, store, RETURNS, run_day).note(windows[RETURNS.table], afresh=True)
+
+    run_together(market.spark, [DerivedTables(store, derivations, marks).build_all, keep_registers])
 
 
 def load_window(
@@ -99,7 +104,7 @@ def panel_rows(
     columns: list[str],
     as_of: date | None,
     window: DateSpan,
-    universe: DataFrame,
+    universe: SymbolSet,
 ) -> DataFrame:
     """The universe's clean rows in a window; the returns panel also takes the indices'."""
     rows = market.clean(feed, columns, as_of, window, universe)

@@ -8,12 +8,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.functions.sql import literal
 from panelhouse.operators.deliveries import latest_rows
 from panelhouse.operators.panels import of_symbols
-from panelhouse.operators.skew import measured
+from panelhouse.operators.symbol_sets import SymbolSet
 from panelhouse.periods import DateSpan
 from panelhouse.plans.market import MarketData
+from panelhouse.plans.searches import HistorySearch
 from panelhouse.plans.store import ResearchStore
 from panelhouse.runtime import union_all
 from panelhouse.sources.feeds import PANEL_KEY, PROVISIONAL, RETURNS, Feed
@@ -35,53 +35,71 @@ class PanelUpkeep:
         self.store = store
         self.as_of = as_of
 
-    def add_period(self, feed: Feed, period: DateSpan | None, symbols: DataFrame) -> None:
+    def advance(
+        self, feed: Feed, period: DateSpan | None, retained: SymbolSet, newcomers: SymbolSet
+    ) -> None:
+        """Give retained symbols the period that is due, if any, and newcomers their history."""
+        known = self.store.symbols(feed.table)
+        # Recent rows go first: they extend the span that the newcomers' history must cover.
+        if feed is PROVISIONAL:
+            self.restate_provisional(period, retained)
+        else:
+            self.add_period(feed, period, retained)
+        history = self.add_history(feed, newcomers, known)
+        self.store.keep_register(feed.table, known, period.first if period else date.max, history)
+
+    def add_period(self, feed: Feed, period: DateSpan | None, symbols: SymbolSet) -> None:
         """Add the symbols' rows of a period, if one is due, in place of stored ones."""
         if period:
             self.store[feed.table].merge(self._fetch(feed, period, symbols), PANEL_KEY, span=period)
 
-    def restate_provisional(self, quarter: DateSpan | None, symbols: DataFrame) -> None:
+    def restate_provisional(self, quarter: DateSpan | None, symbols: SymbolSet) -> None:
         """Swap the symbols' provisional rows from a due quarter on for that quarter's fresh ones.
 
         This is no upsert: a stored figure that the vendor has withdrawn disappears.
         """
         if quarter:
             table, onward = self.store[PROVISIONAL.table], DateSpan(quarter.first, date.max)
-            outdated = table.read(PANEL_KEY, span=onward).join(symbols, "sym_cd", "left_semi")
+            outdated = symbols.among(table.read(PANEL_KEY, span=onward))
             fresh = self._fetch(PROVISIONAL, quarter, symbols)
             table.merge(fresh, PANEL_KEY, delete=outdated, span=onward)
 
-    def add_history(self, feed: Feed, symbols: DataFrame) -> None:
-        """Give new symbols their rows over the panel's whole stored span, in place of stored ones.
+    def add_history(self, feed: Feed, symbols: SymbolSet, known: DataFrame) -> DataFrame | None:
+        """Give new symbols their rows over the panel's whole stored span, and return those rows.
 
-        Unless they were backfilled earlier they have none, and no stored row is read.
+        Stored rows are read, and replaced, only if one of the symbols is ``known`` to the panel
+        from an early backfill or from a run that stopped.
         """
         table = self.store[feed.table]
-        if span := self.store.span(feed.table):
-            history = self._fetch(feed, span, symbols, self.market.histories)
-            if of_symbols(self.store.symbols(feed.table), symbols).isEmpty():
-                table.append(history)
-            else:
-                table.merge(history, PANEL_KEY)
-
-    def fill_history(self, feed: Feed, symbols: DataFrame, own_span: str = "false") -> DataFrame:
+        if not (symbols and (span := table.span())):
+            return None
+        history = self._fetch(feed, span, symbols, self.market.histories)
+        if symbols.among(known).isEmpty():
+            return table.append(history)
+        return table.merge(history, PANEL_KEY)
+
+    def fill_history(self, feed: Feed, symbols: SymbolSet, inner: SymbolSet) -> DataFrame:
         """Append the rows that symbols lack within the panel's span, and return those rows.
 
-        Symbols for which ``own_span`` holds gain rows only between their own first and last one.
+        Those that are also in ``inner`` gain rows only between their own first and last one.
         """
-        table = self.store[feed.table]
-        span = self.store.span(feed.table)
-        if span is None:
+        table, known = self.store[feed.table], self.store.symbols(feed.table)
+        if not (symbols and (span := table.span())):
             return table.read().limit(0)
-        present = table.read(PANEL_KEY).join(symbols, "sym_cd", "left_semi")
-        ends = present.groupBy("sym_cd").agg(
-            F.expr("min(base_dt) AS first_dt"), F.expr("max(base_dt) AS last_dt")
-        )
+        present = symbols.among(table.read(PANEL_KEY))
         lacking = self._fetch(feed, span, symbols).join(present, PANEL_KEY, "left_anti")
-        wanted = lacking.join(symbols.join(ends, "sym_cd", "left"), "sym_cd").where(
-            f"NOT ({own_span}) OR base_dt BETWEEN first_dt AND last_dt"
-        )
-        return table.append(wanted.selectExpr(*lacking.columns))
+        if inner:
+            ends = present.groupBy("sym_cd").agg(
+                F.expr("min(base_dt) AS first_dt"), F.expr("max(base_dt) AS last_dt")
+            )
+            lacking = (
+                inner.flagged(lacking.join(ends, "sym_cd", "left"), "is_inner")
+                .where("NOT is_inner OR base_dt BETWEEN first_dt AND last_dt")
+                .selectExpr(*lacking.columns)
+            )
+        added = table.append(lacking)
+        self.store.keep_register(feed.table, known, added=added)
+        return added
 
     def keep_versions(self, feed: Feed, afresh: bool = False) -> None:
         """Keep each day's last version of the reports that came since the last call, or ever."""
@@ -89,9 +107,7 @@ class PanelUpkeep:
         since, marks = None if afresh else table.marks.get("as_of"), {"as_of": str(self.as_of)}
         if since and since >= marks["as_of"]:
             return
-        arrived = self.market.dated(feed, self.as_of)
-        if since:
-            arrived = arrived.where(f"recv_ts >= TIMESTAMP_NTZ{literal(since)}")
+        arrived = self.market.dated(feed, self.as_of, since=since and date.fromisoformat(since))
         columns = [name for name in arrived.columns if name not in PANEL_KEY]
         by_day = arrived.selectExpr("*", "date(recv_ts) AS recv_dt")
         versions = latest_rows(by_day, columns, [*PANEL_KEY, "recv_dt"]).drop("recv_dt")
@@ -100,31 +116,34 @@ class PanelUpkeep:
     def catch_up_returns(self, run_day: date) -> None:
         """Append returns from after the last stored day to the trading day before ``run_day``.
 
-        Ever-eligible symbols that have no returns yet also get the stored span. If there is no
-        trading day to catch up, nothing at all is added.
+        Ever-eligible symbols that have no returns yet also get the stored span, which
+        ``HistorySearch`` finds. If there is no trading day to catch up, nothing at all is added.
         """
         table = self.store[RETURNS.table]
-        span = self.store.span(RETURNS.table)
-        if span is None:
+        if (span := table.span()) is None:
             return
         day = timedelta(days=1)
         window = DateSpan(span.last + day, run_day - day)
+        self.store.keep_register(RETURNS.table)
         if not self.market.calendar.entries("D", window):
             return
-        universe = self.store.universe()
-        unknown = universe.join(self.store.symbols(RETURNS.table), "sym_cd", "left_anti")
-        newcomers, n_newcomers = measured(unknown)
-        added = [
-            self._fetch(RETURNS, window, universe),
+        known, columns = self.store.symbols(RETURNS.table), supplied_columns(table, RETURNS)
+        search = HistorySearch(self.market, self.store, RETURNS, self.as_of or run_day)
+        fresh = [
+            of_symbols(self._fetch(RETURNS, window), self.store.universe()),
             self.market.index_returns(self.market.rules.stored_indices, self.as_of, window),
+            *search.find(span, columns),
         ]
-        if n_newcomers:
-            added.append(self._fetch(RETURNS, span, newcomers, self.market.histories))
-        table.append(union_all(added))
-        log.info("returns caught up from %s to %s; %d symbols had none", *window, n_newcomers)
+        self.store.keep_register(RETURNS.table, known, added=table.append(union_all(fresh)))
+        search.note(DateSpan(span.first, window.last))
+        log.info("returns caught up from %s to %s", *window)
 
     def _fetch(
-        self, feed: Feed, span: DateSpan, symbols: DataFrame, source: MarketData | None = None
+        self,
+        feed: Feed,
+        span: DateSpan,
+        symbols: SymbolSet | None = None,
+        source: MarketData | None = None,
     ) -> DataFrame:
         columns = supplied_columns(self.store[feed.table], feed)
         return (source or self.market).clean(feed, columns, self.as_of, span, symbols)

@@ -12,13 +12,10 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from panelhouse.functions.sql import literal
 from panelhouse.operators.releases import due_periods
-from panelhouse.operators.skew import measured
-from panelhouse.operators.universe import split_known
-from panelhouse.periods import month_before, month_text
+from panelhouse.operators.symbol_sets import SymbolSet
+from panelhouse.periods import DateSpan, month_before, month_text
 from panelhouse.plans.derived import Derivations, DerivedTables
 from panelhouse.plans.exchange import Outcome, append_month
 from panelhouse.plans.holidays import refresh_holidays
@@ -55,6 +52,7 @@ def update_store(
     tables = MONTHLY_TABLES[: MONTHLY_TABLES.index(stop_after or MONTHLY_TABLES[-1]) + 1]
     run = MonthRun(month_text(month or f"{run_day:%Y-%m}"), run_day)
     refresh_holidays(market, store, run_day)
+    store.keep_register("month_end")
 
     unfinished = store.unfinished_run()
     if unfinished == run:
@@ -63,8 +61,10 @@ def update_store(
     if unfinished:
         _MonthUpdate(market, store, unfinished, derivations).finish(MONTHLY_TABLES)
 
+    known = store.symbols("month_end")
     outcome = append_month(market, store, run.month, run_day, run.marks)
     if outcome is Outcome.APPENDED:
+        store.keep_register("month_end", known, month_before(run.month).first)
         _MonthUpdate(market, store, run, derivations).finish(tables)
     elif "returns" in tables:
         PanelUpkeep(market, store, run_day).catch_up_returns(run_day)
@@ -97,36 +97,30 @@ class _MonthUpdate:
 
     def _panel_steps(self) -> Steps:
         snapshot = month_before(self.run.month)
-        groups = split_known(
+        retained, new = SymbolSet.split(
             self.store["month_end"].read("sym_cd", where="sym_obj", span=snapshot),
             self.store.symbols("month_end").where(f"first_dt < {literal(snapshot.first)}"),
         )
-        (retained, n_retained), (new, n_new) = run_together(
-            self.store.spark, [partial(measured, symbols) for symbols in groups]
-        )
-        log.info("month %s: %d retained and %d new symbols", self.run.month, n_retained, n_new)
-        newcomers = new if n_new else None
-        recent_rows = {
-            DAILY: partial(self.panels.add_period, DAILY, snapshot),
-            QUARTERLY: partial(self.panels.add_period, QUARTERLY, self.due.confirmed),
-            PROVISIONAL: partial(self.panels.restate_provisional, self.due.provisional),
-            ANNUAL: partial(self.panels.add_period, ANNUAL, self.due.annual),
+        log.info("month %s: %d retained and %d new", self.run.month, len(retained), len(new))
+        periods = {
+            DAILY: snapshot,
+            QUARTERLY: self.due.confirmed,
+            PROVISIONAL: self.due.provisional,
+            ANNUAL: self.due.annual,
         }
         steps = {
-            feed.table: partial(self._update_panel, feed, partial(add, retained), newcomers)
-            for feed, add in recent_rows.items()
+            feed.table: partial(self._update_panel, feed, period, retained, new)
+            for feed, period in periods.items()
         }
         return {**steps, "returns": self._update_returns}
 
     def _update_panel(
-        self, feed: Feed, add_recent_rows: Callable[[], None], newcomers: DataFrame | None
+        self, feed: Feed, period: DateSpan | None, retained: SymbolSet, new: SymbolSet
     ) -> None:
-        # Recent rows go first: they extend the span that the newcomers' history must cover.
-        add_recent_rows()
-        if newcomers is not None:
-            self.panels.add_history(feed, newcomers)
+        jobs = [partial(self.panels.advance, feed, period, retained, new)]
         if feed in REPORT_FEEDS:
-            self.panels.keep_versions(feed)
+            jobs.append(partial(self.panels.keep_versions, feed))
+        run_together(self.store.spark, jobs)
         self.store[feed.table].mark(self.run.marks)
 
     def _update_returns(self) -> None:
@@ -134,9 +128,8 @@ class _MonthUpdate:
         self.store["returns"].mark(self.run.marks)
 
     def _derived_steps(self) -> Steps:
-        annual, *quarters = (self.store[feed.table].read() for feed in (ANNUAL, *REPORT_FEEDS))
         return {
             "filter_factors": partial(self.derived.refresh_factors, self.run.month),
-            "quarterly_prep": partial(self.derived.refresh_quarterly, *quarters, self.due),
-            "annual_prep": partial(self.derived.refresh_annual, annual, *quarters, self.due),
+            "quarterly_prep": partial(self.derived.refresh_series, "quarterly_prep", self.due),
+            "annual_prep": partial(self.derived.refresh_series, "annual_prep", self.due),
         }

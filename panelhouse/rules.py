@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from panelhouse.periods import DateSpan, year_span
 
@@ -115,6 +115,8 @@ class MarketRules:
     large_cap_index: str = "I.101"
 
     releases: Mapping[int, Release] = field(default_factory=RELEASES.copy)
+    # How long after its arrival time a delivery may still turn up in the landing folder.
+    landing_delay: timedelta = timedelta(days=1)
 
     def calendar_span(self) -> DateSpan:
         """The calendar's years; unless ``last_year`` is fixed, they run through next year."""
