@@ -1,4 +1,4 @@
-"""Storing the holiday table and keeping its current year fresh."""
+"""Storing the holiday table, keeping its current year fresh, and reporting what that changes."""
 
 from __future__ import annotations
 
@@ -7,7 +7,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from panelhouse.functions.dates import parse_day
+from panelhouse.functions.sql import literal
+from panelhouse.operators.calendar_changes import CalendarChange
 from panelhouse.operators.holidays import (
     holiday_pages,
     holiday_responses,
@@ -15,13 +19,18 @@ from panelhouse.operators.holidays import (
     readable_days,
     unreadable_days,
 )
+from panelhouse.operators.trading_calendar import TradingCalendar
+from panelhouse.periods import FREQUENCIES, DateSpan
 from panelhouse.plans.exchange import quarantine_lookups
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.store import ResearchStore
-from panelhouse.runtime import materialize, run_together
+from panelhouse.runtime import local_rows, materialize_observing, run_together, union_all
+from panelhouse.sources.feeds import FEEDS, STOCK_FEEDS
 
 log = logging.getLogger(__name__)
 
+_FINDING = "table_name string, base_dt date, effect string, n_rows bigint"
+
 
 def load_holidays(market: MarketData, store: ResearchStore, as_of: date | None = None) -> DataFrame:
     """Replace the stored holidays, quarantining what cannot be read. Returns the stored table."""
@@ -40,16 +49,94 @@ def load_holidays(market: MarketData, store: ResearchStore, as_of: date | None =
 def refresh_holidays(market: MarketData, store: ResearchStore, run_day: date) -> bool:
     """Replace the holidays from the run day's year onward with that year's latest list.
 
-    Newly declared closures appear and cancelled ones go. If the year has no well-formed list,
-    the table is left alone and the result is false.
+    Newly declared closures appear and cancelled ones go; the stored dates that this touches go to
+    the report ``invalidated_dates`` first, so no stop can lose them. If the year has no
+    well-formed list, the table is left alone and the result is false.
     """
     year = run_day.year
     responses = holiday_responses(market.landing.read("lookup_responses", run_day), year, year)
-    page = materialize(holiday_pages(responses).where("records IS NOT NULL"))
-    if page.isEmpty():
+    page = holiday_pages(responses).where("records IS NOT NULL")
+    page, (n_pages,) = materialize_observing(page, "count(*)")
+    if not n_pages:
         log.warning("no readable holiday list for %d; the stored holidays stay", year)
         return False
-    table = store["holidays"]
-    earlier = table.read(where=f"year(h_day) < {year}")
-    table.overwrite(earlier.unionByName(readable_days(listed_days(page))))
+    before = store["holidays"].read()
+    after = before.where(f"year(h_day) < {year}").unionByName(readable_days(listed_days(page)))
+    # Hand-kept closures count on every calendar, also when a refresh takes them out of the table.
+    manual = market.landing.read("manual_holidays").selectExpr(f"{parse_day('h_day')} AS h_day")
+    if change := _change_between(market, before, after, always=manual):
+        report_invalidated_dates(store, change, run_day)
+    store["holidays"].overwrite(after)
     return True
+
+
+def report_invalidated_dates(store: ResearchStore, change: CalendarChange, run_day: date) -> None:
+    """Add to the report ``invalidated_dates`` where the stored panels no longer fit the calendar.
+
+    A date is 'invalidated' if it has ``n_rows`` stored and has left its table's calendar. It is
+    'admitted' if it has entered the calendar within the periods stored, so that its rows are
+    missing. A moved period end gives one of each. Only these dates' months are read, and no panel
+    is changed: ``repair_drift`` mends the panels, and a new load the snapshots.
+    """
+    findings, admitted = [], []
+    for feed in STOCK_FEEDS:
+        table = store[feed.table]
+        if not (table.exists and (span := table.span())):
+            continue
+        if feed.freq != "D":
+            first, last = (FREQUENCIES[feed.freq].period_for(day, lagged=False) for day in span)
+            span = DateSpan(first.first, last.last)
+        if lost := list(filter(span.holds, change.lost(feed.freq))):
+            dated = table.read_at(lost).selectExpr(
+                f"{literal(feed.table)} AS table_name", "base_dt", "'invalidated' AS effect"
+            )
+            findings.append(dated.groupBy(dated.columns).agg(F.expr("count(*) AS n_rows")))
+        gained = filter(span.holds, change.gained(feed.freq))
+        admitted += [(feed.table, day, "admitted", 0) for day in gained]
+    if findings or admitted:
+        log.warning("the calendar has changed under stored rows; see the report invalidated_dates")
+        rows = union_all([local_rows(store.spark, _FINDING, admitted), *findings])
+        rows = rows.selectExpr(f"{literal(run_day)} AS run_dt", "*")
+        store.report("invalidated_dates").merge(rows, ["run_dt", "table_name", "base_dt"])
+
+
+def invalidated_dates(store: ResearchStore) -> DataFrame:
+    """The findings of all refreshes so far, if there have been any."""
+    report = store.report("invalidated_dates")
+    if report.exists:
+        return report.read()
+    return local_rows(store.spark, f"run_dt date, {_FINDING}", [])
+
+
+def report_calendar_change(
+    market: MarketData, store: ResearchStore, run_day: date, before: DataFrame, after: DataFrame
+) -> DataFrame:
+    """Report all that differs between two holiday tables, and return that day's report.
+
+    The report ``calendar_changes`` lists the calendar entries, the requested windows and the
+    current vendor rows that lose, gain or change their date; see ``CalendarChange``. Of the feeds
+    only the changed dates are read. A repeated run replaces its day's rows.
+    """
+    change = _change_between(market, before, after)
+    parts = [change.entries(), change.windows(market.landing.read("range_requests"))]
+    for feed in FEEDS:
+        if days := change.days(feed.freq):
+            current = market.current(feed, ["delivery_id"], span=DateSpan.around(days))
+            parts.append(change.deliveries(current, feed))
+    rows = union_all(parts).selectExpr(f"{literal(run_day)} AS run_dt", "*")
+    return store.report("calendar_changes", "run_dt").replace(f"run_dt = {literal(run_day)}", rows)
+
+
+def _change_between(
+    market: MarketData, before: DataFrame, after: DataFrame, always: DataFrame | None = None
+) -> CalendarChange:
+    """The calendars of two holiday tables, from one job that sends back each closed day once."""
+    span, sides = market.rules.calendar_span(), {"before": before, "after": after, "both": always}
+    days = union_all(
+        rows.selectExpr("h_day", f"'{side}' AS side")
+        for side, rows in sides.items()
+        if rows is not None
+    )
+    closed = (f"collect_set(h_day) FILTER (WHERE side != '{x}')" for x in ("after", "before"))
+    old, new = days.where(span.covers("h_day")).selectExpr(*closed).first()
+    return CalendarChange(*(TradingCalendar(market.spark, span, own) for own in (old, new)))
