@@ -18,6 +18,7 @@ from panelhouse import (
     backfill_new_symbols,
     catch_up,
     load_store,
+    propagate_restatements,
     refill_gaps,
     repair_drift,
     update_store,
@@ -435,3 +436,34 @@ def test_repair_logs_each_change_once_and_then_finds_nothing(market, loaded, rou
     assert_same_rows(
         loaded.report("panel_changes/quarterly_prv").read().drop("repair_no"), left_over
     )
+
+
+def test_restatements_reach_the_derived_series_across_stops_and_only_once(market, loaded):
+    assert propagate_restatements(loaded).isEmpty()
+    repair_drift(market, loaded, LOADED_MONTHS)
+    with stop_at("derived/quarterly_prep"):
+        propagate_restatements(loaded)
+    left_over = propagate_restatements(loaded)
+    assert set(rows_of(left_over, "table_name")) == {("quarterly_prep",)}
+    logged = loaded.report("derived_changes/quarterly_prep").read()
+    assert_same_rows(logged.drop("repair_no"), left_over)
+    panels = [loaded[name].read() for name in ("annual", "quarterly", "quarterly_prv")]
+    for name, inputs in {"quarterly_prep": panels[1:], "annual_prep": panels}.items():
+        assert_same_rows(loaded[name].read(), Derivations().series(name, *inputs))
+    assert propagate_restatements(loaded).isEmpty()
+
+
+def test_a_restatement_moves_other_symbols_of_a_cross_sectional_series(market, loaded):
+    def shares(*reports):
+        share = "try_divide(revenue, sum(revenue) OVER (PARTITION BY quarter)) AS share"
+        return quarterly_series(*reports).selectExpr("sym_cd", "quarter", share)
+
+    own = Derivations(quarterly=shares)
+    DerivedTables(loaded, own).build_all()
+    repair_drift(market, loaded, "2023-08", lookbacks={})
+    with pytest.raises(SchemaMismatch):
+        propagate_restatements(loaded)
+    moved = set(rows_of(propagate_restatements(loaded, own), "sym_cd"))
+    assert moved > set(rows_of(loaded.change_log("quarterly").read("sym_cd")))
+    fresh = shares(loaded["quarterly"].read(), loaded["quarterly_prv"].read())
+    assert_same_rows(loaded["quarterly_prep"].read(), fresh)
