@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelhouse.analytics import cross_section
+from panelhouse.analytics.active_risk import active_risk, active_weights
 from panelhouse.analytics.factors import factor_values, screening_factors
 from panelhouse.analytics.portfolio import back_test, sector_attribution, select_holdings
 from panelhouse.analytics.returns import monthly_returns
@@ -74,6 +75,14 @@ def portfolio_sector_attribution(spark: SparkSession, data_dir: str) -> DataFram
     return sector_attribution(holdings, inputs.snapshots, monthly_returns(inputs.returns))
 
 
+def portfolio_active_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model portfolio's tracking error against the universe, and each symbol's part in it."""
+    market = study_market(spark, data_dir)
+    inputs = research.factor_inputs(market, materialize(market.snapshots()))
+    weights = active_weights(select_holdings(screening_factors(inputs)), inputs.snapshots)
+    return active_risk(weights, inputs.returns, market.calendar)
+
+
 def confirmed_profit_forecast(
     spark: SparkSession, data_dir: str, train_until: date = date(2022, 12, 31)
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelhouse.analytics import returns
 from panelhouse.analytics.events import earnings_events, event_returns
+from panelhouse.analytics.indices import sector_indices
 from panelhouse.analytics.sketches import return_tails
 from panelhouse.models.clusters import cluster_series
 from panelhouse.models.peers import nearest_peers
@@ -36,6 +37,13 @@ def universe_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.universe_returns(snapshots, market.clean(RETURNS), index)
 
 
+def sector_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily free-float index of each sector, chained from snapshot to snapshot."""
+    market = study_market(spark, data_dir)
+    snapshots = market.month_end(columns=["float_pct"])
+    return sector_indices(snapshots, market.clean(RETURNS), market.calendar)
+
+
 def rolling_liquidity_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volatility and mean traded value over the last 60 trading days."""
     market = study_market(spark, data_dir)

@@ -3,12 +3,18 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from panelhouse.analytics.active_risk import active_risk
+from panelhouse.analytics.indices import sector_indices
 from panelhouse.analytics.portfolio import sector_attribution
+from panelhouse.operators.trading_calendar import TradingCalendar
+from panelhouse.periods import year_span
 from panelhouse.queries import factors
-from panelhouse.queries.statements import statement
-from tests.building import frame
+from panelhouse.queries.statements import statement, with_steps
+from tests.building import day, frame
 from tests.comparing import rows_of, run_sql
 
+RETURNS_DDL = "sym_cd string, base_dt date, ret double"
+
 
 def test_a_lead_is_split_into_sector_weights_and_stock_picks(spark):
     # Symbol, sector, market cap and whether it is eligible.
@@ -36,3 +42,49 @@ def test_the_parts_add_up_to_the_portfolios_lead_over_the_universe(spark, small_
     months = earned.merge(universe, on="base_mt").sort_values("base_mt")
     assert list(explained.index) == list(months.base_mt)
     np.testing.assert_allclose(explained, months.gross_ret - months.cap_ret, atol=1e-8)
+
+
+def test_active_risk_equals_that_from_the_full_covariance_matrix(spark, small_landing):
+    def step(name: str):
+        return run_sql(with_steps(f"-- uses: {name}\nFROM {name}"), small_landing).to_pandas()
+
+    found = factors.portfolio_active_risk(spark, small_landing).toPandas()
+    held = factors.model_portfolio(spark, small_landing).toPandas().set_index(["base_mt", "sym_cd"])
+    days = sorted(step("trading_days").cal_dt)
+    returns = step("clean_returns").pivot(index="base_dt", columns="sym_cd", values="ret")
+    universes = step("snapshots").query("sym_obj and mkt_cap > 0").set_index("sym_cd")
+    assert set(found.base_mt) == set(held.index.get_level_values(0))
+    for month, rows in found.groupby("base_mt"):
+        members = universes[universes.base_mt == month].sort_index()
+        weights = held.weight[month].sub(members.mkt_cap / members.mkt_cap.sum(), fill_value=0)
+        window = days[: days.index(members.base_dt.iloc[0]) + 1][-250:]
+        observed = returns.reindex(index=window, columns=members.index).dropna(how="all").fillna(0)
+        shares = weights * (observed.cov() @ weights)
+        error = np.sqrt(shares.sum()) if len(observed) >= 20 else np.nan
+        rows = rows.sort_values("sym_cd")
+        assert list(rows.sym_cd) == list(members.index) and set(rows.n_days) == {len(observed)}
+        np.testing.assert_allclose(rows.active_weight, weights, atol=1e-12)
+        np.testing.assert_allclose(rows.tracking_error, error)
+        np.testing.assert_allclose(rows.contribution, shares / error, atol=1e-12)
+
+
+def test_there_is_no_tracking_error_without_returns_or_without_active_risk(spark):
+    calendar = TradingCalendar(spark, year_span(2024), [])
+    ddl = "base_mt string, sym_cd string, snapshot_dt date, active_weight double"
+    bets = [("2024-02", "a", day("2024-01-31"), 0.5), ("2024-03", "b", day("2024-02-29"), 0.5)]
+    steady = [("a", dated, 0.1) for dated in calendar.entries()]
+    risk = active_risk(frame(spark, ddl, bets), frame(spark, RETURNS_DDL, steady), calendar)
+    assert [row[3:] for row in rows_of(risk)] == [(23, None, None), (0, None, None)]
+
+
+def test_a_sector_index_drifts_with_its_members_and_is_chained_across_an_empty_month(spark):
+    ddl = "base_mt string, sym_cd string, sec_krx string, mkt_cap long, float_pct double"
+    members = [("2024-01", "a", None, 200, 50.0), ("2024-01", "b", None, 100, 140.0)]
+    snapshots = frame(spark, ddl, [*members, ("2024-03", "a", None, 7, None)])
+    earned = [("a", "01-02", 1.0), ("b", "01-03", -2.0), ("a", "03-01", 0.5), ("a", "03-04", -1.0)]
+    returns = frame(spark, RETURNS_DDL, [(code, day(f"2024-{d}"), ret) for code, d, ret in earned])
+    calendar = TradingCalendar(spark, year_span(2024), [day("2024-01-01")])
+    levels = rows_of(sector_indices(snapshots.selectExpr("*", "true sym_obj"), returns, calendar))
+    assert len(levels) == 22 + 21 and levels[-1] == ("", day("2024-03-29"), 1, 0, 0)
+    moves = [(2, 0.5, 1500), (2, -1 / 3, 1000), (1, 0.5, 1500), (1, -1, 0)]
+    np.testing.assert_allclose([row[2:] for row in levels if row[3]], moves)
