@@ -3,12 +3,12 @@
 Symbols are lined up by which of a few pivot series they resemble most, and the line is cut into
 blocks of equal size, so even a mass of identical series cannot overfill one. A block is searched
 with one matrix product and passes on only each member's best few. New line-ups are tried until
-an exact search for a sample of symbols shows that the peers found are nearly the best possible.
+an exact search for a sample of symbols shows that nearly all true peers are found. If a bounded
+number of passes does not get there, every two half blocks are searched together, which is exact.
 """
 
 from __future__ import annotations
 
-import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.functions.sql import is_in
 from panelhouse.operators.ordering import with_position
 from panelhouse.runtime import materialize
 
@@ -36,12 +35,16 @@ def nearest_peers(
     block_size: int = 2048,
     n_probes: int = 256,
     max_pivots: int = 256,
+    min_recall: float = 0.9,
+    max_passes: int = 16,
 ) -> DataFrame:
     """``n_peers`` rows per symbol with ``peer_rank``, ``peer_cd`` and their true ``correlation``.
 
     The search ends when, for a sample of ``n_probes`` symbols, the mean correlation is within
-    ``tolerance`` of the exact answer's; more probes make that estimate surer. A line-up uses one
-    pivot per block, up to ``max_pivots``; more pivots cost more per pass and need fewer passes.
+    ``tolerance`` of the exact answer's, and the share of true peers found is two standard errors
+    above ``min_recall``; more probes make both estimates surer. A line-up uses one pivot per block,
+    up to ``max_pivots``; more pivots cost more per pass and need fewer passes. After
+    ``max_passes``, the answer is that of ``exact_peers``.
     """
     if block_size < 2 * (n_peers + 1):
         raise ValueError("half a block must hold a symbol and its peers")
@@ -51,21 +54,33 @@ def nearest_peers(
         return _best(series.sparkSession.createDataFrame([], _PAIRS), n_peers)
 
     probes = _sample(series, n_probes, seed=-1)
-    best_possible = _mean_correlation(_best(_search_all(series, probes, n_peers), n_peers))
-    is_probe = is_in("sym_cd", probes["sym_cd"].to_pylist())
+    truth = _best(_search_all(series, probes, n_peers), n_peers).groupBy("sym_cd")
+    truth = materialize(truth.agg(F.expr("min(correlation) bar"), F.expr("avg(correlation) best")))
     n_blocks = max(math.ceil(n_symbols / block_size), min(_MIN_BLOCKS, n_symbols // (n_peers + 1)))
     n_pivots = min(max(n_blocks, _MIN_BLOCKS), max_pivots)
     peers = None
-    for attempt in itertools.count():
+    for attempt in range(max_passes):
         blocks = _cut_blocks(series, n_symbols, n_blocks, n_pivots, attempt)
         found = _search_blocks(blocks, n_peers)
         if peers is not None:
             found = found.unionByName(peers.drop("peer_rank"))
         peers = materialize(_best(found, n_peers))
-        shortfall = best_possible - _mean_correlation(peers.where(is_probe))
-        log.info("peer search pass %d: %.4f short of the exact answer", attempt + 1, shortfall)
-        if shortfall <= tolerance:
+        shortfall, recall = _judge(peers, truth)
+        log.info("peer search pass %d: recall %.3f, %.4f short", attempt + 1, recall, shortfall)
+        if shortfall <= tolerance and recall >= min_recall:
             return peers
+    return exact_peers(series, n_peers, block_size)
+
+
+def exact_peers(series: DataFrame, n_peers: int = 5, block_size: int = 2048) -> DataFrame:
+    """The truly best peers. Tasks stay bounded, but their number grows with the symbols squared."""
+    placed, n_symbols = with_position(series, ["sym_cd"])
+    n_halves = max(math.ceil(n_symbols / (block_size // 2)), 1)
+    meetings = placed.selectExpr(
+        "*", f"pos % {n_halves} AS own", f"explode(sequence(0L, {n_halves - 1})) AS other"
+    )
+    block = f"least(own, other) * {n_halves} + greatest(own, other) AS block"
+    return _best(_search_blocks(meetings.selectExpr("sym_cd", "series", block), n_peers), n_peers)
 
 
 def _sample(series: DataFrame, size: int, seed: int) -> pa.Table:
@@ -76,8 +91,15 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["series"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
-def _mean_correlation(peers: DataFrame) -> float:
-    return peers.selectExpr("avg(correlation)").first()[0]
+def _judge(peers: DataFrame, truth: DataFrame) -> tuple[float, float]:
+    """The probes' mean shortfall, and a low estimate of recall. A tie with a true peer counts."""
+    probed = peers.join(F.broadcast(truth), "sym_cd").groupBy("sym_cd")
+    scores = probed.agg(
+        F.expr("avg(best - correlation) AS shortfall"),
+        F.expr("avg(int(correlation >= bar - 1e-9)) AS recall"),
+    )
+    lower_bound = "avg(recall) - 2 * stddev_pop(recall) / sqrt(count(*))"
+    return scores.selectExpr("avg(shortfall)", lower_bound).first()
 
 
 def _best(pairs: DataFrame, n_peers: int) -> DataFrame:

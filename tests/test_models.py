@@ -83,6 +83,14 @@ def test_peers_are_close_to_the_truly_best(run, series, matrix, settings, allowe
     assert (np.diff(true.reshape(-1, 5)) <= 1e-9).all()
     best = np.sort(matrix.to_numpy() @ matrix.to_numpy().T)[:, -6:-1]
     assert best.mean() - true.mean() <= allowed_shortfall
+    assert (true.reshape(-1, 5) >= best[:, :1] - 1e-9).mean() >= 0.9
+
+
+def test_a_search_that_runs_out_of_passes_ends_with_the_exact_peers(series, matrix):
+    peers = nearest_peers(series, block_size=300, max_passes=0).toPandas()
+    found = peers.pivot(index="sym_cd", columns="peer_rank", values="correlation").loc[matrix.index]
+    best = np.sort(matrix.to_numpy() @ matrix.to_numpy().T)[:, -2:-7:-1]
+    np.testing.assert_allclose(found, best, atol=1e-9)
 
 
 def test_a_mass_of_identical_series_still_gets_distinct_peers(spark):
