@@ -14,10 +14,13 @@ from panelhouse.plans.catch_up import catch_up
 from panelhouse.plans.columns import add_catalogued_columns
 from panelhouse.plans.derived import DerivedTables
 from panelhouse.plans.exchange import build_master, validate_responses
+from panelhouse.plans.filing import UNITS, file_landing
+from panelhouse.plans.holidays import report_calendar_change
 from panelhouse.plans.load import load_store
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.repair import backfill_new_symbols, refill_gaps, repair_drift
 from panelhouse.plans.research import build_portfolio
+from panelhouse.plans.restatements import propagate_restatements
 from panelhouse.plans.store import MONTHLY_TABLES, IncompleteStore, ResearchStore
 from panelhouse.plans.update import update_store
 from panelhouse.plans.vendor import validate_deliveries
@@ -56,8 +59,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     rules = MarketRules(match_names=not args.match_by_code)
     store = ResearchStore(spark, args.store, args.derived_store)
+    market = args.landing and MarketData(spark, args.landing, rules, args.filed)
+    if market and args.filed:
+        file_landing(market.landing, arrival_unit=args.file_by)
     try:
-        args.run(args.landing and MarketData(spark, args.landing, rules), store, args)
+        args.run(market, store, args)
     except (IncompleteStore, MissingTable, OutsideCalendar, SchemaMismatch) as refusal:
         raise SystemExit(f"panelhouse: {refusal}") from refusal
     log.info("done")
@@ -99,6 +105,23 @@ def _repair(market: MarketData, store: ResearchStore, args: Arguments) -> None:
     log.info("%d rows changed", repair_drift(market, store, (args.first, args.last)).count())
 
 
+def _propagate(_market: MarketData | None, store: ResearchStore, _args: Arguments) -> None:
+    """Carry repaired accounts into the derived series, logging every value that moves."""
+    log.info("%d derived values moved", propagate_restatements(store).count())
+
+
+def _calendar_changes(market: MarketData, store: ResearchStore, args: Arguments) -> None:
+    """Report what the closures declared or cancelled since a day invalidate, move or admit."""
+    holidays = map(market.listed_holidays, (args.since, args.run_day))
+    changes = report_calendar_change(market, store, args.run_day, *holidays)
+    log.info("%d items change their date", changes.count())
+
+
+def _status(_market: MarketData | None, store: ResearchStore, _args: Arguments) -> None:
+    """Show how far each table reaches, without reading any of them."""
+    store.spans().show()
+
+
 def _derive(_market: MarketData | None, store: ResearchStore, _args: Arguments) -> None:
     """Rebuild the derived tables from the stored raw ones, as after a repair."""
     store.require_loaded()
@@ -125,7 +148,8 @@ def _portfolio(_: MarketData | None, store: ResearchStore, args: Arguments) -> N
 
 def _compact(_: MarketData | None, store: ResearchStore, args: Arguments) -> None:
     """Rewrite the partitions of a table that appends have left in several folders."""
-    store[args.table].compact()
+    with store.same_symbols(args.table) as table:
+        table.compact()
 
 
 def _extract(market: MarketData, store: ResearchStore, args: Arguments) -> None:
@@ -153,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--store", required=True, help="folder of the research store")
     shared.add_argument("--derived-store", help="folder of the derived tables, if kept apart")
+    shared.add_argument("--filed", help="folder to file new landings into by date, and read from")
+    shared.add_argument("--file-by", choices=UNITS, default="month", help="unit of arrival there")
     shared.add_argument(
         "--run-day", type=date.fromisoformat, default=date.today(), help="default: today"
     )
@@ -165,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, months: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[shared], help=run.__doc__)
         added.set_defaults(run=run)
-        reads_landing = run not in (_audit, _compact, _derive, _portfolio)
+        reads_landing = run not in (_audit, _compact, _derive, _portfolio, _propagate, _status)
         added.add_argument("--landing", required=reads_landing, help="folder of the landed sources")
         if months:
             added.add_argument("first", type=month_text, help="first application month, yyyy-MM")
@@ -181,6 +207,10 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, months=True)
     command("refill", _refill)
     command("repair", _repair, months=True)
+    command("propagate", _propagate)
+    changes = command("calendar-changes", _calendar_changes)
+    changes.add_argument("since", type=date.fromisoformat, help="day of the last refresh")
+    command("status", _status)
     command("derive", _derive)
     command("validate", _validate)
     command("audit", _audit)

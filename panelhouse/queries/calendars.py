@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelhouse.operators import ranges
@@ -10,11 +14,13 @@ from panelhouse.operators.panels import date_span, window_summaries
 from panelhouse.operators.ranges import FREQ, IS_FISCAL, LAGGED
 from panelhouse.operators.releases import release_table
 from panelhouse.operators.universe import universe_sizes
-from panelhouse.plans.holidays import load_holidays
+from panelhouse.plans.holidays import load_holidays, report_calendar_change
 from panelhouse.plans.market import MarketData
 from panelhouse.queries.workspace import study_market, workspace
 from panelhouse.sources.feeds import DAILY
 
+REFRESH_DAYS = (date(2024, 1, 1), date(2024, 1, 10), date(2024, 4, 21))
+
 
 def holiday_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored closed days, from the exchange's yearly lists and the hand-kept one."""
@@ -26,6 +32,16 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_market(spark, data_dir).calendar.table()
 
 
+def calendar_change_impact(
+    spark: SparkSession, data_dir: str, refresh_days: Sequence[date] = REFRESH_DAYS
+) -> DataFrame:
+    """The entries, requested windows and vendor rows whose date each holiday refresh changes."""
+    market, store = workspace(spark, data_dir)
+    for days in pairwise(refresh_days):
+        report_calendar_change(market, store, days[1], *map(market.listed_holidays, days))
+    return store.report("calendar_changes", "run_dt").read()
+
+
 def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports due in each application month, and where derived tables are rebuilt from."""
     market = study_market(spark, data_dir)

@@ -3,8 +3,8 @@
 SELECT as_of, list_id, origin, try_strptime(day_text, ['%Y-%m-%d', '%Y%m%d'])::DATE AS h_day
 FROM (
     WITH run_days AS (
-        SELECT unnest(['2024-01-10', '2024-04-02', '2024-04-21', '2024-05-02', 'infinity'])::DATE
-            AS as_of
+        SELECT unnest(['2024-01-01', '2024-01-10', '2024-04-02', '2024-04-21', '2024-05-02',
+                       'infinity'])::DATE AS as_of
     )
     SELECT as_of, list_id, 'exchange' AS origin, unnest(records) ->> 'calnd_dd' AS day_text
     FROM (

@@ -2,6 +2,8 @@
 
 The tests compare each query with its statement. A file in ``sql`` is one SELECT; a first line
 ``-- uses: a, b`` names other files, there or in ``sql/steps``, whose results it reads as tables.
+``{{name as of 2024-01-10}}`` stands for a query's result under the holidays known by that day, and
+``{{name with a for b}}`` for its result when the file ``a`` takes the place of ``b``.
 """
 
 from __future__ import annotations
@@ -11,11 +13,22 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).with_name("sql")
 _USES = re.compile(r"-- uses: (.+)")
+_UNDER_CALENDAR = re.compile(r"\{\{(\w+) as of ([-0-9]+)\}\}")
+_WITH_STAND_IN = re.compile(r"\{\{(\w+) with (\w+) for (\w+)\}\}")
 
 
 def statement(name: str) -> str:
     """The complete SQL of a query."""
-    return with_steps(_text(name))
+
+    def under_calendar(found: re.Match) -> str:
+        holidays = _text("holiday_table").replace("'infinity'", f"'{found[2]}'")
+        return f"({with_steps(_text(found[1]), holiday_table=holidays)})"
+
+    def with_stand_in(found: re.Match) -> str:
+        return f"({with_steps(_text(found[1]), **{found[3]: _text(found[2])})})"
+
+    text = _UNDER_CALENDAR.sub(under_calendar, with_steps(_text(name)))
+    return _WITH_STAND_IN.sub(with_stand_in, text)
 
 
 def stated_queries() -> list[str]:
@@ -23,14 +36,14 @@ def stated_queries() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def with_steps(select: str) -> str:
-    """A SELECT preceded by all that it uses, directly or not, as common table expressions."""
+def with_steps(select: str, **replaced: str) -> str:
+    """A SELECT preceded by all that it uses, or their replacements, as common table expressions."""
     steps: dict[str, str] = {}
 
     def gather(text: str) -> None:
         for name in ", ".join(_USES.findall(text)).replace(",", " ").split():
             if name not in steps:
-                step = _text(name)
+                step = replaced.get(name) or _text(name)
                 gather(step)
                 steps[name] = step
 

@@ -6,26 +6,32 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelhouse.analytics.momentum import momentum_factors
 from panelhouse.operators.fundamentals import margin_series
 from panelhouse.operators.releases import due_periods
+from panelhouse.operators.symbol_sets import SymbolSet
+from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.operators.universe import symbol_statuses
 from panelhouse.plans import columns, holidays, repair
 from panelhouse.plans.audit import audit_completeness
 from panelhouse.plans.catch_up import catch_up
 from panelhouse.plans.derived import Derivations
 from panelhouse.plans.exchange import append_months
+from panelhouse.plans.filing import file_landing, landing_profile
 from panelhouse.plans.load import load_store
 from panelhouse.plans.market import MarketData
 from panelhouse.plans.panels import PanelUpkeep
+from panelhouse.plans.restatements import propagate_restatements
 from panelhouse.plans.store import ResearchStore
 from panelhouse.plans.update import update_store
-from panelhouse.queries.workspace import workspace
-from panelhouse.runtime import materialize
-from panelhouse.sources.feeds import PROVISIONAL
+from panelhouse.queries.workspace import STUDY_RULES, workspace
+from panelhouse.runtime import new_folder
+from panelhouse.sources.feeds import PROVISIONAL, RETURNS
 
 LOADED_MONTHS = ("2023-01", "2024-04")
 LOAD_DAY = date(2024, 4, 2)
 MID_MONTH_DAY = date(2024, 4, 21)
+LATE_MONTH_DAY = date(2024, 4, 27)
 NEXT_MONTH_DAY = date(2024, 5, 2)
 
 
@@ -42,6 +48,16 @@ def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["returns"].read()
 
 
+def successive_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored returns after two daily runs, each searching only the arrivals since the last."""
+    return _updated_daily(spark, data_dir)["returns"].read()
+
+
+def awaited_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eligible symbols that the returns feed has never covered, and how far it is searched."""
+    return _updated_daily(spark, data_dir).awaited(RETURNS).read()
+
+
 def monthly_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked store after the update that opens the next application month."""
     market, store = _loaded(spark, data_dir)
@@ -49,6 +65,25 @@ def monthly_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.stacked()
 
 
+def stored_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's first and last date after a monthly update, as observed while writing."""
+    market, store = _loaded(spark, data_dir)
+    update_store(market, store, NEXT_MONTH_DAY)
+    return store.spans()
+
+
+def filed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in each partition once the landing is filed by month described and of arrival."""
+    return landing_profile(_filed(spark, data_dir).landing)
+
+
+def filed_monthly_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stacked store after a monthly update that opens only the due landed partitions."""
+    _, store = _loaded(spark, data_dir)
+    update_store(_filed(spark, data_dir), store, NEXT_MONTH_DAY)
+    return store.stacked()
+
+
 def monthly_update_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's stored coverage after an update that stopped half way and was run again."""
     market, store = _loaded(spark, data_dir)
@@ -86,6 +121,15 @@ def own_derivation_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["quarterly_prep"].read()
 
 
+def momentum_factor_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The momentum factors of a store whose update reads only their declared look-back."""
+    market, store = workspace(spark, data_dir)
+    own = Derivations(factors=momentum_factors)
+    load_store(market, store, LOADED_MONTHS, LOAD_DAY, derivations=own)
+    update_store(market, store, NEXT_MONTH_DAY, derivations=own)
+    return store["filter_factors"].read()
+
+
 def add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each catalogued column is filled, per symbol, once added to a loaded store."""
     market, store = _loaded(spark, data_dir)
@@ -102,6 +146,27 @@ def store_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_drift(*_loaded(spark, data_dir), LOADED_MONTHS)
 
 
+def restatement_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The derived values that move when a loaded store's accounts are repaired."""
+    market, store = _loaded(spark, data_dir)
+    repair.repair_drift(market, store, LOADED_MONTHS)
+    return propagate_restatements(ResearchStore(spark, store.folder))
+
+
+def invalidated_store_dates(
+    spark: SparkSession, data_dir: str, listed_on: date = date(2024, 1, 1)
+) -> DataFrame:
+    """The stored dates that a refresh invalidates or admits, in a store of an older calendar."""
+    market, store = workspace(spark, data_dir)
+    stale = MarketData(spark, data_dir, market.rules)
+    listed = market.listed_holidays(listed_on)
+    stale.calendar = TradingCalendar.from_holidays(listed, market.rules.calendar_span())
+    load_store(stale, store, (LOADED_MONTHS[0], f"{NEXT_MONTH_DAY:%Y-%m}"), NEXT_MONTH_DAY)
+    holidays.load_holidays(stale, store, listed_on)
+    holidays.refresh_holidays(market, store, NEXT_MONTH_DAY)
+    return holidays.invalidated_dates(store)
+
+
 def refresh_holidays(
     spark: SparkSession, data_dir: str, stored_on: date = date(2024, 1, 10)
 ) -> DataFrame:
@@ -130,7 +195,7 @@ def restate_provisional(
     market, store = workspace(spark, data_dir)
     month, table = f"{run_day:%Y-%m}", store[PROVISIONAL.table]
     statuses = symbol_statuses(market.snapshots()).where(f"base_mt = '{month}'")
-    retained = materialize(statuses.where("status = 'retained'").selectExpr("sym_cd"))
+    retained = SymbolSet.of(statuses.where("status = 'retained'"))
     table.overwrite(market.clean(PROVISIONAL, as_of=stored_on))
     due = due_periods(month, market.rules)
     PanelUpkeep(market, store, run_day).restate_provisional(due.provisional, retained)
@@ -143,6 +208,19 @@ def _loaded(spark: SparkSession, data_dir: str) -> tuple[MarketData, ResearchSto
     return market, store
 
 
+def _updated_daily(spark: SparkSession, data_dir: str) -> ResearchStore:
+    market, store = _loaded(spark, data_dir)
+    for run_day in (MID_MONTH_DAY, LATE_MONTH_DAY):
+        update_store(market, store, run_day)
+    return store
+
+
+def _filed(spark: SparkSession, data_dir: str) -> MarketData:
+    market = MarketData(spark, data_dir, STUDY_RULES, filed=new_folder(spark, "filed"))
+    file_landing(market.landing)
+    return market
+
+
 def _replayed(spark: SparkSession, data_dir: str) -> tuple[MarketData, ResearchStore]:
     market, store = workspace(spark, data_dir)
     load_store(market, store, ("2023-01", "2023-06"), date(2023, 6, 2))

@@ -10,7 +10,7 @@ from panelhouse.plans.exchange import latest_month
 from tests.comparing import rows_of
 
 
-def test_a_store_is_run_from_the_command_line(spark, tiny_landing, store):
+def test_a_store_is_run_from_the_command_line(spark, tiny_landing, store, capsys):
     def run(*arguments: str, run_day: str = "2024-05-02") -> None:
         main([*arguments, "--landing", tiny_landing, "--store", store.folder, "--run-day", run_day])
 
@@ -29,6 +29,12 @@ def test_a_store_is_run_from_the_command_line(spark, tiny_landing, store):
     n_members = store["month_end"].read(where="sym_obj").count()
     assert store.report("completeness").read().count() == 5 * n_members
 
+    run("calendar-changes", "2024-01-01")
+    assert not store.report("calendar_changes").read().isEmpty()
+    run("status")
+    assert "2024-04-30" in capsys.readouterr().out
+
+    run("propagate")
     run("derive")
     run("portfolio", "--month", "2024-05")
     portfolio = store.derived("model_portfolio", "base_mt")
