@@ -117,10 +117,9 @@ class _MonthUpdate:
     def _update_panel(
         self, feed: Feed, period: DateSpan | None, retained: SymbolSet, new: SymbolSet
     ) -> None:
-        jobs = [partial(self.panels.advance, feed, period, retained, new)]
+        self.panels.advance(feed, period, retained, new)
         if feed in REPORT_FEEDS:
-            jobs.append(partial(self.panels.keep_versions, feed))
-        run_together(self.store.spark, jobs)
+            self.panels.keep_versions(feed)
         self.store[feed.table].mark(self.run.marks)
 
     def _update_returns(self) -> None:
