@@ -1,10 +1,35 @@
-"""The notices that a license scan looks for by default."""
+"""The notices that a license scan looks for by default.
+
+Braces mark the phrases that tell a license from its relatives, each three words or longer. A
+notice that is close to a template but lacks one of these names only the license's family.
+"""
+
+_GNU_HEADER = (
+    "you can redistribute it and/or modify it under the terms of {{the GNU {name}}} Public License"
+    " as published by the Free Software Foundation; either {{version {version} of}} the License"
+)
+# SPDX identifier -> the words before "Public License" in its name, and its version.
+_GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
+# The conditions of the Creative Commons licenses, in short and in full.
+_COMMONS_LICENSES = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
 
 # Pairs of an SPDX identifier and the wording, short or standard, by which a text declares it.
-TEMPLATES = (
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+_NOTICES = (
+    ("Apache-2.0", "Licensed under {the Apache License, Version 2.0}."),
     (
         "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are"
@@ -12,36 +37,15 @@ TEMPLATES = (
     ),
     (
         "BSD-3-Clause",
-        "Neither the name of the copyright holder nor the names of its contributors may be used"
-        " to endorse or promote products derived from this software without specific prior"
-        " written permission.",
+        "nor the names of its contributors may be used to endorse or promote products derived"
+        " from this software without specific prior written permission.",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
-    (
-        "GPL-2.0",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public"
-        " License as published by the Free Software Foundation; either version 2 of the License",
-    ),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public"
-        " License as published by the Free Software Foundation, either version 3 of the License",
-    ),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted",
     ),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Released under the MIT License."),
     (
@@ -52,7 +56,32 @@ TEMPLATES = (
     ),
     (
         "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of {the Mozilla Public License, v. 2.0}.",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *(
+        (spdx, wording.format(name=name, version=version))
+        for spdx, (name, version) in _GNU_LICENSES.items()
+        for wording in (
+            "Licensed under {{the GNU {name}}} Public {{License, version {version}}}.",
+            _GNU_HEADER,
+        )
+    ),
+    *(
+        (f"CC-{short}-4.0", wording)
+        for short, full in _COMMONS_LICENSES.items()
+        for wording in (
+            f"Licensed under {{CC {short} 4.0}}.",
+            f"Creative {{Commons {full} 4.0}} International License",
+        )
+    ),
+)
+
+TEMPLATES = (
+    *_NOTICES,
+    *((spdx, f"SPDX-{{License-Identifier: {spdx}}}") for spdx in dict(_NOTICES)),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
+
+# License -> the one whose whole text it repeats before adding a clause.
+EXTENSIONS = {"BSD-3-Clause": "BSD-2-Clause"}

@@ -15,8 +15,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelhouse.functions.sql import literal
 from panelhouse.llm.batches import text_of
-from panelhouse.llm.license_templates import TEMPLATES
+from panelhouse.llm.license_templates import EXTENSIONS, TEMPLATES
 from panelhouse.llm.shuffles import packed, unpacked
 
 SHINGLE_WORDS = 3
@@ -26,6 +27,8 @@ _WINDOW = 6
 _STRIDE = 3
 _WORD = r"[\p{L}\p{N}]+"
 _MAX_INDEX_ROWS = 2_000_000
+# An added clause belongs to a notice that ends at most this many words before it.
+_CLAUSE_REACH = 100
 
 
 class Banding(NamedTuple):
@@ -49,8 +52,12 @@ def scan_licenses(
     Case and punctuation are ignored. A template matches where at least ``min_containment`` of
     its three-word shingles lie together; the bands overlook such a notice with a probability of
     at most ``max_miss_rate``. A match gives the ``license``, its ``containment`` and the words
-    that it covers, for the template's best place, or the first of equals. ``licenses`` names
-    those not overlapped by a better match, as version 2 of a license is by version 3.
+    that it covers, for the template's best place, or the first of equals.
+
+    ``licenses`` names the matches that no better one overlaps. A match that has all the phrases
+    which its template puts in braces beats one that has not, and then the higher containment
+    wins; tied matches are all named. Without those phrases only the family is named, such as
+    'GPL'. A clause that extends the notice before it, like the third of BSD, replaces that.
 
     Null, empty and clean texts get empty lists; long ones are scanned whole. Null and repeated
     ids are judged by their own text. Other columns pass through, and no rows give no rows.
@@ -73,8 +80,11 @@ def scan_licenses(
     found = F.coalesce("matches", F.array())
     unbeaten = F.filter(found, lambda one: ~F.exists(found, lambda other: _beats(other, one)))
     rows = docs.select(packed(docs), key).join(matches.hint("shuffle_hash"), "key", "left")
-    licenses = F.sort_array(F.array_distinct(unbeaten["license"]))
-    return unpacked(rows, licenses=licenses, license_matches=found)
+    return unpacked(
+        rows,
+        licenses=F.sort_array(F.array_distinct(F.transform(unbeaten, _name))),
+        license_matches=F.transform(found, lambda match: match.dropFields("is_decided")),
+    )
 
 
 def plan_bands(sizes: Sequence[int], min_containment: float, max_miss_rate: float) -> list[Banding]:
@@ -106,10 +116,21 @@ def _template_rows(
     spark: SparkSession, templates: Sequence[tuple[str, str]], bandings: Sequence[Banding]
 ) -> DataFrame:
     rows = [
-        _literal(template=number, license=name, text=text, **banding._asdict())
-        for number, ((name, text), banding) in enumerate(zip(templates, bandings))
+        _literal(template=n, license=name, text=text, decisive=_decisive(text), **banding._asdict())
+        for n, ((name, text), banding) in enumerate(zip(templates, bandings))
     ]
-    return _shingled(spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))))
+    return _shingled(spark.sql(f"SELECT inline(array({', '.join(rows)})) FROM range(0, 1, 1, 1)"))
+
+
+def _decisive(wording: str) -> list[int]:
+    """The places of a template's shingles that lie within braces."""
+    places = []
+    for phrase in regex.finditer(r"\{.*?\}", wording):
+        first, stop = (len(regex.findall(_WORD, wording[:end])) for end in phrase.span())
+        if stop - first < SHINGLE_WORDS:
+            raise ValueError(f"{phrase[0]} must have at least {SHINGLE_WORDS} words")
+        places += range(first, stop - SHINGLE_WORDS + 1)
+    return places
 
 
 def _shingled(rows: DataFrame) -> DataFrame:
@@ -147,7 +168,7 @@ def _retrieve(texts: DataFrame, known: DataFrame, bandings: set[Banding]) -> Dat
     """Texts with each ``template`` that shares a band, and the shingle where it would begin."""
     index = _banded(known.withColumn("stride", F.lit(1)))
     index = index.selectExpr("bucket", "template", "start AS offset")
-    every_banding = F.array(*(_literal(**banding._asdict()) for banding in sorted(bandings)))
+    every_banding = F.array(*(F.expr(_literal(**own._asdict())) for own in sorted(bandings)))
     hits = _banded(texts.select("*", F.inline(every_banding))).join(F.broadcast(index), "bucket")
     return hits.selectExpr("key", "shingles", "template", "start - offset AS origin")
 
@@ -155,7 +176,11 @@ def _retrieve(texts: DataFrame, known: DataFrame, bandings: set[Banding]) -> Dat
 def _verify(candidates: DataFrame, known: DataFrame, min_containment: float) -> DataFrame:
     """Per ``key``, the ``matches``: at most one for each template."""
     wanted = known.selectExpr(
-        "template", "license", "array_distinct(shingles) AS wanted", "size(shingles) AS length"
+        "template",
+        "license",
+        "array_distinct(shingles) AS wanted",
+        "size(shingles) AS length",
+        "transform(decisive, place -> shingles[place]) AS required",
     )
     # The origin is known only to within a window, and insertions shift the rest of a notice.
     slack = _WINDOW + F.ceil(F.col("length") * (1 - min_containment)).cast("int")
@@ -168,20 +193,35 @@ def _verify(candidates: DataFrame, known: DataFrame, min_containment: float) ->
         "template",
         "license",
         "size(shared) / size(wanted) AS containment",
+        "size(array_except(required, shared)) = 0 AS is_decided",
         "first + array_position(region, get(shared, 0)) - 1 AS first_word",
         "first + array_position(region, try_element_at(shared, -1)) - 1"
         f" + {SHINGLE_WORDS - 1} AS last_word",
     )
-    best = F.expr("max(struct(containment, -first_word AS earliness, last_word)) AS best")
+    best = F.expr("max(struct(is_decided, containment, -first_word AS earliness, last_word)) best")
     best = rows.where(F.col("containment") >= min_containment).groupBy(*rows.columns[:3]).agg(best)
-    match = "struct(license, best.containment, -best.earliness AS first_word, best.last_word)"
+    match = """struct(license, best.containment, -best.earliness AS first_word, best.last_word,
+                      best.is_decided)"""
     return best.groupBy("key").agg(F.expr(f"sort_array(collect_list({match})) AS matches"))
 
 
 def _beats(one: Column, other: Column) -> Column:
     overlap = (one["first_word"] <= other["last_word"]) & (other["first_word"] <= one["last_word"])
-    return overlap & (one["containment"] > other["containment"])
+    merit, rival = (F.struct(own["is_decided"], own["containment"]) for own in (one, other))
+    follows = (one["first_word"] - other["last_word"]).between(0, _CLAUSE_REACH)
+    pair = F.concat_ws(" ", one["license"], other["license"])
+    return overlap & (merit > rival) | follows & pair.isin(*map(" ".join, EXTENSIONS.items()))
+
+
+def _name(match: Column) -> Column:
+    family = F.substring_index(match["license"], "-", 1)
+    return F.when(match["is_decided"], match["license"]).otherwise(family)
+
 
+def _literal(**fields: int | str | list[int]) -> str:
+    def value(of: int | str | list[int]) -> str:
+        if isinstance(of, list):
+            return f"CAST(array({', '.join(map(str, of))}) AS array<int>)"
+        return literal(of)
 
-def _literal(**fields: int | str) -> Column:
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return f"struct({', '.join(f'{value(own)} AS {name}' for name, own in fields.items())})"

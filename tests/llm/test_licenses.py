@@ -48,6 +48,46 @@ def test_the_closest_wording_names_the_license_wherever_it_stands(spark):
     assert [match[2:] for match in rows[1].license_matches] == [(150_003, 150_009), (0, 2)]
 
 
+def test_variant_and_version_decide_the_license_or_only_the_family_is_named(spark):
+    header = (
+        "This is free software: you can redistribute it and/or modify it under the terms of the GNU"
+        " {} Public License as published by the Free Software Foundation, either version {} of the"
+        " License, or (at your option) any later version."
+    )
+    opening = (
+        "Redistribution and use in source and binary forms, with or without modification, are"
+        f" permitted provided that the following conditions are met: {prose('two clauses', 55)}"
+    )
+    third_clause = (
+        "3. Neither the name of Example Corp. nor the names of its contributors may be used to"
+        " endorse or promote products derived from this software without specific prior written"
+        " permission."
+    )
+    expected = {
+        header.format("Affero General", "3"): ["AGPL-3.0"],
+        header.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        header.format("General", "2").replace("modify", "change"): ["GPL-2.0"],
+        header.format("General", "1"): ["GPL"],
+        header.format("Unheard Of General", "3"): ["GPL"],
+        "Licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "Licensed under the GNU General Public License, version 1": ["GPL"],
+        opening: ["BSD-2-Clause"],
+        f"{opening} {third_clause}": ["BSD-3-Clause"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "Creative Commons Attribution-NoDerivatives 4.0 International License": ["CC-BY-ND-4.0"],
+    }
+    rows = by_id(scan_licenses(documents(spark, expected)))
+    assert [row.licenses for row in rows] == list(expected.values())
+
+
+def test_licenses_that_match_equally_well_are_all_named(spark):
+    templates = [(name, "free for all to use") for name in ("Second-1", "First-2")]
+    (row,) = scan_licenses(documents(spark, ["Free for all to use!"]), templates).collect()
+    assert row.licenses == ["First-2", "Second-1"]
+
+
 def test_a_template_shorter_than_a_shingle_is_refused(spark):
     with pytest.raises(ValueError, match="at least 3 words"):
         scan_licenses(documents(spark, []), [("MIT", "MIT License")])
