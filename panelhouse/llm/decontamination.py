@@ -26,12 +26,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.llm.batches import list_array, per_text, slice_bounds, struct_array, text_of
+from panelhouse.llm.batches import (
+    digest_of,
+    list_array,
+    per_text,
+    slice_bounds,
+    struct_array,
+    text_of,
+)
 from panelhouse.llm.hashing import WITHOUT_PUNCTUATION, Texts, shingle_hashes
+from panelhouse.llm.shuffles import join_spread, packed, unpacked
 from panelhouse.llm.simhash import HammingIndex, WindowVotes
-from panelhouse.runtime import materialize
+from panelhouse.runtime import materialize, union_all
 
 _WINDOWS_PER_STEP = 8192
+# Scripts that are written without spaces, and the ideographic and full-width punctuation.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_WIDE_MARKS = "[\u3000-\u3003\u3008-\u3011\uff01-\uff0f\uff1a-\uff20]"
+# All of these take three bytes or more in UTF-8, and so begin with this byte or a greater one.
+_LEAST_LEAD_BYTE = 0xE0
 
 
 def find_contamination(
@@ -42,6 +55,8 @@ def find_contamination(
     radius: int = 7,
     size_ratio: float = 1.2,
     block_bytes: int = 4 << 20,
+    min_words: int = 1,
+    id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Add ``benchmark_matches``: the items of ``benchmark(item_id, text)`` that a text quotes.
@@ -53,10 +68,14 @@ def find_contamination(
     found, and an edited one if any of its windows stays within ``radius`` of 64 bits.
     ``size_ratio`` is the step between window sizes; at 1, every length has its own.
 
-    The benchmark is broadcast about ``block_bytes`` at a time; documents are not shuffled.
-    Null and empty texts match nothing, nor do items shorter than a shingle. Repeated items count
-    once. Long texts are searched whole, repeated rows and other columns stay, and no rows give
-    no rows.
+    In scripts without spaces every character is a word. An item shorter than a shingle is one
+    shingle, and matches where all its words stand together; raise ``min_words`` if the benchmark
+    holds answers such as "yes" that any text may contain.
+
+    The benchmark is broadcast about ``block_bytes`` at a time. With one block nothing is shuffled;
+    with more, only the matches are stored, and joined back at the end, spread by id. Null and
+    empty texts and items match nothing, and repeated items count once. Long texts are searched
+    whole, repeated rows and other columns stay, and no rows give no rows.
     """
     items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
     total = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
@@ -64,17 +83,27 @@ def find_contamination(
     id_type = items.schema["item_id"].dataType.simpleString()
     kind = f"array<struct<item_id: {id_type}, first_word: long, similarity: double>>"
 
-    docs = docs.withColumn("benchmark_matches", F.array().cast(kind))
-    for block in range(n_blocks):
+    text = text_of(text_col)
+
+    def finder_of(block: int) -> Broadcast[ItemFinder]:
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
-        finder = ItemFinder(some, min_similarity, shingle_words, radius, size_ratio)
-        shared = docs.sparkSession.sparkContext.broadcast(finder)
-        found = F.concat("benchmark_matches", _matches(shared, kind, text_of(text_col)))
-        docs = docs.withColumn("benchmark_matches", F.sort_array(found))
-        if block + 1 < n_blocks:
-            docs = materialize(docs)
-            shared.unpersist()
-    return docs
+        finder = ItemFinder(some, min_similarity, shingle_words, radius, size_ratio, min_words)
+        return docs.sparkSession.sparkContext.broadcast(finder)
+
+    def quoting_texts(block: int) -> DataFrame:
+        finder = finder_of(block)
+        found = docs.select(digest_of(text).alias("digest"), _matches(finder, kind, text))
+        found = materialize(found.where("size(matches) > 0").groupBy("digest", "matches").count())
+        finder.unpersist()
+        return found
+
+    if n_blocks == 1:
+        return docs.withColumn("benchmark_matches", _matches(finder_of(0), kind, text))
+    found = union_all(map(quoting_texts, range(n_blocks))).groupBy("digest")
+    found = found.agg(F.expr("max(count) n_rows"), F.expr("flatten(collect_list(matches)) matches"))
+    rows = docs.select(packed(docs), F.col(id_col).alias("id"), digest_of(text).alias("digest"))
+    rows = join_spread(rows, found, ["digest"], "id", "left")
+    return unpacked(rows, benchmark_matches=F.sort_array(F.coalesce("matches", F.array())))
 
 
 def window_sizes(length: int, min_share: float, ratio: float) -> list[int]:
@@ -86,23 +115,45 @@ def window_sizes(length: int, min_share: float, ratio: float) -> list[int]:
 
 
 def _matches(finder: Broadcast[ItemFinder], kind: str, text: Column) -> Column:
-    return per_text(lambda texts: finder.value.matches(texts), kind, text)
+    found = per_text(lambda texts: finder.value.matches(texts), kind, text)
+    return F.sort_array(found).alias("matches")
+
+
+def _normalised(texts: pa.Array) -> Texts:
+    """The texts in lower case, with spaces around every character of a script that has none."""
+    texts = pc.utf8_lower(texts)
+    if Texts(texts).data.max(initial=0) >= _LEAST_LEAD_BYTE:
+        texts = pc.replace_substring_regex(texts, f"({_UNSPACED})|{_WIDE_MARKS}", r" \1 ")
+    return Texts(texts)
 
 
 class _Worded:
-    """The words of some texts, and their shingles; text ``i`` has ``bounds[i]:bounds[i + 1]``."""
+    """The words of some texts; text ``i`` has ``bounds[i]:bounds[i + 1]``."""
 
-    def __init__(self, texts: pa.Array, shingle_words: int) -> None:
+    def __init__(self, texts: pa.Array) -> None:
         parts = [(np.zeros(0, np.uint64), [0], [0])]
         for rows in slice_bounds(texts):
-            flat = Texts(pc.utf8_lower(texts[rows]))
+            flat = _normalised(texts[rows])
             starts, ends, bounds = flat.words(WITHOUT_PUNCTUATION)
             parts.append((flat.hashes(starts, ends), ends - starts, np.diff(bounds)))
         self.hashes, lengths, counts = map(np.concatenate, zip(*parts))
-        self.bounds, letters = np.cumsum(counts), np.cumsum(lengths)
-        self._size = shingle_words
-        self._shingles = shingle_hashes(self.hashes, shingle_words)
-        self._weights = letters[shingle_words:] - letters[:-shingle_words]
+        self.bounds, self._letters = np.cumsum(counts), np.cumsum(lengths)
+        self._by_size: dict[int, _Shingled] = {}
+
+    def shingled(self, size: int) -> _Shingled:
+        """Their shingles of one size."""
+        if size not in self._by_size:
+            self._by_size[size] = _Shingled(self.hashes, self._letters, size)
+        return self._by_size[size]
+
+
+class _Shingled:
+    """The shingle that begins at every word, weighted by its number of bytes."""
+
+    def __init__(self, hashes: np.ndarray, letters: np.ndarray, size: int) -> None:
+        self._size = size
+        self._shingles = shingle_hashes(hashes, size)
+        self._weights = letters[size:] - letters[:-size]
 
     def shingles(self, first: int, stop: int) -> list[int]:
         """The shingles that lie wholly among these words."""
@@ -152,30 +203,40 @@ class ItemFinder:
     """Searches batches of texts for one block of items. Each worker builds the index once."""
 
     def __init__(
-        self, items: pa.Table, min_similarity: float, shingle_words: int, radius: int, ratio: float
+        self,
+        items: pa.Table,
+        min_similarity: float,
+        shingle_words: int,
+        radius: int,
+        ratio: float,
+        min_words: int = 1,
     ) -> None:
         self._ids = items["item_id"].combine_chunks()
-        self._items = _Worded(items["text"].combine_chunks(), shingle_words)
+        self._items = _Worded(items["text"].combine_chunks())
         self._min_similarity = min_similarity
         self._shingle_words = shingle_words
         self._radius = radius
         self._ratio = ratio
+        self._min_words = max(min_words, 1)
 
     def matches(self, texts: pa.Array) -> pa.ListArray:
         """Each text's best match with every item that it quotes."""
-        words, best = _Worded(texts, self._shingle_words), {}
-        for row, pairs in groupby(sorted(set(self._candidates(words))), itemgetter(0)):
+        words, best = _Worded(texts), {}
+        sizes = np.minimum(np.diff(self._items.bounds), self._shingle_words)
+        candidates = sorted((row, sizes[item], item) for row, item in set(self._candidates(words)))
+        for (row, size), triples in groupby(candidates, itemgetter(0, 1)):
+            ours, theirs = words.shingled(size), self._items.shingled(size)
             text = words.bounds[row : row + 2].tolist()
-            present = set(words.shingles(*text))
-            for _, item in pairs:
+            present = set(ours.shingles(*text))
+            for *_, item in triples:
                 first, stop = self._items.bounds[item : item + 2].tolist()
-                if present.isdisjoint(self._items.shingles(first, stop)):
+                if present.isdisjoint(theirs.shingles(first, stop)):
                     continue
-                wanted = self._items.weights(first, stop)
-                places = words.places(wanted, *text)
-                similarity = (wanted & words.weights_at(places)).total() / wanted.total()
+                wanted = theirs.weights(first, stop)
+                places = ours.places(wanted, *text)
+                similarity = (wanted & ours.weights_at(places)).total() / wanted.total()
                 if similarity >= self._min_similarity:
-                    start = words.best_window(wanted, places, stop - first)
+                    start = ours.best_window(wanted, places, stop - first)
                     best[row, item] = (similarity, start - text[0])
         rows, items = np.array(list(best), int).reshape(-1, 2).T
         found = struct_array(
@@ -202,8 +263,10 @@ class ItemFinder:
     def _scales(self) -> list[_Scale]:
         hashes, bounds = self._items.hashes, self._items.bounds
         lengths, served, scales = np.diff(bounds), defaultdict(list), []
-        for item in np.flatnonzero(lengths >= self._shingle_words).tolist():
-            for size in window_sizes(lengths[item], self._min_similarity, self._ratio):
+        for item in np.flatnonzero(lengths >= self._min_words).tolist():
+            length = int(lengths[item])
+            sizes = window_sizes(length, self._min_similarity, self._ratio)
+            for size in sizes if length >= self._shingle_words else [length]:
                 served[size].append(item)
         for size, items in served.items():
             votes = (WindowVotes(hashes[bounds[item] : bounds[item + 1]], size) for item in items)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from panelhouse.llm.decontamination import ItemFinder, find_contamination, windo
 from panelhouse.llm.hashing import WITHOUT_PUNCTUATION, Texts, mix
 from panelhouse.llm.simhash import HammingIndex, WindowVotes
 from tests.building import frame
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, WORDS, by_id, documents, edited, prose
 
 BENCHMARK = "item_id long, text string"
 ITEMS = [prose(f"item {n}", n) for n in (5, 14, 15, 16, 30, 33, 59, 70, 400)]
@@ -102,6 +103,7 @@ def test_matches_equal_comparing_every_text_with_every_item(spark, block_bytes):
     rows = by_id(find_contamination(documents(spark, texts, 1), benchmark, block_bytes=block_bytes))
     for text, row in zip(texts, rows, strict=True):
         shares = [(i, plain_similarity(item, text or "")) for i, item in enumerate(ITEMS)]
+        shares.append((92, float(text == "one")))
         found = [(match.item_id, match.similarity) for match in row.benchmark_matches]
         assert found == [share for share in shares if share[1] >= 0.8]
     assert [match.first_word for match in rows[-5].benchmark_matches] == [0, 100_014]
@@ -144,3 +146,23 @@ def test_an_empty_benchmark_flags_nothing_and_an_item_needs_no_id(spark):
 
     assert matches([]) == []
     assert matches([(None, ITEMS[0])]) == [(None, 0, 1.0)]
+
+
+@pytest.mark.parametrize("min_words", [1, 3])
+def test_items_shorter_than_a_shingle_are_found_where_their_words_stand_together(spark, min_words):
+    chance = random.Random(0)
+    items = [" ".join(chance.choices(WORDS[:6], k=1 + number % 4)) for number in range(40)]
+    texts = [" ".join(chance.choices(WORDS[:9], k=number % 30)) for number in range(200)]
+    benchmark = frame(spark, BENCHMARK, enumerate(items))
+    rows = by_id(find_contamination(documents(spark, texts), benchmark, min_words=min_words))
+    sought = [(i, item) for i, item in enumerate(items) if len(item.split()) >= min_words]
+    for text, row in zip(texts, rows, strict=True):
+        quoted = [i for i, item in sought if f" {item} " in f" {text} "]
+        assert [match.item_id for match in row.benchmark_matches] == quoted
+
+
+@pytest.mark.parametrize("item", ["谁写了这本很长的书？", "これは何ですか", "ภาษาไทยไม่เว้นวรรค", "北京"])
+def test_items_without_spaces_are_found_inside_running_text(item):
+    texts = [item, f"他问：{item}没有人回答。", f"quiz{item.rstrip('？')}?", item[::-1], item[:1]]
+    found = finder_of(item).matches(pa.array(texts)).to_pylist()
+    assert [[match["similarity"] for match in own] for own in found] == [[1], [1], [1], [], []]
