@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import re
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from panelhouse.llm.hashing import mix, whole_hashes
 from panelhouse.llm.network import fit_calibrated, fit_temperature, sigmoid
 from panelhouse.llm.quality_classifier import score_quality, train_classifier
 from panelhouse.llm.random_indexing import learn_word_vectors, pool_documents
@@ -53,3 +57,32 @@ def test_without_labels_every_text_scores_one_half(spark):
     docs = documents(spark, ODD_TEXTS)
     model = train_classifier(docs, frame(spark, LABELS, []))
     assert {row.score for row in score_quality(docs, model).collect()} == {0.5}
+
+
+def test_vectors_pools_and_scores_equal_a_token_by_token_version(spark):
+    texts = [*ODD_TEXTS, *(spoiled(prose(i, 30), i) if i % 2 else prose(i, 30) for i in range(24))]
+    docs = documents(spark, texts)
+    model = train_classifier(docs, frame(spark, LABELS, [(i, 1 - i % 2) for i in range(34)]))
+    n_rows, dimensions = model.vectors.value.shape
+    marks = re.escape(string.punctuation).encode()
+    split = [re.findall(rb"[%b]+|[^\s%b]+" % (marks, marks), (t or "").encode()) for t in texts]
+    hashes = [whole_hashes(pa.array(tokens, pa.binary())) for tokens in split]
+    rows = [[(int(value) >> 32) * n_rows >> 32 for value in own] for own in hashes]
+
+    vectors = np.zeros((n_rows, dimensions))
+    for own_rows, own_hashes in zip(rows, hashes):
+        for place, row in enumerate(own_rows):
+            for draw in mix(own_hashes[max(place - 1, 0) : place + 2]).view(np.uint16).tolist():
+                vectors[row, draw // 2 % dimensions] += 1 if draw % 2 else -1
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    np.testing.assert_allclose(model.vectors.value, vectors, atol=1e-6)
+
+    net = model.network
+    for tokens, own_rows, found in zip(split, rows, by_id(score_quality(docs, model)), strict=True):
+        phrases = list(zip(tokens, tokens[1:], tokens[2:]))
+        again = [own_rows[i + 2] for i, phrase in enumerate(phrases) if phrase in phrases[:i]]
+        pooled = np.append(vectors[own_rows].sum(0), (vectors[again] ** 2).sum(0))
+        inputs = (pooled / (len(tokens) + 5) - net.center) / net.scale
+        hidden = np.maximum(inputs @ net.hidden_weights + net.hidden_bias, 0)
+        logit = (hidden @ net.output_weights + net.output_bias) / net.temperature
+        assert found.score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-4)
