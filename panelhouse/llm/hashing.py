@@ -9,6 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from panelhouse.llm.batches import slice_bounds
+
 _BASE = 0x9E3779B97F4A7C15
 _CACHED_POWERS = 1 << 19
 
@@ -83,6 +85,13 @@ class Texts:
         return np.cumsum(sums, out=sums), inverses
 
 
+def whole_hashes(texts: pa.Array) -> np.ndarray:
+    """The fingerprint of each text as a whole."""
+    flats = (Texts(texts[rows]) for rows in slice_bounds(texts))
+    hashes = [flat.hashes(flat.bounds[:-1], flat.bounds[1:]) for flat in flats]
+    return np.concatenate([np.zeros(0, np.uint64), *hashes])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection that spreads every input bit over all 64."""
     values = values.astype(np.uint64)

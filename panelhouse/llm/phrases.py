@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelhouse.llm.batches import Batches, per_partition, slice_bounds, slices, text_of
-from panelhouse.llm.hashing import Texts, byte_classes, mix
+from panelhouse.llm.hashing import Texts, byte_classes, mix, whole_hashes
 from panelhouse.llm.misra_gries import Summary, capacity_for, merge_stream
 from panelhouse.llm.scratch import Scratch
 from panelhouse.runtime import materialize
@@ -108,13 +108,14 @@ class _Wording:
         bounds = np.append(0, np.cumsum((runs.ends - runs.starts)[places]))
         coded = _cut(np.frombuffer(letters, np.uint8), bounds).dictionary_encode()
         self.words, self.codes = coded.dictionary, coded.indices.to_numpy()
-        self.hashes = _hashes(self.words)
+        self.hashes = whole_hashes(self.words)
         langs = batch["lang"].dictionary_encode()
         self.langs, self.lang_codes = langs.dictionary, langs.indices.to_numpy()[owners]
+        self.lang_hashes = mix(whole_hashes(self.langs))
 
     def phrase_hashes(self, max_words: int) -> Iterator[np.ndarray]:
         """For each length, a hash of the language and words of every occurrence of a phrase."""
-        lasts, hashes = np.arange(len(self.codes)), mix(_hashes(self.langs))[self.lang_codes]
+        lasts, hashes = np.arange(len(self.codes)), self.lang_hashes[self.lang_codes]
         word_hashes = self.hashes.take(self.codes)
         for _ in range(max_words):
             hashes = mix(hashes + word_hashes.take(lasts))
@@ -129,7 +130,7 @@ class _Wording:
         the start of a frequent phrase is frequent too.
         """
         lasts, stems = np.arange(len(self.codes)), self.lang_codes
-        langs, hashes = self.langs, mix(_hashes(self.langs))
+        langs, hashes = self.langs, self.lang_hashes
         phrases = pa.repeat(b"", len(langs))
         yield _counts(langs, phrases, np.bincount(stems, minlength=len(langs)))
         for length in range(max_words):
@@ -245,11 +246,5 @@ def _joined(column: pa.Array, kind: np.dtype) -> np.ndarray:
     return Texts(column).data.view(kind)
 
 
-def _hashes(texts: pa.Array) -> np.ndarray:
-    flats = (Texts(texts[rows]) for rows in slice_bounds(texts))
-    hashes = [flat.hashes(flat.bounds[:-1], flat.bounds[1:]) for flat in flats]
-    return np.concatenate([np.zeros(0, np.uint64), *hashes])
-
-
 def _counts(langs: pa.Array, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"lang": langs, "phrase": phrases.cast(pa.string()), "count": counts})
