@@ -22,9 +22,10 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.llm.batches import per_text, text_of
+from panelhouse.llm.batches import per_text, struct_array, text_of
 from panelhouse.llm.hashing import ranges
 from panelhouse.llm.merge_tree import Memo, MergeTree
+from panelhouse.llm.shuffles import packed, unpacked
 
 # The split pattern of the public byte-level vocabularies: English contractions, then runs of
 # letters, of digits and of other marks, each with one leading space, then runs of white space.
@@ -80,7 +81,8 @@ class BytePairCodec:
 
     def _split(self, text: str, unusual: bool) -> list[str]:
         if not (unusual or self._pattern.groups):
-            return self._pattern.findall(text)
+            # By default the interpreter's lock is given up and taken again for every match.
+            return self._pattern.findall(text, concurrent=False)
         matches = self._pattern.finditer(text.translate(self._stand_ins))
         return [text[match.start() : match.end()] for match in matches]
 
@@ -140,6 +142,22 @@ def decode_ids(
     return docs.withColumn(bytes_col, per_text(lambda own: shared.value.decode(own), "binary", ids))
 
 
+def round_trip(docs: DataFrame, codec: BytePairCodec, text_col: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded`` as ``encode_texts`` and ``decode_ids`` do, to audit an encoding.
+
+    Chaining those two would take two Python workers per task, and send all ids back to the second.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return struct_array(ids=ids, decoded=shared.value.decode(ids))
+
+    coded = per_text(both, "ids array<int>, decoded binary", text_of(text_col))
+    rows = docs.select(packed(docs), coded.alias("coded"))
+    return unpacked(rows, ids=F.col("coded.ids"), decoded=F.col("coded.decoded"))
+
+
 @cache
 def _newer_characters() -> list[range]:
     """The code points that ``regex`` has in its Unicode tables and ``tiktoken`` has not yet.

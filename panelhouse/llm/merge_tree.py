@@ -18,20 +18,29 @@ Ids = tuple[int, ...]
 
 _MEMO_ENTRIES = 340_000
 _MEMO_KEY_LENGTH = 32
+_MISSES_PER_ENTRY = 8
 
 
 class Memo(dict):
-    """A function's results for short arguments. It starts afresh when full, so it stays bounded."""
+    """A bounded number of a function's results for short arguments.
+
+    A full memo keeps what it has, since frequent arguments come early. It starts afresh when it
+    has missed many times its size, as it will once the texts have changed.
+    """
+
+    __slots__ = ("_compute", "_max_entries", "_misses")
 
     def __init__(self, compute: Callable, max_entries: int = _MEMO_ENTRIES) -> None:
         self._compute = compute
         self._max_entries = max_entries
+        self._misses = 0
 
     def __missing__(self, key: Sized):
         value = self._compute(key)
-        if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= self._max_entries:
-                self.clear()
+        self._misses = (self._misses + 1) % (_MISSES_PER_ENTRY * self._max_entries)
+        if not self._misses:
+            self.clear()
+        if len(self) < self._max_entries and len(key) <= _MEMO_KEY_LENGTH:
             self[key] = value
         return value
 
@@ -70,8 +79,12 @@ class MergeTree:
         data, rank_of = b"".join(map(self._tokens.__getitem__, window)), self._ranks.get
         size = len(data)
         ends, before = list(range(1, size + 2)), list(range(-1, size))
-        pairs = ((rank_of(data[start : start + 2]), start, start + 2) for start in range(size - 1))
-        heap = sorted(pair for pair in pairs if pair[0] is not None)
+        heap = [
+            (rank, start, start + 2)
+            for start in range(size - 1)
+            if (rank := rank_of(data[start : start + 2])) is not None
+        ]
+        heap.sort()
         while heap:
             _, start, end = heapq.heappop(heap)
             middle = ends[start]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.llm.batches import text_of
-from panelhouse.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts
+from panelhouse.llm.byte_pairs import BytePairCodec, round_trip
 from panelhouse.llm.collocations import mine_collocations
 from panelhouse.llm.decontamination import find_contamination
 from panelhouse.llm.language_model import score_texts, train_language_model
@@ -130,7 +130,10 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document quotes benchmark items, how many, and which one most closely."""
+    """Whether each document quotes benchmark items, how many, and which one most closely.
+
+    Of items that are quoted equally closely, the one with the greatest id is named.
+    """
     found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     closest = "array_max(transform(benchmark_matches, m -> struct(m.similarity, m.item_id)))"
     return found.selectExpr(
@@ -152,8 +155,7 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     codec = BytePairCodec.from_file(tokenizer_path(ENCODING_RANKS))
-    encoded = encode_texts(_texts(spark, data_dir), codec).drop("text")
-    return decode_ids(encoded, codec).selectExpr(
+    return round_trip(_texts(spark, data_dir), codec).selectExpr(
         "doc_id",
         "CAST(size(ids) AS long) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",

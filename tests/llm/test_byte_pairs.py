@@ -104,7 +104,9 @@ def test_a_vocabulary_that_lacks_a_byte_is_refused():
         BytePairCodec({b"a": 0})
 
 
-def test_a_memo_stays_within_its_bounds():
-    memo = Memo(len, max_entries=10)
-    assert [memo["x" * length] for length in range(100)] == list(range(100))
-    assert len(memo) <= 10 and max(map(len, memo)) <= 32
+def test_a_memo_keeps_only_its_first_short_arguments_until_it_has_missed_too_often():
+    memo, words = Memo(len, max_entries=10), ["x" * 33, *map(str, range(99))]
+    assert [memo[word] for word in words[:79]] == list(map(len, words[:79]))
+    assert list(memo) == words[1:11]
+    assert [memo[word] for word in words[79:]] == list(map(len, words[79:]))
+    assert list(memo) == words[79:89]
