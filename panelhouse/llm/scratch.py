@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import itertools
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelhouse.runtime import new_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, the value that each open block found. The last one to end restores the first.
+_found_settings: dict[SparkSession, list[str]] = {}
+_lock = threading.Lock()
 
 
 class Scratch:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as a ``with`` block.
 
     A saved table is never recomputed, so within the block Spark drops each step's shuffle files
-    as soon as the step ends. Materialize whatever must outlive the block.
+    as soon as the step ends. Materialize whatever must outlive the block. Blocks on several threads
+    may overlap in any order.
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
@@ -24,17 +29,23 @@ class Scratch:
         self._numbers = itertools.count()
 
     def __enter__(self) -> Scratch:
-        self._setting = self._spark.conf.get(_DROP_SHUFFLE_FILES)
-        self._spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        with _lock:
+            found = _found_settings.setdefault(self._spark, [])
+            found.append(self._spark.conf.get(_DROP_SHUFFLE_FILES))
+            self._spark.conf.set(_DROP_SHUFFLE_FILES, "true")
         return self
 
     def __exit__(self, *failure) -> None:
-        self._spark.conf.set(_DROP_SHUFFLE_FILES, self._setting)
+        with _lock:
+            self._spark.conf.set(_DROP_SHUFFLE_FILES, _found_settings[self._spark].pop())
+            if not _found_settings[self._spark]:
+                del _found_settings[self._spark]
         own = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back from the folder."""
         path = f"{self._folder}/{next(self._numbers)}"
-        rows.write.parquet(path, compression="zstd")
+        # Most columns hold hashes or ids, for which Parquet would build a dictionary in vain.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)

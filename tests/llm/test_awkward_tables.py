@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from panelhouse.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts
+from panelhouse.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts, round_trip
 from panelhouse.llm.decontamination import find_contamination
 from panelhouse.llm.language_model import score_texts, train_language_model
 from panelhouse.llm.licenses import scan_licenses
@@ -44,9 +44,8 @@ def decontaminate(docs):
     return find_contamination(docs, frame(docs.sparkSession, "item_id long, text string", ROWS[:1]))
 
 
-def round_trip(docs):
-    codec = BytePairCodec.from_file(tokenizer_path(ENCODING_RANKS))
-    return decode_ids(encode_texts(docs, codec), codec)
+def codec() -> BytePairCodec:
+    return BytePairCodec.from_file(tokenizer_path(ENCODING_RANKS))
 
 
 def resample(docs):
@@ -63,7 +62,8 @@ OPERATORS = {
     "class_size": find_near_duplicates,
     "licenses": scan_licenses,
     "benchmark_matches": decontaminate,
-    "decoded": round_trip,
+    "ids": lambda docs: round_trip(docs, codec()),
+    "decoded": lambda docs: decode_ids(encode_texts(docs, codec()), codec()),
     "weight": resample,
 }
 
@@ -118,3 +118,13 @@ def test_scratch_tables_are_gone_after_their_block_even_if_it_fails(spark):
     with pytest.raises(ZeroDivisionError), Scratch(spark, "test") as scratch:
         assert scratch.save(spark.range(3)).count() / 0
     assert set(shared.iterdir()) == before
+
+
+def test_overlapping_scratch_blocks_leave_the_session_as_it_was(spark):
+    def setting() -> str:
+        return spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+
+    first, second = contextlib.ExitStack(), contextlib.ExitStack()
+    for block in (first, second):
+        block.enter_context(Scratch(spark, "test"))
+    assert [block.close() or setting() for block in (first, second)] == ["true", "false"]
