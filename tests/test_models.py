@@ -83,7 +83,8 @@ def test_peers_are_close_to_the_truly_best(run, series, matrix, settings, allowe
     assert (np.diff(true.reshape(-1, 5)) <= 1e-9).all()
     best = np.sort(matrix.to_numpy() @ matrix.to_numpy().T)[:, -6:-1]
     assert best.mean() - true.mean() <= allowed_shortfall
-    assert (true.reshape(-1, 5) >= best[:, :1] - 1e-9).mean() >= 0.9
+    fifth_best = best[matrix.index.get_indexer(peers.sym_cd), 0]
+    assert (true >= fifth_best - 1e-9).mean() >= 0.9
 
 
 def test_a_search_that_runs_out_of_passes_ends_with_the_exact_peers(series, matrix):
