@@ -4,8 +4,8 @@ A *window* is a string of the threshold length. Its *anchor* is the half-length
 the least hash (a minimizer; Schleimer et al., 2003), so equal windows have equal anchors at equal
 *offsets*. A window whose anchor occurs once is unique. Of the others, a repeated stretch needs:
 
-- enough inner windows to cover it: those with the anchor at either end, of which one comes at
-  least every half window;
+- enough inner windows to cover it: those whose least short string lies at either end (closed
+  syncmers; Edgar, 2021), of which one comes at least every window length;
 - its first and last window. There the stretch parts from its twin, so the texts beside the anchor
   *fork* exactly at the window's edge. Sorting an anchor's contexts shows all depths of forks.
 
@@ -25,6 +25,7 @@ from panelhouse.llm.hashing import Texts, ranges
 # Stands for the bytes beyond a text's ends; it is no byte of valid UTF-8.
 _OUTSIDE = 0xFF
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
+_SHORT_BYTES = 8
 
 
 def anchor_reach(window: int) -> int:
@@ -92,10 +93,16 @@ class Anchors:
         return starts[(self.firsts[which] <= starts) & (starts <= self.lasts[which])]
 
     def covering_windows(self, which: np.ndarray) -> np.ndarray:
-        """The windows with one of these anchors at an end, or that begin or end their text."""
+        """Of these anchors' windows, the closed syncmers and those that begin or end a text."""
+        length = min(_SHORT_BYTES, self.length)
+        least = _sliding_argmin(self.texts.rolling_hashes(length), self.window - length + 1)
+        least -= np.arange(len(least))
+        closed = np.flatnonzero((least == 0) | (least == self.window - length))
+        firsts = np.searchsorted(closed, self.firsts[which])
+        inner = closed[ranges(firsts, np.searchsorted(closed, self.lasts[which], "right") - firsts)]
         rows, positions, bounds = self.rows[which], self.positions[which], self.texts.bounds
         at_text_ends = positions - bounds[rows], positions - bounds[rows + 1] + self.window
-        return np.concatenate([self.windows(which, at) for at in (0, self.reach, *at_text_ends)])
+        return np.concatenate([inner, *(self.windows(which, at) for at in at_text_ends)])
 
     @cached_property
     def _runs(self) -> np.ndarray:

@@ -3,10 +3,15 @@
 Positions whose next h bytes are equal have equal ranks. Pairing each rank with the one h bytes
 on, sorting the pairs and numbering them gives the ranks for 2h bytes. A position whose rank is
 unique starts no repeat, and is discarded along with whatever depends on it.
+
+Only the positions that some chosen suffixes need are ranked, each once however many overlap there.
+A position's ``roles`` say, in three bits for each length, what becomes of its rank.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +19,10 @@ from pyspark.sql import functions as F
 from panelhouse.llm.scratch import Scratch
 from panelhouse.llm.shuffles import join_spread
 
+# The rank opens a pair of the next length; it closes one; it stands for several occurrences.
+_HEAD, _TAIL, _SEVERAL = 1, 2, 4
+_ROLE_BITS = 3
+
 
 def prefix_lengths(threshold: int, seed_bytes: int) -> list[int]:
     """Lengths that double from at most ``seed_bytes`` to ``threshold``; odd halves overlap."""
@@ -31,21 +40,36 @@ def seed_offsets(lengths: list[int]) -> np.ndarray:
     return offsets
 
 
-def repeated_suffixes(suffixes: DataFrame, lengths: list[int], scratch: Scratch) -> DataFrame:
-    """The ``suffix`` ids whose first ``lengths[-1]`` bytes occur more than once.
+def needed_positions(
+    starts: np.ndarray, several: np.ndarray, lengths: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct positions whose first pairs the suffixes at ``starts`` need, and their roles.
 
-    A row of ``suffixes`` has its id, its first ranks as ``seeds``, one for each of
-    ``seed_offsets``, and a ``weight``: the number of occurrences that it stands for.
+    ``several`` marks the suffixes that stand for more than one occurrence.
     """
-    n_pairs = 2 ** (len(lengths) - 2)
-    pairs = suffixes.selectExpr("*", f"explode(sequence(0, {n_pairs - 1})) AS slot").selectExpr(
-        "suffix", "weight", "slot", "seeds[2 * slot] AS head", "seeds[2 * slot + 1] AS tail"
-    )
-    for _ in lengths[2:]:
-        pairs = scratch.save(_pair_up(_rerank(pairs, scratch)))
+    offsets = seed_offsets(lengths)[::2]
+    slots, levels = np.arange(len(offsets))[:, None], np.arange(len(lengths) - 1)
+    # Every second slot of one length goes on to the next.
+    shifts = (slots % (1 << levels) == 0) << _ROLE_BITS * levels
+    sides = np.where(slots >> levels & 1, _TAIL, _HEAD)
+    own = (sides * shifts).sum(axis=1) + several[:, None] * _SEVERAL * shifts.sum(axis=1)
+    positions, places = np.unique(starts[:, None] + offsets, return_inverse=True)
+    roles = np.zeros(len(positions), np.int64)
+    np.bitwise_or.at(roles, places.ravel(), own.ravel())
+    return positions, roles
+
+
+def repeated_suffixes(pairs: DataFrame, lengths: list[int], scratch: Scratch) -> DataFrame:
+    """``text_id`` and ``position`` of the suffixes whose first ``lengths[-1]`` bytes occur again.
+
+    ``pairs`` has a row for each of the ``needed_positions``, with its ``roles`` and the first ranks
+    of the ``head`` and the ``tail`` of its next ``lengths[1]`` bytes.
+    """
+    for half, whole in pairwise(lengths[1:]):
+        pairs = scratch.save(_pair_up(_rerank(pairs, scratch), whole - half))
         if pairs.isEmpty():
-            return pairs.select("suffix")
-    return _rerank(pairs, scratch).select("suffix")
+            return pairs.select("text_id", "position")
+    return _rerank(pairs, scratch).select("text_id", "position")
 
 
 def _rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -54,17 +78,19 @@ def _rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     Equal pairs are counted before the sort, so a pair shared by any number of positions is one
     row in it.
     """
-    counted = pairs.groupBy("head", "tail").agg(F.sum("weight").alias("n_rows"))
-    ordered = counted.where("n_rows > 1").orderBy("head", "tail")
+    weight = F.expr(f"sum(IF(roles & {_SEVERAL} > 0, 2, 1)) AS n_rows")
+    ordered = pairs.groupBy("head", "tail").agg(weight).where("n_rows > 1").orderBy("head", "tail")
     ranks = scratch.save(ordered.withColumn("rank", F.monotonically_increasing_id()))
-    ranked = join_spread(pairs, ranks, ["head", "tail"], "suffix")
-    return ranked.select("suffix", "weight", "slot", "rank")
-
-
-def _pair_up(ranks: DataFrame) -> DataFrame:
-    """Each even slot's rank with that of the next slot, which lies one prefix length on."""
-    halves = ranks.groupBy("suffix", "weight", F.shiftright("slot", 1).alias("pair")).agg(
-        F.expr("max(IF(slot % 2 = 0, rank, NULL)) AS head"),
-        F.expr("max(IF(slot % 2 = 1, rank, NULL)) AS tail"),
-    )
-    return halves.dropna().withColumnRenamed("pair", "slot")
+    ranked = join_spread(pairs, ranks, ["head", "tail"], F.xxhash64("text_id", "position"))
+    return ranked.select("text_id", "position", "roles", "rank")
+
+
+def _pair_up(ranks: DataFrame, gap: int) -> DataFrame:
+    """The rank of each head with that of the tail ``gap`` bytes on, if neither is unique."""
+    sides = f"""stack(2, roles & {_HEAD}, position, rank, NULL, shiftright(roles, {_ROLE_BITS}),
+                         roles & {_TAIL}, position - {gap}, NULL, rank, 0L)
+                AS (role, position, head, tail, roles)"""
+    # The two halves come from different tasks, so there is nothing to combine before the shuffle.
+    halves = ranks.repartition("text_id").selectExpr("text_id", sides).where("role > 0")
+    joined = (F.max(name).alias(name) for name in ("roles", "head", "tail"))
+    return halves.groupBy("text_id", "position").agg(*joined).dropna()

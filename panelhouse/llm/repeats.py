@@ -25,7 +25,7 @@ from panelhouse.llm.batches import (
     slices,
     text_of,
 )
-from panelhouse.llm.prefix_doubling import prefix_lengths, repeated_suffixes, seed_offsets
+from panelhouse.llm.prefix_doubling import needed_positions, prefix_lengths, repeated_suffixes
 from panelhouse.llm.scratch import Scratch
 from panelhouse.llm.shuffles import join_spread, packed, unpacked
 from panelhouse.runtime import materialize
@@ -62,10 +62,11 @@ def find_repeats(
             suspects = _texts_with_shared_anchors(docs.select(*columns), min_bytes, choosing)
             forks = _forks_by_text(suspects, min_bytes, choosing)
             chosen = suspects.join(forks.hint("shuffle_hash"), "text_id", "left")
-            suffixes = scratch.save(_choose_suffixes(chosen, lengths))
+            positions = scratch.save(_choose_positions(chosen, lengths))
             digests = scratch.save(suspects.select("text_id", "digest", "n_rows"))
-        repeated = repeated_suffixes(suffixes, lengths, scratch)
-        spans = _merge_windows(suffixes.join(repeated, "suffix"), min_bytes)
+        repeated = repeated_suffixes(positions.where("roles > 0"), lengths, scratch)
+        echoes = positions.where("roles = 0").select(repeated.columns)
+        spans = _merge_windows(repeated.union(echoes), min_bytes)
         spans = materialize(spans.join(digests, "text_id"))
 
     rows = docs.select(packed(docs), F.col(id_col).alias("id"), *columns)
@@ -174,9 +175,12 @@ def _neighbour_forks(batches: Batches, reach: int) -> Batches:
         yield pa.record_batch(columns, [*rims.schema.names, "offset"])
 
 
-def _choose_suffixes(suspects: DataFrame, lengths: list[int]) -> DataFrame:
-    """A numbered ``suffix`` for each distinct deciding window of a text, with its ``starts``."""
-    window, offsets = lengths[-1], seed_offsets(lengths)
+def _choose_positions(suspects: DataFrame, lengths: list[int]) -> DataFrame:
+    """The first pairs of every text's distinct deciding windows, as prefix doubling takes them.
+
+    A row without ``roles`` is an echo: the start of a window that its text has had before.
+    """
+    seed, pair, window = lengths[0], lengths[1], lengths[-1]
 
     def choose(batches: Batches) -> Batches:
         for batch in slices(batches):
@@ -184,28 +188,26 @@ def _choose_suffixes(suspects: DataFrame, lengths: list[int]) -> DataFrame:
             texts, starts = anchors.texts, _deciding_windows(anchors, batch)
             rows = texts.owners(starts)
             identities = texts.hashes(starts, starts + window).view(np.int64) + rows
-            kinds = pa.array(identities).dictionary_encode().indices.to_numpy()
-            _, firsts, counts = np.unique(kinds, return_index=True, return_counts=True)
-            order = np.argsort(kinds, kind="stable")
-            seed_starts = (starts[firsts, None] + offsets).ravel()
-            seeds = texts.hashes(seed_starts, seed_starts + lengths[0]).view(np.int64)
+            _, firsts, counts = np.unique(identities, return_index=True, return_counts=True)
+            several = counts * batch["n_rows"].to_numpy()[rows[firsts]] > 1
+            needed, roles = needed_positions(starts[firsts], several, lengths)
+            positions = np.append(needed, np.delete(starts, firsts))
+            rows = texts.owners(positions)
             yield pa.record_batch(
                 {
-                    "text_id": batch["text_id"].take(rows[firsts]),
-                    # Beyond two, the number of occurrences makes no difference.
-                    "weight": np.minimum(counts * batch["n_rows"].to_numpy()[rows[firsts]], 2),
-                    "starts": list_array(
-                        (starts - texts.bounds[rows])[order], kinds[order], len(firsts)
-                    ),
-                    "seeds": list_array(seeds, np.arange(len(seeds)) // len(offsets), len(firsts)),
+                    "text_id": batch["text_id"].take(rows),
+                    "position": positions - texts.bounds[rows],
+                    "roles": np.pad(roles, (0, len(positions) - len(needed))),
+                    "head": texts.hashes(positions, positions + seed).view(np.int64),
+                    "tail": texts.hashes(positions + pair - seed, positions + pair).view(np.int64),
                 }
             )
 
     rows = suspects.selectExpr(
         "text_id", "text", "n_rows", "shared", "forks.anchor AS forking", "forks.offsets"
     )
-    schema = "text_id long, weight long, starts array<long>, seeds array<long>"
-    return per_partition(rows, choose, schema).withColumn("suffix", F.monotonically_increasing_id())
+    schema = "text_id long, position long, roles long, head long, tail long"
+    return per_partition(rows, choose, schema)
 
 
 def _deciding_windows(anchors: Anchors, batch: pa.RecordBatch) -> np.ndarray:
@@ -217,14 +219,15 @@ def _deciding_windows(anchors: Anchors, batch: pa.RecordBatch) -> np.ndarray:
     return np.unique(np.concatenate([anchors.covering_windows(shared), at_forks]))
 
 
-def _merge_windows(suffixes: DataFrame, window: int) -> DataFrame:
+def _merge_windows(windows: DataFrame, window: int) -> DataFrame:
     """Per ``text_id``, the ``spans`` that its windows cover; windows that touch form one."""
-    starts = F.expr("sort_array(flatten(collect_list(starts))) AS starts")
+    starts = F.expr("sort_array(collect_list(position)) AS starts")
     opens = f"filter(starts, (start, i) -> coalesce(start - get(starts, i - 1) > {window}, true))"
     closes = f"filter(starts, (start, i) -> coalesce(get(starts, i + 1) - start > {window}, true))"
     span = f"named_struct('start', first, 'stop', last + {window})"
     spans = f"zip_with({opens}, {closes}, (first, last) -> {span}) AS spans"
-    return suffixes.groupBy("text_id").agg(starts).selectExpr("text_id", spans)
+    by_text = windows.repartition("text_id").groupBy("text_id")
+    return by_text.agg(starts).selectExpr("text_id", spans)
 
 
 def _without_spans(as_text: bool) -> Column:
@@ -237,5 +240,8 @@ def _without_spans(as_text: bool) -> Column:
             kept.append(b"".join(pieces))
         return pa.array(kept, pa.binary())
 
-    inputs = F.col("text").cast("binary"), F.col("spans.start"), F.col("spans.stop")
-    return per_text(cut, "binary", *inputs).cast("string" if as_text else "binary")
+    # A text without spans need not travel to Python and back.
+    data, is_whole = F.col("text").cast("binary"), F.size("spans") == 0
+    inputs = F.when(is_whole, b"").otherwise(data), F.col("spans.start"), F.col("spans.stop")
+    kept = F.when(is_whole, data).otherwise(per_text(cut, "binary", *inputs))
+    return kept.cast("string" if as_text else "binary")
