@@ -30,7 +30,6 @@ def file_landing(
     """
     if landing.filed is None:
         raise ValueError("the landing has no folder to file into")
-    unfiled = Landing(landing.spark, landing.folder)
 
     def file_source(name: str) -> None:
         order = [column for column in ("vendor_cd", DATED_SOURCES[name]) if column in SCHEMAS[name]]
@@ -42,7 +41,7 @@ def file_landing(
             writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
             writer.parquet(landing.path(name), "append", list(_LEVELS))
 
-        stream = unfiled.stream(name, {"maxFilesPerTrigger": str(max_files)}).writeStream
+        stream = landing.stream(name, {"maxFilesPerTrigger": str(max_files)}).writeStream
         stream = stream.option("checkpointLocation", f"{landing.filed}/progress/{name}")
         stream.foreachBatch(write).trigger(availableNow=True).start().awaitTermination()
 

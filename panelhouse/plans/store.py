@@ -107,7 +107,7 @@ class ResearchStore:
 
     def awaited(self, feed: Feed) -> Table:
         """The ever-eligible symbols that a feed has never covered, and how far it was searched."""
-        return Table(self.spark, f"{self.folder}/registers/awaited_{feed.table}")
+        return self._register(f"awaited_{feed.table}")
 
     def calendar(self, span: DateSpan | None = None) -> TradingCalendar:
         """The trading calendar of the stored holidays, by default over the usual years."""
@@ -206,7 +206,7 @@ class ResearchStore:
         )
 
     def _register(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/registers/{name}")
+        return Table(self.spark, f"{self.folder}/registers/{name}", rebalance=False)
 
     def _is_registered(self, name: str) -> bool:
         return self._register(name).marks.get("of") == self[name].pointer.identity

@@ -73,7 +73,8 @@ class Table:
 
     Files are sorted, and may be bucketed, by time and ``sort_by``. Appending adds a folder to a
     partition, and any other change replaces whole partitions. A ``span`` of dates keeps a read or
-    a change to the months that it touches.
+    a change to the months that it touches. Rows that come straight from an aggregate are in even
+    parts already, and need no ``rebalance``.
 
     Every change can set ``marks``, notes such as "done up to May" that are published together
     with the rows. A restarted job reads them to tell finished steps from unfinished ones.
@@ -85,10 +86,12 @@ class Table:
         folder: str,
         time_column: str | None = None,
         sort_by: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.time_column = time_column
         self.sort_by = sort_by
+        self._rebalance = rebalance
         self._folder = Folder(spark, folder)
         self.name = posixpath.basename(self._folder.location)
 
@@ -258,11 +261,8 @@ class Table:
         else:
             column = time
 
-        # Unlike ``repartition``, rebalancing splits a large month over as many tasks as it needs.
-        if not pointer.n_buckets:
-            rows = rows.hint("rebalance", column) if time else rows.hint("rebalance")
-        elif not is_dealt:
-            rows = self._bucketing(pointer).balanced(rows, column)
+        if self._rebalance and not is_dealt:
+            rows = self._balanced(pointer, rows, column)
         if seen:
             distinct_days = F.collect_set(quoted(time)).cast("array<string>")
             rows = rows.observe(seen, distinct_days.alias("days"))
@@ -282,6 +282,12 @@ class Table:
             partitions[key] = Partition([f"{folder}/{name}"], bounds)
         return replace(pointer, partitions=partitions)
 
+    def _balanced(self, pointer: Pointer, rows: DataFrame, column: str) -> DataFrame:
+        """Unlike ``repartition``, this splits a large month over as many tasks as it needs."""
+        if pointer.n_buckets:
+            return self._bucketing(pointer).balanced(rows, column)
+        return rows.hint("rebalance", column) if self.time_column else rows.hint("rebalance")
+
     def _finding(self, pointer: Pointer, find: Callable[[DataFrame], DataFrame]) -> Pointer:
         """The partitions in which ``find`` keeps rows. Only their distinct times are collected."""
         if not pointer.partitions:
