@@ -28,18 +28,29 @@ from panelhouse.runtime import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier scores below 0.3; without labels, none."""
+    """Drop the documents that the quality classifier scores below 0.3; without labels, none.
+
+    A score of exactly 0.3 stays, and repeated rows share one verdict. Null and empty texts get the
+    score of a text without words, so they stay unless the labels speak against such texts.
+    """
     scored = score_quality(_shielded(docs), quality_classifier(spark, docs, sf_dir))
     return _restored(scored.where(F.col("score") >= MIN_QUALITY), docs)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of repeated rows, exact and near copies."""
+    """Keep one row, with the least id, of each group of repeated rows, exact and near copies.
+
+    A null id comes last. Of different texts with one id, that with the least digest stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeat of 200 bytes, correct ``n_chars``, and drop documents cut to nothing."""
+    """Cut every repeat of 200 bytes, correct ``n_chars``, and drop documents cut to nothing.
+
+    No occurrence is preferred, so a repeated row of that length goes with all its copies; the
+    stage before leaves none.
+    """
     was_cut = F.size("repeated_spans") > 0
     rows = find_repeats(_shielded(docs), id_col="row.doc_id")
     rows = rows.where(~was_cut | (F.col("kept_text") != ""))
@@ -51,13 +62,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote any benchmark item; repeated rows share one verdict."""
     found = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
     return _restored(found.where(F.size("benchmark_matches") == 0), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and return its pieces, with their ids, in sequences of 2,048 tokens."""
+    """Tokenize every row and return its pieces, with their ids, in sequences of 2,048 tokens.
+
+    Repeated rows are each packed, and a null or empty text is its end token alone.
+    """
     pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT, by_word=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"

@@ -75,3 +75,9 @@ def test_a_stage_keeps_or_drops_null_empty_and_repeated_rows_whole(spark, folder
 def test_a_stage_makes_no_rows_of_no_rows(spark, folder, name):
     stage = dict(corpus_pipeline.STAGES)[name]
     assert stage(spark, frame(spark, DOCUMENTS, []), folder).collect() == []
+
+
+def test_packing_gives_every_null_empty_and_repeated_row_its_end_token(spark, folder):
+    rows = [(i, text, None, None, None) for i, text in [(1, None), (2, ""), (2, ""), (None, None)]]
+    pieces = corpus_pipeline.pack_sequences(spark, frame(spark, DOCUMENTS, rows), folder)
+    assert rows_of(pieces, "doc_id", "length") == [(row[0], 1) for row in rows]
