@@ -32,14 +32,18 @@ def train_classifier(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    n_vectors: int = 1 << 15,
 ) -> QualityClassifier:
     """Learn word vectors from all of ``docs``, and the network from those that ``labels`` marks.
 
     The network is fitted on at most ``max_examples`` labelled documents, chosen by the hash of
     their id. Labels other than 0 and 1, and null ids, are ignored; conflicting labels of one id
     are averaged, and repeated rows count once. Without any label, every text scores one half.
+
+    All words are hashed into ``n_vectors`` vectors of 384 bytes, which are broadcast. A larger
+    vocabulary needs more, or ever more unrelated words will share one.
     """
-    table = learn_word_vectors(docs, text_col=text_col)
+    table = learn_word_vectors(docs, n_vectors, text_col=text_col)
     vectors = docs.sparkSession.sparkContext.broadcast(table)
 
     def features(texts: pa.Array) -> pa.Array:

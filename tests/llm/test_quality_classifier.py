@@ -62,8 +62,8 @@ def test_without_labels_every_text_scores_one_half(spark):
 def test_vectors_pools_and_scores_equal_a_token_by_token_version(spark):
     texts = [*ODD_TEXTS, *(spoiled(prose(i, 30), i) if i % 2 else prose(i, 30) for i in range(24))]
     docs = documents(spark, texts)
-    model = train_classifier(docs, frame(spark, LABELS, [(i, 1 - i % 2) for i in range(34)]))
-    n_rows, dimensions = model.vectors.value.shape
+    labels, n_rows, dimensions = frame(spark, LABELS, [(i, 1 - i % 2) for i in range(34)]), 500, 96
+    model = train_classifier(docs, labels, n_vectors=n_rows)
     marks = re.escape(string.punctuation).encode()
     split = [re.findall(rb"[%b]+|[^\s%b]+" % (marks, marks), (t or "").encode()) for t in texts]
     hashes = [whole_hashes(pa.array(tokens, pa.binary())) for tokens in split]
