@@ -45,6 +45,8 @@ class Anchors:
         self.window = window
         self.reach = anchor_reach(window)
         self.length = window - self.reach
+        # A fork at a window's edge shows only in the byte beyond it.
+        self._sight = self.reach + 1
         chosen = _sliding_argmin(flat.rolling_hashes(self.length), self.reach + 1)
 
         # Runs of windows with one anchor, cut where windows begin or cease to fit in a text.
@@ -60,9 +62,9 @@ class Anchors:
         self.keys = flat.hashes(self.positions, self.positions + self.length).view(np.int64)
 
     def context_hashes(self) -> np.ndarray:
-        """A fingerprint of each anchor with all that a window can see on either side of it."""
-        starts = np.maximum(self.positions - self.reach, self.texts.bounds[self.rows])
-        stops = np.minimum(self.positions + self.window, self.texts.bounds[self.rows + 1])
+        """A fingerprint of each anchor with its contexts on both sides."""
+        starts = np.maximum(self.positions - self._sight, self.texts.bounds[self.rows])
+        stops = np.minimum(self.positions + self.window + 1, self.texts.bounds[self.rows + 1])
         return self.texts.hashes(starts, stops).view(np.int64) + (self.positions - starts)
 
     def contexts(self, which: np.ndarray, leftward: bool) -> pa.Array:
@@ -72,11 +74,11 @@ class Anchors:
             contexts = self._runs[positions][:, ::-1].copy()
             available = positions - self.texts.bounds[rows]
         else:
-            contexts = self._runs[positions + self.window]
+            contexts = self._runs[positions + self.length + self._sight]
             available = self.texts.bounds[rows + 1] - positions - self.length
-        contexts[np.arange(self.reach) >= available[:, None]] = _OUTSIDE
+        contexts[np.arange(self._sight) >= available[:, None]] = _OUTSIDE
         buffers = [None, pa.py_buffer(contexts)]
-        return pa.Array.from_buffers(pa.binary(self.reach), len(rows), buffers).cast(pa.binary())
+        return pa.Array.from_buffers(pa.binary(self._sight), len(rows), buffers).cast(pa.binary())
 
     def match(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of an anchor and an equal entry in its own text's list of keys."""
@@ -106,8 +108,8 @@ class Anchors:
 
     @cached_property
     def _runs(self) -> np.ndarray:
-        """Row ``p`` is the ``reach`` bytes that end at position ``p``."""
-        return sliding_window_view(np.pad(self.texts.data, self.reach), self.reach)
+        """Row ``p`` is a context's worth of bytes that end at position ``p``."""
+        return sliding_window_view(np.pad(self.texts.data, self._sight), self._sight)
 
 
 def fork_depths(contexts: pa.Array) -> np.ndarray:

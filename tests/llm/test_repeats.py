@@ -59,6 +59,12 @@ def test_copies_passages_and_loops_are_cut_to_the_byte(spark, scattered):
     assert found_repeats(spark, texts) == plain_repeats(texts, 200)
 
 
+def test_a_repeat_ends_on_the_right_byte_wherever_its_last_anchor_lies(spark):
+    # One end in a hundred has its anchor as far from it as a window allows.
+    texts = [f"{edge}{prose(number, 60)}{edge}" for number in range(600) for edge in "<>"]
+    assert found_repeats(spark, texts) == plain_repeats(texts, 200)
+
+
 @pytest.mark.parametrize(("size", "alphabet"), [(17, "ab"), (12, "abé"), (2, "abcdefghij")])
 def test_chance_repeats_in_random_texts_equal_counting(spark, scattered, size, alphabet):
     chance = random.Random(size)
