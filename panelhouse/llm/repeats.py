@@ -191,7 +191,7 @@ def _choose_positions(suspects: DataFrame, lengths: list[int]) -> DataFrame:
             _, firsts, counts = np.unique(identities, return_index=True, return_counts=True)
             several = counts * batch["n_rows"].to_numpy()[rows[firsts]] > 1
             needed, roles = needed_positions(starts[firsts], several, lengths)
-            positions = np.append(needed, np.delete(starts, firsts))
+            positions = np.append(needed, _outermost(np.delete(starts, firsts), window))
             rows = texts.owners(positions)
             yield pa.record_batch(
                 {
@@ -219,6 +219,12 @@ def _deciding_windows(anchors: Anchors, batch: pa.RecordBatch) -> np.ndarray:
     return np.unique(np.concatenate([anchors.covering_windows(shared), at_forks]))
 
 
+def _outermost(starts: np.ndarray, window: int) -> np.ndarray:
+    """The first and last of the ascending starts in every window length; they cover as much."""
+    changes = np.diff(starts // window, prepend=-1, append=-1) != 0
+    return starts[changes[:-1] | changes[1:]]
+
+
 def _merge_windows(windows: DataFrame, window: int) -> DataFrame:
     """Per ``text_id``, the ``spans`` that its windows cover; windows that touch form one."""
     starts = F.expr("sort_array(collect_list(position)) AS starts")
