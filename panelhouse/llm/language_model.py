@@ -110,7 +110,8 @@ def train_language_model(
     """Count every token of ``docs`` and train on each of them once.
 
     Null and empty texts contribute their end token, and repeated rows count every time. With no
-    rows, all spelling classes are equally likely. ``max_common_words`` bounds the broadcast.
+    rows, all spelling classes are equally likely. ``max_common_words`` bounds the broadcast. Of
+    words with equal counts, the first in byte order get the last vectors of their own.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(text_of(text_col).alias("text"))
@@ -132,7 +133,9 @@ def train_language_model(
     untrained = context.broadcast(Scorer(shape, common, masses, network))
     state = np.stack([network.weights, np.ones_like(network.weights)])
     for turn in range(n_averagings):
-        share = texts.where(F.pmod(F.xxhash64("text"), n_averagings) == turn)
+        # Chosen by the raw text, so that only this turn's share is checked for valid UTF-8.
+        share = docs.where(F.pmod(F.xxhash64(text_col), n_averagings) == turn)
+        share = share.select(text_of(text_col).alias("text"))
         state = _train_and_average(share, untrained, state, [seed, turn])
     network.weights = state[0]
     scorer = context.broadcast(replace(untrained.value, network=network))

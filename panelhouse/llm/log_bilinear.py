@@ -9,16 +9,21 @@ scoring normalises over all of them.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
 from panelhouse.llm.network import sigmoid
 
 _TRAINING_BATCH = 1024
-_SCORING_BATCH = 256
+_SCORING_BATCH = 4096
+# Examples whose logits are made, raised and summed at once, while they are in the CPU's cache.
+_TILE = 64
+_CACHE_LINE = 64
 _NOISE_SYMBOLS = 16
 _LEARNING_RATE = 0.1
-_MAX_LOGIT = 60
+# Single precision reaches to 2 ** 127 and down to 2 ** -126.
+_MAX_LOGIT = 100
 
 
 class LogBilinear:
@@ -40,25 +45,34 @@ class LogBilinear:
         """Natural log-probabilities of targets; ``contexts[j]`` has the symbols ``j + 1`` back."""
         inputs, positions, outputs = self.tables()
         # Logits are taken to base 2, whose powers are cheaper.
-        outputs, frequencies = outputs.T.copy() / math.log(2), self.frequencies.astype(np.float32)
+        outputs, frequencies = outputs / math.log(2), self.frequencies.astype(np.float32)
+        mixing, longest = _mixing(positions), np.linalg.norm(outputs, axis=1).max()
         own, totals = np.empty((2, len(targets)), np.float32)
-        buffer = np.empty((_SCORING_BATCH, len(frequencies)), np.float32)
-        row_starts = np.arange(0, buffer.size, len(frequencies))
+        logits = _aligned(len(outputs), _TILE)
         for first in range(0, len(targets), _SCORING_BATCH):
             batch = slice(first, first + _SCORING_BATCH)
-            predicted = np.einsum("jbd,jd->bd", inputs.take(contexts[:, batch], axis=0), positions)
-            logits = np.matmul(predicted, outputs, out=buffer[: len(predicted)])
-            cells = row_starts[: len(logits)] + targets[batch]
-            if logits.max() > _MAX_LOGIT or logits.take(cells).min() < -_MAX_LOGIT:
-                logits -= logits.max(axis=1, keepdims=True)
-            own[batch] = logits.take(cells)
-            totals[batch] = np.exp2(logits, out=logits) @ frequencies
+            predicted = _side_by_side(inputs, contexts[:, batch]) @ mixing
+            size = len(predicted)
+            tiles = np.pad(predicted, [(0, -size % _TILE), (0, 0)])
+            tiles = tiles.reshape(-1, _TILE, tiles.shape[1]).transpose(0, 2, 1).copy()
+            # No logit exceeds the product of the two vectors' lengths.
+            bounds = np.sqrt(np.einsum("tdb,tdb->tb", tiles, tiles).max(axis=1)) * longest
+            highest, sums = np.zeros((2, len(tiles), _TILE), np.float32)
+            for number, bound in enumerate(bounds.tolist()):
+                np.matmul(outputs, tiles[number], out=logits)
+                if bound > _MAX_LOGIT:
+                    logits -= logits.max(axis=0, out=highest[number])
+                np.dot(frequencies, np.exp2(logits, out=logits), out=sums[number])
+            own[batch] = np.einsum("bd,bd->b", predicted, outputs.take(targets[batch], 0))
+            own[batch] -= highest.ravel()[:size]
+            totals[batch] = sums.ravel()[:size]
         return np.log(self.frequencies)[targets] + (own * math.log(2) - np.log(totals))
 
     def tables(self, of: np.ndarray | None = None) -> list[np.ndarray]:
         """The input, position and output rows of the weights, or of a part with fewer inputs."""
         rows = self.weights if of is None else of
-        return np.split(rows, [-self.order - len(self.frequencies), -len(self.frequencies)])
+        outputs = len(rows) - len(self.frequencies)
+        return [rows[: outputs - self.order], rows[outputs - self.order : outputs], rows[outputs:]]
 
 
 class NoiseContrast:
@@ -73,21 +87,23 @@ class NoiseContrast:
     def train(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         """One pass over the examples, in random order."""
         order = self._random.permutation(len(targets))
-        contexts, targets = contexts.take(order, axis=1), targets.take(order)
+        contexts, targets = contexts.T.take(order, axis=0).astype(np.intp), targets.take(order)
         shared = np.arange(self.model.n_inputs, len(self.model.weights))
+        slots = np.empty(self.model.n_inputs, np.intp)
         for first in range(0, len(targets), _TRAINING_BATCH):
             batch = slice(first, first + _TRAINING_BATCH)
             noise = np.searchsorted(self._noise_bounds, self._random.random(_NOISE_SYMBOLS))
             # A step moves only the input vectors that it reads, however many the model has.
-            read, symbols = np.unique(contexts[:, batch], return_inverse=True)
-            rows = np.append(read, shared)
+            read, symbols = _renumbered(contexts[batch], slots)
+            rows = np.concatenate([read, shared])
             weights, squares = self.model.weights.take(rows, 0), self.squares.take(rows, 0)
-            step = self.gradient(symbols, targets[batch], noise, weights)
+            step = self.gradient(symbols.T, targets[batch], noise, weights)
             squares += step * step
-            self.squares[rows] = squares
+            _put_rows(self.squares, rows, squares)
             step /= np.sqrt(squares, out=squares)
             step *= _LEARNING_RATE
-            self.model.weights[rows] = weights - step
+            weights -= step
+            _put_rows(self.model.weights, rows, weights)
 
     def gradient(
         self,
@@ -102,23 +118,57 @@ class NoiseContrast:
         """
         weights = self.model.weights if weights is None else weights
         inputs, positions, outputs = self.model.tables(weights)
-        seen, true, false = inputs.take(contexts, axis=0), outputs.take(targets, 0), outputs[noise]
-        predicted = np.einsum("jbd,jd->bd", seen, positions)
+        seen, mixing = _side_by_side(inputs, contexts), _mixing(positions)
+        true, false = outputs.take(targets, 0), outputs.take(noise, 0)
+        predicted = seen @ mixing
         # The log frequency in a logit cancels against that of the noise, leaving log k.
         log_k = np.float32(np.log(len(noise)))
         true_errors = sigmoid(np.einsum("bd,bd->b", predicted, true) - log_k)[:, None] - 1
-        false_errors = sigmoid(predicted @ false.T - log_k)
+        false_errors = sigmoid(predicted @ false.T.copy() - log_k)
         errors = true_errors * true + false_errors @ false
 
         gradient = np.zeros_like(weights)
         of_inputs, of_positions, of_outputs = self.model.tables(gradient)
-        _add_rows(of_inputs, contexts, errors * positions[:, None, :])
-        of_positions[:] = np.einsum("jbd,bd->jd", seen, errors)
+        _add_rows(of_inputs, contexts.T, errors @ mixing.T.copy())
+        of_positions[:] = (seen.T @ errors).reshape(*positions.shape, -1).diagonal(0, 1, 2)
         _add_rows(of_outputs, targets, true_errors * predicted)
         _add_rows(of_outputs, noise, false_errors.T @ predicted)
         return gradient
 
 
+def _aligned(n_rows: int, n_columns: int) -> np.ndarray:
+    """An empty table that starts on a cache line, so that no vector load straddles two."""
+    size = n_rows * n_columns * np.float32().itemsize
+    raw = np.empty(size + _CACHE_LINE, np.uint8)
+    return raw[-raw.ctypes.data % _CACHE_LINE :][:size].view(np.float32).reshape(n_rows, -1)
+
+
+def _side_by_side(inputs: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """One row per example, with the vectors of its context one after the other."""
+    return inputs.take(contexts.T, axis=0).reshape(contexts.shape[1], -1)
+
+
+def _mixing(positions: np.ndarray) -> np.ndarray:
+    """Stacked diagonal matrices, so that one product scales such a row's vectors and adds them."""
+    identity = np.eye(positions.shape[1], dtype=positions.dtype)
+    return (positions[:, :, None] * identity).reshape(-1, len(identity))
+
+
+def _renumbered(symbols: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct symbols, and each one's place among them. A slot per symbol spares the sort."""
+    flat, places = symbols.ravel(), np.arange(symbols.size)
+    slots[flat] = places
+    distinct = flat.compress(slots.take(flat) == places)
+    slots[distinct] = places[: len(distinct)]
+    return distinct, slots.take(symbols)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, which is faster with each row as one item."""
+    whole_row = f"V{table.strides[0]}"
+    table.view(whole_row)[:, 0][rows] = values.view(whole_row)[:, 0]
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``table[rows] += values`` where rows repeat.
 
@@ -126,5 +176,10 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """
     unit = np.result_type(table, 1j) if table.shape[1] % 2 == 0 else table.dtype
     table, values = table.view(unit), values.view(unit)
-    cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
+    cells = _cell_numbers(1 << len(table).bit_length(), table.shape[1]).take(rows, axis=0)
     np.add.at(table.reshape(-1), cells.reshape(-1), values.reshape(-1))
+
+
+@lru_cache(maxsize=8)
+def _cell_numbers(n_rows: int, n_columns: int) -> np.ndarray:
+    return np.arange(n_rows * n_columns).reshape(n_rows, n_columns)

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.llm.batches import Batches, per_partition, slices
-from panelhouse.llm.hashing import BETWEEN_SPACES, Texts, mix
+from panelhouse.llm.hashing import BETWEEN_SPACES, Texts, mix, whole_hashes
 
 END = ""
 """The token that closes a text; no word can equal it."""
@@ -48,13 +50,24 @@ class CommonWords:
 
     def ranks(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the common ones, or their number if it is not among them."""
-        return pc.index_in(words, value_set=self.words).fill_null(len(self.words)).to_numpy()
+        if self._index.is_unique:
+            found = self._index.get_indexer(whole_hashes(words))
+            places = pa.array(found, mask=found < 0)
+            places = pc.if_else(pc.equal(self.words.take(places), words), places, None)
+        else:
+            places = pc.index_in(words, value_set=self.words)
+        return places.fill_null(len(self.words)).to_numpy()
 
     def symbols(self, words: pa.Array, ranks: np.ndarray, n_own: int) -> np.ndarray:
         """Symbols when the first ``n_own`` words have their own; they follow the classes."""
         own = ranks < min(n_own, len(self.words))
         return np.where(own, self.n_classes + ranks, spelling_classes(words, self.n_classes))
 
+    @cached_property
+    def _index(self) -> pd.Index:
+        """The words' hashes. A worker builds this table once; Arrow would do so on every call."""
+        return pd.Index(whole_hashes(self.words))
+
 
 def tokenize(texts: pa.Array) -> Tokens:
     """The tokens of a batch of texts."""

@@ -10,7 +10,7 @@ import pytest
 
 from panelhouse.llm.language_model import ModelShape, score_texts, train_language_model
 from panelhouse.llm.log_bilinear import LogBilinear, NoiseContrast
-from panelhouse.llm.vocabulary import SMOOTHING, tokenize
+from panelhouse.llm.vocabulary import SMOOTHING, spelling_classes, tokenize
 from tests.llm.corpus import ODD_TEXTS, WORDS, by_id, documents, prose
 
 SHAPE = ModelShape(input_words=60, output_words=40, n_classes=8)
@@ -48,6 +48,38 @@ def test_counts_and_base_scores_equal_plain_counting(spark, model):
         assert -math.inf < row.score < 0
 
 
+def test_a_score_is_the_sum_of_a_plain_softmax_for_every_token(spark, model):
+    counts = Counter(token for text in TRAINING for token in tokens(text))
+    ranked = sorted(counts, key=lambda word: (-counts[word], word))
+    inputs, positions, outputs = (t.astype(float) for t in model.scorer.value.network.tables())
+
+    def symbol(word: bytes, n_own: int) -> int:
+        if word in ranked[:n_own]:
+            return SHAPE.n_classes + ranked.index(word)
+        return spelling_classes(pa.array([word]), SHAPE.n_classes)[0]
+
+    n_common = sum(count >= counts.total() / 2000 for count in counts.values())
+    n_read, n_predicted = min(SHAPE.input_words, n_common), min(SHAPE.output_words, n_common)
+    masses = np.append(np.full(SHAPE.n_classes, 0.1), np.zeros(n_predicted))
+    for word, count in counts.items():
+        masses[symbol(word, n_predicted)] += count + 0.1
+    texts = [*ODD_TEXTS, chant(-2), prose("unseen", 5000)]
+    for text, row in zip(texts, by_id(score_texts(documents(spark, texts), model)), strict=True):
+        context, total = [SHAPE.n_classes + SHAPE.input_words] * SHAPE.order, 0
+        for word in tokens(text):
+            odds = np.exp(outputs @ (inputs[context] * positions).sum(axis=0))
+            share = odds[symbol(word, n_predicted)] * (counts[word] + 0.1) / (odds @ masses)
+            context, total = [symbol(word, n_read), *context[:-1]], total + math.log10(share)
+        assert row.score == pytest.approx(total, rel=1e-5)
+
+
+def test_huge_logits_still_give_normalised_probabilities():
+    network = LogBilinear(np.ones(70), 4, 2, 4, seed=0)
+    network.weights = np.random.default_rng(0).normal(0, 9, network.weights.shape).astype("f")
+    found = network.log_probabilities(np.ones((2, 70), int), np.arange(70))
+    assert found.min() < -1000 and np.exp(found).sum() == pytest.approx(1, abs=1e-2)
+
+
 def test_token_probabilities_sum_to_one_over_words_and_unknowns(model):
     scorer, counts = model.scorer.value, model.counts.toArrow()
     words = counts["word"].cast(pa.string()).combine_chunks()
