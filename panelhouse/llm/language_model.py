@@ -4,9 +4,11 @@ The network predicts the next symbol: a frequent word, or the spelling class of
 class shares its probability among its words, and one unknown word, by their smoothed counts. So
 token probabilities sum to one over the whole vocabulary at the cost of a small softmax.
 
-Each partition trains on all of its texts, and the partitions' models are averaged a few times
-along the way. The vocabulary is counted over all texts and stays a table: only a bounded set of
-common words is broadcast, and the counts of the rest are joined.
+Replicas of the network train on all texts between them, and are averaged a few times along the
+way. An average has come only as far as one replica, so small partitions share a replica and the
+number of files does not decide how much is learned. The vocabulary is counted over all texts and
+stays a table: only a bounded set of common words is broadcast, and the counts of the rest are
+joined.
 """
 
 from __future__ import annotations
@@ -106,12 +108,16 @@ def train_language_model(
     max_common_words: int = 1 << 20,
     seed: int = 0,
     text_col: str = "text",
+    replica_tokens: int = 3 << 19,
 ) -> LanguageModel:
     """Count every token of ``docs`` and train on each of them once.
 
     Null and empty texts contribute their end token, and repeated rows count every time. With no
     rows, all spelling classes are equally likely. ``max_common_words`` bounds the broadcast. Of
     words with equal counts, the first in byte order get the last vectors of their own.
+
+    Partitions are merged, without a shuffle, until a replica sees about ``replica_tokens`` tokens
+    between two averagings.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(text_of(text_col).alias("text"))
@@ -132,10 +138,11 @@ def train_language_model(
     network = LogBilinear(masses, n_inputs, shape.order, shape.dimensions, seed)
     untrained = context.broadcast(Scorer(shape, common, masses, network))
     state = np.stack([network.weights, np.ones_like(network.weights)])
+    n_replicas = max(math.ceil(n_tokens / (n_averagings * replica_tokens)), 1)
     for turn in range(n_averagings):
         # Chosen by the raw text, so that only this turn's share is checked for valid UTF-8.
         share = docs.where(F.pmod(F.xxhash64(text_col), n_averagings) == turn)
-        share = share.select(text_of(text_col).alias("text"))
+        share = share.select(text_of(text_col).alias("text")).coalesce(n_replicas)
         state = _train_and_average(share, untrained, state, [seed, turn])
     network.weights = state[0]
     scorer = context.broadcast(replace(untrained.value, network=network))

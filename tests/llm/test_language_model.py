@@ -102,6 +102,15 @@ def test_held_out_word_order_beats_unigrams_and_shuffled_words(spark, model):
     assert alone.score == pytest.approx(shuffled.score)
 
 
+def test_many_small_partitions_learn_as_much_as_one(spark):
+    def held_out_gain(partitions: int) -> float:
+        model = train_language_model(documents(spark, TRAINING, partitions), SHAPE)
+        (row,) = score_texts(documents(spark, [chant(10_000)], 1), model).collect()
+        return row.score - row.base_score
+
+    assert 0 < held_out_gain(32) == pytest.approx(held_out_gain(1), rel=0.1)
+
+
 def test_a_word_beyond_the_commonest_two_thousand_predicts_its_successor(spark):
     # All words share a spelling class, so only vectors of their own can tell them apart.
     words = [f"w{number}x" for number in range(2406)]
