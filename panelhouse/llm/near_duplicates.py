@@ -1,19 +1,23 @@
 """Grouping exact and near copies with Order MinHash and banded alignment.
 
-Two texts are near copies if an alignment matches at least ``similarity`` of the longer one's word
-shingles in order. A class is whatever such links connect.
+Two texts are near copies if an alignment matches at least ``similarity`` of the longer one's words
+in order, so that an edit costs one word. A class is whatever such links connect.
 
 1. Equal texts become one node, and nodes with an equal sketch value share a bucket.
-2. Near copies share many values, so each node may leave that many, less one, of its fullest
-   buckets and still meets every such partner. This empties the buckets of common passages.
-3. Each bucket's members are aligned with its most central one, which settles most groups in
+2. Each node is aligned with the most central members of its buckets, which settles most groups in
    linear time.
-4. Members still outside their bucket's largest class are compared with all its other members.
-   Comparisons run in blocks of bounded size, and no bucket is capped or skipped.
+3. Members still outside their bucket's largest class are compared with all its other members, by
+   bitmaps of their words. Only the texts of pairs that these cannot rule out are fetched and
+   aligned. Comparisons run in blocks of bounded size.
+
+Texts that keep ``similarity`` of their shingles share many values. So a node may leave that many,
+less one, of its crowded buckets and still meet every such partner, which empties the buckets of
+common passages. It still meets the central member of its fullest bucket.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,27 +36,40 @@ from panelhouse.llm.order_minhash import (
 )
 from panelhouse.llm.scratch import Scratch
 from panelhouse.llm.shuffles import join_spread, packed, unpacked
+from panelhouse.llm.word_bitmaps import possible_partners, word_bitmap, words_needed
 from panelhouse.runtime import materialize
 
 # A text weighs at least this much in a block, which bounds a block's rows as well as its bytes.
 _MIN_WEIGHT = 4096
+# How many times as many rows a block of bitmaps holds as a block of texts.
+_BITMAPS_PER_TEXT = 16
+# A text is first sent to this many leaders: those with which it shares the most buckets.
+_FIRST_LEADERS = 2
 _BLOCK = ("leader", "probe_block", "member_block")
+_TILES = (
+    "leader long, probe_block long, member_block long, node long, component long, "
+    "tile long, is_probe boolean, is_member boolean"
+)
 
 
 @dataclass(frozen=True)
 class NearCopies:
     """What counts as a near copy, and how it is sought.
 
-    A pair right at the threshold is overlooked with a probability of about ``miss_rate``, and a
-    more similar pair far less often. One side of a comparison holds up to ``block_bytes``.
+    Candidates come from shingles of ``shingle_words`` words. A pair that keeps ``similarity`` of
+    these too is overlooked with a probability of ``miss_rate`` at most. Scattered edits break more
+    shingles: about one pair in ten shares no sketch value if a fifth of the words are replaced at
+    random, and hardly any if a tenth are. A bucket is crowded above ``crowd`` texts. One side of a
+    comparison holds about ``block_bytes``.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
     n_hashes: int = 64
-    n_minima: int = 3
+    n_minima: int = 2
     miss_rate: float = 0.001
     block_bytes: int = 1 << 20
+    crowd: int = 16
 
     def sketches(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``buckets``, and how many of them it can ``spare``."""
@@ -63,9 +80,41 @@ class NearCopies:
             spare.append(expected_agreements(len(shingles), *settings) - 1)
         return struct_array(buckets=pa.array(buckets), spare=pa.array(spare, pa.int32()))
 
+    def bitmaps(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``n_words`` and the ``bitmap`` of its words."""
+        sequences = list(shingle_sequences(texts, 1))
+        return struct_array(
+            n_words=pa.array(map(len, sequences), pa.int64()),
+            bitmap=pa.array(map(word_bitmap, sequences), pa.binary()),
+        )
+
+    def tiles(self, block: pa.Table) -> pa.Table:
+        """A block's rows in tiles, such that all pairs which the bitmaps allow meet in one."""
+        columns = ("n_words", "is_probe", "is_member", "component", "weight")
+        sizes, is_probe, is_member, components, weights = (block[c].to_numpy() for c in columns)
+        bitmaps, similarity = block["bitmap"].to_pylist(), self.similarity
+        probes, members = np.flatnonzero(is_probe), np.flatnonzero(is_member)
+        allowed = np.zeros((len(probes), len(members)), bool)
+        for probe, others in possible_partners(bitmaps, sizes, is_probe, is_member, similarity):
+            others = others[components[others] != components[probe]]
+            allowed[np.searchsorted(probes, probe), np.searchsorted(members, others)] = True
+
+        def runs(rows: np.ndarray) -> list[np.ndarray]:
+            numbers = np.cumsum(weights[rows], dtype=np.int64) // self.block_bytes
+            return np.split(rows, np.flatnonzero(np.diff(numbers)) + 1)
+
+        sides = []
+        for some in runs(probes[allowed.any(axis=1)]):
+            for others in runs(members[allowed[np.searchsorted(probes, some)].any(axis=0)]):
+                sides += [some, others]
+        side = np.repeat(np.arange(len(sides)), [len(rows) for rows in sides])
+        rows = block.select([*_BLOCK, "node", "component"]).take(np.concatenate(sides))
+        added = {"tile": side // 2, "is_probe": side % 2 == 0, "is_member": side % 2 == 1}
+        return pa.table(dict(zip(rows.column_names, rows.columns)) | added)
+
     def links(self, block: pa.Table) -> pa.Table:
         """Edges that join the components of every probe and member that are near copies."""
-        sequences = list(shingle_sequences(block["text"].combine_chunks(), self.shingle_words))
+        sequences = list(shingle_sequences(block["text"].combine_chunks(), 1))
         sizes = np.array([len(shingles) for shingles in sequences])
         firsts = np.cumsum(sizes) - sizes
         labelled = np.concatenate([label_occurrences(shingles) for shingles in sequences])
@@ -77,8 +126,8 @@ class NearCopies:
             in_probe[own] = 1
             shared = np.add.reduceat(in_probe.take(codes), firsts)
             in_probe[own] = 0
-            # No alignment can match more shingles than two texts share.
-            needed = np.ceil(self.similarity * np.maximum(sizes, sizes[probe]) - 1e-9).astype(int)
+            # No alignment can match more words than two texts share.
+            needed = words_needed(sizes, sizes[probe], self.similarity)
             for member in np.flatnonzero(is_member & (shared >= needed)).tolist():
                 pair = sets.find(components[probe]), sets.find(components[member])
                 if pair[0] != pair[1] and aligns(
@@ -93,7 +142,7 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Add ``class_id``, the least id in the row's class, and ``class_size``, its number of rows.
 
-    Case and spacing are ignored. A text shorter than a shingle matches only the same words, and
+    Case and spacing are ignored. A text shorter than a shingle is sought only as a whole, and
     null, empty and blank texts form one class. Long texts are compared whole. Repeated rows each
     count, a null id names a class only if it has no other, other columns pass through, and no
     rows give no rows.
@@ -135,22 +184,20 @@ def _with_classes(
 def _classes(texts: DataFrame, rule: NearCopies, scratch: Scratch) -> DataFrame:
     """The ``digest``, ``n_rows``, ``keeper`` and ``class_size`` of texts that have a copy."""
     nodes = scratch.save(_distinct_texts(texts, rule))
-    members = scratch.save(_bucket_members(nodes, scratch))
+    members = scratch.save(_bucket_members(nodes, rule.crowd, scratch))
     suspects = nodes.join(members.select("node").distinct(), "node").select("digest", "node")
     distinct = texts.select("digest", "text").dropDuplicates(["digest"])
     suspects = scratch.save(distinct.join(suspects.hint("shuffle_hash"), "digest").drop("digest"))
 
     labels = nodes.selectExpr("node", "node AS component", "digest", "id", "n_rows")
-    for exhaustive in (False, True):
-        blocks = _comparison_blocks(members, exhaustive, rule.block_bytes, scratch)
-        blocks = suspects.join(blocks.hint("shuffle_hash"), "node")
-        # Ranges even out the tasks, where a hash would pile several full blocks on a few.
-        blocks = blocks.repartitionByRange(*_BLOCK).groupBy(*_BLOCK)
-        links = blocks.applyInArrow(lambda block: rule.links(block), STARS)
-        merged = connected_components(scratch.save(links), scratch)
+    blocks = _comparison_blocks(members, False, rule.block_bytes, scratch)
+    merged = _aligned_components(blocks, _BLOCK, suspects, rule, scratch)
+    labels = relabel(labels, merged, scratch)
+    members = relabel(members.where("meets_all"), merged, scratch)
+    tiles = _screened_tiles(members, suspects, rule, scratch)
+    if not tiles.isEmpty():
+        merged = _aligned_components(tiles, (*_BLOCK, "tile"), suspects, rule, scratch)
         labels = relabel(labels, merged, scratch)
-        if not exhaustive:
-            members = relabel(members, merged, scratch)
 
     keeper = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "digest")).alias("keeper")
     classes = labels.groupBy("component").agg(keeper, F.sum("n_rows").alias("n_rows"))
@@ -160,6 +207,35 @@ def _classes(texts: DataFrame, rule: NearCopies, scratch: Scratch) -> DataFrame:
     return placed.select("digest", "n_rows", "keeper", "class_size")
 
 
+def _aligned_components(
+    blocks: DataFrame, keys: tuple[str, ...], texts: DataFrame, rule: NearCopies, scratch: Scratch
+) -> DataFrame:
+    """How components merge when each block's probes are aligned with its members."""
+    rows = texts.join(blocks.hint("shuffle_hash"), "node")
+    return connected_components(scratch.save(_per_block(rows, keys, rule.links, STARS)), scratch)
+
+
+def _screened_tiles(
+    members: DataFrame, texts: DataFrame, rule: NearCopies, scratch: Scratch
+) -> DataFrame:
+    """The unsettled comparisons that need the texts. A text is read once here, for its bitmap."""
+    blocks = _comparison_blocks(members, True, _BITMAPS_PER_TEXT * rule.block_bytes, scratch)
+    blocks = scratch.save(blocks)
+    bitmap = per_text(rule.bitmaps, "n_words long, bitmap binary", F.col("text"))
+    unsettled = texts.join(blocks.select("node").distinct().hint("shuffle_hash"), "node")
+    bitmaps = unsettled.select("node", bitmap.alias("of")).select("node", "of.*")
+    rows = scratch.save(bitmaps).join(blocks.hint("shuffle_hash"), "node")
+    return scratch.save(_per_block(rows, _BLOCK, rule.tiles, _TILES))
+
+
+def _per_block(
+    rows: DataFrame, keys: tuple[str, ...], compute: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    # Ranges even out the tasks, where a hash would pile several full blocks on a few.
+    blocks = rows.repartitionByRange(*keys).groupBy(*keys)
+    return blocks.applyInArrow(lambda block: compute(block), schema)
+
+
 def _distinct_texts(texts: DataFrame, rule: NearCopies) -> DataFrame:
     """A numbered ``node`` for each distinct text, with its sketch, least id and ``n_rows``."""
     sketches = per_text(rule.sketches, "buckets array<long>, spare int", F.col("text"))
@@ -173,8 +249,12 @@ def _distinct_texts(texts: DataFrame, rule: NearCopies) -> DataFrame:
     )
 
 
-def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Nodes in the shared buckets that they cannot spare. All rank the buckets the same way."""
+def _bucket_members(nodes: DataFrame, crowd: int, scratch: Scratch) -> DataFrame:
+    """Nodes in the shared buckets that they cannot spare. All rank the buckets the same way.
+
+    ``meets_all`` is false where it is enough to meet the central member: in a bucket of two, and
+    in a fullest bucket that the node could have spared.
+    """
     entries = nodes.select("node", "weight", "spare", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     entries = join_spread(entries, scratch.save(shared), ["bucket"], "node")
@@ -185,8 +265,15 @@ def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
             "fullness": F.row_number().over(own.orderBy(F.desc("n_rows"), "bucket")),
         }
     )
-    kept = ranked.where("fullness > spare")
-    return kept.selectExpr("bucket", "node", "node AS component", "weight", "centrality")
+    stays = f"(fullness > spare OR n_rows <= {crowd})"
+    return ranked.where(f"{stays} OR fullness = 1").selectExpr(
+        "bucket",
+        "node",
+        "node AS component",
+        "weight",
+        "centrality",
+        f"{stays} AND n_rows > 2 AS meets_all",
+    )
 
 
 def _comparison_blocks(
@@ -206,12 +293,18 @@ def _comparison_blocks(
         F.sum("size").alias("n_rows"),
         F.count("*").alias("n_parties"),
     )
-    # The first pass has already compared the two nodes of a bucket of two.
-    buckets = scratch.save(buckets.where(f"n_parties > 1 AND n_rows > {2 if exhaustive else 1}"))
+    buckets = scratch.save(buckets.where("n_parties > 1"))
     nodes = join_spread(members, buckets, ["bucket"], "node")
     is_probe = (F.col("component") != F.col("leader")) == F.lit(exhaustive)
-    nodes = nodes.select("leader", "node", "component", "weight", is_probe.alias("probes"))
-    nodes = scratch.save(nodes.distinct())
+    nodes = nodes.groupBy("leader", "node", "component", "weight", is_probe.alias("probes")).agg(
+        F.count("*").alias("n_shared"), F.bool_and("meets_all").alias("meets_all")
+    )
+    if not exhaustive:
+        # The exhaustive pass brings a node to the other leaders, if they are still apart by then.
+        nearest = Window.partitionBy("node").orderBy("probes", F.desc("n_shared"), "leader")
+        nodes = nodes.withColumn("place", F.row_number().over(nearest))
+        nodes = nodes.where(f"probes OR NOT meets_all OR place <= {_FIRST_LEADERS}")
+    nodes = scratch.save(nodes.select("leader", "node", "component", "weight", "probes"))
 
     # Blocks shrink when there is little to compare, so that every partition gets some.
     partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -222,7 +315,7 @@ def _comparison_blocks(
         F.expr(f"ceil(sum(weight) / {block_bytes}) AS member_blocks"),
         F.count("*").alias("n_rows"),
     )
-    placed = join_spread(nodes, grids, ["leader"], "node").selectExpr(
+    placed = join_spread(nodes, grids.where("n_rows > 1"), ["leader"], "node").selectExpr(
         "*",
         "IF(probes, pmod(xxhash64(node), probe_blocks), -1) AS own_row",
         "pmod(xxhash64(node, 1), member_blocks) AS own_column",
@@ -237,6 +330,7 @@ def _comparison_blocks(
         "member_block",
         "node",
         "component",
+        "weight",
         "probe_block = own_row AS is_probe",
         "member_block = own_column AS is_member",
     )

@@ -4,14 +4,17 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from panelhouse.llm import near_duplicates
 from panelhouse.llm.alignment import aligned_length, aligns
 from panelhouse.llm.components import connected_components
 from panelhouse.llm.hashing import mix
 from panelhouse.llm.near_duplicates import NearCopies, drop_near_duplicates, find_near_duplicates
 from panelhouse.llm.order_minhash import sketch
 from panelhouse.llm.scratch import Scratch
+from panelhouse.llm.word_bitmaps import possible_partners, word_bitmap
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
@@ -26,11 +29,10 @@ def common_length(left: list, right: list) -> int:
 
 
 def plain_classes(texts: list[str | None]) -> list[int]:
-    """Each text's least connected text, from aligning all pairs."""
-    words = [(text or "").lower().encode().split() for text in texts]
-    shingles = [[hash(tuple(w[i : i + 5])) for i in range(max(len(w) - 4, 1))] for w in words]
+    """Each text's least connected text, from aligning the words of all pairs."""
+    words = [[*map(hash, (text or "").lower().encode().split())] or [0] for text in texts]
     classes = list(range(len(texts)))
-    for (i, left), (j, right) in itertools.combinations(enumerate(shingles), 2):
+    for (i, left), (j, right) in itertools.combinations(enumerate(words), 2):
         if classes[i] != classes[j] and not set(left).isdisjoint(right):
             if 5 * common_length(left, right) >= 4 * max(len(left), len(right)):
                 kept, gone = sorted((classes[i], classes[j]))
@@ -73,12 +75,65 @@ def test_classes_equal_aligning_all_pairs(spark, scattered):
         " ".join(story[100:200] + story[:100]),
         *(f"{passage} {prose(i, 5 + i)}" for i in range(50)),
         *("again and " * n for n in (50, 55, 100)),
+        *(edited(prose(f"pair {i}", 100), n, i) for i in range(12) for n in (0, 3 + i)),
     ]
     expected = plain_classes(texts)
     rows = by_id(find_near_duplicates(documents(spark, texts), NearCopies(block_bytes=60_000)))
     assert [(r.class_id, r.class_size) for r in rows] == [(c, expected.count(c)) for c in expected]
 
 
+@pytest.mark.parametrize("similarity", [0.3, 0.8, 1.0])
+def test_bitmaps_rule_out_no_pair_that_aligns(similarity):
+    chance = np.random.default_rng(0)
+    story = chance.zipf(1.3, 300)
+    texts = [
+        np.where(chance.random(size) < rate, chance.integers(1 << 40, size=size), story[:size])
+        for size in (1, 4, 5, 16, 17, 60, 64, 64, 65, 80, 128, 129, 160, 161, 300)
+        for rate in (0, 0.1, 0.5)
+    ]
+    sizes, everyone = np.array([len(text) for text in texts]), np.ones(len(texts), bool)
+    bitmaps = [word_bitmap(mix(text)) for text in texts]
+    found = possible_partners(bitmaps, sizes, everyone, everyone, similarity)
+    pairs = [(probe, member) for probe, members in found for member in members.tolist()]
+    assert len(set(pairs)) == len(pairs) < len(texts) ** 2 / 2
+    for i, j in set(itertools.product(range(len(texts)), repeat=2)) - set(pairs):
+        assert common_length(texts[i], texts[j]) < similarity * max(sizes[i], sizes[j])
+
+
+def test_tiles_are_bounded_and_hold_each_open_pair_once():
+    texts = [edited(prose(i % 4 or -i, 100), 2, i) for i in range(40)]
+    rule, nodes = NearCopies(block_bytes=5), np.arange(len(texts))
+    block = {"leader": 0 * nodes, "probe_block": 0 * nodes, "member_block": 0 * nodes}
+    block |= {"node": nodes, "component": nodes % 20, "weight": np.ones_like(nodes)}
+    block |= {"is_probe": nodes < 30, "is_member": nodes >= 10}
+    block |= dict(zip(("n_words", "bitmap"), rule.bitmaps(pa.array(texts)).flatten()))
+    met = []
+    for _, tile in rule.tiles(pa.table(block)).to_pandas().groupby("tile"):
+        assert len(tile) <= 10 and (tile.node % 4 > 0).all()
+        met += itertools.product(tile.node[tile.is_probe], tile.node[tile.is_member])
+    for i, j in itertools.product(range(30), range(10, 40)):
+        if 0 < i % 4 == j % 4 and i % 20 != j % 20:
+            assert met.count((i, j)) == 1
+
+
+@pytest.mark.parametrize("n_edits, n_classes", [(8, 1), (40, 4000)])
+def test_templated_pages_travel_a_few_times_each(spark, monkeypatch, n_edits, n_classes):
+    copies, align = [], near_duplicates._aligned_components
+
+    def counting(blocks, *others):
+        copies.append(blocks.count())
+        return align(blocks, *others)
+
+    monkeypatch.setattr(near_duplicates, "_aligned_components", counting)
+    template = " ".join(prose("template", 200).split())
+    pages = [edited(template, n_edits, seed) for seed in range(4000)]
+    twins = [edited(page, 2, "twin") for page in pages[:50]]
+    rows = by_id(find_near_duplicates(documents(spark, pages + twins)))
+    assert len({row.class_id for row in rows}) == n_classes
+    assert [row.class_id for row in rows[4000:]] == [row.class_id for row in rows[:50]]
+    assert sum(copies) < 8 * len(pages)
+
+
 def test_exactly_one_row_stays_of_hot_long_and_repeated_copies(spark):
     hot, long = prose("hot", 200), prose("long", 120_000)
     rows = [
