@@ -252,12 +252,16 @@ class ItemFinder:
         for first in range(0, len(words.hashes), _WINDOWS_PER_STEP):
             stop = first + _WINDOWS_PER_STEP + longest - 1
             votes = WindowVotes(words.hashes[first:stop], longest)
+            places = np.arange(first, min(stop, len(words.hashes)))
+            owners = np.searchsorted(words.bounds, places, "right") - 1
+            words_left, pairs = words.bounds[owners + 1] - places, [np.zeros(0, np.int64)]
             for size, index, items in self._scales:
                 starts, near = index.search(votes.fingerprints(size))
-                starts = first + starts
-                rows = np.searchsorted(words.bounds, starts, "right") - 1
-                whole = starts + size <= words.bounds[rows + 1]
-                yield from zip(rows[whole].tolist(), items[near[whole]].tolist())
+                found = owners.take(starts) << 32 | items.take(near)
+                pairs.append(found[words_left.take(starts) >= size])
+            # A repetitive text meets a repetitive item in thousands of windows.
+            rows, items = np.divmod(pc.unique(np.concatenate(pairs)).to_numpy(), 1 << 32)
+            yield from zip(rows.tolist(), items.tolist())
 
     @cached_property
     def _scales(self) -> list[_Scale]:

@@ -9,6 +9,10 @@ from panelhouse.llm.hashing import ranges
 _BITS = 64
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << (_BITS // _BLOCKS)
+# Entries per block from which a sieve saves more than it costs.
+_CROWDED = _BLOCK_VALUES // 2
+# Fingerprints in a cache line.
+_WIDEST_ROW = 8
 
 
 class WindowVotes:
@@ -34,37 +38,97 @@ class HammingIndex:
     """Multi-index hashing (Norouzi et al., 2012) over four blocks of sixteen bits.
 
     Fingerprints within the radius differ by at most a quarter of it in some block. Each is
-    listed under all block values that near to its own, so a search misses none.
+    listed under all block values that near to its own, so a search misses none. Once most values
+    are listed, a sieve with wider keys turns queries away before any list is read.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints = fingerprints
         self._radius = radius
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self._tables = []
-        for block in _blocks(fingerprints):
-            keys = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=_BLOCK_VALUES)
-            bounds = np.append(0, np.cumsum(counts)).astype(np.int32)
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, bounds, entries))
+        flips, blocks = _flips(_BLOCK_VALUES, radius // _BLOCKS), _blocks(fingerprints)
+        self._lists = [_Lists(fingerprints, block, flips) for block in blocks]
+        crowded = len(fingerprints) * len(flips) > _CROWDED
+        self._sieves = [_Sieve(blocks, number, radius) for number in range(_BLOCKS) if crowded]
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of all queries and fingerprints within the radius; a pair may come again."""
-        found = []
-        for block, (listed, bounds, entries) in zip(_blocks(queries), self._tables):
-            block = block.astype(np.intp)
-            asking = np.flatnonzero(listed.take(block))
-            firsts = bounds.take(block[asking])
-            counts = bounds.take(block[asking] + 1) - firsts
-            asking, near = np.repeat(asking, counts), entries.take(ranges(firsts, counts))
-            distances = np.bitwise_count(queries[asking] ^ self._fingerprints.take(near))
-            close = np.flatnonzero(distances <= self._radius)
-            found.append((asking[close], near[close]))
+        found, blocks = [], _blocks(queries)
+        for number, lists in enumerate(self._lists):
+            block = blocks[number].astype(np.intp)
+            listed = self._sieves[number].admits(blocks) if self._sieves else lists.used.take(block)
+            asking = np.flatnonzero(listed)
+            close, near = lists.within(block.take(asking), queries.take(asking), self._radius)
+            found.append((asking.take(close), near))
         asking, near = map(np.concatenate, zip(*found))
         return asking, near
 
 
+class _Lists:
+    """The fingerprints under each value of one block, side by side in memory.
+
+    Long lists are read several fingerprints at a time; a list's last row is filled with repeats.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, block: np.ndarray, flips: np.ndarray) -> None:
+        keys = (block[:, None] ^ flips).ravel()
+        counts = np.bincount(keys, minlength=_BLOCK_VALUES)
+        self.used = counts > 0
+        width = min(max(len(keys) // _BLOCK_VALUES, 1), _WIDEST_ROW)
+        self._n_rows = (-(-counts // width)).astype(np.int32)
+        self._firsts = np.cumsum(self._n_rows, dtype=np.int32) - self._n_rows
+        slots, stops = self._n_rows * width, np.cumsum(counts)
+        places = np.minimum(ranges(stops - counts, slots), np.repeat(stops - 1, slots))
+        entries = np.argsort(keys, kind="stable")[places] // len(flips)
+        self._entries = entries.astype(np.int32).reshape(-1, width)
+        self._fingerprints = fingerprints[self._entries]
+
+    def within(
+        self, keys: np.ndarray, queries: np.ndarray, radius: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of queries, and of the fingerprints under their keys within the radius."""
+        n_rows, width = self._n_rows.take(keys), self._entries.shape[1]
+        rows = ranges(self._firsts.take(keys), n_rows)
+        differences = self._fingerprints.take(rows, axis=0).ravel()
+        differences ^= np.repeat(queries, n_rows * width)
+        close, columns = np.divmod(np.flatnonzero(np.bitwise_count(differences) <= radius), width)
+        asking = np.searchsorted(np.cumsum(n_rows), close, "right")
+        return asking, self._entries[rows[close], columns]
+
+
+class _Sieve:
+    """One bit for every 24-bit key: a block's value, and either byte of its half's other block.
+
+    A match differs by at most half the radius in some half. What the nearer block of that half
+    leaves of this allowance is shared by the other block's bytes, so one uses at most half of it.
+    """
+
+    def __init__(self, blocks: np.ndarray, number: int, radius: int) -> None:
+        self._number, self._tables = number, []
+        flips = _flips(_BLOCK_VALUES, radius // _BLOCKS).tolist()
+        for byte, keys in enumerate(self._keys(blocks)):
+            admitted, keys = np.zeros(_BLOCK_VALUES << 8, bool), np.unique(keys)
+            for flip in flips:
+                allowance = (radius // 2 - flip.bit_count() - byte) // 2
+                admitted[keys[:, None] ^ (flip << 8) ^ _flips(256, allowance)] = True
+            self._tables.append(np.packbits(admitted, bitorder="little"))
+
+    def admits(self, blocks: np.ndarray) -> np.ndarray:
+        """Whether each query may have a match that falls to this block to find."""
+        low, high = (
+            table.take(keys >> 3) >> (keys.astype(np.uint8) & 7)
+            for table, keys in zip(self._tables, self._keys(blocks))
+        )
+        return ((low | high) & 1).view(bool)
+
+    def _keys(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own, other = blocks[[self._number, self._number ^ 1]].astype(np.int32)
+        return own << 8 | other & 255, own << 8 | other >> 8
+
+
+def _flips(n_values: int, most: int) -> np.ndarray:
+    """The values below ``n_values`` with at most that many bits set."""
+    values = np.arange(n_values, dtype=np.uint16)
+    return values[np.bitwise_count(values) <= most]
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T

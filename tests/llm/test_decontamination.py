@@ -80,6 +80,22 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(radius):
     assert set(zip(*HammingIndex(stored, radius).search(queries))) == set(zip(*expected))
 
 
+@pytest.mark.parametrize("radius, n_stored", [(3, 40_000), (4, 2500), (7, 12_000), (9, 4000)])
+def test_a_crowded_index_loses_nothing_at_the_edge_of_the_radius(radius, n_stored):
+    chance = np.random.default_rng(radius)
+    stored = chance.integers(1 << 64, size=n_stored, dtype=np.uint64)
+    stored[:50] = stored[50]
+    ranks = chance.random((6000, 64)).argsort(axis=1)
+    flips = np.packbits(ranks < radius + np.arange(6000)[:, None] % 2).view(np.uint64)
+    queries = chance.choice(stored, 6000) ^ flips
+    expected = {
+        (place, near)
+        for place, query in enumerate(queries)
+        for near in np.flatnonzero(np.bitwise_count(query ^ stored) <= radius)
+    }
+    assert set(zip(*HammingIndex(stored, radius).search(queries))) == expected
+
+
 def test_windows_are_nearly_as_long_as_their_items():
     assert [window_sizes(n, 0.8, 1.2) for n in (5, 40, 57)] == [[4, 5], [32, 39], [39, 47, 57]]
     assert window_sizes(10, 0.8, 1) == [8, 9, 10]
