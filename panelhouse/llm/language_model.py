@@ -41,6 +41,8 @@ from panelhouse.runtime import materialize
 
 _PARTS = "n_tokens long, n_common long, log_counts double, log_shares double, rare array<string>"
 _SKEW_SAMPLE = 0.02
+# The more text is scored at once, the more of its symbols and contexts repeat.
+_SCORED_BYTES = 4 * SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -158,7 +160,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
     """
     scorer = model.scorer
     parts = per_text(
-        lambda texts: scorer.value.parts(texts), _PARTS, text_of(text_col), max_bytes=SLICE_BYTES
+        lambda texts: scorer.value.parts(texts), _PARTS, text_of(text_col), max_bytes=_SCORED_BYTES
     )
     rows = docs.select(packed(docs.drop(text_col)), parts.alias("parts")).select("row", "parts.*")
     with Scratch(docs.sparkSession, "language-model") as scratch:

@@ -17,14 +17,17 @@ from panelhouse.llm.network import sigmoid
 
 _TRAINING_BATCH = 1024
 _SCORING_BATCH = 4096
-# Examples whose logits are made, raised and summed at once, while they are in the CPU's cache.
-_TILE = 64
-_CACHE_LINE = 64
+# Contexts and outputs whose powers are multiplied and summed at once, in the CPU's cache.
+_TILE = 512
+_OUTPUTS_PER_STEP = 96
 _NOISE_SYMBOLS = 16
 _LEARNING_RATE = 0.1
 # Single precision reaches to 2 ** 127 and down to 2 ** -126.
 _MAX_LOGIT = 100
 
+# For each position, the weighted vectors of its distinct symbols and each context's place in them.
+_Terms = list[tuple[np.ndarray, np.ndarray]]
+
 
 class LogBilinear:
     """The model's weights, as views of one flat array so that models are easy to average."""
@@ -46,27 +49,27 @@ class LogBilinear:
         inputs, positions, outputs = self.tables()
         # Logits are taken to base 2, whose powers are cheaper.
         outputs, frequencies = outputs / math.log(2), self.frequencies.astype(np.float32)
-        mixing, longest = _mixing(positions), np.linalg.norm(outputs, axis=1).max()
-        own, totals = np.empty((2, len(targets)), np.float32)
-        logits = _aligned(len(outputs), _TILE)
+        keys = np.ravel_multi_index(contexts[:2], [self.n_inputs] * len(contexts[:2]))
+        # Sorted, neighbours read the same rows, and a context that repeats is normalised once.
+        order = np.argsort(keys * self.n_inputs + contexts[-1])
+        contexts = contexts.take(order, axis=1)
+        is_new = np.diff(contexts, axis=1, prepend=-1).any(axis=0)
+        slots, terms = np.empty(self.n_inputs, np.intp), []
+        for symbols, weights in zip(contexts.compress(is_new, axis=1), positions):
+            read, places = _renumbered(symbols, slots)
+            terms.append((inputs.take(read, 0) * weights, places))
+        # No logit exceeds the product of the two vectors' lengths.
+        bound = _longest(outputs) * sum(_longest(vectors) for vectors, _ in terms)
+        normalise = _factored_totals if bound <= _MAX_LOGIT else _shifted_totals
+        totals = normalise(terms, outputs, frequencies)[np.cumsum(is_new) - 1]
+
+        logits, mixing = np.empty(len(targets)), _mixing(positions)
         for first in range(0, len(targets), _SCORING_BATCH):
             batch = slice(first, first + _SCORING_BATCH)
             predicted = _side_by_side(inputs, contexts[:, batch]) @ mixing
-            size = len(predicted)
-            tiles = np.pad(predicted, [(0, -size % _TILE), (0, 0)])
-            tiles = tiles.reshape(-1, _TILE, tiles.shape[1]).transpose(0, 2, 1).copy()
-            # No logit exceeds the product of the two vectors' lengths.
-            bounds = np.sqrt(np.einsum("tdb,tdb->tb", tiles, tiles).max(axis=1)) * longest
-            highest, sums = np.zeros((2, len(tiles), _TILE), np.float32)
-            for number, bound in enumerate(bounds.tolist()):
-                np.matmul(outputs, tiles[number], out=logits)
-                if bound > _MAX_LOGIT:
-                    logits -= logits.max(axis=0, out=highest[number])
-                np.dot(frequencies, np.exp2(logits, out=logits), out=sums[number])
-            own[batch] = np.einsum("bd,bd->b", predicted, outputs.take(targets[batch], 0))
-            own[batch] -= highest.ravel()[:size]
-            totals[batch] = sums.ravel()[:size]
-        return np.log(self.frequencies)[targets] + (own * math.log(2) - np.log(totals))
+            own = np.einsum("bd,bd->b", predicted, outputs.take(targets.take(order[batch]), 0))
+            logits[order[batch]] = own - totals[batch]
+        return np.log(self.frequencies)[targets] + logits * math.log(2)
 
     def tables(self, of: np.ndarray | None = None) -> list[np.ndarray]:
         """The input, position and output rows of the weights, or of a part with fewer inputs."""
@@ -136,11 +139,44 @@ class NoiseContrast:
         return gradient
 
 
-def _aligned(n_rows: int, n_columns: int) -> np.ndarray:
-    """An empty table that starts on a cache line, so that no vector load straddles two."""
-    size = n_rows * n_columns * np.float32().itemsize
-    raw = np.empty(size + _CACHE_LINE, np.uint8)
-    return raw[-raw.ctypes.data % _CACHE_LINE :][:size].view(np.float32).reshape(n_rows, -1)
+def _factored_totals(terms: _Terms, outputs: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """Each context's log2 of the sum of ``frequencies * 2 ** logits``.
+
+    A logit is a sum with one term per position, so its power is a product. The matrix products and
+    the powers are therefore taken once for each distinct symbol, not once for each token.
+    """
+    totals = np.zeros(len(terms[0][1]), np.float32)
+    products, factors = np.empty((2, _TILE, _OUTPUTS_PER_STEP), np.float32)
+    padding = -len(outputs) % _OUTPUTS_PER_STEP
+    outputs = np.pad(outputs, [(0, padding), (0, 0)]).reshape(-1, _OUTPUTS_PER_STEP, len(outputs.T))
+    frequencies = np.pad(frequencies, (0, padding)).reshape(-1, _OUTPUTS_PER_STEP)
+    powers = [np.empty((len(vectors), _OUTPUTS_PER_STEP), np.float32) for vectors, _ in terms]
+    for some, shares in zip(outputs, frequencies):
+        for table, (vectors, _) in zip(powers, terms):
+            np.exp2(np.matmul(vectors, some.T, out=table), out=table)
+        for first in range(0, len(totals), _TILE):
+            tile = slice(first, first + _TILE)
+            product = products[: len(totals) - first]
+            powers[0].take(terms[0][1][tile], 0, product, "clip")
+            for table, (_, places) in zip(powers[1:], terms[1:]):
+                product *= table.take(places[tile], 0, factors[: len(product)], "clip")
+            totals[tile] += product @ shares
+    return np.log2(totals)
+
+
+def _shifted_totals(terms: _Terms, outputs: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """The same for logits of any size, by taking each context's highest out first."""
+    totals = np.empty(len(terms[0][1]), np.float32)
+    for first in range(0, len(totals), _TILE):
+        tile = slice(first, first + _TILE)
+        logits = outputs @ sum(vectors.take(places[tile], 0) for vectors, places in terms).T
+        highest = logits.max(axis=0)
+        totals[tile] = highest + np.log2(frequencies @ np.exp2(logits - highest))
+    return totals
+
+
+def _longest(vectors: np.ndarray) -> float:
+    return np.linalg.norm(vectors, axis=1).max(initial=0)
 
 
 def _side_by_side(inputs: np.ndarray, contexts: np.ndarray) -> np.ndarray:
