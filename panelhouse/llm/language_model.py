@@ -2,7 +2,7 @@
 
 The network predicts the next symbol: a frequent word, or the spelling class of a rarer one. A
 class shares its probability among its words, and one unknown word, by their smoothed counts. So
-token probabilities sum to one over the whole vocabulary at the cost of a small softmax.
+token probabilities sum to one over the whole vocabulary at the cost of two small softmaxes.
 
 Replicas of the network train on all texts between them, and are averaged a few times along the
 way. An average has come only as far as one replica, so small partitions share a replica and the
@@ -41,19 +41,18 @@ from panelhouse.runtime import materialize
 
 _PARTS = "n_tokens long, n_common long, log_counts double, log_shares double, rare array<string>"
 _SKEW_SAMPLE = 0.02
-# The more text is scored at once, the more of its symbols and contexts repeat.
-_SCORED_BYTES = 4 * SLICE_BYTES
 
 
 @dataclass(frozen=True)
 class ModelShape:
-    """The network's size. Scoring time grows with ``output_words + n_classes``."""
+    """The network's size. Scoring a token takes ``n_groups`` logits, and those of one group."""
 
     order: int = 3
     dimensions: int = 16
     input_words: int = 32768
-    output_words: int = 512
+    output_words: int = 4096
     n_classes: int = 256
+    n_groups: int = 64
 
 
 @dataclass(frozen=True)
@@ -147,6 +146,7 @@ def train_language_model(
         share = share.select(text_of(text_col).alias("text")).coalesce(n_replicas)
         state = _train_and_average(share, untrained, state, [seed, turn])
     network.weights = state[0]
+    network.group_outputs(shape.n_groups)
     scorer = context.broadcast(replace(untrained.value, network=network))
     return LanguageModel(scorer, counts, n_tokens, n_words)
 
@@ -160,7 +160,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
     """
     scorer = model.scorer
     parts = per_text(
-        lambda texts: scorer.value.parts(texts), _PARTS, text_of(text_col), max_bytes=_SCORED_BYTES
+        lambda texts: scorer.value.parts(texts), _PARTS, text_of(text_col), max_bytes=SLICE_BYTES
     )
     rows = docs.select(packed(docs.drop(text_col)), parts.alias("parts")).select("row", "parts.*")
     with Scratch(docs.sparkSession, "language-model") as scratch:

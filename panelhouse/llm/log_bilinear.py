@@ -2,13 +2,16 @@
 
 The vectors of the preceding symbols, each scaled by its position's weights, add up to a predicted
 vector. A symbol's logit is its own vector's product with that, plus its log frequency (Mnih and
-Hinton, 2007; Mnih and Teh, 2012). Training only tells the true symbol from a few noise symbols;
-scoring normalises over all of them.
+Hinton, 2007; Mnih and Teh, 2012). Training only tells the true symbol from a few noise symbols.
+
+Scoring is normalised exactly, in two steps (Goodman, 2001): a softmax over groups of symbols with
+similar vectors, each standing for the mean of its members, and one over the chosen group. So a
+token costs far fewer logits than there are symbols. Until the outputs are grouped, every symbol is
+a group of its own, which is the plain softmax.
 """
 
 from __future__ import annotations
 
-import math
 from functools import lru_cache
 
 import numpy as np
@@ -16,17 +19,11 @@ import numpy as np
 from panelhouse.llm.network import sigmoid
 
 _TRAINING_BATCH = 1024
-_SCORING_BATCH = 4096
-# Contexts and outputs whose powers are multiplied and summed at once, in the CPU's cache.
-_TILE = 512
-_OUTPUTS_PER_STEP = 96
 _NOISE_SYMBOLS = 16
 _LEARNING_RATE = 0.1
-# Single precision reaches to 2 ** 127 and down to 2 ** -126.
-_MAX_LOGIT = 100
-
-# For each position, the weighted vectors of its distinct symbols and each context's place in them.
-_Terms = list[tuple[np.ndarray, np.ndarray]]
+_GROUPING_STEPS = 20
+# Few enough to stay in the CPU's cache.
+_LOGITS_AT_ONCE = 1 << 16
 
 
 class LogBilinear:
@@ -38,6 +35,8 @@ class LogBilinear:
         self.frequencies = frequencies / frequencies.sum()
         self.order = order
         self.n_inputs = n_inputs
+        # Numpy sorts integers of up to 16 bits in linear time.
+        self.groups = np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies)))
         self.weights = np.zeros((n_inputs + order + len(frequencies), dimensions), np.float32)
         # With zero output vectors, an untrained model is the unigram distribution.
         inputs, positions, _ = self.tables()
@@ -47,35 +46,41 @@ class LogBilinear:
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log-probabilities of targets; ``contexts[j]`` has the symbols ``j + 1`` back."""
         inputs, positions, outputs = self.tables()
-        # Logits are taken to base 2, whose powers are cheaper.
-        outputs, frequencies = outputs / math.log(2), self.frequencies.astype(np.float32)
-        keys = np.ravel_multi_index(contexts[:2], [self.n_inputs] * len(contexts[:2]))
-        # Sorted, neighbours read the same rows, and a context that repeats is normalised once.
-        order = np.argsort(keys * self.n_inputs + contexts[-1])
-        contexts = contexts.take(order, axis=1)
-        is_new = np.diff(contexts, axis=1, prepend=-1).any(axis=0)
-        slots, terms = np.empty(self.n_inputs, np.intp), []
-        for symbols, weights in zip(contexts.compress(is_new, axis=1), positions):
-            read, places = _renumbered(symbols, slots)
-            terms.append((inputs.take(read, 0) * weights, places))
-        # No logit exceeds the product of the two vectors' lengths.
-        bound = _longest(outputs) * sum(_longest(vectors) for vectors, _ in terms)
-        normalise = _factored_totals if bound <= _MAX_LOGIT else _shifted_totals
-        totals = normalise(terms, outputs, frequencies)[np.cumsum(is_new) - 1]
-
-        logits, mixing = np.empty(len(targets)), _mixing(positions)
-        for first in range(0, len(targets), _SCORING_BATCH):
-            batch = slice(first, first + _SCORING_BATCH)
-            predicted = _side_by_side(inputs, contexts[:, batch]) @ mixing
-            own = np.einsum("bd,bd->b", predicted, outputs.take(targets.take(order[batch]), 0))
-            logits[order[batch]] = own - totals[batch]
-        return np.log(self.frequencies)[targets] + logits * math.log(2)
+        masses, centres = _centres(outputs, self.frequencies, self.groups)
+        own_groups, mixing = self.groups.take(targets), _mixing(positions)
+        by_group = np.argsort(own_groups, kind="stable")
+        found = np.empty(len(targets))
+        for group, rows in enumerate(np.split(by_group, np.cumsum(np.bincount(own_groups))[:-1])):
+            members = np.flatnonzero(self.groups == group)
+            vectors, shares = outputs[members], self.frequencies[members] / masses[group]
+            step = max(_LOGITS_AT_ONCE // max(len(centres), len(members)), 1)
+            for first in range(0, len(rows), step):
+                batch = rows[first : first + step]
+                predicted = _side_by_side(inputs, contexts.take(batch, 1)) @ mixing
+                chosen = outputs.take(targets.take(batch), 0) + centres[group]
+                found[batch] = (
+                    np.einsum("bd,bd->b", predicted, chosen)
+                    - _log_totals(centres @ predicted.T, masses)
+                    - _log_totals(vectors @ predicted.T, shares)
+                )
+        return found + np.log(self.frequencies).take(targets)
+
+    def group_outputs(self, n_groups: int) -> None:
+        """Gather the symbols into ``n_groups`` at most, by k-means weighted by their frequencies.
+
+        The most frequent symbols are the first centres. A symbol equally near to several centres
+        joins the first of them.
+        """
+        outputs = self.tables()[2]
+        centres = outputs[np.argsort(-self.frequencies, kind="stable")[:n_groups]]
+        for _ in range(_GROUPING_STEPS if n_groups < len(outputs) else 0):
+            nearest = ((centres * centres).sum(axis=1) - 2 * outputs @ centres.T).argmin(axis=1)
+            self.groups[:] = np.unique(nearest, return_inverse=True)[1]
+            _, centres = _centres(outputs, self.frequencies, self.groups)
 
     def tables(self, of: np.ndarray | None = None) -> list[np.ndarray]:
-        """The input, position and output rows of the weights, or of a part with fewer inputs."""
-        rows = self.weights if of is None else of
-        outputs = len(rows) - len(self.frequencies)
-        return [rows[: outputs - self.order], rows[outputs - self.order : outputs], rows[outputs:]]
+        """The input, position and output rows of the weights, or of an array of their shape."""
+        return _split(self.weights if of is None else of, self.n_inputs, self.order)
 
 
 class NoiseContrast:
@@ -91,16 +96,18 @@ class NoiseContrast:
         """One pass over the examples, in random order."""
         order = self._random.permutation(len(targets))
         contexts, targets = contexts.T.take(order, axis=0).astype(np.intp), targets.take(order)
-        shared = np.arange(self.model.n_inputs, len(self.model.weights))
-        slots = np.empty(self.model.n_inputs, np.intp)
+        n_inputs, slots = self.model.n_inputs, np.empty(len(self.model.weights), np.intp)
+        positions = n_inputs + np.arange(self.model.order)
         for first in range(0, len(targets), _TRAINING_BATCH):
             batch = slice(first, first + _TRAINING_BATCH)
             noise = np.searchsorted(self._noise_bounds, self._random.random(_NOISE_SYMBOLS))
-            # A step moves only the input vectors that it reads, however many the model has.
+            # A step moves only the vectors that it reads, however many the model has.
             read, symbols = _renumbered(contexts[batch], slots)
-            rows = np.concatenate([read, shared])
+            rated, places = _renumbered(np.concatenate([noise, targets[batch]]), slots)
+            rows = np.concatenate([read, positions, n_inputs + len(positions) + rated])
             weights, squares = self.model.weights.take(rows, 0), self.squares.take(rows, 0)
-            step = self.gradient(symbols.T, targets[batch], noise, weights)
+            false, true = places[: len(noise)], places[len(noise) :]
+            step = self.gradient(symbols.T, true, false, (weights, len(read)))
             squares += step * step
             _put_rows(self.squares, rows, squares)
             step /= np.sqrt(squares, out=squares)
@@ -113,14 +120,14 @@ class NoiseContrast:
         contexts: np.ndarray,
         targets: np.ndarray,
         noise: np.ndarray,
-        weights: np.ndarray | None = None,
+        part: tuple[np.ndarray, int] | None = None,
     ) -> np.ndarray:
         """The gradient of the logistic loss of telling each target from the noise symbols.
 
-        ``weights`` may stand in for the model's, with only the inputs that ``contexts`` number.
+        A ``part`` may stand in for the model: some of its rows, and how many of them are inputs.
         """
-        weights = self.model.weights if weights is None else weights
-        inputs, positions, outputs = self.model.tables(weights)
+        weights, n_inputs = part or (self.model.weights, self.model.n_inputs)
+        inputs, positions, outputs = _split(weights, n_inputs, self.model.order)
         seen, mixing = _side_by_side(inputs, contexts), _mixing(positions)
         true, false = outputs.take(targets, 0), outputs.take(noise, 0)
         predicted = seen @ mixing
@@ -131,7 +138,7 @@ class NoiseContrast:
         errors = true_errors * true + false_errors @ false
 
         gradient = np.zeros_like(weights)
-        of_inputs, of_positions, of_outputs = self.model.tables(gradient)
+        of_inputs, of_positions, of_outputs = _split(gradient, n_inputs, self.model.order)
         _add_rows(of_inputs, contexts.T, errors @ mixing.T.copy())
         of_positions[:] = (seen.T @ errors).reshape(*positions.shape, -1).diagonal(0, 1, 2)
         _add_rows(of_outputs, targets, true_errors * predicted)
@@ -139,44 +146,24 @@ class NoiseContrast:
         return gradient
 
 
-def _factored_totals(terms: _Terms, outputs: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    """Each context's log2 of the sum of ``frequencies * 2 ** logits``.
+def _split(rows: np.ndarray, n_inputs: int, order: int) -> list[np.ndarray]:
+    return [rows[:n_inputs], rows[n_inputs : n_inputs + order], rows[n_inputs + order :]]
 
-    A logit is a sum with one term per position, so its power is a product. The matrix products and
-    the powers are therefore taken once for each distinct symbol, not once for each token.
-    """
-    totals = np.zeros(len(terms[0][1]), np.float32)
-    products, factors = np.empty((2, _TILE, _OUTPUTS_PER_STEP), np.float32)
-    padding = -len(outputs) % _OUTPUTS_PER_STEP
-    outputs = np.pad(outputs, [(0, padding), (0, 0)]).reshape(-1, _OUTPUTS_PER_STEP, len(outputs.T))
-    frequencies = np.pad(frequencies, (0, padding)).reshape(-1, _OUTPUTS_PER_STEP)
-    powers = [np.empty((len(vectors), _OUTPUTS_PER_STEP), np.float32) for vectors, _ in terms]
-    for some, shares in zip(outputs, frequencies):
-        for table, (vectors, _) in zip(powers, terms):
-            np.exp2(np.matmul(vectors, some.T, out=table), out=table)
-        for first in range(0, len(totals), _TILE):
-            tile = slice(first, first + _TILE)
-            product = products[: len(totals) - first]
-            powers[0].take(terms[0][1][tile], 0, product, "clip")
-            for table, (_, places) in zip(powers[1:], terms[1:]):
-                product *= table.take(places[tile], 0, factors[: len(product)], "clip")
-            totals[tile] += product @ shares
-    return np.log2(totals)
-
-
-def _shifted_totals(terms: _Terms, outputs: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    """The same for logits of any size, by taking each context's highest out first."""
-    totals = np.empty(len(terms[0][1]), np.float32)
-    for first in range(0, len(totals), _TILE):
-        tile = slice(first, first + _TILE)
-        logits = outputs @ sum(vectors.take(places[tile], 0) for vectors, places in terms).T
-        highest = logits.max(axis=0)
-        totals[tile] = highest + np.log2(frequencies @ np.exp2(logits - highest))
-    return totals
-
-
-def _longest(vectors: np.ndarray) -> float:
-    return np.linalg.norm(vectors, axis=1).max(initial=0)
+
+def _centres(
+    vectors: np.ndarray, frequencies: np.ndarray, groups: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each group's frequency, and the mean of its vectors weighted by theirs."""
+    masses = np.bincount(groups, frequencies)
+    sums = np.stack([np.bincount(groups, frequencies * column) for column in vectors.T], axis=1)
+    return masses, (sums / masses[:, None]).astype(vectors.dtype)
+
+
+def _log_totals(logits: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Each column's ``log(shares @ exp(logits))``, without overflow. The logits are overwritten."""
+    highest = logits.max(axis=0)
+    logits -= highest
+    return highest + np.log(shares.astype(logits.dtype) @ np.exp(logits, out=logits))
 
 
 def _side_by_side(inputs: np.ndarray, contexts: np.ndarray) -> np.ndarray:

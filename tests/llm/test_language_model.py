@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,44 @@ def test_huge_logits_still_give_normalised_probabilities():
     assert found.min() < -1000 and np.exp(found).sum() == pytest.approx(1, abs=1e-2)
 
 
+@pytest.mark.parametrize("n_groups", [1, 7, 300])
+def test_grouped_outputs_give_the_product_of_two_plain_softmaxes(n_groups):
+    chance = np.random.default_rng(0)
+    network = LogBilinear(chance.integers(1, 99, 300), 9, 3, 4, seed=0)
+    network.weights = chance.normal(size=network.weights.shape)
+    network.group_outputs(n_groups)
+    (inputs, positions, outputs), shares = network.tables(), network.frequencies
+    groups = [np.flatnonzero(network.groups == group) for group in range(n_groups)]
+    centres = [np.average(outputs[group], 0, shares[group]) for group in groups]
+    contexts = np.repeat(chance.integers(9, size=(3, 4)), 300, axis=1)
+    found = np.exp(network.log_probabilities(contexts, np.tile(np.arange(300), 4))).reshape(4, 300)
+    for context, probabilities in zip(contexts.T[::300], found, strict=True):
+        predicted = (inputs[context] * positions).sum(axis=0)
+        of_groups = np.exp(centres @ predicted) * [shares[group].sum() for group in groups]
+        odds = np.exp(outputs @ predicted) * shares
+        for group, own in zip(groups, of_groups / of_groups.sum()):
+            np.testing.assert_allclose(probabilities[group], own * odds[group] / odds[group].sum())
+        assert probabilities.sum() == pytest.approx(1)
+
+
+def test_equal_vectors_share_one_group_and_keep_their_frequencies():
+    network = LogBilinear(np.arange(1, 21), 4, 2, 4, seed=0)
+    network.group_outputs(5)
+    found = network.log_probabilities(np.ones((2, 20), int), np.arange(20))
+    assert not network.groups.any()
+    np.testing.assert_allclose(np.exp(found), network.frequencies, rtol=1e-5)
+
+
+def test_grouping_keeps_the_held_out_gain(spark, model):
+    grouped = train_language_model(
+        documents(spark, TRAINING), replace(SHAPE, n_groups=24), max_common_words=2000
+    )
+    assert 1 < len(set(grouped.scorer.value.network.groups)) <= 24
+    asked = documents(spark, [chant(10_000)], 1)
+    plain, in_groups = (score_texts(asked, one).first() for one in (model, grouped))
+    assert in_groups.score - in_groups.base_score > 0.9 * (plain.score - plain.base_score) > 0
+
+
 def test_token_probabilities_sum_to_one_over_words_and_unknowns(model):
     scorer, counts = model.scorer.value, model.counts.toArrow()
     words = counts["word"].cast(pa.string()).combine_chunks()
