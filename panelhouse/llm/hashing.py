@@ -12,7 +12,8 @@ import pyarrow as pa
 from panelhouse.llm.batches import slice_bounds
 
 _BASE = 0x9E3779B97F4A7C15
-_CACHED_POWERS = 1 << 19
+# Hashing takes 24 bytes of memory for each byte of text, so long texts go in chunks.
+_CHUNK_BYTES = 1 << 19
 
 
 def byte_classes(separators: str, marks: str = "") -> bytes:
@@ -65,24 +66,27 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit fingerprints of byte ranges, which depend on their contents alone."""
-        sums, inverses = self._prefix_sums
         lengths = (ends - starts).astype(np.uint64)
-        return mix((sums[ends] - sums[starts]) * inverses[starts] + lengths)
+        if len(self.data) < _CHUNK_BYTES:
+            sums, (_, inverses) = self._sums, _powers(_CHUNK_BYTES)
+            return mix((sums[ends] - sums[starts]) * inverses[starts] + lengths)
+        return mix(_chunked_polynomials(self.data, starts, ends) + lengths)
 
     def rolling_hashes(self, length: int) -> np.ndarray:
         """A hash, random in its high bits, of the ``length`` bytes at every position."""
-        sums, inverses = self._prefix_sums
-        hashes = sums[length:] - sums[:-length]
-        hashes *= inverses[: len(hashes)]
+        size = max(_CHUNK_BYTES, 2 * length)
+        _, inverses = _powers(size)
+        hashes = np.empty(max(len(self.data) - length + 1, 0), np.uint64)
+        for first in range(0, len(hashes), size - length):
+            own, chunk = hashes[first : first + size - length], self.data[first : first + size - 1]
+            sums = self._sums if len(self.data) < _CHUNK_BYTES else _prefix_sums(chunk, size)
+            np.subtract(sums[length:], sums[:-length], out=own)
+            own *= inverses[: len(own)]
         return hashes
 
     @cached_property
-    def _prefix_sums(self) -> tuple[np.ndarray, np.ndarray]:
-        size = len(self.data)
-        powers, inverses = _powers(max(size + 1, _CACHED_POWERS))
-        sums = np.zeros(size + 1, np.uint64)
-        np.multiply(self.data, powers[:size], out=sums[1:])
-        return np.cumsum(sums, out=sums), inverses
+    def _sums(self) -> np.ndarray:
+        return _prefix_sums(self.data, _CHUNK_BYTES)
 
 
 def whole_hashes(texts: pa.Array) -> np.ndarray:
@@ -117,6 +121,34 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+def _prefix_sums(data: np.ndarray, size: int) -> np.ndarray:
+    """The sum of ``data[i] * base ** (i + 1)`` before every position of at most ``size`` bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.multiply(data, _powers(size)[0][: len(data)], out=sums[1:])
+    return np.cumsum(sums, out=sums)
+
+
+def _chunked_polynomials(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """That sum for each range taken on its own, from the prefix sums of one chunk at a time."""
+    firsts = range(0, len(data) + 1, _CHUNK_BYTES)
+
+    def by_chunk(positions: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(positions, kind="stable")
+        return np.split(order, np.searchsorted(positions, firsts[1:], sorter=order))
+
+    values, before = np.zeros(len(starts), np.uint64), np.uint64(0)
+    scales = _powers(_CHUNK_BYTES)[1][starts % _CHUNK_BYTES]
+    for first, opening, closing in zip(firsts, by_chunk(starts), by_chunk(ends)):
+        sums = _prefix_sums(data[first : first + _CHUNK_BYTES], _CHUNK_BYTES)
+        sums *= np.uint64(pow(_BASE, first, 1 << 64))
+        sums += before
+        before = sums[-1]
+        values[closing] += sums[ends[closing] - first]
+        values[opening] -= sums[starts[opening] - first]
+        scales[opening] *= np.uint64(pow(_BASE, -first, 1 << 64))
+    return values * scales
+
+
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """``base ** (i + 1)`` and ``base ** -i`` modulo 2 ** 64."""
