@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from panelhouse.functions.sql import is_in
 from panelhouse.operators.panels import of_symbols
-from panelhouse.operators.skew import PUSHED_SYMBOLS, row_limit, sized
+from panelhouse.operators.skew import BROADCAST_ROWS, PUSHED_SYMBOLS, row_limit, sized
 from panelhouse.runtime import materialize_observing, run_together
 
 
@@ -68,6 +68,16 @@ class SymbolSet:
             return of_symbols(rows, self.rows)
         return rows.where(is_in("sym_cd", self.codes))
 
+    def reduced(self, deliveries: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``reduce``, which treats each symbol by itself, makes of the set's deliveries.
+
+        Other symbols' deliveries are dropped first wherever that takes no shuffle. A set too large
+        to broadcast is joined afterwards, so a symbol with many re-sends cannot skew the join.
+        """
+        if self.codes is not None or self.count <= row_limit(deliveries, BROADCAST_ROWS):
+            return reduce(self.among(deliveries))
+        return self.among(reduce(deliveries))
+
     def flagged(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with a further column that says whether their ``sym_cd`` is in the set."""
         if self.codes is None:

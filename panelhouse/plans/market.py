@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -23,6 +23,9 @@ from panelhouse.sources.buckets import bucket_count
 from panelhouse.sources.feeds import INDEX_RETURNS, MONTH_END, PANEL_KEY, RETURNS, Feed
 from panelhouse.sources.landing import Landing
 
+Chooser = Callable[[DataFrame, Sequence[str]], DataFrame]
+"""Gives some columns of the current rows among usable deliveries."""
+
 
 class MarketData:
     """Read-only views of a landing folder. Nothing here writes a table.
@@ -161,17 +164,19 @@ class MarketData:
         span: DateSpan | None = None,
         symbols: Symbols | None = None,
         since: date | None = None,
+        choose: Chooser = current_rows,
     ) -> DataFrame:
         """A feed's clean rows, optionally only those of a span of dates and a set of symbols.
 
-        With ``since``, only those that arrived from that day on.
+        With ``since``, only those that arrived from that day on. A job that needs only some
+        keys, or the rows in a certain layout, passes its own way to ``choose`` the current rows.
         """
         symbols = None if symbols is None else SymbolSet.of(symbols)
         codes = None if symbols is None else symbols.codes
-        rows = current_rows(self.dated(feed, as_of, span, since, codes), _columns(feed, columns))
-        # A large set is joined after the re-sends are reduced, so a hot symbol cannot skew the
-        # join. Spark moves the join ahead of that shuffle when the set can be broadcast.
-        return symbols.among(rows) if symbols and codes is None else rows
+        deliveries, columns = self.dated(feed, as_of, span, since, codes), _columns(feed, columns)
+        if symbols and codes is None:
+            return symbols.reduced(deliveries, lambda rows: choose(rows, columns))
+        return choose(deliveries, columns)
 
     def bucket_count(self, feed: Feed) -> int:
         """The buckets that suit a feed's stored panel; none if it can never be widened."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelhouse.operators.deliveries import latest_rows
+from panelhouse.operators.holes import current_at, lacking_keys
 from panelhouse.operators.panels import of_symbols
 from panelhouse.operators.symbol_sets import SymbolSet
 from panelhouse.periods import DateSpan
@@ -86,18 +87,15 @@ class PanelUpkeep:
         table, known = self.store[feed.table], self.store.symbols(feed.table)
         if not (symbols and (span := table.span())):
             return table.read().limit(0)
-        present = symbols.among(table.read(PANEL_KEY))
-        lacking = self._fetch(feed, span, symbols).join(present, PANEL_KEY, "left_anti")
+        offered = self.market.dated(feed, self.as_of, span, codes=symbols.codes)
+        lacking = symbols.among(lacking_keys(offered, symbols.among(table.read(PANEL_KEY))))
         if inner:
-            ends = present.groupBy("sym_cd").agg(
-                F.expr("min(base_dt) AS first_dt"), F.expr("max(base_dt) AS last_dt")
+            lacking = inner.flagged(lacking, "is_inner").where(
+                "NOT is_inner OR base_dt BETWEEN first_dt AND last_dt"
             )
-            lacking = (
-                inner.flagged(lacking.join(ends, "sym_cd", "left"), "is_inner")
-                .where("NOT is_inner OR base_dt BETWEEN first_dt AND last_dt")
-                .selectExpr(*lacking.columns)
-            )
-        added = table.append(lacking)
+        columns, choose = supplied_columns(table, feed), partial(current_at, keys=lacking)
+        rows = self.market.clean(feed, columns, self.as_of, span, symbols, choose=choose)
+        added = table.append(rows)
         self.store.keep_register(feed.table, known, added=added)
         return added
 

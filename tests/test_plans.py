@@ -14,7 +14,7 @@ from panelhouse.operators.skew import PUSHED_SYMBOLS, measured
 from panelhouse.queries import calendars, exchange, extracts, upkeep
 from panelhouse.runtime import shared_folder
 from panelhouse.sources.feeds import DAILY
-from tests.building import frame
+from tests.building import delivery, frame, write_landing
 
 
 def explained(rows, mode: str = "simple") -> str:
@@ -71,6 +71,23 @@ def test_an_extract_prunes_filters_and_combines_before_its_one_shuffle(spark, sm
     assert re.search(r"DataFilters: \[.*base_dt", before_shuffle)
 
 
+def test_a_counted_set_drops_other_symbols_before_the_shuffle_whatever_spark_estimates(
+    spark, tmp_path
+):
+    sent = [delivery(f"A0000{n}0", "2024-01-31", "2024-02-01", volume=n) for n in (1, 2)]
+    market = MarketData(spark, write_landing(tmp_path, vendor_daily=sent))
+    limits = {PUSHED_SYMBOLS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    rows = market.clean(DAILY, ["volume"], symbols=frame(spark, "sym_cd string", [("000020",)]))
+    plan = explained(rows)
+    for name in limits:
+        spark.conf.unset(name)
+    after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning")
+    assert "Join" not in after_shuffle and "BroadcastHashJoin" in before_shuffle
+    assert [row.volume for row in rows.collect()] == [2]
+
+
 def test_the_returns_extract_comes_sorted(spark, tiny_landing):
     keys = [row[:2] for row in extracts.returns_extract(spark, tiny_landing).collect()]
     assert keys and keys == sorted(keys)
