@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.functions.dates import month_key
 from panelhouse.functions.sql import variance
+from panelhouse.operators.skew import task_count
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.runtime import materialize
 from panelhouse.sources.feeds import PANEL_KEY
@@ -72,6 +73,7 @@ def rolling_measures(
     calendar: TradingCalendar,
     n_days: int = 60,
     min_returns: int = 20,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """For each returns row, volatility and mean traded value over the last ``n_days`` trading days.
 
@@ -81,7 +83,11 @@ def rolling_measures(
     ``n_days`` and each day is paired with the same day of the block before. A window is then
     its block's own days so far plus the paired days still ahead: two running aggregates, whose
     moments combine without any subtraction of large sums.
+
+    A row takes far more room in those steps than in the shuffle by which Spark sizes tasks, so
+    their number follows ``n_rows``, the rows of both inputs. An upper bound spares counting them.
     """
+    n_rows = returns.count() + daily.count() if n_rows is None else n_rows
     block = f"PARTITION BY sym_cd, day_no div {n_days} ORDER BY day_no"
     frames = {
         "own": f"OVER ({block} ROWS UNBOUNDED PRECEDING)",
@@ -99,7 +105,7 @@ def rolling_measures(
     squares = f"""own.n * own.variance + old.n * old.variance
                   + coalesce(pow(own.mean - old.mean, 2), 0) * try_divide(own.n * old.n, {n})"""
     return (
-        _paired_days(returns, daily, calendar, n_days)
+        _paired_days(returns, daily, calendar, n_days, task_count(returns, n_rows))
         .selectExpr(*PANEL_KEY, *moments)
         .where("base_dt IS NOT NULL")
         .selectExpr(
@@ -160,7 +166,7 @@ def market_models(
 
 
 def _paired_days(
-    returns: DataFrame, daily: DataFrame, calendar: TradingCalendar, n_days: int
+    returns: DataFrame, daily: DataFrame, calendar: TradingCalendar, n_days: int, n_tasks: int
 ) -> DataFrame:
     """Per symbol and trading day, its ``own_`` measures and the ``old_`` ones of ``n_days`` before.
 
@@ -171,7 +177,7 @@ def _paired_days(
     )
     sides = {"own": "shift = 0", "old": "shift > 0"}
     return (
-        calendar.look_up(both.repartition("sym_cd"), "base_dt", day_no="trading_no")
+        calendar.look_up(both.repartition(n_tasks, "sym_cd"), "base_dt", day_no="trading_no")
         .selectExpr("*", f"explode(array(0, {n_days})) AS shift")
         .groupBy("sym_cd", F.expr("day_no + shift AS day_no"))
         .agg(

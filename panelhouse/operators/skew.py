@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,15 @@ BROADCAST_ROWS = "spark.panelhouse.maxBroadcastRows"
 PUSHED_SYMBOLS = "spark.panelhouse.maxPushedSymbols"
 """Session setting: a set of up to this many symbols is collected and pushed into the scan."""
 
-_DEFAULTS = {GROUP_ROWS: 100_000, BROADCAST_ROWS: 1_000_000, PUSHED_SYMBOLS: 2_000}
+TASK_ROWS = "spark.panelhouse.taskRows"
+"""Session setting: the rows for one task of a step that keeps its rows in memory."""
+
+_DEFAULTS = {
+    GROUP_ROWS: 100_000,
+    BROADCAST_ROWS: 1_000_000,
+    PUSHED_SYMBOLS: 2_000,
+    TASK_ROWS: 500_000,
+}
 
 
 def measured(rows: DataFrame, nested_rows: int = 1) -> tuple[DataFrame, int]:
@@ -40,6 +49,13 @@ def row_limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
 
 
+def task_count(rows: DataFrame, count: int) -> int:
+    """The tasks for ``count`` rows: enough for ``TASK_ROWS``, and more while cores stand idle."""
+    share = count / row_limit(rows, TASK_ROWS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(max(1, share, min(cores, 10 * share)))
+
+
 def split_crowded(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of groups too large for one task, if any."""
     group = list(group)

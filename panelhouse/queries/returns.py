@@ -48,7 +48,8 @@ def rolling_liquidity_volatility(spark: SparkSession, data_dir: str) -> DataFram
     """Daily volatility and mean traded value over the last 60 trading days."""
     market = study_market(spark, data_dir)
     traded = market.clean(DAILY, ["trd_amt"])
-    return returns.rolling_measures(market.clean(RETURNS), traded, market.calendar)
+    landed = sum(market.landing.read(feed.source).count() for feed in (RETURNS, DAILY))
+    return returns.rolling_measures(market.clean(RETURNS), traded, market.calendar, n_rows=landed)
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:

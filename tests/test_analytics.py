@@ -8,6 +8,7 @@ import pytest
 
 from panelhouse.analytics import cross_section, portfolio, returns, sketches
 from panelhouse.analytics.factors import FACTORS
+from panelhouse.operators.skew import TASK_ROWS
 from panelhouse.operators.splits import adjust_for_splits
 from panelhouse.operators.trading_calendar import TradingCalendar
 from panelhouse.periods import year_span
@@ -212,6 +213,18 @@ def test_volatility_forgets_a_huge_return_exactly(spark, calendar):
     assert [row[4] for row in found] == [8.0] * 60 + [None] * 70
 
 
+@pytest.mark.parametrize("n_symbols", [400, 1600])
+def test_rolling_tasks_stay_small_however_many_symbols_there_are(spark, calendar, n_symbols):
+    days = calendar.entries()[:2]
+    stock = frame(spark, RETURNS_DDL, [(str(n), d, 0.1) for n in range(n_symbols) for d in days])
+    daily = stock.selectExpr("sym_cd", "base_dt", "8L AS trd_amt")
+    spark.conf.set(TASK_ROWS, "200")
+    rows = returns.rolling_measures(stock, daily, calendar)
+    spark.conf.unset(TASK_ROWS)
+    tasks = [row[0] for row in rows.selectExpr("spark_partition_id()", "*").collect()]
+    assert len(tasks) == 2 * n_symbols and np.bincount(tasks).max() <= 200
+
+
 def test_splits_are_taken_out_of_prices_but_share_issues_are_not(spark, calendar):
     # A tenfold split across a day without a price, a doubling for cash, then a reverse split.
     quotes = [(1000, 10), (None, 10), (102, 100), (100, 200), (500, 40)]
