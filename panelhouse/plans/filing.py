@@ -17,7 +17,11 @@ _LEVELS = ("base_period", "recv_period")
 
 
 def file_landing(
-    landing: Landing, date_unit: str = "month", arrival_unit: str = "month", max_files: int = 1000
+    landing: Landing,
+    date_unit: str = "month",
+    arrival_unit: str = "month",
+    max_files: int = 1000,
+    min_file_rows: int = 10_000,
 ) -> None:
     """Copy what has landed since the last call into the landing's ``filed`` folder.
 
@@ -25,6 +29,9 @@ def file_landing(
     Deliveries are sorted by code and get a Bloom filter on it, so that a search for a few symbols
     skips nearly all row groups. No row is altered, and the landed files stay.
 
+    Each task files the rows that it has read. A batch is shuffled first only if that would
+    otherwise leave files of fewer than ``min_file_rows`` rows on average.
+
     Spark's file stream remembers which files it has taken. A stop can file one batch of at most
     ``max_files`` twice; like any row landed twice, that changes nothing but counts of repeats.
     """
@@ -36,7 +43,9 @@ def file_landing(
 
         def write(batch: DataFrame, _: int) -> None:
             rows = batch.selectExpr("*", *_periods(name, date_unit, arrival_unit))
-            rows = rows.hint("rebalance", *_LEVELS).sortWithinPartitions(*_LEVELS, *order)
+            if _mean_file_rows(rows) < min_file_rows:
+                rows = rows.hint("rebalance", *_LEVELS)
+            rows = rows.sortWithinPartitions(*_LEVELS, *order)
             writer = rows.write.option("parquet.bloom.filter.enabled#vendor_cd", "true")
             writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
             writer.parquet(landing.path(name), "append", list(_LEVELS))
@@ -58,6 +67,12 @@ def landing_profile(landing: Landing) -> DataFrame:
     return stack_named({name: profile(name) for name in DATED_SOURCES})
 
 
+def _mean_file_rows(rows: DataFrame) -> float:
+    """The rows of an average file, if every task wrote one for each partition that it meets."""
+    files = rows.groupBy(F.spark_partition_id(), *_LEVELS).count()
+    return files.agg(F.avg("count")).first()[0] or 0
+
+
 def _periods(name: str, date_unit: str, arrival_unit: str) -> list[str]:
     days = (DATED_SOURCES[name], f"date({arrival_column(name)})")
     return [

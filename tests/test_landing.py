@@ -79,6 +79,17 @@ def test_filing_takes_each_landed_file_once_and_sorts_it_by_code(spark, flat, tm
     assert probe["bloom_filter_excludes"].fetchall() == [(True,)]
 
 
+@pytest.mark.parametrize(("min_file_rows", "is_shuffled"), [(2, False), (3, True)])
+def test_filing_shuffles_only_to_avoid_small_files(flat, tmp_path, min_file_rows, is_shuffled):
+    landing = Landing(flat.spark, flat.folder, tmp_path / "filed")
+    with frames_computed(flat.spark) as frames:
+        file_landing(landing, min_file_rows=min_file_rows)
+    (written,) = [rows for rows in frames if "close_px" in rows.columns]
+    assert ("Exchange" in plan_of(written)) == is_shuffled
+    assert_same_rows(landing.read(DAILY.source), flat.read(DAILY.source))
+    assert len(landing.read(DAILY.source).inputFiles()) == 6
+
+
 def test_an_update_opens_only_the_partitions_that_are_due(spark, store, tmp_path):
     page = [listed("000010", "Alpha"), listed("000040", "Never covered")]
     pages = [response("listing", "STK", page, dated, f"{dated}T18:00") for dated in MONTH_ENDS]
