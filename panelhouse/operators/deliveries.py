@@ -4,9 +4,9 @@ A delivery is *usable* if it has a date and a well-formed code. The *current* ro
 and date is its latest usable delivery, taken whole, unless that one is a withdrawal. A current
 row is *clean* if its date lies on the feed's calendar.
 
-One symbol may hold any share of the deliveries, so they are only ever reduced by aggregates
-that combine before the shuffle. After that a symbol has one row per day at most, which is what
-lets later steps use per-symbol windows.
+One symbol may hold any share of the deliveries, so they are reduced by aggregates that combine
+before the shuffle, unless a count has shown that no key is crowded. After that a symbol has one
+row per day at most, which is what lets later steps use per-symbol windows.
 """
 
 from __future__ import annotations
@@ -44,14 +44,19 @@ def latest_rows(
     return usable.groupBy(*key).agg(latest).selectExpr(*key, "latest.*")
 
 
-def current_rows(usable: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``base_dt``, ``sym_cd`` and the given columns of the current rows."""
+def current_rows(
+    usable: DataFrame, columns: Sequence[str], key: Sequence[str] = PANEL_KEY
+) -> DataFrame:
+    """``base_dt``, ``sym_cd`` and the given columns of the current rows.
+
+    ``key`` holds those two columns, and may hold others that follow from them.
+    """
     if "withdrawn" in usable.columns:
-        current = latest_rows(usable, [*columns, "withdrawn"]).where("NOT withdrawn")
+        current = latest_rows(usable, [*columns, "withdrawn"], key).where("NOT withdrawn")
     elif columns:
-        current = latest_rows(usable, columns)
+        current = latest_rows(usable, columns, key)
     else:
-        current = usable.selectExpr(*PANEL_KEY).distinct()
+        current = usable.selectExpr(*key).distinct()
     return current.selectExpr("base_dt", "sym_cd", *columns)
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.functions.sql import is_in, literal
+from panelhouse.operators.dealing import current_by_bucket
 from panelhouse.operators.panels import of_symbols, pending_columns, stack_named, widen
+from panelhouse.operators.symbol_sets import SymbolSet
 from panelhouse.periods import NO_DAYS
 from panelhouse.plans.derived import Derivations, DerivedTables
 from panelhouse.plans.market import MarketData
@@ -72,11 +74,13 @@ def add_panel_columns(
     """Widen a feed's stored table with the vendor's current values of its dates, and return it.
 
     Rows and old values stay as stored. Among snapshots, only eligible rows take values. The first
-    load buckets these tables by their key, so only the new columns are shuffled.
+    load buckets these tables by their key, so only the new columns are shuffled, once.
     """
     takers = "sym_obj" if feed is MONTH_END else "true"
     with store.same_symbols(feed.table) as table:
-        values = market.current(feed, columns, as_of, table.span() or NO_DAYS)
+        usable = market.usable(feed, as_of, table.span() or NO_DAYS)
+        choose = partial(current_by_bucket, columns=columns, n_buckets=table.pointer.n_buckets)
+        values = SymbolSet.of(store.symbols(feed.table)).reduced(usable, choose)
         return table.overwrite_joined(values, partial(widen, keys=PANEL_KEY, only_where=takers))
 
 

@@ -10,6 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from panelhouse.operators.dealing import current_by_file
+from panelhouse.operators.deliveries import current_rows
 from panelhouse.operators.master import RECORD_FIELDS
 from panelhouse.operators.responses import decode_once
 from panelhouse.operators.symbol_sets import SymbolSet
@@ -18,7 +20,7 @@ from panelhouse.periods import NO_DAYS, DateRange, DateSpan
 from panelhouse.plans.derived import Derivations, DerivedTables
 from panelhouse.plans.exchange import quarantine_responses, store_month_end
 from panelhouse.plans.holidays import load_holidays
-from panelhouse.plans.market import MarketData
+from panelhouse.plans.market import Chooser, MarketData
 from panelhouse.plans.panels import PanelUpkeep
 from panelhouse.plans.searches import HistorySearch
 from panelhouse.plans.store import ResearchStore
@@ -64,8 +66,11 @@ def load_store(
         universe = SymbolSet.of(eligible_symbols(snapshots))
 
         def load_panel(feed: Feed) -> None:
-            rows = panel_rows(market, feed, list(feed.base), run_day, windows[feed.table], universe)
-            store[feed.table].overwrite(rows, marks, market.bucket_count(feed))
+            window, n_buckets = windows[feed.table], market.bucket_count(feed)
+            dated = {day.replace(day=1) for day in market.calendar.entries(feed.freq, window)}
+            by_file = partial(current_by_file, n_buckets=n_buckets, n_months=len(dated))
+            rows = panel_rows(market, feed, list(feed.base), run_day, window, universe, by_file)
+            store[feed.table].as_given().overwrite(rows, marks, n_buckets)
 
         jobs = [partial(load_panel, feed) for feed in PANEL_FEEDS]
         jobs.append(partial(store_month_end, market, store, months, snapshots, marks))
@@ -105,9 +110,10 @@ def panel_rows(
     as_of: date | None,
     window: DateSpan,
     universe: SymbolSet,
+    choose: Chooser = current_rows,
 ) -> DataFrame:
     """The universe's clean rows in a window; the returns panel also takes the indices'."""
-    rows = market.clean(feed, columns, as_of, window, universe)
+    rows = market.clean(feed, columns, as_of, window, universe, choose=choose)
     if feed is RETURNS:
         return rows.unionByName(market.index_returns(market.rules.stored_indices, as_of, window))
     return rows

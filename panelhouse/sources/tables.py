@@ -117,6 +117,10 @@ class Table:
         """The latest value of every mark."""
         return self._pointer_or_new(StructType()).marks
 
+    def as_given(self) -> Table:
+        """This table for a writer whose rows are gathered by file already, and need no shuffle."""
+        return Table(self.spark, self._folder.location, self.time_column, self.sort_by, False)
+
     def months(self) -> list[date]:
         """The first days of the months in which a table dated by day has rows, in order."""
         partitions = self.pointer.partitions
